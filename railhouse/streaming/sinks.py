@@ -1,0 +1,57 @@
+"""Writing streams to tables so that a batch that Spark replays is not written twice."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from railhouse.sources.files import Location
+from railhouse.sources.tables import KeyedTable, WriteId
+
+
+def for_each_batch(
+    stream: DataFrame,
+    handle: Callable[[DataFrame, WriteId], None],
+    checkpoint_path: str,
+    output_mode: str = "append",
+) -> StreamingQuery:
+    """Pass each batch to ``handle`` with a write id that stays the same if the batch is replayed.
+
+    The id includes that of the checkpoint, so a stream that begins anew, with batch 0, is not
+    mistaken for a replay.
+    """
+    metadata = Location(stream.sparkSession, checkpoint_path) / "metadata"
+
+    def with_write_id(batch: DataFrame, number: int) -> None:
+        handle(batch, WriteId(metadata.read_note()["id"], number))
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(with_write_id)
+    return writer.start(checkpointLocation=checkpoint_path)
+
+
+def upsert_updates(
+    aggregate: DataFrame, table: KeyedTable, checkpoint_path: str, keep_if: Column | None = None
+) -> StreamingQuery:
+    """Keep a table equal to a streaming aggregate, by merging the rows that each batch touches."""
+
+    def merge(updates: DataFrame, write: WriteId) -> None:
+        if table.holds(write):
+            # Spark advances its state only when the batch is computed, written or not.
+            updates.write.format("noop").mode("append").save()
+        else:
+            table.merge(updates.select(*table.schema.names), write, keep_if=keep_if)
+
+    return for_each_batch(aggregate, merge, checkpoint_path, "update")
+
+
+def refresh_summary(
+    summary: KeyedTable,
+    detail: KeyedTable,
+    summarize: Callable[[DataFrame], DataFrame],
+    write: WriteId,
+) -> None:
+    """Recompute a summary for the days that the last write changed in the table under it."""
+    days = detail.changed_days()
+    summary.replace(summarize(detail.read_days(days)), write, days)

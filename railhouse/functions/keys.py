@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from railhouse.functions.times import DAY
 from railhouse.schemas import NATURAL_KEY
 
 
@@ -20,3 +21,11 @@ def key_text() -> Column:
 def stop_id() -> Column:
     """The lower-case hex SHA-1 of the key text."""
     return F.sha1(key_text())
+
+
+def key_day() -> Column:
+    """The first day written in the key text, or null: nearly always the scheduled day.
+
+    Unlike the converted time it is the same for all rows with one id, however they are misspelt.
+    """
+    return F.regexp_substr(key_text(), F.lit(DAY))

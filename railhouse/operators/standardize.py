@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from railhouse.functions.keys import key_text, stop_id
+from railhouse.functions.keys import key_day, key_text, stop_id
 from railhouse.functions.times import parse_date, parse_time
-from railhouse.schemas import CONVERTED_FIELDS, DATE, LOG_ORDER, NATURAL_KEY, STOP_ID
+from railhouse.schemas import CONVERTED_FIELDS, DATE, KEY_DAY, LOG_ORDER, NATURAL_KEY, STOP_ID
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -33,9 +33,9 @@ def conversions(rows: DataFrame) -> dict[str, Column]:
 
 
 def standard_rows(stops: DataFrame, order: Sequence[str] = LOG_ORDER) -> DataFrame:
-    """The last stop row of each id, converted. The id is taken from the text before conversion."""
+    """The last stop row of each id, converted. Id and key day are taken from the raw text."""
     latest = latest_per_key(stops.withColumn(STOP_ID, stop_id()), [STOP_ID], order)
-    return latest.withColumns(conversions(latest))
+    return latest.withColumns({KEY_DAY: key_day(), **conversions(latest)})
 
 
 def convert_counting_losses(stops: DataFrame) -> DataFrame:

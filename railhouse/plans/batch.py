@@ -9,7 +9,6 @@ a run does only the steps that are still missing.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +18,7 @@ from railhouse.operators.messages import decode_messages, stop_rows
 from railhouse.operators.skew import spread
 from railhouse.operators.standardize import standard_rows
 from railhouse.quality.report import CRITICAL_FIELDS, as_report, quality_counts
-from railhouse.schemas import MESSAGES, STANDARD
+from railhouse.schemas import MESSAGES
 from railhouse.sources.log import WHOLE_LOG, OffsetRange, open_log
 from railhouse.sources.tables import WriteId
 from railhouse.sources.zones import AppendZone, KeyedZone, ZonePaths
@@ -39,15 +38,10 @@ def report_quality(messages: DataFrame, quality: AppendZone, write: WriteId) ->
 
 
 def merge_latest(
-    messages: DataFrame,
-    standard: KeyedZone,
-    write: WriteId,
-    replace_if: Column | None = None,
-    extra_columns: Sequence[str] = (),
+    messages: DataFrame, standard: KeyedZone, write: WriteId, replace_if: Column | None = None
 ) -> None:
     """Upsert each id's last stop row, creating the zone if it is absent."""
-    latest = standard_rows(stop_rows(messages)).select(*STANDARD.names, *extra_columns)
-    standard.merge(latest, write, replace_if)
+    standard.merge(standard_rows(stop_rows(messages)), write, replace_if)
 
 
 def run_batch(

@@ -13,7 +13,7 @@ from railhouse.operators.messages import decode_messages, stop_rows
 from railhouse.operators.skew import lookup_join
 from railhouse.operators.standardize import standard_rows
 from railhouse.quality.report import failed_checks
-from railhouse.schemas import RUN, STANDARD, STOP_ID, STOP_ROWS
+from railhouse.schemas import KEY_DAY, RUN, STOP_ID, STOP_ROWS, STORED_STANDARD
 from railhouse.scratch import cached, checkpoint
 from railhouse.sources.files import Location
 from railhouse.sources.log import open_log
@@ -51,7 +51,7 @@ def rebuild_standard(spark: SparkSession, landing_path: str, standard_path: str)
     """
     stops = stop_rows(rank_distinct(landing_table(spark, landing_path).read()))
     latest = standard_rows(stops, order=["message_rank", "row_index"])
-    standard_table(spark, standard_path).replace(latest.select(*STANDARD.names), WriteId())
+    standard_table(spark, standard_path).replace(latest.to(STORED_STANDARD), WriteId())
 
 
 def withdrawn_rows(standard: DataFrame) -> DataFrame:
@@ -69,11 +69,10 @@ def purge_withdrawn(spark: SparkSession, standard_path: str) -> DataFrame:
     """Delete the stops that retimed or shortened trains no longer have, and return them."""
     standard = standard_table(spark, standard_path)
     described = (*RUN, "station_short_code", "row_type", "scheduled_time", "message_timestamp")
-    withdrawn = checkpoint(
-        withdrawn_rows(standard.read()).select(STOP_ID, *described, "current_message")
-    )
+    found = withdrawn_rows(standard.read_stored())
+    withdrawn = checkpoint(found.select(STOP_ID, *described, "current_message", KEY_DAY))
     standard.delete(withdrawn, WriteId())
-    return withdrawn
+    return withdrawn.drop(KEY_DAY)
 
 
 def standardize_with_quarantine(
@@ -94,7 +93,7 @@ def standardize_with_quarantine(
         quarantine = AppendTable(spark, quarantine_path, checked.schema)
         quarantine.append(checked.where(F.col("reasons") != ""), run)
         accepted = standard_rows(checked.where(F.col("reasons") == ""))
-        standard_table(spark, standard_path).merge(accepted.select(*STANDARD.names), run)
+        standard_table(spark, standard_path).merge(accepted, run)
     return quarantine.read_write(run)
 
 

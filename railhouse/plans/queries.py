@@ -127,7 +127,7 @@ def upsert_standard_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     standard = snapshot.working_zones("standard").open(spark).standard
     before = standard.read()
-    latest = checkpoint(standard_rows(stop_rows(snapshot.messages())).select(*STANDARD.names))
+    latest = checkpoint(standard_rows(stop_rows(snapshot.messages())))
     standard.merge(latest, WriteId())
     return merge_actions(before, standard.read().join(latest, STOP_ID, "left_semi"))
 

@@ -89,6 +89,8 @@ RUN = ("train_number", "departure_date")
 # What identifies an arrival or a departure, in the order in which it is hashed.
 NATURAL_KEY = ("train_number", "station_short_code", "scheduled_time", "row_type")
 STOP_ID = "train_travel_id"
+# The day under which a stop is stored. It follows from the id.
+KEY_DAY = "key_day"
 
 LOG_POSITION = ("msg_partition", "msg_offset")
 # Of two messages, or two stop rows, the greater in these columns is the later.
@@ -132,6 +134,10 @@ STOP_ROWS = record(msg_partition=INTEGER, msg_offset=LONG, row_index=INTEGER, **
 
 STANDARD = record(train_travel_id=TEXT, **(_FLAT_FIELDS | CONVERTED_FIELDS))
 
+# Stored with each standard row for the sake of later merges; readers do not see them.
+MERGE_COLUMNS = record(key_day=TEXT, msg_partition=INTEGER, msg_offset=LONG)
+STORED_STANDARD = StructType([*STANDARD, *MERGE_COLUMNS])
+
 QUALITY = record(
     data_quality_generation_time=TIME,
     total_train_travel_records=LONG,

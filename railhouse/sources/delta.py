@@ -66,13 +66,23 @@ class DeltaKeyedTable(_DeltaZone):
     """A table with one row per key, kept up to date by Delta's MERGE."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str],
+        hidden: Sequence[str] = (),
     ) -> None:
         super().__init__(spark, path, schema)
         self.key = list(key)
+        self._hidden = hidden
+
+    def read(self) -> DataFrame:
+        return self._load().select(*(n for n in self.schema.names if n not in self._hidden))
 
     def merge(self, source: DataFrame, write: WriteId, replace_if: Column | None = None) -> None:
         """Upsert rows. Repeating a merge changes nothing, so ``write`` need not be recorded."""
+        source = source.select(*self.schema.names)
         if not self.exists():
             source.write.save(self.path, "delta")
             return

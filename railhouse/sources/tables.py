@@ -11,6 +11,7 @@ import re
 import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,10 @@ UNDATED = "undated"
 
 _BASE_NOTE = "_base.json"
 _VERSION_NOTE = "_version.json"
+_VERSION_PREFIX = "version-"
 _DAY = "day"
+# The version number of the data that a table began with.
+_ADOPTED = 0
 
 
 class MissingTableError(FileNotFoundError):
@@ -53,7 +57,7 @@ class _ParquetTable:
         self.schema = schema
 
     def exists(self) -> bool:
-        return bool(self._plain_paths())
+        return self.root.holds_data() or (self.root / _BASE_NOTE).exists()
 
     def start_from(self, parquet_path: str) -> None:
         """Begin a new table with the rows of existing Parquet data, which is only ever read."""
@@ -73,12 +77,12 @@ class _ParquetTable:
 
     def read_or_empty(self) -> DataFrame:
         """Like :meth:`read`, but a table that was never written has no rows."""
-        return self._load(self._plain_paths(), self.schema)
+        own = [self.root.path] if self.root.holds_data() else []
+        return self._load([*self._base_paths(), *own], self.schema)
 
-    def _plain_paths(self) -> list[str]:
+    def _base_paths(self) -> list[str]:
         note = self.root / _BASE_NOTE
-        base = [note.read_note()] if note.exists() else []
-        return base + ([self.root.path] if self.root.holds_data() else [])
+        return [note.read_note()] if note.exists() else []
 
     def _load(self, paths: Sequence[str], schema: StructType) -> DataFrame:
         if not paths:
@@ -111,20 +115,28 @@ class AppendTable(_ParquetTable):
 
 @dataclass(frozen=True)
 class _Version:
-    number: int = 0
+    number: int = _ADOPTED
     # For each day, the number of the version whose folder holds it.
     days: dict[str, int] = field(default_factory=dict)
+    # Days with rows that the table began with, of whose keys nothing is known.
+    adopted_days: list[str] = field(default_factory=list)
+    changed_days: list[str] = field(default_factory=list)
     # For each writer, the sequence number of its last write.
     writers: dict[str, int] = field(default_factory=dict)
-    changed_days: list[str] = field(default_factory=list)
+
+    def holds(self, write: WriteId) -> bool:
+        return self.writers.get(write.writer, -1) >= write.sequence
 
 
 class KeyedTable(_ParquetTable):
-    """A table with one row per key, stored in one folder per day.
+    """A table with one row per key, stored in one folder per ``day``.
 
     A write makes a new version folder with just the days that it changes, and a note that says
-    where the other days are. Its cost follows the days touched, not the length of the history.
-    Plain Parquet data at the location counts as the table's first content.
+    where the other days are. Plain Parquet data at the location is adopted where it lies.
+
+    With ``day_follows_key``, all rows ever written for a key must give the same day. A merge then
+    reads no other day, except adopted ones, so its cost does not grow with the history. The
+    ``hidden`` columns of ``schema`` serve the writers and are left out by :meth:`read`.
     """
 
     def __init__(
@@ -134,37 +146,50 @@ class KeyedTable(_ParquetTable):
         schema: StructType,
         key: Sequence[str],
         day: Column | None = None,
+        *,
+        day_follows_key: bool = False,
+        hidden: Sequence[str] = (),
     ) -> None:
         super().__init__(spark, path, schema)
         self.key = list(key)
         undated = F.lit(UNDATED)
         self._day = undated if day is None else F.coalesce(day.cast("string"), undated)
+        self._day_follows_key = day_follows_key
+        self._hidden = hidden
 
     def holds(self, write: WriteId) -> bool:
-        return self._version().writers.get(write.writer, -1) >= write.sequence
+        return self._version().holds(write)
 
     def days(self) -> list[str]:
         """The days that have rows, as ``yyyy-MM-dd`` or ``undated``."""
-        return sorted(self._version().days)
+        return sorted(self._with_days(self._version()).days)
 
-    def days_of(self, rows: DataFrame) -> list[str]:
-        """The days that these rows belong to."""
-        return _distinct_values(rows.select(self._day))
+    def days_of(self, *frames: DataFrame) -> list[str]:
+        """The days that the rows of these frames belong to."""
+        days = reduce(DataFrame.union, (rows.select(self._day) for rows in frames))
+        return [day for (day,) in days.distinct().collect()]
 
     def changed_days(self) -> list[str]:
         """The days that the latest write replaced or emptied."""
         return self._version().changed_days
 
     def read_or_empty(self) -> DataFrame:
-        return self._rows(self._version(), None, self.schema)
+        return self.read_stored().drop(*self._hidden)
 
-    def read_days(self, days: Collection[str]) -> DataFrame:
-        return self._rows(self._version(), days, self.schema)
+    def read_stored(self, days: Collection[str] | None = None) -> DataFrame:
+        """The rows of some days, or of all, with their hidden columns."""
+        return self._rows(self._version(), days)
 
     def replace(self, rows: DataFrame, write: WriteId, days: Collection[str] | None = None) -> None:
         """Make ``rows`` the content of the given days, or of the whole table."""
-        if not self.holds(write):
-            self._store(self._version(), rows, write, days)
+        version = self._version()
+        if version.holds(write):
+            return
+        if days is None:
+            emptied = _Version(version.number, version.days, writers=version.writers)
+            self._store(emptied, rows, write, version.days)
+        else:
+            self._store(self._with_days(version), rows, write, days)
 
     def merge(
         self,
@@ -176,31 +201,32 @@ class KeyedTable(_ParquetTable):
         """Upsert rows with unique keys, creating the table if it is absent.
 
         ``replace_if`` is explained at :func:`railhouse.operators.merge.upsert`. Merged rows that
-        fail ``keep_if`` leave the table. Source columns that stored rows lack are null in those.
+        fail ``keep_if`` leave the table.
         """
-        if self.holds(write):
-            return
         version = self._version()
+        if version.holds(write):
+            return
+        version = self._with_days(version)
 
-        def store(rows: DataFrame, days: Collection[str] | None) -> None:
+        def store(rows: DataFrame, days: Collection[str]) -> None:
             self._store(version, rows if keep_if is None else rows.where(keep_if), write, days)
 
-        if not self.exists():
-            store(source, None)
+        if not version.days:
+            store(source, [])
             return
-        with cached(source):
-            days = self._days_touched(version, source) if version.number else None
-            target = self._rows(version, days, source.schema)
-            store(upsert(target, source, self.key, replace_if), days)
+        with cached(source.select(*self.schema.names)) as changes:
+            searched = self._rows(version, version.adopted_days if self._day_follows_key else None)
+            matched = searched.join(changes.select(*self.key), self.key, "left_semi")
+            days = self.days_of(changes, matched)
+            store(upsert(self._rows(version, days), changes, self.key, replace_if), days)
 
     def delete(self, rows: DataFrame, write: WriteId) -> None:
         """Take stored rows out of the table. They need their key and what their day is made of."""
-        if self.holds(write):
-            return
         version = self._version()
-        days = self.days_of(rows) if version.number else None
-        remaining = self._rows(version, days, self.schema).join(rows, self.key, "left_anti")
-        self._store(version, remaining, write, days)
+        if not version.holds(write):
+            days = self.days_of(rows)
+            remaining = self._rows(version, days).join(rows, self.key, "left_anti")
+            self._store(self._with_days(version), remaining, write, days)
 
     def superseded_folders(self) -> list[str]:
         """Day folders that later writes replaced, for a retention job to expire."""
@@ -213,55 +239,56 @@ class KeyedTable(_ParquetTable):
         ]
 
     def _folder(self, number: int, day: str | None = None) -> Location:
-        folder = self.root / f"version-{number:010d}"
+        folder = self.root / f"{_VERSION_PREFIX}{number:010d}"
         return folder / f"{_DAY}={day}" if day else folder
 
     def _version(self) -> _Version:
-        name = self.root.last_name("version-*")
+        name = self.root.last_name(f"{_VERSION_PREFIX}*")
         return _Version(**(self.root / name / _VERSION_NOTE).read_note()) if name else _Version()
 
-    def _rows(
-        self, version: _Version, days: Collection[str] | None, schema: StructType
-    ) -> DataFrame:
-        if not version.number:
-            rows = self._load(self._plain_paths(), schema)
-            return rows if days is None else rows.where(self._day.isin(list(days)))
-        wanted = version.days if days is None else version.days.keys() & set(days)
-        return self._load([self._folder(version.days[day], day).path for day in wanted], schema)
+    def _with_days(self, version: _Version) -> _Version:
+        """Before the first write no note lists the days, so they are read from the adopted data."""
+        if version.number != _ADOPTED or not self.exists():
+            return version
+        days = sorted(self.days_of(self._adopted_rows()))
+        return _Version(days=dict.fromkeys(days, _ADOPTED), adopted_days=days)
 
-    def _days_touched(self, version: _Version, source: DataFrame) -> list[str]:
-        """The days of the source rows and of the rows they match, found from the keys alone."""
-        stored = self._rows(version, None, self.schema)
-        matched = stored.join(source.select(*self.key), self.key, "left_semi")
-        return _distinct_values(matched.select(self._day).union(source.select(self._day)))
+    def _adopted_rows(self) -> DataFrame:
+        own = [self.root / n for n in self.root.names() if not n.startswith(_VERSION_PREFIX)]
+        return self._load([*self._base_paths(), *map(str, own)], self.schema)
+
+    def _rows(self, version: _Version, days: Collection[str] | None) -> DataFrame:
+        if version.number == _ADOPTED:
+            rows = self._adopted_rows()
+            return rows if days is None else rows.where(self._day.isin(list(days)))
+        wanted = {day: at for day, at in version.days.items() if days is None or day in days}
+        folders = [self._folder(at, day).path for day, at in wanted.items() if at != _ADOPTED]
+        rows = self._load(folders, self.schema)
+        if adopted := [day for day, at in wanted.items() if at == _ADOPTED]:
+            return rows.union(self._adopted_rows().where(self._day.isin(adopted)))
+        return rows
 
     def _store(
-        self, previous: _Version, rows: DataFrame, write: WriteId, days: Collection[str] | None
+        self, previous: _Version, rows: DataFrame, write: WriteId, days: Collection[str]
     ) -> None:
-        if days is not None and not previous.number and self.exists():
-            raise ValueError(f"{self.root} is not stored by day yet; replace all of it first")
         number = previous.number + 1
-        replaced = set(previous.days if days is None else days)
-        kept = {day: held_by for day, held_by in previous.days.items() if day not in replaced}
+        kept = {day: held_by for day, held_by in previous.days.items() if day not in days}
         with self._folder(number).staged() as draft:
+            dated = rows.select(*self.schema.names, self._day.alias(_DAY))
             # Rebalancing splits a large day over many tasks and gives a small day a single file.
-            by_day = rows.withColumn(_DAY, self._day).hint("rebalance", _DAY)
-            by_day.write.partitionBy(_DAY).parquet(draft.path)
+            dated.hint("rebalance", _DAY).write.partitionBy(_DAY).parquet(draft.path)
             written = dict.fromkeys(_days_in(draft), number)
             if strays := sorted(written.keys() & kept.keys()):
                 raise ValueError(f"Rows fall on days that are not being replaced: {strays}")
             version = _Version(
                 number,
                 days={**kept, **written},
+                adopted_days=previous.adopted_days,
+                changed_days=sorted({*days, *written}),
                 writers={**previous.writers, write.writer: write.sequence},
-                changed_days=sorted(replaced | written.keys()),
             )
             (draft / _VERSION_NOTE).write_note(asdict(version))
 
 
-def _distinct_values(days: DataFrame) -> list[str]:
-    return [day for (day,) in days.distinct().collect()]
-
-
 def _days_in(version_folder: Location) -> list[str]:
     return [name.removeprefix(f"{_DAY}=") for name in version_folder.names(f"{_DAY}=*")]

@@ -10,9 +10,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from railhouse.functions.times import day_of
-from railhouse.schemas import LANDING, QUALITY, STANDARD, STOP_ID
+from railhouse.schemas import KEY_DAY, LANDING, MERGE_COLUMNS, QUALITY, STOP_ID, STORED_STANDARD
 from railhouse.sources.delta import DeltaAppendTable, DeltaKeyedTable
 from railhouse.sources.tables import AppendTable, KeyedTable
 
@@ -29,8 +30,15 @@ def quality_table(spark: SparkSession, path: str) -> AppendTable:
 
 
 def standard_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Stored by scheduled day: the feed reports current trains, so merges leave past days alone."""
-    return KeyedTable(spark, path, STANDARD, [STOP_ID], day_of("scheduled_time"))
+    """Stored by key day: the feed reports current trains, so merges leave past days alone.
+
+    Adopted rows have no key day and go by their scheduled time.
+    """
+    day = F.coalesce(KEY_DAY, day_of("scheduled_time").cast("string"))
+    hidden = MERGE_COLUMNS.names
+    return KeyedTable(
+        spark, path, STORED_STANDARD, [STOP_ID], day, day_follows_key=True, hidden=hidden
+    )
 
 
 @dataclass(frozen=True)
@@ -58,7 +66,9 @@ class ZonePaths:
             return Zones(
                 DeltaAppendTable(spark, self.landing, LANDING),
                 DeltaAppendTable(spark, self.quality, QUALITY),
-                DeltaKeyedTable(spark, self.standard, STANDARD, [STOP_ID]),
+                DeltaKeyedTable(
+                    spark, self.standard, STORED_STANDARD, [STOP_ID], MERGE_COLUMNS.names
+                ),
             )
         return Zones(
             landing_table(spark, self.landing),

@@ -68,7 +68,7 @@ def start_hourly_quality(
     def update(batch: DataFrame, write: WriteId) -> None:
         with cached(_hourly_tallies(batch)) as new:
             days = tallies.days_of(new)
-            both = tallies.read_days(days).unionByName(new)
+            both = tallies.read_stored(days).unionByName(new)
             summed = both.groupBy(*key).agg(*(F.sum(name).alias(name) for name in TALLY_COLUMNS))
             tallies.replace(summed, write, days)
         refresh_summary(reports, tallies, lambda rows: counts_from_tallies(rows, [HOUR]), write)

@@ -67,7 +67,7 @@ def start_zones(
         messages = landed_by(zones.landing, write)
         if not messages.isEmpty():
             report_quality(messages, zones.quality, write)
-            merge_latest(messages, zones.standard, write, is_later_in_log(), LOG_POSITION)
+            merge_latest(messages, zones.standard, write, is_later_in_log())
 
     return for_each_batch(message_stream(spark, log), process, checkpoint_path)
 

@@ -85,7 +85,7 @@ def start_sessions(
             reach = (F.min("session_start") - minutes(GAP_MINUTES)).cast("date").cast("string")
             if first_day := spans.agg(reach).first()[0]:
                 days = [day for day in sessions.days() if day >= first_day]
-                joined = join_spans(sessions.read_days(days).unionByName(spans))
+                joined = join_spans(sessions.read_stored(days).unionByName(spans))
                 sessions.replace(joined, write, days)
 
     return for_each_batch(message_stream(spark, log), update, checkpoint_path)

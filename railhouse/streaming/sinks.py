@@ -41,7 +41,7 @@ def upsert_updates(
             # Spark advances its state only when the batch is computed, written or not.
             updates.write.format("noop").mode("append").save()
         else:
-            table.merge(updates.select(*table.schema.names), write, keep_if=keep_if)
+            table.merge(updates, write, keep_if=keep_if)
 
     return for_each_batch(aggregate, merge, checkpoint_path, "update")
 
@@ -54,4 +54,4 @@ def refresh_summary(
 ) -> None:
     """Recompute a summary for the days that the last write changed in the table under it."""
     days = detail.changed_days()
-    summary.replace(summarize(detail.read_days(days)), write, days)
+    summary.replace(summarize(detail.read_stored(days)), write, days)

@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from railhouse.analytics.routes import ON_TIME_MINUTES
-from railhouse.functions.keys import stop_id
+from railhouse.functions.keys import key_day, stop_id
 from railhouse.functions.logic import present
 from railhouse.functions.times import day_of, parse_date, parse_time
 from railhouse.layout import record
@@ -19,6 +20,7 @@ from railhouse.operators.messages import parse_messages, stop_rows
 from railhouse.schemas import (
     ARRIVAL,
     FLAG,
+    KEY_DAY,
     LOG_ORDER,
     LONG,
     MESSAGE_ORDER,
@@ -60,19 +62,28 @@ TRACK_CHANGES = record(
     first_seen=TIME,
     current_track=TEXT,
     last_seen=TIME,
+    key_day=TEXT,
 )
 
 
+def _table_of_runs(spark: SparkSession, path: str, schema: StructType) -> KeyedTable:
+    day = parse_date(F.col("departure_date"))
+    return KeyedTable(spark, path, schema, RUN, day, day_follows_key=True)
+
+
 def positions_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, POSITIONS, RUN, parse_date(F.col("departure_date")))
+    return _table_of_runs(spark, path, POSITIONS)
 
 
 def alerts_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, ALERTS, RUN, parse_date(F.col("departure_date")))
+    return _table_of_runs(spark, path, ALERTS)
 
 
 def track_changes_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, TRACK_CHANGES, [STOP_ID], day_of("first_seen"))
+    day = F.col(KEY_DAY)
+    return KeyedTable(
+        spark, path, TRACK_CHANGES, [STOP_ID], day, day_follows_key=True, hidden=[KEY_DAY]
+    )
 
 
 def latest_positions(messages: DataFrame) -> DataFrame:
@@ -138,9 +149,9 @@ def announced_tracks(messages: DataFrame) -> DataFrame:
     return (
         stop_rows(messages, [*NATURAL_KEY, "commercial_track"])
         .where(present(*NATURAL_KEY) & (track != ""))
-        .groupBy(stop_id().alias(STOP_ID))
+        .groupBy(stop_id().alias(STOP_ID), key_day().alias(KEY_DAY))
         .agg(F.min_by(first, place).alias("first"), F.max_by(last, place).alias("last"))
-        .select(STOP_ID, "first.*", "last.*")
+        .select(STOP_ID, "first.*", "last.*", KEY_DAY)
     )
 
 

@@ -28,4 +28,9 @@ def key_day() -> Column:
 
     Unlike the converted time it is the same for all rows with one id, however they are misspelt.
     """
-    return F.regexp_substr(key_text(), F.lit(DAY))
+    return F.regexp_extract(key_text(), DAY, 0).try_cast("date")
+
+
+def key_days() -> Column:
+    """All days written in the key text. Any row with this id is scheduled on one, if on any."""
+    return F.regexp_extract_all(key_text(), F.lit(DAY), 0).try_cast("array<date>")

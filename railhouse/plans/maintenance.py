@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from railhouse.functions.logic import present
 from railhouse.functions.times import day_of
+from railhouse.operators.columns import conform
 from railhouse.operators.copies import count_copies, not_yet_landed, rank_distinct
 from railhouse.operators.history import state_periods
 from railhouse.operators.messages import decode_messages, stop_rows
@@ -17,7 +18,8 @@ from railhouse.schemas import KEY_DAY, RUN, STOP_ID, STOP_ROWS, STORED_STANDARD
 from railhouse.scratch import cached, checkpoint
 from railhouse.sources.files import Location
 from railhouse.sources.log import open_log
-from railhouse.sources.tables import AppendTable, KeyedTable, WriteId
+from railhouse.sources.keyed import KeyedTable
+from railhouse.sources.tables import AppendTable, WriteId
 from railhouse.sources.zones import landing_table, standard_table
 
 
@@ -51,7 +53,7 @@ def rebuild_standard(spark: SparkSession, landing_path: str, standard_path: str)
     """
     stops = stop_rows(rank_distinct(landing_table(spark, landing_path).read()))
     latest = standard_rows(stops, order=["message_rank", "row_index"])
-    standard_table(spark, standard_path).replace(latest.to(STORED_STANDARD), WriteId())
+    standard_table(spark, standard_path).replace(conform(latest, STORED_STANDARD), WriteId())
 
 
 def withdrawn_rows(standard: DataFrame) -> DataFrame:

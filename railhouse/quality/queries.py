@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railhouse.functions.times import day_of
 from railhouse.operators.messages import stop_rows
-from railhouse.quality import delivery, drift, findings, gauges, zone_checks
+from railhouse.quality import delivery, drift, findings, formats, gauges, zone_checks
 from railhouse.quality.report import CRITICAL_FIELDS, quality_counts
 from railhouse.schemas import LOG_POSITION, RUN
 from railhouse.sources.snapshot import Snapshot
@@ -32,6 +32,12 @@ def date_format_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return findings.malformed_dates(Snapshot(spark, data_dir).messages())
 
 
+def format_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each date and time field of the log, how many values break the promised pattern."""
+    stops = stop_rows(Snapshot(spark, data_dir).messages(), formats.FEED_PATTERNS)
+    return formats.pattern_errors(stops, formats.FEED_PATTERNS)
+
+
 def repair_entry_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stop rows in which a misspelt code, date or time could be put right, after repair."""
     stops = stop_rows(Snapshot(spark, data_dir).messages(), CRITICAL_FIELDS)

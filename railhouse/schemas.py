@@ -135,7 +135,7 @@ STOP_ROWS = record(msg_partition=INTEGER, msg_offset=LONG, row_index=INTEGER, **
 STANDARD = record(train_travel_id=TEXT, **(_FLAT_FIELDS | CONVERTED_FIELDS))
 
 # Stored with each standard row for the sake of later merges; readers do not see them.
-MERGE_COLUMNS = record(key_day=TEXT, msg_partition=INTEGER, msg_offset=LONG)
+MERGE_COLUMNS = record(key_day=DATE, msg_partition=INTEGER, msg_offset=LONG)
 STORED_STANDARD = StructType([*STANDARD, *MERGE_COLUMNS])
 
 QUALITY = record(

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from railhouse.operators.columns import conform
 from railhouse.operators.merge import SOURCE, TARGET, same_key
 from railhouse.sources.tables import MissingTableError, WriteId
 
@@ -58,7 +59,7 @@ class DeltaAppendTable(_DeltaZone):
 
     def read_write(self, write: WriteId, schema: StructType | None = None) -> DataFrame:
         tagged = StructType([*(schema or self.schema)]).add(_WRITE_COLUMN, "string")
-        rows = self._load().to(tagged)
+        rows = conform(self._load(), tagged)
         return rows.where(F.col(_WRITE_COLUMN) == str(write)).drop(_WRITE_COLUMN)
 
 

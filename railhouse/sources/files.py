@@ -57,6 +57,13 @@ class Location:
         """Whether this is a file, or a folder with anything in it that Spark would read."""
         return self._files.isFile(self._path) or self.last_name("[^_.]*") is not None
 
+    def data_paths(self) -> list[str]:
+        """This file, or each entry of this folder that Spark would read, as absolute paths."""
+        absolute = self.absolute()
+        if self._files.isFile(self._path):
+            return [absolute]
+        return [f"{absolute}/{name}" for name in self.names()]
+
     def create_folder(self) -> None:
         self._files.mkdirs(self._path)
 

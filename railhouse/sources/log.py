@@ -61,12 +61,14 @@ class ParquetLog:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType = LOG) -> None:
         self._table = AppendTable(spark, path, schema)
+        self._last_write: WriteId | None = None
+        self._first_offset = 0
 
     def read(self, offsets: OffsetRange = WHOLE_LOG) -> DataFrame:
         return offsets.select(self._table.read())
 
-    def read_stream(self) -> DataFrame:
-        return self._table.read_stream()
+    def read_stream(self, batch_limit: int | None = None) -> DataFrame:
+        return self._table.read_stream(batch_limit)
 
     def publish(self, messages: DataFrame, order: Sequence[str], write: WriteId) -> None:
         """Append messages without a key, exactly once; one publisher at a time.
@@ -77,12 +79,12 @@ class ParquetLog:
         """
         if self._table.holds(write):
             return
-        first_offset = self._next_offset()
+        self._first_offset = self._next_offset()
         sort_key = ["message_timestamp", *order]
         in_order = messages.repartitionByRange(*sort_key).sortWithinPartitions(*sort_key)
         row_in_task = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
         records = in_order.select(
-            (row_in_task + first_offset).alias("msg_offset"),
+            (row_in_task + self._first_offset).alias("msg_offset"),
             F.spark_partition_id().alias("msg_partition"),
             F.lit(DEFAULT_TOPIC).alias("topic"),
             F.lit(None).cast("binary").alias("msg_key"),
@@ -92,11 +94,16 @@ class ParquetLog:
             *order,
         )
         self._table.append(records, write)
+        self._last_write = write
 
     def _next_offset(self) -> int:
+        """An offset beyond all stored. A publisher that keeps going looks only at its last write."""
         if not self._table.exists():
             return 0
-        return self._table.read().agg(F.coalesce(F.max("msg_offset") + 1, F.lit(0))).first()[0]
+        last = self._last_write
+        records = self._table.read_write(last) if last else self._table.read()
+        greatest = records.agg(F.max("msg_offset")).first()[0]
+        return self._first_offset if greatest is None else greatest + 1
 
 
 @dataclass(frozen=True)
@@ -117,8 +124,10 @@ class KafkaLog:
         reader = self.spark.read.format(self.connector).options(**self._options(offsets.start))
         return offsets.select(_from_kafka_columns(reader.load()))
 
-    def read_stream(self) -> DataFrame:
+    def read_stream(self, batch_limit: int | None = None) -> DataFrame:
         reader = self.spark.readStream.format(self.connector).options(**self._options({}))
+        if batch_limit:
+            reader = reader.option("maxOffsetsPerTrigger", batch_limit)
         return _from_kafka_columns(reader.load())
 
     def publish(self, messages: DataFrame, order: Sequence[str], write: WriteId) -> None:

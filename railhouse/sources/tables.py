@@ -1,4 +1,4 @@
-"""Parquet folders that a job can append to or merge into, and be restarted on.
+"""Parquet folders that a job can append to, and be restarted on.
 
 Spark writes to a hidden folder, which is renamed once it is complete, so readers see all of a
 write or none of it. Every write carries an id and is skipped if the table has it already. Nothing
@@ -9,26 +9,16 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, field
-from functools import reduce
+from collections.abc import Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from railhouse.operators.merge import upsert
-from railhouse.scratch import cached
+from railhouse.operators.columns import conform
 from railhouse.sources.files import Location
 
-UNDATED = "undated"
-
 _BASE_NOTE = "_base.json"
-_VERSION_NOTE = "_version.json"
-_VERSION_PREFIX = "version-"
-_DAY = "day"
-# The version number of the data that a table began with.
-_ADOPTED = 0
 
 
 class MissingTableError(FileNotFoundError):
@@ -50,7 +40,9 @@ class WriteId:
         return f"{self.writer}-{self.sequence:08d}"
 
 
-class _ParquetTable:
+class ParquetTable:
+    """A Parquet file, or all Parquet files under a folder, read with a fixed schema."""
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
         self.spark = spark
         self.root = Location(spark, path)
@@ -86,12 +78,11 @@ class _ParquetTable:
 
     def _load(self, paths: Sequence[str], schema: StructType) -> DataFrame:
         if not paths:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return self.spark.range(0).select(*nulls).limit(0)
+            return conform(self.spark.range(0).drop("id"), schema).limit(0)
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
 
-class AppendTable(_ParquetTable):
+class AppendTable(ParquetTable):
     """A table that only grows, by one folder per write."""
 
     def holds(self, write: WriteId) -> bool:
@@ -107,188 +98,9 @@ class AppendTable(_ParquetTable):
         """The rows that one write added."""
         return self._load([(self.root / str(write)).path], schema or self.schema)
 
-    def read_stream(self) -> DataFrame:
+    def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The rows of the table's own folder as a stream: those there now, then each new write."""
         reader = self.spark.readStream.schema(self.schema)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(self.root.path, recursiveFileLookup=True)
-
-
-@dataclass(frozen=True)
-class _Version:
-    number: int = _ADOPTED
-    # For each day, the number of the version whose folder holds it.
-    days: dict[str, int] = field(default_factory=dict)
-    # Days with rows that the table began with, of whose keys nothing is known.
-    adopted_days: list[str] = field(default_factory=list)
-    changed_days: list[str] = field(default_factory=list)
-    # For each writer, the sequence number of its last write.
-    writers: dict[str, int] = field(default_factory=dict)
-
-    def holds(self, write: WriteId) -> bool:
-        return self.writers.get(write.writer, -1) >= write.sequence
-
-
-class KeyedTable(_ParquetTable):
-    """A table with one row per key, stored in one folder per ``day``.
-
-    A write makes a new version folder with just the days that it changes, and a note that says
-    where the other days are. Plain Parquet data at the location is adopted where it lies.
-
-    With ``day_follows_key``, all rows ever written for a key must give the same day. A merge then
-    reads no other day, except adopted ones, so its cost does not grow with the history. The
-    ``hidden`` columns of ``schema`` serve the writers and are left out by :meth:`read`.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        key: Sequence[str],
-        day: Column | None = None,
-        *,
-        day_follows_key: bool = False,
-        hidden: Sequence[str] = (),
-    ) -> None:
-        super().__init__(spark, path, schema)
-        self.key = list(key)
-        undated = F.lit(UNDATED)
-        self._day = undated if day is None else F.coalesce(day.cast("string"), undated)
-        self._day_follows_key = day_follows_key
-        self._hidden = hidden
-
-    def holds(self, write: WriteId) -> bool:
-        return self._version().holds(write)
-
-    def days(self) -> list[str]:
-        """The days that have rows, as ``yyyy-MM-dd`` or ``undated``."""
-        return sorted(self._with_days(self._version()).days)
-
-    def days_of(self, *frames: DataFrame) -> list[str]:
-        """The days that the rows of these frames belong to."""
-        days = reduce(DataFrame.union, (rows.select(self._day) for rows in frames))
-        return [day for (day,) in days.distinct().collect()]
-
-    def changed_days(self) -> list[str]:
-        """The days that the latest write replaced or emptied."""
-        return self._version().changed_days
-
-    def read_or_empty(self) -> DataFrame:
-        return self.read_stored().drop(*self._hidden)
-
-    def read_stored(self, days: Collection[str] | None = None) -> DataFrame:
-        """The rows of some days, or of all, with their hidden columns."""
-        return self._rows(self._version(), days)
-
-    def replace(self, rows: DataFrame, write: WriteId, days: Collection[str] | None = None) -> None:
-        """Make ``rows`` the content of the given days, or of the whole table."""
-        version = self._version()
-        if version.holds(write):
-            return
-        if days is None:
-            emptied = _Version(version.number, version.days, writers=version.writers)
-            self._store(emptied, rows, write, version.days)
-        else:
-            self._store(self._with_days(version), rows, write, days)
-
-    def merge(
-        self,
-        source: DataFrame,
-        write: WriteId,
-        replace_if: Column | None = None,
-        keep_if: Column | None = None,
-    ) -> None:
-        """Upsert rows with unique keys, creating the table if it is absent.
-
-        ``replace_if`` is explained at :func:`railhouse.operators.merge.upsert`. Merged rows that
-        fail ``keep_if`` leave the table.
-        """
-        version = self._version()
-        if version.holds(write):
-            return
-        version = self._with_days(version)
-
-        def store(rows: DataFrame, days: Collection[str]) -> None:
-            self._store(version, rows if keep_if is None else rows.where(keep_if), write, days)
-
-        if not version.days:
-            store(source, [])
-            return
-        with cached(source.select(*self.schema.names)) as changes:
-            searched = self._rows(version, version.adopted_days if self._day_follows_key else None)
-            matched = searched.join(changes.select(*self.key), self.key, "left_semi")
-            days = self.days_of(changes, matched)
-            store(upsert(self._rows(version, days), changes, self.key, replace_if), days)
-
-    def delete(self, rows: DataFrame, write: WriteId) -> None:
-        """Take stored rows out of the table. They need their key and what their day is made of."""
-        version = self._version()
-        if not version.holds(write):
-            days = self.days_of(rows)
-            remaining = self._rows(version, days).join(rows, self.key, "left_anti")
-            self._store(self._with_days(version), remaining, write, days)
-
-    def superseded_folders(self) -> list[str]:
-        """Day folders that later writes replaced, for a retention job to expire."""
-        current = self._version()
-        return [
-            self._folder(number, day).path
-            for number in range(1, current.number)
-            for day in _days_in(self._folder(number))
-            if current.days.get(day) != number
-        ]
-
-    def _folder(self, number: int, day: str | None = None) -> Location:
-        folder = self.root / f"{_VERSION_PREFIX}{number:010d}"
-        return folder / f"{_DAY}={day}" if day else folder
-
-    def _version(self) -> _Version:
-        name = self.root.last_name(f"{_VERSION_PREFIX}*")
-        return _Version(**(self.root / name / _VERSION_NOTE).read_note()) if name else _Version()
-
-    def _with_days(self, version: _Version) -> _Version:
-        """Before the first write no note lists the days, so they are read from the adopted data."""
-        if version.number != _ADOPTED or not self.exists():
-            return version
-        days = sorted(self.days_of(self._adopted_rows()))
-        return _Version(days=dict.fromkeys(days, _ADOPTED), adopted_days=days)
-
-    def _adopted_rows(self) -> DataFrame:
-        own = [self.root / n for n in self.root.names() if not n.startswith(_VERSION_PREFIX)]
-        return self._load([*self._base_paths(), *map(str, own)], self.schema)
-
-    def _rows(self, version: _Version, days: Collection[str] | None) -> DataFrame:
-        if version.number == _ADOPTED:
-            rows = self._adopted_rows()
-            return rows if days is None else rows.where(self._day.isin(list(days)))
-        wanted = {day: at for day, at in version.days.items() if days is None or day in days}
-        folders = [self._folder(at, day).path for day, at in wanted.items() if at != _ADOPTED]
-        rows = self._load(folders, self.schema)
-        if adopted := [day for day, at in wanted.items() if at == _ADOPTED]:
-            return rows.union(self._adopted_rows().where(self._day.isin(adopted)))
-        return rows
-
-    def _store(
-        self, previous: _Version, rows: DataFrame, write: WriteId, days: Collection[str]
-    ) -> None:
-        number = previous.number + 1
-        kept = {day: held_by for day, held_by in previous.days.items() if day not in days}
-        with self._folder(number).staged() as draft:
-            dated = rows.select(*self.schema.names, self._day.alias(_DAY))
-            # Rebalancing splits a large day over many tasks and gives a small day a single file.
-            dated.hint("rebalance", _DAY).write.partitionBy(_DAY).parquet(draft.path)
-            written = dict.fromkeys(_days_in(draft), number)
-            if strays := sorted(written.keys() & kept.keys()):
-                raise ValueError(f"Rows fall on days that are not being replaced: {strays}")
-            version = _Version(
-                number,
-                days={**kept, **written},
-                adopted_days=previous.adopted_days,
-                changed_days=sorted({*days, *written}),
-                writers={**previous.writers, write.writer: write.sequence},
-            )
-            (draft / _VERSION_NOTE).write_note(asdict(version))
-
-
-def _days_in(version_folder: Location) -> list[str]:
-    return [name.removeprefix(f"{_DAY}=") for name in version_folder.names(f"{_DAY}=*")]

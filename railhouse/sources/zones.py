@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from railhouse.functions.times import day_of
 from railhouse.schemas import KEY_DAY, LANDING, MERGE_COLUMNS, QUALITY, STOP_ID, STORED_STANDARD
 from railhouse.sources.delta import DeltaAppendTable, DeltaKeyedTable
-from railhouse.sources.tables import AppendTable, KeyedTable
+from railhouse.sources.keyed import KeyedTable
+from railhouse.sources.tables import AppendTable
 
 AppendZone = AppendTable | DeltaAppendTable
 KeyedZone = KeyedTable | DeltaKeyedTable
@@ -34,11 +35,8 @@ def standard_table(spark: SparkSession, path: str) -> KeyedTable:
 
     Adopted rows have no key day and go by their scheduled time.
     """
-    day = F.coalesce(KEY_DAY, day_of("scheduled_time").cast("string"))
-    hidden = MERGE_COLUMNS.names
-    return KeyedTable(
-        spark, path, STORED_STANDARD, [STOP_ID], day, day_follows_key=True, hidden=hidden
-    )
+    day = F.coalesce(KEY_DAY, day_of("scheduled_time"))
+    return KeyedTable(spark, path, STORED_STANDARD, [STOP_ID], day, MERGE_COLUMNS.names)
 
 
 @dataclass(frozen=True)

@@ -6,15 +6,19 @@ is a table stored by day, and each batch recomputes the figures of the days that
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from railhouse.analytics.routes import ON_TIME_MINUTES, observed_delay
+from railhouse.functions.keys import key_days
 from railhouse.functions.logic import present
 from railhouse.functions.times import day_of, period_start
 from railhouse.layout import record
-from railhouse.operators.merge import is_later_in_log
+from railhouse.operators.columns import conform
+from railhouse.operators.merge import is_later_in_log, upsert
 from railhouse.operators.messages import stop_rows
 from railhouse.operators.standardize import standard_rows
 from railhouse.quality.report import (
@@ -24,11 +28,11 @@ from railhouse.quality.report import (
     counts_from_tallies,
     key_tallies,
 )
-from railhouse.schemas import DOUBLE, LONG, MESSAGE_ORDER, NATURAL_KEY, STOP_ID, TEXT, TIME
+from railhouse.schemas import DOUBLE, KEY_DAY, LONG, MESSAGE_ORDER, NATURAL_KEY, STOP_ID, TEXT, TIME
 from railhouse.scratch import cached
-from railhouse.sources.tables import KeyedTable, WriteId
-from railhouse.streaming.ingest import message_stream
-from railhouse.streaming.sinks import for_each_batch, refresh_summary
+from railhouse.sources.keyed import KeyedTable
+from railhouse.sources.tables import WriteId
+from railhouse.streaming.stream import Stream
 
 HOUR = "window_start"
 
@@ -52,18 +56,27 @@ def station_delays_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, STATION_DELAYS, ["station_short_code", HOUR], day_of(HOUR))
 
 
+def _refresh(
+    summary: KeyedTable,
+    detail: KeyedTable,
+    summarize: Callable[[DataFrame], DataFrame],
+    write: WriteId,
+) -> None:
+    """Recompute a summary for the days that the last write changed in the table under it."""
+    days = detail.changed_days()
+    summary.replace(summarize(detail.read_stored(days)), write, days)
+
+
 def _hourly_tallies(messages: DataFrame) -> DataFrame:
     stops = stop_rows(messages, CRITICAL_FIELDS)
     return key_tallies(stops.withColumn(HOUR, period_start("message_timestamp", 60)), [HOUR])
 
 
-def start_hourly_quality(
-    spark: SparkSession, log: str, table_path: str, checkpoint_path: str
-) -> StreamingQuery:
+def start_hourly_quality(stream: Stream, table_path: str) -> StreamingQuery:
     """Keep a quality report per clock hour of the messages' timestamps."""
-    messages, reports = message_stream(spark, log), hourly_quality_table(spark, table_path)
+    messages, reports = stream.messages(), hourly_quality_table(stream.spark, table_path)
     key, schema = [HOUR, *NATURAL_KEY], _hourly_tallies(messages).schema
-    tallies = KeyedTable(spark, f"{checkpoint_path}/tallies", schema, key, day_of(HOUR))
+    tallies = KeyedTable(stream.spark, stream.state_path("tallies"), schema, key, day_of(HOUR))
 
     def update(batch: DataFrame, write: WriteId) -> None:
         with cached(_hourly_tallies(batch)) as new:
@@ -71,16 +84,16 @@ def start_hourly_quality(
             both = tallies.read_stored(days).unionByName(new)
             summed = both.groupBy(*key).agg(*(F.sum(name).alias(name) for name in TALLY_COLUMNS))
             tallies.replace(summed, write, days)
-        refresh_summary(reports, tallies, lambda rows: counts_from_tallies(rows, [HOUR]), write)
+        _refresh(reports, tallies, lambda rows: counts_from_tallies(rows, [HOUR]), write)
 
-    return for_each_batch(messages, update, checkpoint_path)
+    return stream.for_each_batch(messages, update)
 
 
 def _stop_delays(messages: DataFrame) -> DataFrame:
     stops = stop_rows(messages, [*NATURAL_KEY, "actual_time", "difference_in_minutes"])
     delay = observed_delay().alias("delay")
-    return standard_rows(stops).select(
-        STOP_ID, *MESSAGE_ORDER, "station_short_code", "scheduled_time", delay
+    return standard_rows(stops.withColumn("key_days", key_days())).select(
+        STOP_ID, *MESSAGE_ORDER, "station_short_code", "scheduled_time", delay, KEY_DAY, "key_days"
     )
 
 
@@ -98,16 +111,20 @@ def _delay_figures(stops: DataFrame) -> DataFrame:
     )
 
 
-def start_station_delays(
-    spark: SparkSession, log: str, table_path: str, checkpoint_path: str
-) -> StreamingQuery:
+def start_station_delays(stream: Stream, table_path: str) -> StreamingQuery:
     """Keep delay figures per station and scheduled hour, each stop counted by its latest report."""
-    messages, figures = message_stream(spark, log), station_delays_table(spark, table_path)
-    schema, day = _stop_delays(messages).schema, day_of("scheduled_time")
-    stops = KeyedTable(spark, f"{checkpoint_path}/stops", schema, [STOP_ID], day)
+    messages, figures = stream.messages(), station_delays_table(stream.spark, table_path)
+    schema = _stop_delays(messages).drop("key_days").schema
+    day = F.coalesce(day_of("scheduled_time"), KEY_DAY)
+    stops = KeyedTable(stream.spark, stream.state_path("stops"), schema, [STOP_ID], day)
 
     def update(batch: DataFrame, write: WriteId) -> None:
-        stops.merge(_stop_delays(batch), write, is_later_in_log())
-        refresh_summary(figures, stops, _delay_figures, write)
-
-    return for_each_batch(messages, update, checkpoint_path)
+        with cached(_stop_delays(batch)) as new:
+            # A misspelt report of the same id may be stored under any day that its key names.
+            named = new.select(F.explode_outer("key_days").alias(KEY_DAY))
+            days = stops.days_of(conform(named, schema))
+            merged = upsert(stops.read_stored(days), new, [STOP_ID], is_later_in_log())
+            stops.replace(merged, write, days)
+        _refresh(figures, stops, _delay_figures, write)
+
+    return stream.for_each_batch(messages, update)

@@ -2,74 +2,59 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from railhouse.operators.merge import is_later_in_log
-from railhouse.operators.messages import decode_messages, stop_rows
+from railhouse.operators.messages import stop_rows
 from railhouse.plans.batch import landed_by, merge_latest, report_quality
 from railhouse.plans.publish import publish_elements
-from railhouse.schemas import LOG, LOG_POSITION, RESPONSES, STOP_ROWS
+from railhouse.schemas import LOG, LOG_POSITION, STOP_ROWS
 from railhouse.sources.log import open_log
-from railhouse.sources.tables import AppendTable, WriteId
+from railhouse.sources.tables import WriteId
 from railhouse.sources.zones import ZonePaths, landing_table
-from railhouse.streaming.sinks import for_each_batch
+from railhouse.streaming.stream import Stream
 
-# The most copies of one message that meet in one task.
-_COPY_SALTS = 64
+# The copies of one message are split this many ways, and at most this many meet afterwards.
+_COPY_SALTS = 1024
 
 
-def message_stream(spark: SparkSession, log: str) -> DataFrame:
-    """The log's messages as text, from its earliest offsets on."""
-    return decode_messages(open_log(spark, log).read_stream())
-
-
-def start_publishing(
-    spark: SparkSession, responses_path: str, log: str, checkpoint_path: str
-) -> StreamingQuery:
+def start_publishing(stream: Stream, log: str) -> StreamingQuery:
     """Publish responses to the log as they are stored."""
-    target = open_log(spark, log)
-    responses = AppendTable(spark, responses_path, RESPONSES).read_stream()
-    return for_each_batch(
-        responses, lambda batch, write: publish_elements(batch, target, write), checkpoint_path
+    target = open_log(stream.spark, log)
+    return stream.for_each_batch(
+        stream.responses(), lambda batch, write: publish_elements(batch, target, write)
     )
 
 
-def start_landing(
-    spark: SparkSession, log: str, landing_path: str, checkpoint_path: str
-) -> StreamingQuery:
+def start_landing(stream: Stream, landing_path: str) -> StreamingQuery:
     """Land each log message exactly once."""
-    landing = landing_table(spark, landing_path)
-    return for_each_batch(message_stream(spark, log), landing.append, checkpoint_path)
+    landing = landing_table(stream.spark, landing_path)
+    return stream.for_each_batch(stream.messages(), landing.append)
 
 
-def start_flattening(
-    spark: SparkSession, log: str, table_path: str, checkpoint_path: str
-) -> StreamingQuery:
+def start_flattening(stream: Stream, table_path: str) -> StreamingQuery:
     """Append each message's stop rows to a Parquet table, exactly once."""
-    stops = stop_rows(message_stream(spark, log)).select(*STOP_ROWS.names)
-    return stops.writeStream.start(table_path, "parquet", checkpointLocation=checkpoint_path)
+    return stream.append_to(stop_rows(stream.messages()).select(*STOP_ROWS.names), table_path)
 
 
-def start_zones(
-    spark: SparkSession, log: str, zone_paths: ZonePaths, checkpoint_path: str
-) -> StreamingQuery:
+def start_zones(stream: Stream, zone_paths: ZonePaths) -> StreamingQuery:
     """The main job as a stream: land, report on and merge each batch.
 
     Merged rows are stored with their log position, so the last row in log order wins whichever
     batch brings it.
     """
-    zones = zone_paths.open(spark)
+    zones = zone_paths.open(stream.spark)
 
     def process(batch: DataFrame, write: WriteId) -> None:
         zones.landing.append(batch, write)
-        messages = landed_by(zones.landing, write)
-        if not messages.isEmpty():
+        if not zones.landing.read_write(write).isEmpty():
+            messages = landed_by(zones.landing, write)
             report_quality(messages, zones.quality, write)
             merge_latest(messages, zones.standard, write, is_later_in_log())
 
-    return for_each_batch(message_stream(spark, log), process, checkpoint_path)
+    return stream.for_each_batch(stream.messages(), process)
 
 
 def first_copies(records: DataFrame) -> DataFrame:
@@ -86,9 +71,6 @@ def first_copies(records: DataFrame) -> DataFrame:
     return keyed.dropDuplicates(["digest", "salt"]).dropDuplicates(["digest"]).select(*LOG.names)
 
 
-def start_dropping_copies(
-    spark: SparkSession, log: str, output_log_path: str, checkpoint_path: str
-) -> StreamingQuery:
+def start_dropping_copies(stream: Stream, output_log_path: str) -> StreamingQuery:
     """Pass each distinct message on to a Parquet log once, however far apart its copies are."""
-    firsts = first_copies(open_log(spark, log).read_stream())
-    return firsts.writeStream.start(output_log_path, "parquet", checkpointLocation=checkpoint_path)
+    return stream.append_to(first_copies(stream.records()), output_log_path)

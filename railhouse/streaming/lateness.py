@@ -14,9 +14,9 @@ from railhouse.functions.times import minutes, whole_seconds
 from railhouse.layout import record
 from railhouse.operators.ordered import OrderedGroups
 from railhouse.schemas import INTEGER, LOG_POSITION, LONG, TIME
-from railhouse.sources.log import open_log
-from railhouse.sources.tables import AppendTable, KeyedTable, WriteId
-from railhouse.streaming.sinks import for_each_batch
+from railhouse.sources.keyed import KeyedTable
+from railhouse.sources.tables import AppendTable, WriteId
+from railhouse.streaming.stream import Stream
 
 # A message is late if it is more than this far behind its partition's high mark.
 LATE_MINUTES = 60
@@ -43,12 +43,10 @@ def late_records(records: DataFrame) -> DataFrame:
     return late.withColumn("late_seconds", whole_seconds("message_timestamp", "high_mark"))
 
 
-def start_late_messages(
-    spark: SparkSession, log: str, table_path: str, checkpoint_path: str
-) -> StreamingQuery:
+def start_late_messages(stream: Stream, table_path: str) -> StreamingQuery:
     """Append late messages to a side table. Batches must bring each partition in offset order."""
-    late = late_messages_table(spark, table_path)
-    marks = KeyedTable(spark, f"{checkpoint_path}/high_marks", _HIGH_MARKS, ["msg_partition"])
+    late = late_messages_table(stream.spark, table_path)
+    marks = KeyedTable(stream.spark, stream.state_path("marks"), _HIGH_MARKS, ["msg_partition"])
 
     def update(batch: DataFrame, write: WriteId) -> None:
         seen = batch.unionByName(marks.read_or_empty(), allowMissingColumns=True)
@@ -57,5 +55,5 @@ def start_late_messages(
         newest = F.max("message_timestamp").alias("message_timestamp")
         marks.replace(seen.groupBy("msg_partition").agg(newest), write)
 
-    times = open_log(spark, log).read_stream().select(*LOG_POSITION, "message_timestamp")
-    return for_each_batch(times, update, checkpoint_path)
+    times = stream.records().select(*LOG_POSITION, "message_timestamp")
+    return stream.for_each_batch(times, update)

@@ -19,15 +19,15 @@ from railhouse.sources.tables import AppendTable
 from railhouse.sources.zones import landing_table
 from railhouse.streaming import hourly, ingest, lateness, sessions, trains
 from railhouse.streaming.replay import replay
+from railhouse.streaming.stream import Stream
 
-# A job's arguments: session, source, target and checkpoint.
-Job = Callable[[SparkSession, str, str, str], StreamingQuery]
+# Starts a stream that writes to the given location.
+Job = Callable[[Stream, str], StreamingQuery]
 
 
 def _replay_into_scratch(rows: DataFrame, position: str, job: Job) -> str:
-    spark = rows.sparkSession
-    target = scratch_folder(spark).path
-    replay(rows, position, lambda source, checkpoint: job(spark, source, target, checkpoint))
+    target = scratch_folder(rows.sparkSession).path
+    replay(rows, position, lambda stream: job(stream, target))
     return target
 
 
@@ -61,7 +61,7 @@ def stream_zones_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     replay(
         snapshot.log(),
         "msg_offset",
-        lambda log, checkpoint: ingest.start_zones(spark, log, paths, checkpoint),
+        lambda stream: ingest.start_zones(stream, paths),
         deliveries_per_start=(2, 1),
     )
     return paths.open(spark).standard.read()

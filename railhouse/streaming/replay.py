@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from railhouse.operators.skew import spread
 from railhouse.scratch import scratch_folder
+from railhouse.streaming.stream import Stream
 
 # Deliveries need only be of about equal size.
 _CUT_ERROR = 0.01
@@ -18,25 +19,26 @@ _CUT_ERROR = 0.01
 def replay(
     rows: DataFrame,
     position: str,
-    start: Callable[[str, str], StreamingQuery],
+    start: Callable[[Stream], StreamingQuery],
     deliveries_per_start: Sequence[int] = (1, 1),
 ) -> None:
     """Deliver all rows, unchanged and in ascending stretches of ``position``, to a stream.
 
-    ``start(source_path, checkpoint_path)`` starts the job. It is stopped after each number of
-    deliveries and started again, with nothing but its stored state, for the next.
+    ``start`` starts the job. It is stopped after each number of deliveries and started again,
+    with nothing but its stored state, for the next.
     """
     folder = scratch_folder(rows.sparkSession)
     waiting, source = folder / "waiting", folder / "source"
     total = sum(deliveries_per_start)
     cuts = rows.approxQuantile(position, [part / total for part in range(1, total)], _CUT_ERROR)
     delivery = sum(((F.col(position) > cut).cast("int") for cut in cuts), F.lit(0))
-    spread(rows).withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting.path)
+    numbered = spread(rows).withColumn("delivery", delivery)
+    numbered.write.partitionBy("delivery").parquet(waiting.path)
     source.create_folder()
 
     numbers = iter(range(total))
     for deliveries in deliveries_per_start:
-        query = start(source.path, (folder / "checkpoint").path)
+        query = start(Stream(rows.sparkSession, source.path, (folder / "checkpoint").path))
         try:
             for _, number in zip(range(deliveries), numbers):
                 part = waiting / f"delivery={number}"

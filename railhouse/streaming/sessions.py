@@ -16,9 +16,9 @@ from railhouse.layout import record
 from railhouse.operators.messages import parse_messages
 from railhouse.schemas import LONG, TIME
 from railhouse.scratch import cached
-from railhouse.sources.tables import KeyedTable, WriteId
-from railhouse.streaming.ingest import message_stream
-from railhouse.streaming.sinks import for_each_batch
+from railhouse.sources.keyed import KeyedTable
+from railhouse.sources.tables import WriteId
+from railhouse.streaming.stream import Stream
 
 # A longer silence than this ends a session.
 GAP_MINUTES = 30
@@ -74,18 +74,16 @@ def join_spans(spans: DataFrame) -> DataFrame:
     )
 
 
-def start_sessions(
-    spark: SparkSession, log: str, table_path: str, checkpoint_path: str
-) -> StreamingQuery:
+def start_sessions(stream: Stream, table_path: str) -> StreamingQuery:
     """Keep a table of all sessions, open ones included. A late message may join two."""
-    sessions = sessions_table(spark, table_path)
+    sessions = sessions_table(stream.spark, table_path)
 
     def update(batch: DataFrame, write: WriteId) -> None:
         with cached(reporting_spans(batch)) as spans:
             reach = (F.min("session_start") - minutes(GAP_MINUTES)).cast("date").cast("string")
             if first_day := spans.agg(reach).first()[0]:
-                days = [day for day in sessions.days() if day >= first_day]
+                days = [day for day in sessions.written_days() if day >= first_day]
                 joined = join_spans(sessions.read_stored(days).unionByName(spans))
                 sessions.replace(joined, write, days)
 
-    return for_each_batch(message_stream(spark, log), update, checkpoint_path)
+    return stream.for_each_batch(stream.messages(), update)

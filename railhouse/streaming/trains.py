@@ -19,6 +19,7 @@ from railhouse.layout import record
 from railhouse.operators.messages import parse_messages, stop_rows
 from railhouse.schemas import (
     ARRIVAL,
+    DATE,
     FLAG,
     KEY_DAY,
     LOG_ORDER,
@@ -31,9 +32,8 @@ from railhouse.schemas import (
     TIME,
     TIMETABLE,
 )
-from railhouse.sources.tables import KeyedTable
-from railhouse.streaming.ingest import message_stream
-from railhouse.streaming.sinks import upsert_updates
+from railhouse.sources.keyed import KeyedTable
+from railhouse.streaming.stream import Stream
 
 POSITIONS = record(
     train_number=LONG,
@@ -62,13 +62,12 @@ TRACK_CHANGES = record(
     first_seen=TIME,
     current_track=TEXT,
     last_seen=TIME,
-    key_day=TEXT,
+    key_day=DATE,
 )
 
 
 def _table_of_runs(spark: SparkSession, path: str, schema: StructType) -> KeyedTable:
-    day = parse_date(F.col("departure_date"))
-    return KeyedTable(spark, path, schema, RUN, day, day_follows_key=True)
+    return KeyedTable(spark, path, schema, RUN, parse_date(F.col("departure_date")))
 
 
 def positions_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -80,10 +79,7 @@ def alerts_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def track_changes_table(spark: SparkSession, path: str) -> KeyedTable:
-    day = F.col(KEY_DAY)
-    return KeyedTable(
-        spark, path, TRACK_CHANGES, [STOP_ID], day, day_follows_key=True, hidden=[KEY_DAY]
-    )
+    return KeyedTable(spark, path, TRACK_CHANGES, [STOP_ID], F.col(KEY_DAY), hidden=[KEY_DAY])
 
 
 def latest_positions(messages: DataFrame) -> DataFrame:
@@ -155,26 +151,20 @@ def announced_tracks(messages: DataFrame) -> DataFrame:
     )
 
 
-def start_positions(
-    spark: SparkSession, log: str, table_path: str, checkpoint_path: str
-) -> StreamingQuery:
+def start_positions(stream: Stream, table_path: str) -> StreamingQuery:
     """Keep a table of every run's last reported position."""
-    positions = latest_positions(message_stream(spark, log))
-    return upsert_updates(positions, positions_table(spark, table_path), checkpoint_path)
+    positions = latest_positions(stream.messages())
+    return stream.upsert_into(positions, positions_table(stream.spark, table_path))
 
 
-def start_alerts(
-    spark: SparkSession, log: str, table_path: str, checkpoint_path: str
-) -> StreamingQuery:
+def start_alerts(stream: Stream, table_path: str) -> StreamingQuery:
     """Keep a table with one alert per late run. Alerts are revised, but never withdrawn."""
-    alerts = delay_alerts(message_stream(spark, log))
-    return upsert_updates(alerts, alerts_table(spark, table_path), checkpoint_path)
+    alerts = delay_alerts(stream.messages())
+    return stream.upsert_into(alerts, alerts_table(stream.spark, table_path))
 
 
-def start_track_changes(
-    spark: SparkSession, log: str, table_path: str, checkpoint_path: str
-) -> StreamingQuery:
+def start_track_changes(stream: Stream, table_path: str) -> StreamingQuery:
     """Keep a table of stops that are off their first track; one that moves back leaves it."""
-    tracks = announced_tracks(message_stream(spark, log))
+    tracks = announced_tracks(stream.messages())
     moved = F.col("first_track") != F.col("current_track")
-    return upsert_updates(tracks, track_changes_table(spark, table_path), checkpoint_path, moved)
+    return stream.upsert_into(tracks, track_changes_table(stream.spark, table_path), moved)

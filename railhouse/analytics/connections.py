@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railhouse.analytics.routes import route_rows
@@ -26,7 +26,7 @@ def planned_connections(standard: DataFrame) -> DataFrame:
     departure or, if that is its own train, the next departure after which the train changes.
     """
     is_arrival = F.col("row_type") == ARRIVAL
-    ready = F.col("scheduled_time") + minutes(F.when(is_arrival, SHORTEST_WAIT_MINUTES).otherwise(0))
+    ready = F.col("scheduled_time") + minutes(SHORTEST_WAIT_MINUTES) * is_arrival.cast("int")
     call = F.struct("train_number", "scheduled_time", "actual_time", "cancelled")
     calls = route_rows(standard).where("commercial_stop")
     calls = calls.select(STATION, ready.alias("moment"), "row_type", STOP_ID, call.alias("call"))

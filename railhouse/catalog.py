@@ -11,6 +11,7 @@ from __future__ import annotations
 import inspect
 import re
 from collections.abc import Callable
+from functools import cache
 from importlib import import_module
 from pathlib import Path
 
@@ -32,23 +33,30 @@ def named_queries() -> dict[str, Query]:
     }
 
 
-def expected_sql(query: Query) -> str | None:
-    """One DuckDB statement that gives the query's result, or None if SQL cannot state it."""
-    files = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
-    if query.__name__ not in files:
-        return None
+@cache
+def _sql_files() -> dict[str, Path]:
+    return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+
+
+def sql_of(file_name: str) -> str:
+    """An SQL file together with those that it uses, as one DuckDB statement."""
     bodies: dict[str, str] = {}
 
     def include(use: str) -> None:
         name, _, alias = use.partition(" as ")
         if (alias or name) in bodies:
             return
-        body = files[name].read_text(encoding="utf-8")
+        body = _sql_files()[name].read_text(encoding="utf-8")
         if uses := re.match(r"-- uses: (.+)", body):
             for other in uses[1].split(", "):
                 include(other)
         bodies[alias or name] = body
 
-    include(query.__name__)
+    include(file_name)
     tables = ",\n".join(f"{name} AS (\n{body})" for name, body in bodies.items())
-    return f"WITH {tables}\nSELECT * FROM {query.__name__}"
+    return f"WITH {tables}\nSELECT * FROM {file_name}"
+
+
+def expected_sql(query: Query) -> str | None:
+    """The statement that gives a named query's result, or None if SQL cannot state it."""
+    return sql_of(query.__name__) if query.__name__ in _sql_files() else None

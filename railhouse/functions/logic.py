@@ -20,10 +20,9 @@ def is_true(column: str) -> Column:
     return F.col(column).eqNullSafe(True)
 
 
-def labels_where(conditions: Mapping[str, Column]) -> Column:
-    """The labels whose condition holds, as an array in the given order."""
-    labels = [F.when(condition, F.lit(label)) for label, condition in conditions.items()]
-    return F.array_compact(F.array(*labels))
+def labels_where(conditions: Mapping[str, Column]) -> list[Column]:
+    """For each condition its label where it holds, and null elsewhere."""
+    return [F.when(condition, label) for label, condition in conditions.items()]
 
 
 def total(value: Column | str) -> Column:

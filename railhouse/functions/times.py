@@ -52,7 +52,7 @@ def time_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
-def minutes(amount: int | Column) -> Column:
+def minutes(amount: int) -> Column:
     """An interval to add to a time or to compare with the difference of two."""
     return F.make_dt_interval(mins=F.lit(amount))
 
@@ -64,8 +64,9 @@ def day_of(time: str) -> Column:
 
 def period_start(time: str, length_minutes: int) -> Column:
     """The start of the period that holds a time, periods being counted from midnight UTC."""
-    into_day = F.hour(time) * 60 + F.minute(time)
-    return day_of(time).cast("timestamp_ntz") + minutes(into_day - into_day % length_minutes)
+    midnight = day_of(time).cast("timestamp_ntz")
+    periods = F.floor((F.col(time) - midnight).cast("bigint") / (60 * length_minutes))
+    return midnight + minutes(length_minutes) * periods
 
 
 def whole_seconds(start: str, end: str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from railhouse.analytics.routes import ROUTE_ORDER, SEGMENT, is_leg, route_steps
 from railhouse.functions.logic import present
-from railhouse.operators.skew import lookup_join
+from railhouse.operators.skew import lookup_join, measured
 from railhouse.schemas import ARRIVAL, DEPARTURE, RUN
 from railhouse.scratch import checkpoint
 
@@ -66,7 +66,7 @@ def unusual_runs(standard: DataFrame) -> DataFrame:
         "actual_seconds",
     )
     runs = (
-        lookup_join(steps, _norms(steps), SEGMENT, "left")
+        lookup_join(steps, measured(_norms(steps)), SEGMENT, "left")
         .where(unusual)
         .groupBy(*RUN)
         .agg(

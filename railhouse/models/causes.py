@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railhouse.analytics.routes import ON_TIME_MINUTES, observed_delay
-from railhouse.functions.logic import present
-from railhouse.models.features import with_features
+from railhouse.functions.logic import present, total
+from railhouse.models.features import fit_classifier, with_features
 from railhouse.schemas import STOP_ID
+from railhouse.scratch import checkpoint
 
-_ITERATIONS = 20
 _PENALTY = 5.0
+# A category is rare if fewer than one in this many examples have it.
+_RAREST_ONE_IN = 200
 
 
 def _circumstances() -> dict[str, Column]:
@@ -29,25 +31,35 @@ def _circumstances() -> dict[str, Column]:
     }
 
 
+def _common_categories(training: DataFrame) -> tuple[list[str], int]:
+    """The categories with enough examples to learn, the most frequent first, and all examples."""
+    counts = checkpoint(training.groupBy("known_category").count())
+    examples = counts.agg(total("count")).first()[0]
+    ranked = counts.orderBy(F.desc("count"), "known_category").take(_RAREST_ONE_IN)
+    common = [name for name, count in ranked if count * _RAREST_ONE_IN >= examples]
+    return common or [name for name, _ in ranked[:1]], examples
+
+
 def suggest_causes(standard: DataFrame, cut_off: date) -> DataFrame:
     """A cause category for each row from ``cut_off`` on that has one, or was late without one.
 
     A row's known category is that of its first cause. The model learns from earlier rows only;
-    without any, the suggestion is null. Only the list of categories is collected.
+    without any, the suggestion is null. Rare categories, mostly misspellings, are learned as one
+    class that is never suggested, which bounds the size of the model.
     """
     rows = standard.withColumn("known_category", F.get("causes", 0)["category_code"])
     known, earlier = present("known_category"), F.col("departure_date") < F.lit(cut_off)
     training = rows.where(earlier & known)
     later = rows.where(~earlier & (known | (observed_delay() > ON_TIME_MINUTES)))
 
-    counts = dict(training.groupBy("known_category").count().collect())
-    categories = F.lit(sorted(counts)).cast("array<string>")
-    choice = F.lit(0)
-    if len(counts) > 1:
-        label = F.array_position(categories, F.col("known_category")) - 1
-        model = LogisticRegression(
-            maxIter=_ITERATIONS, regParam=_PENALTY / sum(counts.values()), standardization=False
-        ).fit(with_features(training, _circumstances()).withColumn("label", label))
+    names, examples = _common_categories(training)
+    categories, choice = F.lit(names).cast("array<string>"), F.lit(0)
+    if len(names) > 1:
+        place = F.nullifzero(F.array_position(categories, F.col("known_category")))
+        label = F.coalesce(place - 1, F.lit(len(names)))
+        labelled = with_features(training, _circumstances()).withColumn("label", label)
+        model = fit_classifier(labelled, _PENALTY / examples)
+        model.setThresholds([1.0] * len(names) + [math.inf] * (model.numClasses - len(names)))
         later = model.transform(with_features(later, _circumstances()))
         choice = F.col("prediction").cast("int")
     suggestion = F.get(categories, choice).alias("predicted_category")

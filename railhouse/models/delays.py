@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -18,12 +17,11 @@ from pyspark.sql import functions as F
 from railhouse.analytics.routes import ON_TIME_MINUTES, run_summaries
 from railhouse.functions.logic import present
 from railhouse.functions.times import whole_seconds
-from railhouse.models.features import with_features
+from railhouse.models.features import ITERATIONS, fit_classifier, with_features
 from railhouse.schemas import RUN
 from railhouse.scratch import checkpoint
 
-_ITERATIONS = 20
-_REGRESSION_PENALTY, _CLASSIFICATION_PENALTY = 20.0, 10.0
+_GAIN_PENALTY, _LATENESS_PENALTY = 20.0, 10.0
 # A start outside these minutes is far more often a wrong entry than a real delay.
 _CREDIBLE_START = (-1, 180)
 # Training sees at most this many minutes gained or made up, so rare disruptions do not lead it.
@@ -58,14 +56,16 @@ def forecast_final_delay(standard: DataFrame, cut_off: date) -> DataFrame:
         (F.col("route_rows") >= 2) & present("start_delay", "final_delay")
     )
     training, later = _split(runs, cut_off)
-    start = F.when(F.col("start_delay").between(*_CREDIBLE_START), F.col("start_delay")).otherwise(0)
+    reported = F.col("start_delay")
+    start = F.when(reported.between(*_CREDIBLE_START), reported).otherwise(0)
     categories = {**_timetable_categories(), "start": F.ceil(F.log2(F.greatest(start, F.lit(1))))}
 
     prediction = F.lit(0.0)
     if examples := training.count():
-        gain = F.greatest(F.least(F.col("final_delay") - start, F.lit(_GAIN_LIMIT)), F.lit(-_GAIN_LIMIT))
+        limit = F.lit(_GAIN_LIMIT)
+        gain = F.greatest(F.least(F.col("final_delay") - start, limit), -limit)
         model = LinearRegression(
-            maxIter=_ITERATIONS, regParam=_REGRESSION_PENALTY / examples, standardization=False
+            maxIter=ITERATIONS, regParam=_GAIN_PENALTY / examples, standardization=False
         ).fit(with_features(training, categories, _timetable_amounts()).withColumn("label", gain))
         later = model.transform(with_features(later, categories, _timetable_amounts()))
         prediction = start + F.col("prediction")
@@ -78,15 +78,15 @@ def forecast_lateness(standard: DataFrame, cut_off: date) -> DataFrame:
     With no training runs, or only one kind, it is their smoothed share of late ones.
     """
     runs = run_summaries(standard).where(present("final_delay"))
-    training, later = _split(runs.withColumn("is_late", F.col("final_delay") > ON_TIME_MINUTES), cut_off)
+    is_late = F.col("final_delay") > ON_TIME_MINUTES
+    training, later = _split(runs.withColumn("is_late", is_late), cut_off)
     features = _timetable_categories(), _timetable_amounts()
 
     examples, late = training.agg(F.count("*"), F.count_if("is_late")).first()
     probability = F.lit((late + 1) / (examples + 2))
     if 0 < late < examples:
-        model = LogisticRegression(
-            maxIter=_ITERATIONS, regParam=_CLASSIFICATION_PENALTY / examples, standardization=False
-        ).fit(with_features(training, *features).withColumn("label", F.col("is_late").cast("int")))
+        labelled = training.withColumn("label", F.col("is_late").cast("int"))
+        model = fit_classifier(with_features(labelled, *features), _LATENESS_PENALTY / examples)
         later = model.transform(with_features(later, *features))
         probability = vector_to_array(F.col("probability"))[1]
     return later.select(*RUN, "is_late", probability.alias("late_probability"))

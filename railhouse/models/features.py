@@ -1,14 +1,18 @@
-"""Feature vectors whose size does not grow with the number of trains and stations."""
+"""Feature vectors and models whose size does not grow with the number of trains and stations."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from railhouse.scratch import scratch_folder
+
 FEATURE_SLOTS = 2**14
+ITERATIONS = 20
 
 
 def with_features(
@@ -24,3 +28,15 @@ def with_features(
     }
     hasher = FeatureHasher(numFeatures=slots, inputCols=list(values), outputCol="features")
     return hasher.transform(rows.withColumns(values)).drop(*values)
+
+
+def fit_classifier(examples: DataFrame, penalty: float) -> LogisticRegressionModel:
+    """A logistic regression of ``label`` on ``features``, with a ridge penalty.
+
+    The model is stored and read back, which leaves its training summary behind. That refers to
+    the session, which Spark 4.1 cannot send to executors once it has observed any metrics.
+    """
+    trainer = LogisticRegression(maxIter=ITERATIONS, regParam=penalty, standardization=False)
+    path = (scratch_folder(examples.sparkSession) / "model").path
+    trainer.fit(examples).save(path)
+    return LogisticRegressionModel.load(path)

@@ -28,7 +28,7 @@ def daily_profiles(standard: DataFrame) -> DataFrame:
 def cluster_profiles(standard: DataFrame, clusters: int = 5, seed: int = 1) -> DataFrame:
     """The profiles with a ``cluster_id`` by k-means, every station weighing the same."""
     profiles = checkpoint(daily_profiles(standard))
-    if profiles.isEmpty():
+    if len(profiles.select(*SHARES).distinct().take(2)) < 2:
         return profiles.withColumn("cluster_id", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*SHARES)))
     model = KMeans(k=clusters, seed=seed, predictionCol="cluster_id").fit(points)

@@ -1,11 +1,17 @@
-"""Fit rows to the columns of a table."""
+"""Projections that Spark has no single call for."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column. Behind a generator, Spark cannot copy it into each filter on it."""
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The schema's columns in its order. Those that ``rows`` lacks are null."""
     held = set(rows.columns)
@@ -17,3 +23,8 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
             for field in schema
         )
     )
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty, so joins with it cost nothing."""
+    return conform(spark.range(0).drop("id"), schema).limit(0)

@@ -6,10 +6,14 @@ state as it goes. What a node receives is combined in the map tasks, so a hub is
 
 from __future__ import annotations
 
+import math
+from itertools import combinations_with_replacement
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railhouse.operators.skew import broadcast_if_small, lookup_join
+from railhouse.operators.skew import broadcast_if_small, lookup_join, measured
 from railhouse.scratch import checkpoint
 
 # Steps planned together between two checkpoints, and so between two tests for the end.
@@ -31,8 +35,9 @@ def _with_least_neighbour(edges: DataFrame, node_bound: int) -> DataFrame:
 
 def _is_star_forest(edges: DataFrame) -> bool:
     """Whether no node that has a smaller neighbour has any other."""
-    nodes = _both_ways(edges).groupBy("src").agg(F.min("dst").alias("least"), F.count("*").alias("n"))
-    return nodes.where((F.col("least") < F.col("src")) & (F.col("n") > 1)).isEmpty()
+    is_inner = (F.min("dst") < F.col("src")) & (F.count("*") > 1)
+    nodes = _both_ways(edges).groupBy("src").agg(is_inner.alias("is_inner"))
+    return nodes.where("is_inner").isEmpty()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -72,8 +77,7 @@ def _with_loops(edges: DataFrame, **loop_values: float) -> DataFrame:
     nodes = _both_ways(edges).select("src").distinct()
     values = {name: F.lit(value) for name, value in loop_values.items()}
     loops = nodes.withColumns({"dst": F.col("src"), "is_loop": F.lit(True), **values})
-    links = checkpoint(edges.withColumn("is_loop", F.lit(False)).unionByName(loops))
-    return broadcast_if_small(links, links.count())
+    return measured(edges.withColumn("is_loop", F.lit(False)).unionByName(loops))
 
 
 def cheapest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -106,31 +110,52 @@ def cheapest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
     return beyond_start.unionByName(at_start).select("node", "best.cost", "best.hops")
 
 
+def _least_moving_blend(products: list[float]) -> list[float]:
+    """Weights that add up to 1 and blend the moves with these inner products into the shortest."""
+    gram = np.zeros((_STEPS_PER_PASS, _STEPS_PER_PASS))
+    upper = np.triu_indices(_STEPS_PER_PASS)
+    gram[upper] = gram.T[upper] = products
+    ridge = 1e-10 * np.eye(_STEPS_PER_PASS)
+    weights = np.linalg.solve(gram / gram.max() + ridge, np.ones(_STEPS_PER_PASS))
+    return (weights / weights.sum()).tolist()
+
+
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Each ``node``'s PageRank ``score`` over edges with a ``weight``, within a relative tolerance.
 
     A walker at a dead end jumps like any other, so scores are proportional to the solution of
     ``x = 1 + damping * (x passed along the edges)``. Once a step moves no x by more than e, every
     x is within a share e of that solution, and within about 2e after scaling the sum to 1.
+
+    Each pass starts from the blend of the last one's steps that moves least (reduced rank
+    extrapolation), for as long as that does better than plain steps are sure to.
     """
     outgoing = edges.groupBy("src").agg(F.sum("weight").alias("outgoing"))
     share = F.col("weight") / F.col("outgoing") * damping
     shares = lookup_join(edges, outgoing, ["src"]).select("src", "dst", share.alias("share"))
     links = _with_loops(shares, share=0.0)
 
-    x = F.col("x")
-    state = links.where("is_loop").select("src", F.lit(1 / (1 - damping)).alias("x"))
+    names = [f"x{step}" for step in range(_STEPS_PER_PASS + 1)]
+    x = [F.col(name) for name in names]
+    kept = [F.sum(F.when(F.col("is_loop"), F.col(name))).alias(name) for name in names]
+    moves = [after - before for before, after in zip(x, x[1:])]
+    products = F.array(*(F.sum(a * b) for a, b in combinations_with_replacement(moves, 2)))
+    gauges = F.max(F.abs(moves[-1])), F.sum(F.abs(moves[-1])), F.sum(x[-1]), products
+
+    state, start = links.where("is_loop"), F.lit(1 / (1 - damping))
+    blending, moved_before = True, math.inf
     while True:
-        for _ in range(_STEPS_PER_PASS):
-            state = (
-                lookup_join(links, state.select("src", x), ["src"])
-                .groupBy(F.col("dst").alias("src"))
-                .agg(
-                    (F.sum(x * F.col("share")) + 1).alias("x"),
-                    F.sum(F.when(F.col("is_loop"), x)).alias("x_before"),
-                )
-            )
+        state = state.select("src", start.alias(names[0]))
+        for step in range(1, _STEPS_PER_PASS + 1):
+            received = (F.sum(x[step - 1] * F.col("share")) + 1).alias(names[step])
+            sent = lookup_join(links, state, ["src"])
+            state = sent.groupBy(F.col("dst").alias("src")).agg(*kept[:step], received)
         state = checkpoint(state)
-        moved, mass = state.agg(F.max(F.abs(x - F.col("x_before"))), F.sum(x)).first()
-        if moved is None or moved <= tolerance / (2 + tolerance):
-            return state.select(F.col("src").alias("node"), (x / F.lit(mass)).alias("score"))
+        furthest, moved, mass, inner_products = state.agg(*gauges).first()
+        if furthest is None or furthest <= tolerance / (2 + tolerance):
+            return state.select(F.col("src").alias("node"), (x[-1] / F.lit(mass)).alias("score"))
+        blending = blending and moved <= moved_before * damping**_STEPS_PER_PASS
+        moved_before, start = moved, x[-1]
+        if blending:
+            weights = _least_moving_blend(inner_products)
+            start = sum(weight * value for weight, value in zip(weights, x[1:]))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railhouse.functions.keys import stop_id
+from railhouse.functions.keys import key_text
 from railhouse.functions.logic import present
 from railhouse.operators.messages import stop_rows
 from railhouse.operators.ordered import OrderedGroups
@@ -29,22 +29,23 @@ def state_periods(messages: DataFrame) -> DataFrame:
     """
     stops = stop_rows(messages, [*NATURAL_KEY, *TRACKED_FIELDS]).where(present(*NATURAL_KEY))
     reports = latest_per_key(
-        stops.withColumn(STOP_ID, stop_id()),
-        [STOP_ID, "message_timestamp"],
+        stops.withColumn("stop", key_text()),
+        ["stop", "message_timestamp"],
         [*LOG_POSITION, "row_index"],
     )
     states = reports.withColumns(conversions(reports)).select(
-        STOP_ID,
+        "stop",
         F.col("message_timestamp").alias("valid_from"),
         F.struct(*TRACKED_FIELDS).alias("state"),
     )
     periods = (
-        OrderedGroups.of(states, [STOP_ID], ["valid_from"])
+        OrderedGroups.of(states, ["stop"], ["valid_from"])
         .with_previous("state_before", F.col("state"))
         .where(~F.col("state").eqNullSafe(F.col("state_before")))
         .with_row_number("change_number")
         .with_next("valid_to", F.col("valid_from"))
     )
+    number = F.col("change_number").cast("int")
     return periods.rows.select(
-        STOP_ID, F.col("change_number").cast("int"), "state.*", "valid_from", "valid_to"
+        F.sha1("stop").alias(STOP_ID), number, "state.*", "valid_from", "valid_to"
     )

@@ -13,6 +13,9 @@ from railhouse.operators.json_paths import KIND_BITS, Steps, path_tallies, path_
 from railhouse.schemas import COLUMN_NAMES, DOUBLE, FLAG, LONG, TEXT, TIMETABLE_FIELD, TRAIN_JSON
 from railhouse.scratch import checkpoint
 
+# More paths than this mean that data is used as field names, which no table can have as columns.
+MOST_SCHEMA_PATHS = 10_000
+
 _SCALAR_TYPES = {"boolean": FLAG, "string": TEXT, "bigint": LONG, "double": DOUBLE}
 
 
@@ -60,12 +63,15 @@ def infer_json_schema(rows: DataFrame, column: str = "json_value") -> StructType
     """The schema of the JSON objects in a text column, ready for ``from_json``.
 
     Only the list of paths is collected. An object or array that never has content is read as
-    text. Raises ``ValueError`` if the column holds no JSON object.
+    text. Raises ``ValueError`` if the column holds no JSON object, or too many paths for a table.
     """
     any_time = F.lit("1970-01-01").cast("timestamp_ntz").alias("message_timestamp")
     paths = _kinds_by_path(rows.select(F.col(column).alias("json_value"), any_time))
+    found = paths.select("steps", _merged_type(F.col("kinds"))).take(MOST_SCHEMA_PATHS + 1)
+    if len(found) > MOST_SCHEMA_PATHS:
+        raise ValueError(f"Cannot infer a schema: the input has over {MOST_SCHEMA_PATHS} paths")
     children: dict[Steps, dict[str | None, str]] = defaultdict(dict)
-    for steps, kind in paths.select("steps", _merged_type(F.col("kinds"))).collect():
+    for steps, kind in found:
         children[tuple(steps[:-1])][steps[-1]] = kind
 
     def fields(steps: Steps) -> list[StructField]:

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from railhouse.functions.json_text import split_array
 from railhouse.functions.logic import present
+from railhouse.operators.columns import with_computed_once
 from railhouse.operators.messages import message_text, parse_messages, stop_count
 from railhouse.operators.skew import spread
 from railhouse.schemas import (
@@ -24,6 +25,8 @@ from railhouse.schemas import (
 )
 
 PUBLISHED = "published"
+# Why a response may give no message, in the order in which that is tested.
+SILENT_OUTCOMES = ("no_status", "error_status", "no_body", "not_a_json_array", "empty_array")
 # Where a message came from; among messages with one timestamp also their order.
 ORIGIN = ("fetch_id", "element_index")
 
@@ -39,16 +42,15 @@ def check_responses(responses: DataFrame) -> DataFrame:
     """
     status, body = F.col("http_status"), F.col("response_body")
     elements = F.when(status < _FIRST_ERROR_STATUS, split_array(body))
-    # Behind a generator, the body is split once however many expressions use the elements.
-    split = spread(responses).select("*", F.explode(F.array(elements)).alias("elements"))
-    outcome = (
-        F.when(status.isNull(), "no_status")
-        .when(status >= _FIRST_ERROR_STATUS, "error_status")
-        .when(body.isNull() | ~body.rlike(r"\S"), "no_body")
-        .when(F.col("elements").isNull(), "not_a_json_array")
-        .when(F.size("elements") == 0, "empty_array")
-        .otherwise(PUBLISHED)
+    split = with_computed_once(responses, "elements", elements)
+    faults = (
+        status.isNull(),
+        status >= _FIRST_ERROR_STATUS,
+        body.isNull() | ~body.rlike(r"\S"),
+        F.col("elements").isNull(),
+        F.size("elements") == 0,
     )
+    outcome = F.coalesce(*map(F.when, faults, SILENT_OUTCOMES), F.lit(PUBLISHED))
     return split.withColumn("outcome", outcome).drop("response_body")
 
 

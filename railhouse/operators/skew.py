@@ -17,6 +17,13 @@ BROADCAST_ROWS = 500_000
 _SALT = "_salt"
 
 
+def _task_count(rows: DataFrame) -> tuple[int, int]:
+    """The number of tasks that a scan has, and the number that would keep the cores busy."""
+    partitions = rows.rdd.getNumPartitions()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return partitions, max(partitions, min(cores, partitions * _SPREAD_FACTOR))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out a scan that would leave most cores idle; a large scan is left as it is.
 
@@ -24,11 +31,14 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     if rows.isStreaming:
         return rows
-    partitions = rows.rdd.getNumPartitions()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if 0 < partitions * 2 <= cores:
-        return rows.repartition(min(cores, partitions * _SPREAD_FACTOR))
-    return rows
+    partitions, wanted = _task_count(rows)
+    return rows.repartition(wanted) if 0 < 2 * partitions <= wanted else rows
+
+
+def spread_in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Deal out a scan so that its rows ascend within each task, and from one task to the next."""
+    _, wanted = _task_count(rows)
+    return rows.repartitionByRange(wanted or 1, *order).sortWithinPartitions(*order)
 
 
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
@@ -36,6 +46,12 @@ def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """Store and count narrow rows, so that joins with them need no shuffle if they are few."""
+    stored = checkpoint(rows)
+    return broadcast_if_small(stored, stored.count())
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

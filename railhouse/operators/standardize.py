@@ -33,9 +33,13 @@ def conversions(rows: DataFrame) -> dict[str, Column]:
 
 
 def standard_rows(stops: DataFrame, order: Sequence[str] = LOG_ORDER) -> DataFrame:
-    """The last stop row of each id, converted. Id and key day are taken from the raw text."""
-    latest = latest_per_key(stops.withColumn(STOP_ID, stop_id()), [STOP_ID], order)
-    return latest.withColumns({KEY_DAY: key_day(), **conversions(latest)})
+    """The last stop row of each id, converted. Id and key day are taken from the raw text.
+
+    Rows meet by key text, which keeps a train's rows together and so compresses far better than
+    its hash. Only the rows that are kept get hashed and converted.
+    """
+    latest = latest_per_key(stops.withColumn("_key", key_text()), ["_key"], order).drop("_key")
+    return latest.withColumns({STOP_ID: stop_id(), KEY_DAY: key_day(), **conversions(latest)})
 
 
 def convert_counting_losses(stops: DataFrame) -> DataFrame:

@@ -13,12 +13,14 @@ from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from railhouse.operators.merge import is_newer
+from railhouse.operators.merge import is_newer, merge_actions
 from railhouse.operators.messages import decode_messages, stop_rows
 from railhouse.operators.skew import spread
 from railhouse.operators.standardize import standard_rows
 from railhouse.quality.report import CRITICAL_FIELDS, as_report, quality_counts
-from railhouse.schemas import MESSAGES
+from railhouse.schemas import MESSAGES, STOP_ID
+from railhouse.scratch import checkpoint
+from railhouse.sources.keyed import KeyedTable
 from railhouse.sources.log import WHOLE_LOG, OffsetRange, open_log
 from railhouse.sources.tables import WriteId
 from railhouse.sources.zones import AppendZone, KeyedZone, ZonePaths
@@ -44,6 +46,14 @@ def merge_latest(
     standard.merge(standard_rows(stop_rows(messages)), write, replace_if)
 
 
+def merge_with_actions(messages: DataFrame, standard: KeyedTable, write: WriteId) -> DataFrame:
+    """Like :func:`merge_latest`, and say of each id whether it was inserted, updated or left."""
+    latest = checkpoint(standard_rows(stop_rows(messages)))
+    standard.merge(latest, write)
+    written = standard.read_stored(standard.changed_days()).join(latest, STOP_ID, "left_semi")
+    return merge_actions(standard.read_replaced(), written)
+
+
 def run_batch(
     spark: SparkSession,
     log: str,
@@ -66,7 +76,8 @@ def run_batch(
     if not zones.landing.holds(run):
         zones.landing.append(decode_messages(open_log(spark, log).read(offsets)), run)
     messages = landed_by(zones.landing, run)
-    report_quality(messages, zones.quality, run)
+    if not zones.quality.holds(run):
+        report_quality(messages, zones.quality, run)
     if stop_before_merge:
         logger.info("Run %s: stopped before the merge", run.writer)
         return messages

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from railhouse.functions.keys import stop_id
-from railhouse.functions.logic import total
+from railhouse.functions.keys import key_text
 from railhouse.functions.times import day_of
+from railhouse.layout import record
+from railhouse.operators.columns import no_rows
 from railhouse.operators.messages import stop_rows
 from railhouse.plans.batch import run_batch
-from railhouse.schemas import NATURAL_KEY, STOP_ID
+from railhouse.schemas import DATE, LANDING, NATURAL_KEY, STOP_ID, TEXT, TIME
 from railhouse.sources.files import Location
 from railhouse.sources.log import OffsetRange, Offsets
 from railhouse.sources.tables import WriteId
@@ -83,23 +87,45 @@ def arrival_days(log: DataFrame) -> dict[date, Offsets]:
     return dict(sorted(ends.items()))
 
 
-def run_statistics(messages: DataFrame, before: DataFrame) -> DataFrame:
-    """One row on what merging ``messages`` does to a standard zone that holds ``before``."""
+@dataclass(frozen=True)
+class FinishedRun:
+    """A run's messages, the stored rows that its merge could touch, and the zone that it left."""
+
+    messages: DataFrame
+    before: DataFrame
+    after: DataFrame
+
+
+def run_statistics(spark: SparkSession, runs: Mapping[date, FinishedRun]) -> DataFrame:
+    """One row per run on what it read, and what that did to the standard zone."""
+
+    def of_all_runs(part: Callable[[FinishedRun], DataFrame], schema: StructType) -> DataFrame:
+        dated = (part(run).select(F.lit(day), *schema.names) for day, run in runs.items())
+        no_runs = no_rows(spark, StructType([*record(run_day=DATE), *schema]))
+        return reduce(DataFrame.union, dated, no_runs)
+
     incoming = (
-        stop_rows(messages, NATURAL_KEY)
-        .groupBy(stop_id().alias(STOP_ID))
+        stop_rows(of_all_runs(lambda run: run.messages, LANDING), NATURAL_KEY)
+        .groupBy("run_day", key_text().alias("key"))
         .agg(
             F.count_if(F.col("row_index") == 0).alias("messages"),
             F.count("*").alias("stop_rows"),
             F.max("message_timestamp").alias("new_time"),
         )
+        .withColumn(STOP_ID, F.sha1("key"))
     )
-    old_time, new_time = F.col("message_timestamp"), F.col("new_time")
-    return incoming.join(before.select(STOP_ID, old_time), STOP_ID, "full").agg(
-        total("messages").alias("messages"),
-        total("stop_rows").alias("stop_rows"),
-        F.count_if(old_time.isNull()).alias("inserted"),
-        F.count_if(old_time.isNotNull() & new_time.isNotNull()).alias("replaced"),
-        F.count_if(new_time < old_time).alias("went_back"),
-        F.count("*").alias("standard_rows"),
+    held = of_all_runs(lambda run: run.before, record(train_travel_id=TEXT, message_timestamp=TIME))
+    old_time = F.col("message_timestamp")
+    changes = (
+        incoming.join(held, ["run_day", STOP_ID], "left")
+        .groupBy("run_day")
+        .agg(
+            F.sum("messages").alias("messages"),
+            F.sum("stop_rows").alias("stop_rows"),
+            F.count_if(old_time.isNull()).alias("inserted"),
+            F.count(old_time).alias("replaced"),
+            F.count_if(F.col("new_time") < old_time).alias("went_back"),
+        )
     )
+    sizes = of_all_runs(lambda run: run.after, record()).groupBy("run_day").count()
+    return changes.join(sizes.withColumnRenamed("count", "standard_rows"), "run_day")

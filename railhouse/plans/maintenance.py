@@ -90,7 +90,7 @@ def standardize_with_quarantine(
     """
     run = run or WriteId()
     stops = stop_rows(decode_messages(open_log(spark, log).read()))
-    reasons = F.array_join(failed_checks(), ",").alias("reasons")
+    reasons = failed_checks().alias("reasons")
     with cached(stops.select(*STOP_ROWS.names, reasons)) as checked:
         quarantine = AppendTable(spark, quarantine_path, checked.schema)
         quarantine.append(checked.where(F.col("reasons") != ""), run)

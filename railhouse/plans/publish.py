@@ -4,19 +4,18 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from railhouse.operators.responses import (
-    ORIGIN,
-    PUBLISHED,
+    SILENT_OUTCOMES,
     check_responses,
     nest_runs,
     response_messages,
 )
+from railhouse.operators.skew import spread_in_order
 from railhouse.plans.batch import run_batch
-from railhouse.schemas import RESPONSES, RUN
-from railhouse.scratch import cached
+from railhouse.schemas import RESPONSES
 from railhouse.sources.log import MessageLog, open_log
 from railhouse.sources.tables import AppendTable, WriteId
 from railhouse.sources.zones import ZonePaths, standard_table
@@ -25,12 +24,20 @@ logger = logging.getLogger(__name__)
 
 
 def publish_elements(responses: DataFrame, log: MessageLog, write: WriteId) -> None:
-    """Publish each element of each valid response, and warn about the responses that give none."""
-    with cached(check_responses(responses)) as checked:
-        silent = checked.where(F.col("outcome") != PUBLISHED).groupBy("outcome")
-        for outcome, count, first in sorted(silent.agg(F.count("*"), F.min("fetch_id")).collect()):
-            logger.warning("No message from %d response(s), %d first: %s", count, first, outcome)
-        log.publish(response_messages(checked), ORIGIN, write)
+    """Publish each element of each valid response, and warn about the responses that give none.
+
+    Responses are put in order before they are split, and counted as they pass, so each body is
+    parsed once.
+    """
+    if log.holds(write):
+        return
+    silent = Observation()
+    counts = (F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in SILENT_OUTCOMES)
+    checked = check_responses(spread_in_order(responses, ["fetched_at", "fetch_id"]))
+    log.publish(response_messages(checked.observe(silent, *counts)), write)
+    for outcome, count in silent.get.items():
+        if count:
+            logger.warning("No message from %d response(s): %s", count, outcome)
 
 
 def publish_responses(
@@ -59,4 +66,4 @@ def republish_standard(
 ) -> None:
     """Refill a log from the standard zone, with one message per run."""
     messages = nest_runs(standard_table(spark, standard_path).read())
-    open_log(spark, log).publish(messages, RUN, run or WriteId())
+    open_log(spark, log).publish(messages, run or WriteId())

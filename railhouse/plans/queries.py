@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from railhouse.operators.merge import is_newer, merge_actions
-from railhouse.operators.messages import stop_count, stop_rows
+from railhouse.operators.merge import is_newer
+from railhouse.operators.messages import stop_count
 from railhouse.operators.responses import check_responses, describe_published, with_train_fields
-from railhouse.operators.standardize import standard_rows
+from railhouse.operators.skew import spread
 from railhouse.plans import batch, incremental, maintenance, publish
 from railhouse.quality.report import report_counts
-from railhouse.schemas import LOG, PUBLISHED_LOG, RUN, STANDARD, STOP_ID, TIMETABLE
-from railhouse.scratch import checkpoint, scratch_folder
+from railhouse.schemas import LOG, PUBLISHED_LOG, RUN, STANDARD, TIMETABLE
+from railhouse.scratch import scratch_folder
 from railhouse.sources.log import ParquetLog
 from railhouse.sources.snapshot import Snapshot
 from railhouse.sources.tables import WriteId
@@ -28,7 +28,7 @@ def _scratch_path(spark: SparkSession, name: str) -> str:
 
 def response_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each call to the feed, how many messages it gives, or why it gives none."""
-    checked = check_responses(Snapshot(spark, data_dir).responses())
+    checked = check_responses(spread(Snapshot(spark, data_dir).responses()))
     return checked.withColumn("messages", F.zeroifnull(F.array_size("elements"))).drop("elements")
 
 
@@ -126,10 +126,7 @@ def upsert_standard_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the log's latest stop rows, and say what happened to each of their ids."""
     snapshot = Snapshot(spark, data_dir)
     standard = snapshot.working_zones("standard").open(spark).standard
-    before = standard.read()
-    latest = checkpoint(standard_rows(stop_rows(snapshot.messages())))
-    standard.merge(latest, WriteId())
-    return merge_actions(before, standard.read().join(latest, STOP_ID, "left_semi"))
+    return batch.merge_with_actions(snapshot.messages(), standard, WriteId())
 
 
 def upsert_only_if_newer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,13 +142,11 @@ def incremental_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot, progress = Snapshot(spark, data_dir), _scratch_path(spark, "progress")
     paths = snapshot.working_zones("standard")
     standard = paths.open(spark).standard
-    runs = [(None, incremental.run_statistics(snapshot.messages(), standard.read()).limit(0))]
+    runs = {}
     for day, end in incremental.arrival_days(snapshot.log()).items():
-        before = standard.read()
         messages = incremental.run_incremental(spark, snapshot.log_path, paths, progress, end)
-        runs.append((day, incremental.run_statistics(messages, before)))
-    dated = (row.select(F.lit(day).cast("date").alias("run_day"), "*") for day, row in runs)
-    return reduce(DataFrame.unionByName, dated)
+        runs[day] = incremental.FinishedRun(messages, standard.read_replaced(), standard.read())
+    return incremental.run_statistics(spark, runs)
 
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:

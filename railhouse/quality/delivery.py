@@ -10,6 +10,7 @@ from railhouse.functions.times import minutes, period_start, whole_seconds
 from railhouse.operators.messages import parse_messages
 from railhouse.operators.ordered import OrderedGroups
 from railhouse.schemas import LOG_POSITION, RUN
+from railhouse.scratch import checkpoint
 
 
 def silent_periods(log: DataFrame, longer_than_minutes: int = 15) -> DataFrame:
@@ -30,7 +31,7 @@ def silent_periods(log: DataFrame, longer_than_minutes: int = 15) -> DataFrame:
 def stale_versions(messages: DataFrame) -> DataFrame:
     """Messages with a lower version than one that their run sent at an earlier timestamp."""
     fields = [*RUN, "train_version"]
-    trains = parse_messages(messages, fields).where(present(*fields))
+    trains = checkpoint(parse_messages(messages, fields).where(present(*fields)))
     # Within a timestamp versions ascend, so a greater one further up is from an earlier timestamp.
     order = ["message_timestamp", "train_version", *LOG_POSITION]
     history = OrderedGroups.of(trains, RUN, order)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from railhouse.functions.logic import ratio
 from railhouse.functions.repair import repair_code, repair_date, repair_time
 from railhouse.functions.times import is_malformed_date, is_malformed_time, parse_date, parse_time
+from railhouse.operators.columns import with_computed_once
 from railhouse.operators.messages import parse_messages, stop_count, stop_rows
 from railhouse.quality.report import CRITICAL_FIELDS
 from railhouse.schemas import LOG_POSITION, NATURAL_KEY, STOP_FIELDS, TIMETABLE, TRAIN_FIELDS
@@ -107,5 +108,5 @@ def repair_stops(stops: DataFrame) -> DataFrame:
     )
     for name in ("departure_date", "scheduled_time"):
         repaired[name] = F.coalesce(F.col("_strict")[name], repaired[name])
-    both = stops.withColumn("_strict", strict).withColumns(repaired)
+    both = with_computed_once(stops, "_strict", strict).withColumns(repaired)
     return both.withColumn("was_repaired", F.struct(*repaired) != F.col("_strict")).drop("_strict")

@@ -98,11 +98,10 @@ def report_counts(reports: DataFrame) -> DataFrame:
 
 
 def failed_checks() -> Column:
-    """The names of the report's row checks that a stop row fails, as an array."""
-    return labels_where(
-        {
-            **{f"missing_{field}": F.col(field).isNull() for field in CRITICAL_FIELDS},
-            "bad_departure_date": is_malformed_date(F.col("departure_date")),
-            "bad_scheduled_time": is_malformed_time(F.col("scheduled_time")),
-        }
-    )
+    """The names of the report's row checks that a stop row fails, joined by commas."""
+    checks = {
+        **{f"missing_{field}": F.col(field).isNull() for field in CRITICAL_FIELDS},
+        "bad_departure_date": is_malformed_date(F.col("departure_date")),
+        "bad_scheduled_time": is_malformed_time(F.col("scheduled_time")),
+    }
+    return F.concat_ws(",", *labels_where(checks))

@@ -95,8 +95,10 @@ def audit_rows(standard: DataFrame) -> DataFrame:
             "station_code_conflict": F.col(code) != F.col("usual_code"),
         }
     )
-    return lookup_join(standard, usual_codes, [station], "left").select(
-        STOP_ID, F.explode(problems).alias("problem"), "train_number", station
+    return (
+        lookup_join(standard, usual_codes, [station], "left")
+        .select(STOP_ID, F.explode(F.array(*problems)).alias("problem"), "train_number", station)
+        .where(present("problem"))
     )
 
 

@@ -1,4 +1,7 @@
-"""A Spark session with the settings that the jobs are meant to run under."""
+"""A Spark session with the settings that the jobs are meant to run under.
+
+Results never depend on these settings, so the library can be used with any other session too.
+"""
 
 from __future__ import annotations
 
@@ -6,13 +9,31 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# Fixed when the session starts.
+START_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Graph jobs and streams checkpoint again and again; let Spark drop what is no longer used.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column triples the time taken to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Lets each batch of a stream use the code that was generated for the batch before.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# Applied unless the cluster or the caller has chosen a value.
+DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Split a join's hot key even if a later step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One row can hold megabytes of JSON, and a batch of rows must fit into memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    "spark.sql.parquet.compression.codec": "zstd",
+    # Stream state is never expired, so it is kept on disk and only its changes are checkpointed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -21,4 +42,8 @@ def build_session(
 ) -> SparkSession:
     """Start or reuse a session. Master and memory are left to ``spark-submit`` or ``settings``."""
     builder = SparkSession.builder.appName(app_name)
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
+    chosen = spark.conf.getAll
+    for name in DEFAULTS.keys() - chosen.keys():
+        spark.conf.set(name, DEFAULTS[name])
+    return spark

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from railhouse.operators.merge import upsert
+from railhouse.operators.skew import broadcast_if_small
 from railhouse.scratch import cached
 from railhouse.sources.files import Location
 from railhouse.sources.tables import ParquetTable, WriteId
@@ -93,6 +94,14 @@ class KeyedTable(ParquetTable):
         """The rows of some days, or of all, with their hidden columns."""
         return self._rows(self._version(), days)
 
+    def read_replaced(self) -> DataFrame:
+        """What the days that the latest write changed held before it."""
+        version = self._version()
+        before = _Version(base=version.base)
+        if version.number > 1:
+            before = _read_version(self._folder(version.number - 1))
+        return self._rows(before, self.changed_days())
+
     def replace(self, rows: DataFrame, write: WriteId, days: Collection[str] | None = None) -> None:
         """Make ``rows`` the content of the given days, or of the whole table."""
         version = self._version()
@@ -134,7 +143,8 @@ class KeyedTable(ParquetTable):
         version = self._version()
         if not version.holds(write):
             days = self.days_of(rows)
-            remaining = self._rows(version, days).join(rows, self.key, "left_anti")
+            keys = broadcast_if_small(rows.select(*self.key), rows.count())
+            remaining = self._rows(version, days).join(keys, self.key, "left_anti")
             self._store(version, remaining, write, days)
 
     def superseded_folders(self) -> list[str]:
@@ -152,7 +162,7 @@ class KeyedTable(ParquetTable):
 
     def _version(self) -> _Version:
         if name := self.root.last_name(f"{_VERSION_PREFIX}*"):
-            return _Version(**(self.root / name / _VERSION_NOTE).read_note())
+            return _read_version(self.root / name)
         return _Version(base=[*self._base_paths(), *self.root.data_paths()])
 
     def _rows(self, version: _Version, days: Collection[str] | None) -> DataFrame:
@@ -192,6 +202,10 @@ class KeyedTable(ParquetTable):
             (draft / _VERSION_NOTE).write_note(asdict(version))
 
 
+def _read_version(version_folder: Location) -> _Version:
+    return _Version(**(version_folder / _VERSION_NOTE).read_note())
+
+
 def _day_folder(version_folder: Location, day: str) -> Location:
     return version_folder / f"{_DAY}={day}"
 

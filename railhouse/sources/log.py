@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from urllib.parse import parse_qs, urlsplit
 
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from railhouse.schemas import LOG
+from railhouse.schemas import LOG, MESSAGES
 from railhouse.sources.tables import AppendTable, WriteId
 
 DEFAULT_TOPIC = "live_trains"
@@ -70,20 +70,20 @@ class ParquetLog:
     def read_stream(self, batch_limit: int | None = None) -> DataFrame:
         return self._table.read_stream(batch_limit)
 
-    def publish(self, messages: DataFrame, order: Sequence[str], write: WriteId) -> None:
+    def holds(self, write: WriteId) -> bool:
+        return self._table.holds(write)
+
+    def publish(self, messages: DataFrame, write: WriteId) -> None:
         """Append messages without a key, exactly once; one publisher at a time.
 
-        Messages with one timestamp take their log order from the ``order`` columns, which must
-        tell them apart and are stored with them. Each sorted range of messages becomes a log
-        partition, so numbering them needs no single task and gives the same result on a retry.
+        Each task's messages become a log partition, numbered in the order in which they come.
+        Columns other than ``message_timestamp`` and ``json_value`` are stored with them.
         """
-        if self._table.holds(write):
+        if self.holds(write):
             return
         self._first_offset = self._next_offset()
-        sort_key = ["message_timestamp", *order]
-        in_order = messages.repartitionByRange(*sort_key).sortWithinPartitions(*sort_key)
         row_in_task = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
-        records = in_order.select(
+        records = messages.select(
             (row_in_task + self._first_offset).alias("msg_offset"),
             F.spark_partition_id().alias("msg_partition"),
             F.lit(DEFAULT_TOPIC).alias("topic"),
@@ -91,13 +91,13 @@ class ParquetLog:
             F.col("json_value").cast("binary").alias("msg_value"),
             "message_timestamp",
             F.lit(_SENDER_TIME).alias("timestamp_type"),
-            *order,
+            *(name for name in messages.columns if name not in MESSAGES.names),
         )
         self._table.append(records, write)
         self._last_write = write
 
     def _next_offset(self) -> int:
-        """An offset beyond all stored. A publisher that keeps going looks only at its last write."""
+        """An offset beyond all stored. A running publisher looks only at its own last write."""
         if not self._table.exists():
             return 0
         last = self._last_write
@@ -130,10 +130,13 @@ class KafkaLog:
             reader = reader.option("maxOffsetsPerTrigger", batch_limit)
         return _from_kafka_columns(reader.load())
 
-    def publish(self, messages: DataFrame, order: Sequence[str], write: WriteId) -> None:
+    def holds(self, write: WriteId) -> bool:
+        """Kafka does not remember who wrote what."""
+        return False
+
+    def publish(self, messages: DataFrame, write: WriteId) -> None:
         """Send messages without a key, at least once. Kafka gives them times and positions."""
-        in_order = messages.sortWithinPartitions("message_timestamp", *order)
-        values = in_order.select(F.col("json_value").cast("binary").alias("value"))
+        values = messages.select(F.col("json_value").cast("binary").alias("value"))
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.topic}
         values.write.format(self.connector).options(**options).mode("append").save()
 

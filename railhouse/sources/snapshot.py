@@ -31,11 +31,7 @@ class Snapshot:
 
     @property
     def zone_paths(self) -> ZonePaths:
-        return ZonePaths(
-            landing=f"{self.folder}/landing_zone.parquet",
-            quality=f"{self.folder}/quality_zone.parquet",
-            standard=f"{self.folder}/standard_zone.parquet",
-        )
+        return ZonePaths.under(self.folder)
 
     def responses(self) -> DataFrame:
         return AppendTable(self.spark, self.responses_path, RESPONSES).read()

@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from railhouse.operators.columns import conform
+from railhouse.operators.columns import no_rows
 from railhouse.sources.files import Location
 
 _BASE_NOTE = "_base.json"
@@ -78,7 +78,7 @@ class ParquetTable:
 
     def _load(self, paths: Sequence[str], schema: StructType) -> DataFrame:
         if not paths:
-            return conform(self.spark.range(0).drop("id"), schema).limit(0)
+            return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
 

@@ -56,8 +56,10 @@ class ZonePaths:
     delta: bool = False
 
     @classmethod
-    def under(cls, root: str) -> ZonePaths:
-        return cls(f"{root}/landing", f"{root}/quality", f"{root}/standard")
+    def under(cls, root: str, delta: bool = False) -> ZonePaths:
+        """Zones side by side. As Parquet, they are named as the named queries expect."""
+        zones, suffix = ("landing", "quality", "standard"), "delta" if delta else "parquet"
+        return cls(*(f"{root}/{zone}_zone.{suffix}" for zone in zones), delta)
 
     def open(self, spark: SparkSession) -> Zones:
         if self.delta:

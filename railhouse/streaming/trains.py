@@ -92,8 +92,10 @@ def latest_positions(messages: DataFrame) -> DataFrame:
         return F.when(parse_time(stop["actual_time"]).isNotNull(), index + 1)
 
     def is_next_arrival(stop: Column, index: Column) -> Column:
-        return (index >= passed) & (stop["row_type"] == ARRIVAL) & ~stop["cancelled"].eqNullSafe(True)
+        cancelled = stop["cancelled"].eqNullSafe(True)
+        return (index >= passed) & (stop["row_type"] == ARRIVAL) & ~cancelled
 
+    stops_passed = F.zeroifnull(F.array_max(F.transform(TIMETABLE, passed_if_seen)))
     last = F.get(TIMETABLE, passed - 1)
     position = F.struct(
         "message_timestamp",
@@ -106,7 +108,7 @@ def latest_positions(messages: DataFrame) -> DataFrame:
     )
     return (
         trains.where(present(*RUN))
-        .withColumn("stops_passed", F.zeroifnull(F.array_max(F.transform(TIMETABLE, passed_if_seen))))
+        .withColumn("stops_passed", stops_passed)
         .select(*RUN, position.alias("position"), F.struct(*MESSAGE_ORDER).alias("place"))
         .groupBy(*RUN)
         .agg(F.max_by("position", "place").alias("position"))
@@ -117,7 +119,8 @@ def latest_positions(messages: DataFrame) -> DataFrame:
 def delay_alerts(messages: DataFrame) -> DataFrame:
     """Per run that was observed late: the first such sighting, and the worst delay seen."""
     delay = F.col("difference_in_minutes")
-    stops = stop_rows(messages, [*RUN, "station_short_code", "actual_time", "difference_in_minutes"])
+    fields = [*RUN, "station_short_code", "actual_time", "difference_in_minutes"]
+    stops = stop_rows(messages, fields)
     observed = parse_time(F.col("actual_time")).isNotNull()
     sighting = F.struct(
         F.col("message_timestamp").alias("alert_time"),

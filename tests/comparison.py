@@ -39,8 +39,11 @@ def _in_order(rows: list[dict[str, Any]], as_json: tuple[str, ...]) -> list[dict
 
 def assert_matches_sql(
     result: DataFrame, sql: str, data_dir: str | Path, as_json: tuple[str, ...] = ()
-) -> None:
-    """Same columns, types and rows, in any order. ``as_json`` columns compare as JSON values."""
+) -> int:
+    """Require the same columns, types and rows, in any order, and return the number of rows.
+
+    ``as_json`` columns compare as JSON values.
+    """
     expected = connect(data_dir).sql(sql).to_arrow_table()
     expected_schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
     assert result.schema.simpleString() == expected_schema.simpleString()
@@ -49,3 +52,4 @@ def assert_matches_sql(
     for row, wanted_row in zip(found, wanted):
         assert all(map(_same, row.values(), wanted_row.values())), f"{row} != {wanted_row}"
     assert len(found) == len(wanted)
+    return len(found)

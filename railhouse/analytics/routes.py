@@ -1,17 +1,22 @@
 """A run's route, and the legs and dwells along it: the basis of most analyses.
 
 Merges never delete, so a run can hold rows of timetables that were withdrawn. Its *route rows*
-are the usable rows of its newest message. Spark drops the older ones in each map task already, so
-a window or a list over one run's route never holds more than that message did.
+are the usable rows of its newest message.
+
+Normally one shuffle by run does all the work: Spark drops older rows in each map task already, so
+even a stuck train brings only a message's worth to its task. A count checks that first. If a run
+has too many rows under one timestamp, the routes are found by joins and slices that split it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railhouse.functions.logic import is_true, present
 from railhouse.functions.times import whole_seconds
+from railhouse.operators.ordered import OrderedGroups
+from railhouse.operators.skew import has_hot_group, lookup_join
 from railhouse.schemas import ARRIVAL, DEPARTURE, RUN, STOP_ID
 
 # A train is on time if it is at most this many minutes late.
@@ -20,9 +25,16 @@ ON_TIME_MINUTES = 5
 ROUTE_ORDER = ("scheduled_time", "row_type", STOP_ID)
 SEGMENT = ("from_station", "to_station")
 
-
-def along_route() -> WindowSpec:
-    return Window.partitionBy(*RUN).orderBy(*ROUTE_ORDER)
+# What a step knows of both of its rows.
+_STEP_FIELDS = (
+    "station_short_code",
+    "row_type",
+    "train_stopping",
+    "cancelled",
+    "scheduled_time",
+    "actual_time",
+    "delay",
+)
 
 
 def observed_delay() -> Column:
@@ -30,32 +42,41 @@ def observed_delay() -> Column:
     return F.when(present("actual_time"), F.col("difference_in_minutes"))
 
 
-def route_rows(standard: DataFrame) -> DataFrame:
-    """The route rows of every run, with their ``delay``."""
-    usable = standard.where(
+def _has_hot_route(standard: DataFrame) -> bool:
+    return has_hot_group(standard.where(present(*RUN)), [*RUN, "message_timestamp"])
+
+
+def _route_rows(standard: DataFrame, split_runs: bool) -> DataFrame:
+    usable = standard.withColumn("delay", observed_delay()).where(
         present(*RUN, "station_short_code", "scheduled_time")
         & F.col("row_type").isin(ARRIVAL, DEPARTURE)
     )
-    newest_first = Window.partitionBy(*RUN).orderBy(F.desc("message_timestamp"))
-    ranked = usable.withColumn("_recency", F.rank().over(newest_first))
-    current = ranked.where(F.col("_recency") == 1).drop("_recency")
-    return current.withColumn("delay", observed_delay())
+    if split_runs:
+        newest = usable.groupBy(*RUN).agg(F.max("message_timestamp").alias("message_timestamp"))
+        return lookup_join(usable, newest, newest.columns)
+    recency = F.rank().over(Window.partitionBy(*RUN).orderBy(F.desc("message_timestamp")))
+    return usable.withColumn("_recency", recency).where(F.col("_recency") == 1).drop("_recency")
+
+
+def route_rows(standard: DataFrame) -> DataFrame:
+    """The route rows of every run, with their ``delay``."""
+    return _route_rows(standard, _has_hot_route(standard))
 
 
 def route_steps(standard: DataFrame) -> DataFrame:
     """Each route row with the one after it, as ``next_`` columns, unless either is cancelled."""
-    routes = route_rows(standard)
-    carried = (
-        "station_short_code",
-        "row_type",
-        "train_stopping",
-        "cancelled",
-        "scheduled_time",
-        "actual_time",
-        "delay",
-    )
-    window = along_route()
-    paired = routes.withColumns({f"next_{name}": F.lead(name).over(window) for name in carried})
+    split_runs = _has_hot_route(standard)
+    routes = _route_rows(standard, split_runs)
+    routes = routes.select(STOP_ID, *RUN, "commercial_track", *_STEP_FIELDS)
+    if split_runs:
+        fields = F.struct(*(F.col(name).alias(f"next_{name}") for name in _STEP_FIELDS))
+        sliced = OrderedGroups.of(routes, RUN, ROUTE_ORDER).with_next("next", fields)
+        paired = sliced.rows.select(*routes.columns, "next.*")
+    else:
+        along_route = Window.partitionBy(*RUN).orderBy(*ROUTE_ORDER)
+        paired = routes.withColumns(
+            {f"next_{name}": F.lead(name).over(along_route) for name in _STEP_FIELDS}
+        )
     return paired.where(~is_true("cancelled") & ~is_true("next_cancelled")).withColumns(
         {
             "from_station": F.col("station_short_code"),

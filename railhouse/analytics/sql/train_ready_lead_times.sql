@@ -10,7 +10,9 @@ FROM (
     SELECT
         *,
         try_cast(regexp_extract(
-            train_ready.ready_timestamp, '^(\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d\.\d{1,3})Z$', 1
+            train_ready.ready_timestamp,
+            '^(\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d\.\d{1,3})Z$',
+            1
         ) AS TIMESTAMP) AS ready_at,
         CASE WHEN year(ready_at) > 0
             THEN (epoch_us(scheduled_time) - epoch_us(ready_at)) / 1e6

@@ -26,6 +26,11 @@ def _flagged(schema: StructType) -> StructType:
     return StructType([*schema, StructField(_FLAWED_TEXT, StringType())])
 
 
+def is_broken_object(text: Column) -> Column:
+    """Whether text that is not blank fails to begin with a whole JSON object. Never null."""
+    return F.from_json(text, _flagged(StructType()), _STRICT)[_FLAWED_TEXT].isNotNull()
+
+
 def parse_object(text: Column, json_schema: StructType, column_schema: StructType) -> Column:
     """A JSON object as a struct with the names of ``column_schema``, plus one private field.
 
@@ -35,9 +40,7 @@ def parse_object(text: Column, json_schema: StructType, column_schema: StructTyp
     """
 
     def unless_broken(parsed: Column) -> Column:
-        flawed = parsed[_FLAWED_TEXT]
-        broken = F.from_json(flawed, _flagged(StructType()), _STRICT)[_FLAWED_TEXT]
-        return F.when(broken.isNull(), parsed)
+        return F.when(~is_broken_object(parsed[_FLAWED_TEXT]), parsed)
 
     parsed = F.from_json(text, _flagged(json_schema), _STRICT)
     return _with_value(parsed, unless_broken).cast(_flagged(column_schema))

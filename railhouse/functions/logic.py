@@ -15,6 +15,11 @@ def present(*columns: str) -> Column:
     return reduce(and_, (F.col(column).isNotNull() for column in columns))
 
 
+def absent(*columns: str) -> Column:
+    """Whether all of the columns are null."""
+    return reduce(and_, (F.col(column).isNull() for column in columns))
+
+
 def is_true(column: str) -> Column:
     """Whether a flag is set; null counts as not set."""
     return F.col(column).eqNullSafe(True)

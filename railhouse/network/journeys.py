@@ -6,25 +6,30 @@ passengers. A run of n stops offers about n * n / 2 rides, so they are never lis
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railhouse.analytics.routes import ROUTE_ORDER, SEGMENT, along_route, route_rows
+from railhouse.analytics.routes import SEGMENT, route_rows
 from railhouse.analytics.stations import STATION
 from railhouse.functions.logic import is_true, present, total
 from railhouse.functions.times import minutes
 from railhouse.operators.graph import cheapest_paths
-from railhouse.operators.skew import broadcast_if_small, lookup_join
+from railhouse.operators.skew import broadcast_if_small, lookup_join, measured, size_bound
 from railhouse.schemas import ARRIVAL, DEPARTURE, RUN
 from railhouse.scratch import checkpoint
 
+_CALL = ("scheduled_time", "row_type", STATION)
 # Days are kept as bits of a bigint, in blocks of 2^6, so that sets of days merge by a bitwise or.
 _DAY_BLOCK_BITS = 6
 
 
 def passenger_calls(standard: DataFrame) -> DataFrame:
-    """The route rows at which passengers can board or leave."""
-    return route_rows(standard).where(F.col("commercial_stop") & ~is_true("cancelled"))
+    """The route rows at which passengers can board or leave.
+
+    Arrivals go first at equal times, so an arrival follows a departure just if its time is later.
+    """
+    calls = route_rows(standard).where(F.col("commercial_stop") & ~is_true("cancelled"))
+    return calls.select(*RUN, *_CALL)
 
 
 def busiest_station(standard: DataFrame) -> str | None:
@@ -43,7 +48,7 @@ def _stopping_patterns(standard: DataFrame) -> DataFrame:
     runs = (
         passenger_calls(standard)
         .groupBy(*RUN)
-        .agg(F.sort_array(F.collect_list(F.struct(*ROUTE_ORDER, STATION))).alias("calls"))
+        .agg(F.sort_array(F.collect_set(F.struct(*_CALL))).alias("calls"))
     )
 
     def stations(row_type: str) -> Column:
@@ -138,14 +143,13 @@ def earliest_arrivals(
     together (after Delling et al., RAPTOR, 2012).
     """
     place, time = ["departure_date", STATION], F.col("scheduled_time")
-    position = F.row_number().over(along_route()).alias("position")
-    calls = checkpoint(passenger_calls(standard).select(*RUN, STATION, "row_type", time, position))
+    calls = checkpoint(passenger_calls(standard))
     departures = calls.where(F.col("row_type") == DEPARTURE)
     arrivals = calls.where((F.col("row_type") == ARRIVAL) & (F.col(STATION) != F.lit(origin)))
 
     def ride_from(boardable: DataFrame) -> DataFrame:
-        boarded = boardable.groupBy(*RUN).agg(F.min("position").alias("boarded"))
-        ridden = arrivals.join(boarded, list(RUN)).where(F.col("position") > F.col("boarded"))
+        boarded = boardable.groupBy(*RUN).agg(F.min(time).alias("boarded"))
+        ridden = lookup_join(arrivals, measured(boarded), RUN).where(time > F.col("boarded"))
         return ridden.select(*place, time.alias("offered"))
 
     set_out = F.col("departure_date").cast("timestamp_ntz") + minutes(60 * start_hour)
@@ -162,8 +166,8 @@ def earliest_arrivals(
             )
         )
         best, improved = merged.drop("improved"), merged.where("improved")
-        improved_count = improved.count()
-        if not improved_count:
+        improved_bytes = size_bound(improved)
+        if not improved_bytes:
             return best
-        waiting = lookup_join(departures, broadcast_if_small(improved, improved_count), place)
+        waiting = lookup_join(departures, broadcast_if_small(improved, improved_bytes), place)
         boardable = waiting.where(time >= F.col("earliest_arrival") + minutes(change_minutes))

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railhouse.operators.skew import broadcast_if_small, lookup_join, measured
+from railhouse.operators.skew import broadcast_if_small, lookup_join, measured, size_bound
 from railhouse.scratch import checkpoint
 
 # Steps planned together between two checkpoints, and so between two tests for the end.
@@ -28,9 +28,9 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(_edge("src", "dst"), _edge("dst", "src"))))
 
 
-def _with_least_neighbour(edges: DataFrame, node_bound: int) -> DataFrame:
+def _with_least_neighbour(edges: DataFrame, lookup_bytes: int) -> DataFrame:
     least = edges.groupBy("src").agg(F.least("src", F.min("dst")).alias("least"))
-    return lookup_join(edges, broadcast_if_small(least, node_bound), ["src"])
+    return lookup_join(edges, broadcast_if_small(least, lookup_bytes), ["src"])
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
@@ -49,14 +49,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     src, dst = F.col("src"), F.col("dst")
     downward = edges.select(F.greatest(src, dst).alias("src"), F.least(src, dst).alias("dst"))
     links = checkpoint(downward.where(src != dst).distinct())
-    node_bound = 2 * links.count()
+    # A link has two nodes, and any two nodes are no wider than two links.
+    lookup_bytes = 4 * size_bound(links)
     while not _is_star_forest(links):
         larger_rewired = (
-            _with_least_neighbour(_both_ways(links), node_bound)
+            _with_least_neighbour(_both_ways(links), lookup_bytes)
             .where(dst > src)
             .select(dst.alias("src"), F.col("least").alias("dst"))
         )
-        smaller_rewired = _with_least_neighbour(larger_rewired, node_bound).select(
+        smaller_rewired = _with_least_neighbour(larger_rewired, lookup_bytes).select(
             F.when(dst == F.col("least"), src).otherwise(dst).alias("src"),
             F.col("least").alias("dst"),
         )
@@ -65,14 +66,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     leaves = links.select(src.alias("node"), dst.alias("component"))
     sizes = leaves.groupBy("component").agg((F.count("*") + 1).alias("component_size"))
     centres = sizes.withColumn("node", F.col("component"))
-    sized = lookup_join(leaves, broadcast_if_small(sizes, node_bound), ["component"])
+    sized = lookup_join(leaves, broadcast_if_small(sizes, lookup_bytes), ["component"])
     return sized.unionByName(centres)
 
 
 def _with_loops(edges: DataFrame, **loop_values: float) -> DataFrame:
     """The edges, and from each node to itself one that carries the node's state to the next step.
 
-    The result is stored, counted and, if it is small, marked for broadcast.
+    The result is stored, measured and, if it is small, marked for broadcast.
     """
     nodes = _both_ways(edges).select("src").distinct()
     values = {name: F.lit(value) for name, value in loop_values.items()}

@@ -6,13 +6,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType, StructType
 
 from railhouse.scratch import checkpoint
 
 # The most tasks that one scan partition is dealt out to.
 _SPREAD_FACTOR = 8
-# Narrow rows of keys and numbers; this many make a broadcast of some tens of megabytes.
-BROADCAST_ROWS = 500_000
+# What a field takes in a row at most, apart from its text.
+_FIELD_BYTES = 16
+BROADCAST_BYTES = 64 * 2**20
+HOT_GROUP_ROWS = 20_000
 
 _SALT = "_salt"
 
@@ -41,15 +44,35 @@ def spread_in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return rows.repartitionByRange(wanted or 1, *order).sortWithinPartitions(*order)
 
 
-def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
-    """Mark counted, narrow rows for broadcast if they are few; otherwise joins shuffle them."""
-    return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows
+def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether any group has too many rows to be left to one task."""
+    return not rows.groupBy(*keys).count().where(F.col("count") > HOT_GROUP_ROWS).isEmpty()
+
+
+def _width(value: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, StructType):
+        members = (_width(value[field.name], field.dataType) for field in data_type)
+        return sum(members, F.lit(_FIELD_BYTES))
+    if isinstance(data_type, StringType):
+        return F.zeroifnull(F.octet_length(value)) + _FIELD_BYTES
+    return F.lit(_FIELD_BYTES)
+
+
+def size_bound(rows: DataFrame) -> int:
+    """The bytes that rows of scalars and structs would take if each were as wide as the widest."""
+    widest = F.max(_width(F.struct(*rows.columns), rows.schema))
+    return rows.agg(F.zeroifnull(F.count("*") * widest)).first()[0]
+
+
+def broadcast_if_small(rows: DataFrame, most_bytes: int) -> DataFrame:
+    """Mark rows of a known size for broadcast if it is small; otherwise joins shuffle them."""
+    return F.broadcast(rows) if most_bytes <= BROADCAST_BYTES else rows
 
 
 def measured(rows: DataFrame) -> DataFrame:
-    """Store and count narrow rows, so that joins with them need no shuffle if they are few."""
+    """Store and measure rows, so that joins with them need no shuffle if they are small."""
     stored = checkpoint(rows)
-    return broadcast_if_small(stored, stored.count())
+    return broadcast_if_small(stored, size_bound(stored))
 
 
 def lookup_join(

@@ -1,18 +1,57 @@
-"""Faults in how the feed delivers: silences, and old versions sent after new ones."""
+"""Faults in how the feed delivers: failed calls, silences, lost messages and old versions."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railhouse.functions.logic import present
+from railhouse.functions.logic import present, total
 from railhouse.functions.times import minutes, period_start, whole_seconds
 from railhouse.operators.messages import parse_messages
 from railhouse.operators.ordered import OrderedGroups
+from railhouse.operators.responses import PUBLISHED, check_responses
+from railhouse.operators.skew import spread
 from railhouse.schemas import LOG_POSITION, RUN
 from railhouse.scratch import checkpoint
 
 
+def failure_streaks(responses: DataFrame) -> DataFrame:
+    """Each unbroken series of failed calls, and when a call next worked, if one has.
+
+    An empty array is an answer, not a failure.
+    """
+    call = ("fetched_at", "fetch_id")
+    worked = F.col("outcome").isin(PUBLISHED, "empty_array")
+    calls = checkpoint(check_responses(spread(responses)).select(*call, "outcome"))
+    timeline = OrderedGroups.of(calls, [], call)
+    return (
+        timeline.with_next("recovery", F.when(worked, F.struct(*call)))
+        .rows.where(~worked)
+        .groupBy("recovery")
+        .agg(F.min(F.struct(*call)).alias("first"), F.count("*").alias("failed_calls"))
+        .select(
+            F.col("first.fetch_id").alias("first_fetch_id"),
+            F.col("first.fetched_at").alias("failing_since"),
+            "failed_calls",
+            F.col("recovery.fetched_at").alias("recovered_at"),
+        )
+    )
+
+
+def partition_health(log: DataFrame) -> DataFrame:
+    """Per log partition: its load, the offsets that it lacks, and strays from other senders."""
+    first, last, count = F.min("msg_offset"), F.max("msg_offset"), F.count("*")
+    return log.groupBy("msg_partition").agg(
+        count.alias("messages"),
+        total(F.length("msg_value")).alias("value_bytes"),
+        first.alias("first_offset"),
+        last.alias("last_offset"),
+        (last - first + 1 - count).alias("missing_offsets"),
+        F.count("msg_key").alias("keyed_messages"),
+        F.max("message_timestamp").alias("newest_message"),
+    )
+
+
 def silent_periods(log: DataFrame, longer_than_minutes: int = 15) -> DataFrame:
     """Gaps between neighbouring message timestamps, across all partitions.
 

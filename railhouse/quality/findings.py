@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railhouse.functions.logic import ratio
+from railhouse.functions.json_text import is_broken_object
+from railhouse.functions.logic import absent, ratio
 from railhouse.functions.repair import repair_code, repair_date, repair_time
 from railhouse.functions.times import is_malformed_date, is_malformed_time, parse_date, parse_time
 from railhouse.operators.columns import with_computed_once
@@ -28,6 +29,22 @@ def _seen_between() -> list[Column]:
     return [F.min(time).alias("first_seen"), F.max(time).alias("last_seen")]
 
 
+def dead_letters(messages: DataFrame) -> DataFrame:
+    """The messages from which not one field can be read, each with the ``reason``."""
+    text, fields = F.col("text"), [*TRAIN_FIELDS, TIMETABLE]
+    reason = (
+        F.when(text.isNull(), "no_value")
+        .when(~text.rlike(r"\S"), "blank")
+        .when(~text.rlike(r"\A\s*\{"), "not_an_object")
+        .when(is_broken_object(text), "broken_object")
+        .otherwise("no_known_field")
+    )
+    trains = parse_messages(messages.withColumn("text", F.col("json_value")), fields)
+    return trains.where(absent(*fields)).select(
+        *LOG_POSITION, "message_timestamp", reason.alias("reason"), text.alias("json_value")
+    )
+
+
 def missing_by_field(messages: DataFrame) -> DataFrame:
     """For each field, the stop rows in which it is null. Empty text and lists are not missing."""
     fields = [*TRAIN_FIELDS, *STOP_FIELDS]

@@ -12,6 +12,11 @@ from railhouse.schemas import LOG_POSITION, RUN
 from railhouse.sources.snapshot import Snapshot
 
 
+def unreadable_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log messages from which no field can be read, and why."""
+    return findings.dead_letters(Snapshot(spark, data_dir).messages())
+
+
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each field of the flattened log is null, the critical ones marked."""
     return findings.missing_by_field(Snapshot(spark, data_dir).messages())
@@ -70,6 +75,16 @@ def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.silent_periods(Snapshot(spark, data_dir).log())
 
 
+def failed_fetch_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many calls to the feed failed in a row each time, and when it answered again."""
+    return delivery.failure_streaks(Snapshot(spark, data_dir).responses())
+
+
+def log_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each log partition's load, missing offsets and stray keyed messages."""
+    return delivery.partition_health(Snapshot(spark, data_dir).log())
+
+
 def approx_distinct_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct trains, stations and stops in the log, per day and overall."""
     return gauges.distinct_estimates(Snapshot(spark, data_dir).messages())

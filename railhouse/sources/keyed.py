@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from railhouse.operators.merge import upsert
-from railhouse.operators.skew import broadcast_if_small
+from railhouse.operators.skew import measured
 from railhouse.scratch import cached
 from railhouse.sources.files import Location
 from railhouse.sources.tables import ParquetTable, WriteId
@@ -143,7 +143,7 @@ class KeyedTable(ParquetTable):
         version = self._version()
         if not version.holds(write):
             days = self.days_of(rows)
-            keys = broadcast_if_small(rows.select(*self.key), rows.count())
+            keys = measured(rows.select(*self.key))
             remaining = self._rows(version, days).join(keys, self.key, "left_anti")
             self._store(version, remaining, write, days)
 

@@ -32,7 +32,8 @@ def feed_time(moment: datetime) -> str:
 
 
 def stop(station: str = "AAA", minute: float = 300, kind: str = "DEPARTURE", **more: Any) -> dict:
-    return {"stationShortCode": station, "type": kind, "scheduledTime": feed_time(at(minute))} | more
+    fields = {"stationShortCode": station, "type": kind, "scheduledTime": feed_time(at(minute))}
+    return fields | more
 
 
 def train(number: int = 1, *stops: Fields | None, **more: Any) -> dict:

@@ -17,16 +17,27 @@ from tests.odd_feed import write_odd_snapshot
 settings.register_profile("spark", deadline=None, max_examples=8, derandomize=True, database=None)
 settings.load_profile("spark")
 
+# Tiny jobs spend their time in the optimizing compiler, and in the process that Hadoop starts to
+# set the permissions of every local file and of its checksum file.
+QUICK_TINY_JOBS = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+        "-Djdk.lang.Process.launchMechanism=vfork"
+    ),
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.hadoop.fs.AbstractFileSystem.file.impl": "org.apache.hadoop.fs.local.RawLocalFs",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = build_session(
         "railhouse-tests",
         {
+            **QUICK_TINY_JOBS,
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # Thousands of tiny jobs finish sooner without the optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -52,7 +63,7 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
 
 @pytest.fixture
 def like_a_cluster(configure: Callable[[str, str], None]) -> None:
-    """Make a few rows take the paths of many, in a zone whose clocks change during the test data."""
+    """Make a few rows take the paths of many, in a zone whose clocks change within the data."""
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.session.timeZone", "Europe/Helsinki")

@@ -14,7 +14,16 @@ from pathlib import Path
 from random import Random
 from typing import Any
 
-from tests.builders import as_text, at, feed_time, log_record, stop, stored_row, train, write_snapshot
+from tests.builders import (
+    as_text,
+    at,
+    feed_time,
+    log_record,
+    stop,
+    stored_row,
+    train,
+    write_snapshot,
+)
 
 STATIONS = ["HUB", "HUB", "HUB", "AAA", "BBB", "CCC", "ÄÖY"]
 ODD_STATIONS = [None, "", "hub", " HUB ", "äöy", "HUB_2024-04-01T23:30:00.000Z"]
@@ -36,7 +45,7 @@ ODD_TIMES = [
     "2124-04-01T23:30:00.000Z",
 ]
 UNREADABLE = [None, "", "{}", "[]", "7", "null", "<html>", '{"trainNumber": 1, "timeTableRows": [{']
-CAUSES = [None, [], [], [None], [("A", "A1")], [("A", "A1"), ("A", "A1"), ("B", None)], [(None, None)]]
+CAUSES = [None, [], [], [None], [("A", "A1")], [("A", "A1")] * 2 + [("B", None)], [(None, None)]]
 
 
 class _Dice(Random):
@@ -121,7 +130,8 @@ def _responses(dice: _Dice) -> list[dict]:
 
 
 def _run(dice: _Dice, number: int, day: date) -> list[dict]:
-    minute, delay, rows = dice.choice([175, 235, 240, 245, 270, 1420]), dice.choice([0, 3, 6, 6]), []
+    rows = []
+    minute, delay = dice.choice([175, 235, 240, 245, 270, 1420]), dice.choice([0, 3, 6, 6])
     stations = dice.choices(["XXX", "YYY"] if number == 1 else STATIONS, k=dice.randint(2, 6))
     for station, kind in list(product(stations, ["ARRIVAL", "DEPARTURE"]))[1:-1]:
         minute += dice.mostly(dice.choice([0, 5, 5, 10, 30]), 0.01, 60)

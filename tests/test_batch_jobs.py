@@ -105,7 +105,8 @@ def test_a_message_that_is_no_newer_wins_unless_forbidden(
 
 def test_a_merge_says_what_it_did_to_each_id(spark, zones):
     def merge(*stops):
-        done = batch.merge_with_actions(messages(spark, train(1, *stops)), zones.standard, WriteId())
+        log = messages(spark, train(1, *stops))
+        done = batch.merge_with_actions(log, zones.standard, WriteId())
         return [action for (action,) in tuples(done, "merge_action")]
 
     assert merge(stop("AAA"), stop("BBB"), stop("CCC")) == ["inserted"] * 3

@@ -62,7 +62,8 @@ def test_maintenance_and_derived_tables(spark, railhouse, tmp_path, capsys):
         assert railhouse(line) == 0
     assert capsys.readouterr().out.endswith("version-0000000001/day=2024-04-02\n")
     assert ParquetLog(spark, str(tmp_path / "refilled")).read().count() == 1
-    assert tuples(positions_table(spark, str(tmp_path / "live")).read(), "next_station") == [("BBB",)]
+    positions = positions_table(spark, str(tmp_path / "live")).read()
+    assert tuples(positions, "next_station") == [("BBB",)]
 
 
 def test_listing_names_every_query(capsys):

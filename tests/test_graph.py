@@ -20,7 +20,7 @@ from tests.builders import tuples
 def either_join(request, monkeypatch, configure):
     """Run once as for a small graph, and once as for one too large to broadcast."""
     if request.param == "shuffled":
-        monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
+        monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
         configure("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 

@@ -9,12 +9,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from railhouse.catalog import expected_sql, named_queries
 from railhouse.layout import record
+from railhouse.operators import skew
 from railhouse.operators.ordered import OrderedGroups
 from railhouse.operators.quantiles import with_quantiles
 from railhouse.operators.skew import lookup_join, with_group_max
 from railhouse.schemas import LONG, TEXT
 from tests.builders import frame, tuples
+from tests.comparison import assert_matches_sql
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -99,4 +102,14 @@ def test_quantiles_from_counts_equal_those_of_the_sorted_values(skewed):
     pairs = tuples(skewed.where("value IS NOT NULL"), "key", "value")
     for key, *quantiles in set(tuples(found, "key", *percents)):
         values = [value for other, value in pairs if other == key]
-        assert quantiles == [values[math.ceil(p * len(values) / 100) - 1] for p in percents.values()]
+        positions = [math.ceil(percent * len(values) / 100) for percent in percents.values()]
+        assert quantiles == [values[position - 1] for position in positions]
+
+
+@pytest.mark.parametrize(
+    "name", ["train_run_summary", "train_legs", "track_occupancy_conflicts", "direct_journey_times"]
+)
+def test_routes_are_the_same_when_runs_are_split(spark, odd_data, monkeypatch, name):
+    monkeypatch.setattr(skew, "HOT_GROUP_ROWS", 1)
+    query = named_queries()[name]
+    assert_matches_sql(query(spark, odd_data), expected_sql(query), odd_data)

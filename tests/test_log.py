@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-from dataclasses import replace
 from datetime import UTC, datetime
 
 import pytest
@@ -65,6 +64,6 @@ def test_kafka_records_get_the_log_columns_and_utc_times(spark, echoing_connecto
 
 
 def test_kafka_seeks_to_stored_offsets(spark, echoing_connector):
-    log = replace(open_log(spark, "kafka://a:9092/trains?partitions=2"), connector=echoing_connector)
+    log = KafkaLog(spark, "a:9092", "trains", partitions=2, connector=echoing_connector)
     options = json.loads(log.read(OffsetRange(start={1: 7})).first().msg_value)
     assert json.loads(options["startingoffsets"]) == {"trains": {"0": -2, "1": 7}}

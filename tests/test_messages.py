@@ -49,6 +49,11 @@ def test_a_value_of_the_wrong_type_costs_only_its_field(spark):
     ]
 
 
+def test_a_timetable_with_an_element_that_is_no_object_has_the_wrong_type(spark):
+    stops = stop_rows(messages(spark, train(1, timeTableRows=[stop(), 7], trainType="IC")))
+    assert tuples(stops, "train_number", "train_type", "station_short_code") == [(1, "IC", None)]
+
+
 def test_trains_without_stops_and_null_stops_are_kept(spark):
     trains = train(1, timeTableRows=[]), train(2, timeTableRows=None), train(3, None, stop("AAA"))
     stops = stop_rows(messages(spark, *trains))
@@ -122,7 +127,12 @@ def test_any_message_with_an_array_can_be_flattened(spark):
 
 @pytest.mark.parametrize(
     ("name", "column"),
-    [("operatorUICCode", "operator_uic_code"), ("lineID", "line_id"), ("a.b c", "a_b_c"), ("", "field")],
+    [
+        ("operatorUICCode", "operator_uic_code"),
+        ("lineID", "line_id"),
+        ("a.b c", "a_b_c"),
+        ("", "field"),
+    ],
 )
 def test_column_names_are_in_snake_case(name, column):
     assert snake_case(name) == column

@@ -102,7 +102,7 @@ def test_republished_messages_parse_back_into_the_stored_rows(spark, any_data):
     assert parsed.keys() == described.keys() == stored.keys()
     for run, rows in stored.items():
         newest = max(rows, key=lambda row: (row.message_timestamp, row.train_travel_id))
-        assert to_milliseconds(parsed[run][0], TRAIN_FIELDS) == to_milliseconds(newest, TRAIN_FIELDS)
+        assert all(parsed[run][0][field] == newest[field] for field in TRAIN_FIELDS)
         for found, row in zip(parsed[run], rows, strict=True):
             assert to_milliseconds(found, STOP_FIELDS) == to_milliseconds(row, STOP_FIELDS)
         ends = rows[0].station_short_code, rows[-1].station_short_code

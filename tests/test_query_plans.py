@@ -5,10 +5,11 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from railhouse.catalog import named_queries
 from railhouse.operators.messages import stop_rows
-from railhouse.operators.skew import BROADCAST_ROWS, broadcast_if_small
+from railhouse.operators.skew import measured
 from railhouse.operators.standardize import standard_rows
 from railhouse.sources.log import OffsetRange, ParquetLog
 from railhouse.sources.snapshot import Snapshot
@@ -79,9 +80,11 @@ def test_times_and_offsets_reach_the_log(spark, usual_data, plan):
     assert "GreaterThanOrEqual(msg_offset,5)" in plan(stretch)
 
 
-def test_only_a_counted_small_side_is_broadcast(spark, plan, like_a_cluster):
-    def join_with(row_count):
-        return plan(spark.range(9).join(broadcast_if_small(spark.range(5), row_count), "id"))
+def test_a_side_is_broadcast_only_if_its_rows_are_few_and_narrow(spark, plan, like_a_cluster):
+    def join_with(rows, width):
+        lookup = spark.range(rows).withColumn("text", F.repeat(F.lit("x"), width))
+        return plan(spark.range(9).join(measured(lookup), "id"))
 
-    assert "Broadcast" in join_with(BROADCAST_ROWS)
-    assert "Broadcast" not in join_with(BROADCAST_ROWS + 1)
+    assert "Broadcast" in join_with(100, 10)
+    assert "Broadcast" not in join_with(2_000_000, 10)
+    assert "Broadcast" not in join_with(100, 2**20)

@@ -17,7 +17,15 @@ from tests.builders import at, evaluate, frame, tuples
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
 DATES = {"2024-04-02": date(2024, 4, 2), "2024-02-29": date(2024, 2, 29), None: None}
-BAD_DATES = ["", " 2024-04-02", "2024-04-02\n", "2024-4-2", "02.04.2024", "2023-02-29", "２０２４-04-02"]
+BAD_DATES = [
+    "",
+    " 2024-04-02",
+    "2024-04-02\n",
+    "2024-4-2",
+    "02.04.2024",
+    "2023-02-29",
+    "２０２４-04-02",
+]
 TIMES = {
     "2024-04-02T05:07:00.000Z": datetime(2024, 4, 2, 5, 7),
     "2024-04-02T05:07:00.5Z": datetime(2024, 4, 2, 5, 7, 0, 500_000),

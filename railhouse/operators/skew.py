@@ -12,6 +12,8 @@ from railhouse.scratch import checkpoint
 
 # The most tasks that one scan partition is dealt out to.
 _SPREAD_FACTOR = 8
+# Less compressed JSON than this is parsed faster than a task starts.
+LEAST_TASK_BYTES = 128 * 2**10
 # What a field takes in a row at most, apart from its text.
 _FIELD_BYTES = 16
 BROADCAST_BYTES = 64 * 2**20
@@ -21,10 +23,12 @@ _SALT = "_salt"
 
 
 def _task_count(rows: DataFrame) -> tuple[int, int]:
-    """The number of tasks that a scan has, and the number that would keep the cores busy."""
+    """The number of tasks that a scan has, and the number that its size and the cores call for."""
     partitions = rows.rdd.getNumPartitions()
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return partitions, max(partitions, min(cores, partitions * _SPREAD_FACTOR))
+    file_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    wanted = min(cores, partitions * _SPREAD_FACTOR, file_bytes // LEAST_TASK_BYTES)
+    return partitions, max(partitions, wanted)
 
 
 def spread(rows: DataFrame) -> DataFrame:

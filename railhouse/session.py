@@ -26,6 +26,8 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a join's hot key even if a later step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let a small batch be cached in few partitions, however many a large one would get.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # One row can hold megabytes of JSON, and a batch of rows must fit into memory.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.sql.parquet.compression.codec": "zstd",

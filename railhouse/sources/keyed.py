@@ -21,9 +21,9 @@ from railhouse.scratch import cached
 from railhouse.sources.files import Location
 from railhouse.sources.tables import ParquetTable, WriteId
 
-UNDATED = "undated"
-# Rows of other days count as undated, so that garbled dates cannot make folders without end.
+# Rows without a day in this period share one, so garbled dates cannot make folders without end.
 DATED_PERIOD = (date(2000, 1, 1), date(2099, 12, 31))
+UNDATED = date(1970, 1, 1)
 
 _VERSION_PREFIX = "version-"
 _VERSION_NOTE = "_version.json"
@@ -33,8 +33,9 @@ _DAY = "day"
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
-    # The Parquet data that the table began with. It holds every day that has not been written.
+    # The Parquet data that the table began with, and those of its days that are not yet replaced.
     base: list[str] = field(default_factory=list)
+    base_days: list[str] = field(default_factory=list)
     # For each day written, the number of the version whose folder holds it.
     days: dict[str, int] = field(default_factory=dict)
     # For each writer, the sequence number of its last write.
@@ -49,7 +50,8 @@ class KeyedTable(ParquetTable):
 
     All rows that are merged under one key must give the same day. A merge then rewrites only the
     days of its own rows and reads no other day's folder, so its cost does not grow with history.
-    Plain Parquet data at the location is adopted where it lies and need not keep that rule.
+    Plain Parquet data at the location is adopted where it lies. It need not keep that rule, so
+    each merge looks through its keys.
 
     The ``hidden`` columns of ``schema`` serve the writers and are left out by :meth:`read`.
     """
@@ -68,13 +70,13 @@ class KeyedTable(ParquetTable):
         self._hidden = hidden
         self._day = F.lit(UNDATED)
         if day is not None:
-            self._day = F.when(day.between(*DATED_PERIOD), day.cast("string")).otherwise(UNDATED)
+            self._day = F.when(day.between(*DATED_PERIOD), day).otherwise(UNDATED)
 
     def holds(self, write: WriteId) -> bool:
         return self._version().holds(write)
 
     def written_days(self) -> list[str]:
-        """The days that any write has replaced, as ``yyyy-MM-dd`` or ``undated``."""
+        """The days that any write has replaced, as ``yyyy-MM-dd``."""
         return sorted(self._version().days)
 
     def changed_days(self) -> list[str]:
@@ -85,7 +87,7 @@ class KeyedTable(ParquetTable):
     def days_of(self, *frames: DataFrame) -> list[str]:
         """The days that the rows of these frames belong to."""
         days = reduce(DataFrame.union, (rows.select(self._day) for rows in frames))
-        return [day for (day,) in days.distinct().collect()]
+        return [day.isoformat() for (day,) in days.distinct().collect()]
 
     def read_or_empty(self) -> DataFrame:
         return self.read_stored().drop(*self._hidden)
@@ -134,8 +136,8 @@ class KeyedTable(ParquetTable):
             store(source, [])
             return
         with cached(source.select(*self.schema.names)) as changes:
-            adopted = self._load(version.base, self.schema)
-            days = self.days_of(changes, adopted.join(changes, self.key, "left_semi"))
+            matched = self._adopted(version).join(changes, self.key, "left_semi")
+            days = self.days_of(changes, matched)
             store(upsert(self._rows(version, days), changes, self.key, replace_if), days)
 
     def delete(self, rows: DataFrame, write: WriteId) -> None:
@@ -166,36 +168,40 @@ class KeyedTable(ParquetTable):
         return _Version(base=[*self._base_paths(), *self.root.data_paths()])
 
     def _rows(self, version: _Version, days: Collection[str] | None) -> DataFrame:
+        if version.number == 0:
+            return self._adopted(version, days)
         folders = [
             _day_folder(self._folder(number), day).path
             for day, number in version.days.items()
             if days is None or day in days
         ]
-        if not version.base:
-            return self._load(folders, self.schema)
-        adopted = self._load(version.base, self.schema)
-        if days is not None:
-            adopted = adopted.where(self._day.isin(sorted(set(days) - version.days.keys())))
-        elif version.days:
-            adopted = adopted.where(~self._day.isin(sorted(version.days)))
-        return adopted.union(self._load(folders, self.schema)) if folders else adopted
+        rows = self._load(folders, self.schema)
+        base_days = [day for day in version.base_days if days is None or day in days]
+        return rows.union(self._adopted(version, base_days)) if base_days else rows
+
+    def _adopted(self, version: _Version, days: Collection[str] | None = None) -> DataFrame:
+        rows = self._load(version.base, self.schema)
+        return rows if days is None else rows.where(self._day.isin(*map(date.fromisoformat, days)))
 
     def _store(
         self, previous: _Version, rows: DataFrame, write: WriteId, days: Collection[str]
     ) -> None:
-        number = previous.number + 1
+        number, base_days = previous.number + 1, previous.base_days
+        if previous.number == 0 and previous.base:
+            base_days = self.days_of(self._adopted(previous))
         with self._folder(number).staged() as draft:
             dated = rows.select(*self.schema.names, self._day.alias(_DAY))
             # Rebalancing splits a large day over many tasks and gives a small day a single file.
             dated.hint("rebalance", _DAY).write.partitionBy(_DAY).parquet(draft.path)
             written = set(_days_in(draft))
-            if strays := sorted(written.difference(days) & previous.days.keys()):
+            if strays := sorted(written.difference(days) & {*previous.days, *base_days}):
                 raise ValueError(f"Rows fall on days that are not being replaced: {strays}")
             for emptied in set(days) - written:
                 _day_folder(draft, emptied).create_folder()
             version = _Version(
                 number,
                 previous.base,
+                base_days=sorted(set(base_days).difference(days)),
                 days={**previous.days, **dict.fromkeys(written.union(days), number)},
                 writers={**previous.writers, write.writer: write.sequence},
             )

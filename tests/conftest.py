@@ -10,6 +10,7 @@ import pytest
 from hypothesis import settings
 from pyspark.sql import SparkSession
 
+from railhouse.operators import skew
 from railhouse.session import build_session
 from tests.builders import write_snapshot
 from tests.odd_feed import write_odd_snapshot
@@ -62,8 +63,9 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
 
 
 @pytest.fixture
-def like_a_cluster(configure: Callable[[str, str], None]) -> None:
+def like_a_cluster(configure: Callable[[str, str], None], monkeypatch: pytest.MonkeyPatch) -> None:
     """Make a few rows take the paths of many, in a zone whose clocks change within the data."""
+    monkeypatch.setattr(skew, "LEAST_TASK_BYTES", 1)
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.session.timeZone", "Europe/Helsinki")

@@ -14,7 +14,7 @@ from railhouse.layout import record
 from railhouse.operators.merge import incoming, stored, upsert
 from railhouse.schemas import DATE, LONG
 from railhouse.sources.files import Location
-from railhouse.sources.keyed import KeyedTable
+from railhouse.sources.keyed import UNDATED, KeyedTable
 from railhouse.sources.tables import AppendTable, MissingTableError, WriteId
 from tests.builders import frame, tuples, write_table
 
@@ -100,7 +100,7 @@ def test_a_merge_rewrites_only_its_own_days(spark, keyed):
     monday_files = keyed.read_stored(["2024-04-01"]).inputFiles()
     keyed.merge(rows(spark, (2, TUESDAY, None), (3, None, 3)), WriteId())
     assert tuples(keyed.read()) == [(1, MONDAY, 1), (2, TUESDAY, None), (3, None, 3)]
-    assert keyed.changed_days() == ["2024-04-02", "undated"]
+    assert keyed.changed_days() == [UNDATED.isoformat(), "2024-04-02"]
     assert keyed.read_stored(["2024-04-01"]).inputFiles() == monday_files
     assert tuples(keyed.read_replaced()) == [(2, TUESDAY, 2)]
     assert [Path(folder).name for folder in keyed.superseded_folders()] == ["day=2024-04-02"]
@@ -132,7 +132,7 @@ def test_replacing_some_days_cannot_wipe_out_another(spark, keyed):
 
 def test_garbled_dates_share_one_folder(spark, keyed):
     keyed.merge(rows(spark, (7, date(1924, 4, 1), 7), (8, date(9024, 4, 1), 8)), WriteId())
-    assert keyed.changed_days() == ["undated"]
+    assert keyed.changed_days() == [UNDATED.isoformat()]
     assert keyed.read().count() == 4
 
 

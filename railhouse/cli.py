@@ -13,8 +13,9 @@ from railhouse.catalog import named_queries
 from railhouse.plans import batch, incremental, maintenance, publish
 from railhouse.session import build_session
 from railhouse.sources.files import Location
+from railhouse.sources.keyed import superseded_folders
 from railhouse.sources.tables import MissingTableError, WriteId
-from railhouse.sources.zones import ZonePaths, standard_table
+from railhouse.sources.zones import ZonePaths
 from railhouse.streaming import hourly, ingest, lateness, sessions, trains
 from railhouse.streaming.stream import Stream
 
@@ -26,7 +27,6 @@ STREAM_JOBS = {
     "publish": ingest.start_publishing,
     "land": ingest.start_landing,
     "flatten": ingest.start_flattening,
-    "drop-copies": ingest.start_dropping_copies,
     "late-messages": lateness.start_late_messages,
     "hourly-quality": hourly.start_hourly_quality,
     "station-delays": hourly.start_station_delays,
@@ -41,6 +41,7 @@ _LOCATIONS = {
     "log": "Parquet folder, or kafka://host:port/topic[?partitions=N]",
     "zones": "folder that holds the landing, quality and standard zones",
     "source": "the log; for the publish job, the responses",
+    "table": "the standard zone, or a table that a stream keeps",
     "target": "where the result goes",
     "checkpoint": "folder in which the job keeps its progress",
     "data": "folder that holds the zones and, if the query needs them, the log and the responses",
@@ -74,23 +75,29 @@ def _run(spark: SparkSession, options: Namespace) -> None:
 
 
 def _catch_up(spark: SparkSession, options: Namespace) -> None:
-    """Do the same for just the messages that have come since the last catch-up."""
+    """Land, report on and merge just the messages that came since the last catch-up."""
     incremental.run_incremental(
         spark, options.log, _zones(options), options.checkpoint, only_if_newer=options.only_if_newer
     )
 
 
 def _follow(spark: SparkSession, options: Namespace) -> None:
-    """Do the same continuously."""
+    """Land, report on and merge the log continuously."""
     ingest.start_zones(_stream(spark, options.log, options), _zones(options)).awaitTermination()
 
 
 def _stream_job(spark: SparkSession, options: Namespace) -> None:
-    """Run one of the other streaming jobs."""
+    """Keep a log or a table up to date with a streaming job."""
     start = STREAM_JOBS[options.job]
     start(_stream(spark, options.source, options), options.target).awaitTermination()
 
 
+def _drop_copies(spark: SparkSession, options: Namespace) -> None:
+    """Continuously pass each distinct message on to another log, once."""
+    stream = _stream(spark, options.log, options)
+    ingest.start_dropping_copies(stream, options.target, options.forget_after).awaitTermination()
+
+
 def _quarantine(spark: SparkSession, options: Namespace) -> None:
     """Merge only the stop rows that pass the quality checks, and store the others apart."""
     maintenance.standardize_with_quarantine(
@@ -131,8 +138,8 @@ def _history(spark: SparkSession, options: Namespace) -> None:
 
 
 def _superseded(spark: SparkSession, options: Namespace) -> None:
-    """Print the folders of the standard zone that later merges have replaced."""
-    for folder in standard_table(spark, _zones(options).standard).superseded_folders():
+    """Print the folders of a table that later merges have replaced."""
+    for folder in superseded_folders(spark, options.table):
         print(folder)
 
 
@@ -171,6 +178,7 @@ def build_parser() -> ArgumentParser:
     catch_up = add("catch-up", _catch_up, "log", "zones", "checkpoint")
     follow = add("follow", _follow, "log", "zones", "checkpoint")
     stream = add("stream", _stream_job, "source", "target", "checkpoint")
+    drop_copies = add("drop-copies", _drop_copies, "log", "target", "checkpoint")
     quarantine = add("quarantine", _quarantine, "log", "zones", "target")
     add("land-missing", _land_missing, "log", "zones")
     add("compact", _compact, "zones", "target")
@@ -178,7 +186,7 @@ def build_parser() -> ArgumentParser:
     add("purge", _purge, "zones")
     republish = add("republish", _republish, "zones", "log")
     add("history", _history, "log", "target")
-    add("superseded", _superseded, "zones")
+    add("superseded", _superseded, "table")
     query = add("query", _query, "data")
     commands.add_parser("list", help="List the named queries.").set_defaults(command=None)
 
@@ -188,11 +196,12 @@ def build_parser() -> ArgumentParser:
         flag(subparser, "--delta", "keep the zones as Delta tables")
     for subparser in (run, catch_up):
         flag(subparser, "--only-if-newer", "never let an older message replace a stored row")
-    for subparser in (follow, stream):
+    for subparser in (follow, stream, drop_copies):
         subparser.add_argument("--interval", default=Stream.interval, help='such as "1 minute"')
         subparser.add_argument("--batch-limit", type=int, help="most files or records per batch")
         flag(subparser, "--until-caught-up", "end once the data that is there now is done")
     flag(run, "--stop-before-merge", "end after the quality report")
+    drop_copies.add_argument("--forget-after", help='bounds the state, such as "7 days"')
     stream.add_argument("job", choices=STREAM_JOBS)
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="see the list command")
     query.add_argument("--target", help=_LOCATIONS["target"])

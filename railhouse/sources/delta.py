@@ -16,6 +16,8 @@ from railhouse.operators.columns import conform
 from railhouse.operators.merge import SOURCE, TARGET, same_key
 from railhouse.sources.tables import MissingTableError, WriteId
 
+FORMAT = "delta"
+
 _WRITE_COLUMN = "write_id"
 
 
@@ -43,7 +45,7 @@ class _DeltaZone:
     def _load(self) -> DataFrame:
         if not self.exists():
             raise MissingTableError(f"No table at {self.path}")
-        return self.spark.read.format("delta").load(self.path)
+        return self.spark.read.format(FORMAT).load(self.path)
 
 
 class DeltaAppendTable(_DeltaZone):
@@ -55,7 +57,7 @@ class DeltaAppendTable(_DeltaZone):
     def append(self, rows: DataFrame, write: WriteId) -> None:
         tagged = rows.withColumn(_WRITE_COLUMN, F.lit(str(write)))
         once = {"txnAppId": write.writer, "txnVersion": write.sequence}
-        tagged.write.save(self.path, "delta", "append", mergeSchema=True, **once)
+        tagged.write.save(self.path, FORMAT, "append", mergeSchema=True, **once)
 
     def read_write(self, write: WriteId, schema: StructType | None = None) -> DataFrame:
         tagged = StructType([*(schema or self.schema)]).add(_WRITE_COLUMN, "string")
@@ -85,7 +87,7 @@ class DeltaKeyedTable(_DeltaZone):
         """Upsert rows. Repeating a merge changes nothing, so ``write`` need not be recorded."""
         source = source.select(*self.schema.names)
         if not self.exists():
-            source.write.save(self.path, "delta")
+            source.write.save(self.path, FORMAT)
             return
         target = self._api.forPath(self.spark, self.path).alias(TARGET)
         plan = target.merge(source.alias(SOURCE), same_key(self.key)).withSchemaEvolution()

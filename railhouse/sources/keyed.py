@@ -129,16 +129,17 @@ class KeyedTable(ParquetTable):
         if version.holds(write):
             return
 
-        def store(rows: DataFrame, days: Collection[str]) -> None:
+        def store(changes: DataFrame, days: Collection[str]) -> None:
+            rows = upsert(self._rows(version, days), changes, self.key, replace_if)
             self._store(version, rows if keep_if is None else rows.where(keep_if), write, days)
 
+        source = source.select(*self.schema.names)
         if not version.base and not version.days:
             store(source, [])
             return
-        with cached(source.select(*self.schema.names)) as changes:
-            matched = self._adopted(version).join(changes, self.key, "left_semi")
-            days = self.days_of(changes, matched)
-            store(upsert(self._rows(version, days), changes, self.key, replace_if), days)
+        with cached(source):
+            matched = self._adopted(version).join(source, self.key, "left_semi")
+            store(source, self.days_of(source, matched))
 
     def delete(self, rows: DataFrame, write: WriteId) -> None:
         """Take stored rows out of the table. They need their key and what their day is made of."""
@@ -149,16 +150,6 @@ class KeyedTable(ParquetTable):
             remaining = self._rows(version, days).join(keys, self.key, "left_anti")
             self._store(version, remaining, write, days)
 
-    def superseded_folders(self) -> list[str]:
-        """Day folders that later writes replaced, for a retention job to expire."""
-        current = self._version()
-        return [
-            _day_folder(self._folder(number), day).path
-            for number in range(1, current.number)
-            for day in _days_in(self._folder(number))
-            if current.days.get(day) != number
-        ]
-
     def _folder(self, number: int) -> Location:
         return self.root / f"{_VERSION_PREFIX}{number:010d}"
 
@@ -208,6 +199,19 @@ class KeyedTable(ParquetTable):
             (draft / _VERSION_NOTE).write_note(asdict(version))
 
 
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders of a keyed table that later writes replaced, for a retention job to expire."""
+    root = Location(spark, path)
+    folders = [root / name for name in root.names(f"{_VERSION_PREFIX}*")]
+    current = _read_version(folders.pop()) if folders else _Version()
+    superseded = []
+    for folder in folders:
+        number, days = _read_version(folder).number, _days_in(folder)
+        replaced = [day for day in days if current.days.get(day) != number]
+        superseded += [folder] if replaced == days else [_day_folder(folder, d) for d in replaced]
+    return [folder.path for folder in superseded]
+
+
 def _read_version(version_folder: Location) -> _Version:
     return _Version(**(version_folder / _VERSION_NOTE).read_note())
 

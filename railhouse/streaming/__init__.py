@@ -1,4 +1,4 @@
 """Continuous jobs. Each ``start_`` function returns a query that resumes from its checkpoint.
 
-Messages can be days late and must still count, so no job sets a watermark.
+Messages can be days late and must still count, so no job sets a watermark on their timestamps.
 """

@@ -57,20 +57,29 @@ def start_zones(stream: Stream, zone_paths: ZonePaths) -> StreamingQuery:
     return stream.for_each_batch(stream.messages(), process)
 
 
-def first_copies(records: DataFrame) -> DataFrame:
+def first_copies(records: DataFrame, forget_after: str | None = None) -> DataFrame:
     """One log record per distinct non-null value. State holds only digests.
 
+    With ``forget_after``, such as ``"7 days"``, a value leaves the state that long after it
+    arrived, and a later copy passes again. As arrival counts, no message is lost for being late.
     Copies are first thinned out under a salt, as one stuck sender can fill much of a batch.
     """
-    keyed = records.where(F.col("msg_value").isNotNull()).withColumns(
+    rows = records.where(F.col("msg_value").isNotNull()).withColumns(
         {
             "digest": F.unhex(F.sha2("msg_value", 256)),
             "salt": F.pmod(F.xxhash64(*LOG_POSITION), _COPY_SALTS),
         }
     )
-    return keyed.dropDuplicates(["digest", "salt"]).dropDuplicates(["digest"]).select(*LOG.names)
-
-
-def start_dropping_copies(stream: Stream, output_log_path: str) -> StreamingQuery:
-    """Pass each distinct message on to a Parquet log once, however far apart its copies are."""
-    return stream.append_to(first_copies(stream.records()), output_log_path)
+    if forget_after:
+        stamped = rows.withColumn("arrived", F.current_timestamp())
+        rows = stamped.withWatermark("arrived", forget_after)
+    for key in (["digest", "salt"], ["digest"]):
+        rows = rows.dropDuplicatesWithinWatermark(key) if forget_after else rows.dropDuplicates(key)
+    return rows.select(*LOG.names)
+
+
+def start_dropping_copies(
+    stream: Stream, output_log_path: str, forget_after: str | None = None
+) -> StreamingQuery:
+    """Pass each distinct message on to a Parquet log once; see :func:`first_copies`."""
+    return stream.append_to(first_copies(stream.records(), forget_after), output_log_path)

@@ -25,6 +25,7 @@ from tests.builders import (
     write_snapshot,
 )
 
+LARGE_OFFSET = 2**33
 STATIONS = ["HUB", "HUB", "HUB", "AAA", "BBB", "CCC", "ÄÖY"]
 ODD_STATIONS = [None, "", "hub", " HUB ", "äöy", "HUB_2024-04-01T23:30:00.000Z"]
 ODD_DATES = [None, "", "2024-4-2", "02.04.2024", "2024-02-30", " 2024-04-02", "2024-04-02x"]
@@ -97,7 +98,7 @@ def _texts(dice: _Dice, count: int) -> list[str | None]:
 
 
 def _log(dice: _Dice) -> list[dict]:
-    records, minute, offsets = [], -900, [0, 5, 2**33]
+    records, minute, offsets = [], -900, [0, 5, LARGE_OFFSET]
     for text in _texts(dice, 150):
         minute += dice.choice([0, 0, 0, 1, 5, 15, 16, 30, 31])
         partition = dice.randrange(len(offsets))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import sys
-
 import pytest
 
 from railhouse.plans import batch, maintenance
@@ -173,9 +171,3 @@ def test_reading_back_a_missing_zone_is_an_error(spark, log, paths, zones):
     batch.run_batch(spark, log, paths, stop_before_merge=True)
     with pytest.raises(MissingTableError, match="standard"):
         daily_contents(zones)
-
-
-def test_delta_zones_say_what_they_need(spark, tmp_path, monkeypatch):
-    monkeypatch.setitem(sys.modules, "delta.tables", None)
-    with pytest.raises(RuntimeError, match="delta-spark"):
-        ZonePaths.under(str(tmp_path), delta=True).open(spark)

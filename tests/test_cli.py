@@ -54,13 +54,14 @@ def test_maintenance_and_derived_tables(spark, railhouse, tmp_path, capsys):
         "quarantine --log @log --zones @zones --target @rejected",
         "rebuild --zones @zones",
         "purge --zones @zones",
-        "superseded --zones @zones",
+        "superseded --table @zones/standard_zone.parquet",
         "republish --zones @zones --log @refilled",
         "history --log @refilled --target @history",
-        "stream positions --source @refilled --target @live --checkpoint @state --until-caught-up",
+        "drop-copies --log @refilled --target @distinct --checkpoint @seen --until-caught-up",
+        "stream positions --source @distinct --target @live --checkpoint @state --until-caught-up",
     ):
         assert railhouse(line) == 0
-    assert capsys.readouterr().out.endswith("version-0000000001/day=2024-04-02\n")
+    assert capsys.readouterr().out.endswith("version-0000000001\n")
     assert ParquetLog(spark, str(tmp_path / "refilled")).read().count() == 1
     positions = positions_table(spark, str(tmp_path / "live")).read()
     assert tuples(positions, "next_station") == [("BBB",)]

@@ -14,7 +14,7 @@ from railhouse.layout import record
 from railhouse.operators.merge import incoming, stored, upsert
 from railhouse.schemas import DATE, LONG
 from railhouse.sources.files import Location
-from railhouse.sources.keyed import UNDATED, KeyedTable
+from railhouse.sources.keyed import UNDATED, KeyedTable, superseded_folders
 from railhouse.sources.tables import AppendTable, MissingTableError, WriteId
 from tests.builders import frame, tuples, write_table
 
@@ -103,7 +103,17 @@ def test_a_merge_rewrites_only_its_own_days(spark, keyed):
     assert keyed.changed_days() == [UNDATED.isoformat(), "2024-04-02"]
     assert keyed.read_stored(["2024-04-01"]).inputFiles() == monday_files
     assert tuples(keyed.read_replaced()) == [(2, TUESDAY, 2)]
-    assert [Path(folder).name for folder in keyed.superseded_folders()] == ["day=2024-04-02"]
+
+
+def test_superseded_folders_are_those_that_no_new_reader_needs(spark, keyed):
+    def superseded():
+        return [Path(folder).name for folder in superseded_folders(spark, keyed.root.path)]
+
+    assert superseded() == []
+    keyed.merge(rows(spark, (2, TUESDAY, 0)), WriteId())
+    assert superseded() == ["day=2024-04-02"]
+    keyed.merge(rows(spark, (1, MONDAY, 0)), WriteId())
+    assert superseded() == ["version-0000000001"]
 
 
 def test_a_replayed_merge_does_not_undo_a_later_one(spark, keyed):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from railhouse.functions.times import day_of, time_literal
 from railhouse.operators.ordered import OrderedGroups
-from railhouse.operators.skew import lookup_join
+from railhouse.operators.skew import lookup_join, measured
 from railhouse.schemas import LANDING, LOG_POSITION
 
 # Enough of a message to reach its train number and date, and so to tell trains apart.
@@ -54,7 +54,7 @@ def not_yet_landed(messages: DataFrame, landed: DataFrame) -> DataFrame:
         .groupBy(time, digest)
         .agg(F.count("*").alias("held"))
     )
-    known = lookup_join(messages.select(*LOG_POSITION, time, digest), held, identity)
+    known = lookup_join(messages.select(*LOG_POSITION, time, digest), held, identity, "left")
     numbered = OrderedGroups.of(known, identity, LOG_POSITION).with_row_number("copy").rows
-    covered = numbered.where(F.col("copy") <= F.col("held")).select(*LOG_POSITION)
-    return messages.join(covered, list(LOG_POSITION), "left_anti")
+    beyond = numbered.where(F.col("copy") > F.zeroifnull("held")).select(*LOG_POSITION)
+    return messages.join(measured(beyond), list(LOG_POSITION), "left_semi")

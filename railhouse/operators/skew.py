@@ -26,6 +26,7 @@ def _task_count(rows: DataFrame) -> tuple[int, int]:
     """The number of tasks that a scan has, and the number that its size and the cores call for."""
     partitions = rows.rdd.getNumPartitions()
     cores = rows.sparkSession.sparkContext.defaultParallelism
+    # PySpark has no public call for the size of the files under a scan.
     file_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     wanted = min(cores, partitions * _SPREAD_FACTOR, file_bytes // LEAST_TASK_BYTES)
     return partitions, max(partitions, wanted)

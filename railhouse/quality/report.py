@@ -31,45 +31,46 @@ ANOMALY_LABELS = {
     "scheduled_time_format_errors": "arrivalTime_format_errors",
 }
 MISSING_LABELS = {f"missing_{field}": label for field, label in CRITICAL_FIELDS.items()}
-COUNT_COLUMNS = (
-    "total_train_travel_records",
-    *MISSING_LABELS,
-    "duplicate_records",
-    *ANOMALY_LABELS,
-)
-TALLY_COLUMNS = ("rows", "missing_dates", "malformed_dates")
-
-
-def key_tallies(stops: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Counts per natural key within each group. Tallies of separate batches add up."""
-    date = F.col("departure_date")
-    return stops.groupBy(*by, *NATURAL_KEY).agg(
-        F.count("*").alias("rows"),
-        F.count_if(date.isNull()).alias("missing_dates"),
-        F.count_if(is_malformed_date(date)).alias("malformed_dates"),
-    )
 
+TOTAL, DUPLICATES = "total_train_travel_records", "duplicate_records"
+COUNT_COLUMNS = (TOTAL, *MISSING_LABELS, DUPLICATES, *ANOMALY_LABELS)
 
-def counts_from_tallies(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The report's counts per group. ``duplicate_records`` counts keys, not surplus rows."""
+# The faults that rows with one natural key need not share.
+_DATE_FAULTS = ("missing_departure_date", "departure_date_format_errors")
+# What a format error is called as the reason for rejecting one row.
+_REASONS = {
+    "departure_date_format_errors": "bad_departure_date",
+    "scheduled_time_format_errors": "bad_scheduled_time",
+}
 
-    def rows_with(condition: Column) -> Column:
-        return total(F.when(condition, F.col("rows")))
 
-    counts = tallies.groupBy(*by).agg(
-        total("rows").alias("total_train_travel_records"),
-        *(rows_with(F.col(field).isNull()).alias(f"missing_{field}") for field in NATURAL_KEY),
-        total("missing_dates").alias("missing_departure_date"),
-        F.count_if(F.col("rows") > 1).alias("duplicate_records"),
-        total("malformed_dates").alias("departure_date_format_errors"),
-        rows_with(is_malformed_time(F.col("scheduled_time"))).alias("scheduled_time_format_errors"),
-    )
-    return counts.select(*by, *COUNT_COLUMNS)
+def row_faults() -> dict[str, Column]:
+    """For each of the report's counts of faulty stop rows, whether a row adds to it."""
+    return {
+        **{f"missing_{field}": F.col(field).isNull() for field in CRITICAL_FIELDS},
+        "departure_date_format_errors": is_malformed_date(F.col("departure_date")),
+        "scheduled_time_format_errors": is_malformed_time(F.col("scheduled_time")),
+    }
 
 
 def quality_counts(stops: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The report's counts per group; without ``by`` one row, of zeros if there is no input."""
-    return counts_from_tallies(key_tallies(stops, by), by)
+    """The report's counts per group; without ``by`` one row, of zeros if there is no input.
+
+    ``duplicate_records`` counts keys, not surplus rows.
+    """
+    faults, rows = row_faults(), F.col("rows")
+    date_faults = {name: faults.pop(name) for name in _DATE_FAULTS}
+    tallies = stops.groupBy(*by, *NATURAL_KEY).agg(
+        F.count("*").alias("rows"),
+        *(F.count_if(fault).alias(name) for name, fault in date_faults.items()),
+    )
+    counts = tallies.groupBy(*by).agg(
+        total(rows).alias(TOTAL),
+        F.count_if(rows > 1).alias(DUPLICATES),
+        *(total(name).alias(name) for name in date_faults),
+        *(total(F.when(fault, rows)).alias(name) for name, fault in faults.items()),
+    )
+    return counts.select(*by, *COUNT_COLUMNS)
 
 
 def as_report(counts: DataFrame, generated_at: datetime) -> DataFrame:
@@ -80,9 +81,9 @@ def as_report(counts: DataFrame, generated_at: datetime) -> DataFrame:
 
     return counts.select(
         time_literal(generated_at).alias("data_quality_generation_time"),
-        "total_train_travel_records",
+        TOTAL,
         labelled(MISSING_LABELS).alias("missing_values"),
-        "duplicate_records",
+        DUPLICATES,
         labelled(ANOMALY_LABELS).alias("anomalies"),
     )
 
@@ -99,9 +100,5 @@ def report_counts(reports: DataFrame) -> DataFrame:
 
 def failed_checks() -> Column:
     """The names of the report's row checks that a stop row fails, joined by commas."""
-    checks = {
-        **{f"missing_{field}": F.col(field).isNull() for field in CRITICAL_FIELDS},
-        "bad_departure_date": is_malformed_date(F.col("departure_date")),
-        "bad_scheduled_time": is_malformed_time(F.col("scheduled_time")),
-    }
+    checks = {_REASONS.get(name, name): fault for name, fault in row_faults().items()}
     return F.concat_ws(",", *labels_where(checks))

@@ -149,6 +149,8 @@ class KafkaLog:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.topic,
             "startingOffsets": position,
+            # Splits a busy partition by offsets, instead of giving it to one task.
+            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
         }
 
 

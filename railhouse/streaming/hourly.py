@@ -1,13 +1,11 @@
 """Hourly figures that stay exact however late or often a stop is reported.
 
-Both are aggregates of aggregates, which Spark cannot stream without a watermark. So the inner one
-is a table stored by day, and each batch recomputes the figures of the days that it touched.
+Both are aggregates of aggregates, which Spark cannot stream without a watermark. So the outer one
+is computed batch by batch, against a stored table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,13 +19,7 @@ from railhouse.operators.columns import conform
 from railhouse.operators.merge import is_later_in_log, upsert
 from railhouse.operators.messages import stop_rows
 from railhouse.operators.standardize import standard_rows
-from railhouse.quality.report import (
-    COUNT_COLUMNS,
-    CRITICAL_FIELDS,
-    TALLY_COLUMNS,
-    counts_from_tallies,
-    key_tallies,
-)
+from railhouse.quality.report import COUNT_COLUMNS, CRITICAL_FIELDS, DUPLICATES, TOTAL, row_faults
 from railhouse.schemas import DOUBLE, KEY_DAY, LONG, MESSAGE_ORDER, NATURAL_KEY, STOP_ID, TEXT, TIME
 from railhouse.scratch import cached
 from railhouse.sources.keyed import KeyedTable
@@ -49,44 +41,47 @@ STATION_DELAYS = record(
 
 
 def hourly_quality_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, HOURLY_QUALITY, [HOUR], day_of(HOUR))
+    return KeyedTable(spark, path, HOURLY_QUALITY, [HOUR])
 
 
 def station_delays_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, STATION_DELAYS, ["station_short_code", HOUR], day_of(HOUR))
 
 
-def _refresh(
-    summary: KeyedTable,
-    detail: KeyedTable,
-    summarize: Callable[[DataFrame], DataFrame],
-    write: WriteId,
-) -> None:
-    """Recompute a summary for the days that the last write changed in the table under it."""
-    days = detail.changed_days()
-    summary.replace(summarize(detail.read_stored(days)), write, days)
-
+def _quality_updates(messages: DataFrame) -> DataFrame:
+    """A stream of each hour's counts whenever they grow, and of each key when it first repeats.
 
-def _hourly_tallies(messages: DataFrame) -> DataFrame:
+    One aggregate keeps both the hours and the keys within them. Only a key's row has a 1 under
+    ``duplicate_records``.
+    """
+    faults, key = row_faults(), [HOUR, *NATURAL_KEY]
     stops = stop_rows(messages, CRITICAL_FIELDS)
-    return key_tallies(stops.withColumn(HOUR, period_start("message_timestamp", 60)), [HOUR])
+    is_hour = F.col(DUPLICATES) == 0
+    return (
+        stops.withColumns({HOUR: period_start("message_timestamp", 60), **faults})
+        .groupingSets([[HOUR], key], *key)
+        .agg(
+            F.count("*").alias(TOTAL),
+            (F.grouping_id() == 0).cast("bigint").alias(DUPLICATES),
+            *(F.count_if(name).alias(name) for name in faults),
+        )
+        .where(is_hour | (F.col(TOTAL) > 1))
+        .withColumn("revision", F.when(is_hour, F.col(TOTAL)))
+        .dropDuplicates([*key, "revision"])
+        .select(*HOURLY_QUALITY.names)
+    )
 
 
 def start_hourly_quality(stream: Stream, table_path: str) -> StreamingQuery:
     """Keep a quality report per clock hour of the messages' timestamps."""
-    messages, reports = stream.messages(), hourly_quality_table(stream.spark, table_path)
-    key, schema = [HOUR, *NATURAL_KEY], _hourly_tallies(messages).schema
-    tallies = KeyedTable(stream.spark, stream.state_path("tallies"), schema, key, day_of(HOUR))
+    reports = hourly_quality_table(stream.spark, table_path)
+    counts = [(F.sum if name == DUPLICATES else F.max)(name).alias(name) for name in COUNT_COLUMNS]
 
-    def update(batch: DataFrame, write: WriteId) -> None:
-        with cached(_hourly_tallies(batch)) as new:
-            days = tallies.days_of(new)
-            both = tallies.read_stored(days).unionByName(new)
-            summed = both.groupBy(*key).agg(*(F.sum(name).alias(name) for name in TALLY_COLUMNS))
-            tallies.replace(summed, write, days)
-        _refresh(reports, tallies, lambda rows: counts_from_tallies(rows, [HOUR]), write)
+    def apply(updates: DataFrame, write: WriteId) -> None:
+        both = reports.read_or_empty().unionByName(updates)
+        reports.replace(both.groupBy(HOUR).agg(*counts), write)
 
-    return stream.for_each_batch(messages, update)
+    return stream.update(reports, _quality_updates(stream.messages()), apply)
 
 
 def _stop_delays(messages: DataFrame) -> DataFrame:
@@ -112,7 +107,11 @@ def _delay_figures(stops: DataFrame) -> DataFrame:
 
 
 def start_station_delays(stream: Stream, table_path: str) -> StreamingQuery:
-    """Keep delay figures per station and scheduled hour, each stop counted by its latest report."""
+    """Keep delay figures per station and scheduled hour, each stop counted by its latest report.
+
+    A newer report can lower a maximum, so the days that a batch touches are summed up anew from a
+    table of the latest reports.
+    """
     messages, figures = stream.messages(), station_delays_table(stream.spark, table_path)
     schema = _stop_delays(messages).drop("key_days").schema
     day = F.coalesce(day_of("scheduled_time"), KEY_DAY)
@@ -125,6 +124,6 @@ def start_station_delays(stream: Stream, table_path: str) -> StreamingQuery:
             days = stops.days_of(conform(named, schema))
             merged = upsert(stops.read_stored(days), new, [STOP_ID], is_later_in_log())
             stops.replace(merged, write, days)
-        _refresh(figures, stops, _delay_figures, write)
+        figures.replace(_delay_figures(stops.read_stored(days)), write, days)
 
     return stream.for_each_batch(messages, update)

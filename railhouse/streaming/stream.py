@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -15,6 +16,8 @@ from railhouse.sources.keyed import KeyedTable
 from railhouse.sources.log import open_log
 from railhouse.sources.tables import AppendTable, WriteId
 
+BatchHandler = Callable[[DataFrame, WriteId], None]
+
 
 @dataclass(frozen=True)
 class Stream:
@@ -53,10 +56,7 @@ class Stream:
         return self._writer(rows).start(path, "parquet")
 
     def for_each_batch(
-        self,
-        rows: DataFrame,
-        handle: Callable[[DataFrame, WriteId], None],
-        output_mode: str = "append",
+        self, rows: DataFrame, handle: BatchHandler, output_mode: str = "append"
     ) -> StreamingQuery:
         """Pass each batch to ``handle`` with a write id that stays the same if it is replayed.
 
@@ -70,19 +70,23 @@ class Stream:
 
         return self._writer(rows).outputMode(output_mode).foreachBatch(with_write_id).start()
 
-    def upsert_into(
-        self, aggregate: DataFrame, table: KeyedTable, keep_if: Column | None = None
-    ) -> StreamingQuery:
-        """Keep a table equal to a streaming aggregate, by merging the rows each batch touches."""
+    def update(self, table: KeyedTable, updates: DataFrame, apply: BatchHandler) -> StreamingQuery:
+        """Have ``apply`` write each batch of a stateful stream's updates to the table, once."""
 
-        def merge(updates: DataFrame, write: WriteId) -> None:
+        def apply_once(batch: DataFrame, write: WriteId) -> None:
             if table.holds(write):
                 # Spark advances its state only when the batch is computed, written or not.
-                updates.write.format("noop").mode("append").save()
+                batch.write.format("noop").mode("append").save()
             else:
-                table.merge(updates, write, keep_if=keep_if)
+                apply(batch, write)
 
-        return self.for_each_batch(aggregate, merge, "update")
+        return self.for_each_batch(updates, apply_once, "update")
+
+    def upsert_into(
+        self, aggregate: DataFrame, table: KeyedTable, keep_if: Column | None = None
+    ) -> StreamingQuery:
+        """Keep a table equal to a streaming aggregate, by merging the rows each batch touches."""
+        return self.update(table, aggregate, partial(table.merge, keep_if=keep_if))
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
         writer = rows.writeStream.option("checkpointLocation", self.checkpoint_path)

@@ -60,6 +60,7 @@ def test_kafka_records_get_the_log_columns_and_utc_times(spark, echoing_connecto
         "kafka.bootstrap.servers": "a:9092",
         "subscribe": "trains",
         "startingoffsets": "earliest",
+        "minpartitions": str(spark.sparkContext.defaultParallelism),
     }
 
 

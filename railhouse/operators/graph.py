@@ -1,23 +1,25 @@
 """Graph algorithms as loops of joins, over edges with the columns ``src`` and ``dst``.
 
-Each loop runs until its result is final, not for a fixed number of passes, and checkpoints its
+Each loop runs until its result is final, not for a fixed number of passes, and stores its
 state as it goes. What a node receives is combined in the map tasks, so a hub is no bottleneck.
 """
 
 from __future__ import annotations
 
 import math
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, count
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railhouse.operators.skew import broadcast_if_small, lookup_join, measured, size_bound
-from railhouse.scratch import checkpoint
+from railhouse.scratch import as_table, checkpoint
 
 # Steps planned together between two checkpoints, and so between two tests for the end.
 _STEPS_PER_PASS = 6
+# A node with more edges is not bypassed, which bounds the shortcuts that any node gives rise to.
+_MOST_BYPASSED_EDGES = 48
 
 
 def _edge(src: Column | str, dst: Column | str) -> Column:
@@ -61,7 +63,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.when(dst == F.col("least"), src).otherwise(dst).alias("src"),
             F.col("least").alias("dst"),
         )
-        links = checkpoint(smaller_rewired.distinct())
+        links = as_table(smaller_rewired.distinct())
 
     leaves = links.select(src.alias("node"), dst.alias("component"))
     sizes = leaves.groupBy("component").agg((F.count("*") + 1).alias("component_size"))
@@ -71,44 +73,84 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _with_loops(edges: DataFrame, **loop_values: float) -> DataFrame:
-    """The edges, and from each node to itself one that carries the node's state to the next step.
-
-    The result is stored, measured and, if it is small, marked for broadcast.
-    """
+    """The edges, and from each node to itself one that carries its state to the next step."""
     nodes = _both_ways(edges).select("src").distinct()
     values = {name: F.lit(value) for name, value in loop_values.items()}
     loops = nodes.withColumns({"dst": F.col("src"), "is_loop": F.lit(True), **values})
-    return measured(edges.withColumn("is_loop", F.lit(False)).unionByName(loops))
+    return edges.withColumn("is_loop", F.lit(False)).unionByName(loops)
 
 
-def cheapest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """Each ``node`` that a source ``node`` reaches, at least total ``cost``, then fewest ``hops``.
+def _contract(edges: DataFrame, seed: int) -> DataFrame:
+    """Replace some nodes with few edges, no two of them neighbours, by edges that bypass them.
 
-    Edges have a whole ``cost`` that is not negative and count for a positive number of ``hops``.
-    Only nodes that improved in one step offer their edges in the next (Bellman-Ford).
+    All distances between the other nodes stay as they are. The new edges are ``is_shortcut``.
     """
-    links = _with_loops(edges, cost=0, hops=0)
-    zero = F.lit(0).cast("bigint")
-    start = F.struct(zero.alias("cost"), zero.alias("hops"), F.lit(True).alias("improved"))
-    at_start = sources.select("node", start.alias("best"))
+    lot, neighbour_lot = F.xxhash64("src", F.lit(seed)), F.xxhash64("dst", F.lit(seed))
+    drawn = (lot < F.min(neighbour_lot)) & (F.count("*") <= _MOST_BYPASSED_EDGES)
+    nodes = _both_ways(edges).groupBy("src").agg(drawn.alias("drawn"))
+    bypassed = measured(nodes.where("drawn").select(F.col("src").alias("via")))
+
+    starts, ends = F.col("src") == F.col("via"), F.col("dst") == F.col("via")
+    inward = edges.join(bypassed, ends).select("via", F.struct("src", "cost", "hops").alias("a"))
+    onward = edges.join(bypassed, starts).select("via", F.struct("dst", "cost", "hops").alias("b"))
+    shortcuts = inward.join(onward, "via").selectExpr(
+        "a.src",
+        "b.dst",
+        "a.cost + b.cost AS cost",
+        "a.hops + b.hops AS hops",
+        "true AS is_shortcut",
+    )
+    others = edges.join(bypassed, starts, "left_anti").join(bypassed, ends, "left_anti")
+    return (
+        shortcuts.union(others.select("src", "dst", "cost", "hops", F.lit(False)))
+        .where(F.col("src") != F.col("dst"))
+        .groupBy("src", "dst")
+        .agg(F.min(F.struct("cost", "hops", "is_shortcut")).alias("best"))
+        .select("src", "dst", "best.*")
+    )
+
+
+def _relax(links: DataFrame, reached: DataFrame) -> DataFrame:
+    """A pass of steps in which the nodes that have just improved offer their edges."""
     offer = F.struct(
         (F.col("best.cost") + F.col("cost")).alias("cost"),
         (F.col("best.hops") + F.col("hops")).alias("hops"),
         (~F.col("is_loop")).alias("improved"),
     )
-    reached, settled = at_start, False
-    while not settled:
-        for _ in range(_STEPS_PER_PASS):
-            reached = (
-                lookup_join(links, reached.withColumnRenamed("node", "src"), ["src"])
-                .where(F.col("is_loop") | F.col("best.improved"))
-                .groupBy(F.col("dst").alias("node"))
-                .agg(F.min(offer).alias("best"))
-            )
-        reached = checkpoint(reached)
-        settled = reached.where("best.improved").isEmpty()
-    beyond_start = reached.where(F.col("best.hops") > 0)
-    return beyond_start.unionByName(at_start).select("node", "best.cost", "best.hops")
+    offered, receiver = F.col("is_loop") | F.col("best.improved"), F.col("dst").alias("src")
+    for _ in range(_STEPS_PER_PASS):
+        offers = lookup_join(links, reached, ["src"]).where(offered)
+        reached = offers.groupBy(receiver).agg(F.min(offer).alias("best"))
+    return reached
+
+
+def cheapest_paths(edges: DataFrame, sources: DataFrame, plain_passes: int = 10) -> DataFrame:
+    """Each ``node`` that a source ``node`` reaches, at least total ``cost``, then fewest ``hops``.
+
+    Edges have a whole ``cost`` that is not negative and count for a positive number of ``hops``.
+    Bellman-Ford alone takes a step per hop, and a railway line can have any number. So each pass
+    after the plain ones also contracts what was then unreached, and adds the shortcuts to the
+    edges (after Geisberger et al., "Contraction Hierarchies", 2008).
+    """
+    links = checkpoint(_with_loops(edges, cost=0, hops=0))
+    link_bytes = size_bound(links)
+    zero = F.lit(0).cast("bigint")
+    start = F.struct(zero.alias("cost"), zero.alias("hops"), F.lit(True).alias("improved"))
+    at_start = sources.select(F.col("node").alias("src"), start.alias("best"))
+    reached, remote = at_start, None
+    for passes in count(1):
+        reached = checkpoint(_relax(broadcast_if_small(links, link_bytes), reached))
+        if reached.where("best.improved").isEmpty():
+            break
+        if passes == plain_passes:
+            remote = links.where(~F.col("is_loop")).join(reached, "src", "left_anti")
+        if remote is not None:
+            remote = as_table(_contract(remote, seed=passes))
+            shortcuts = remote.where("is_shortcut").withColumn("is_loop", F.lit(False))
+            links = as_table(links.union(shortcuts.select(*links.columns)))
+            link_bytes = size_bound(links)
+    paths = reached.where(F.col("best.hops") > 0).unionByName(at_start)
+    return paths.select(F.col("src").alias("node"), "best.cost", "best.hops")
 
 
 def _least_moving_blend(products: list[float]) -> list[float]:
@@ -134,7 +176,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     outgoing = edges.groupBy("src").agg(F.sum("weight").alias("outgoing"))
     share = F.col("weight") / F.col("outgoing") * damping
     shares = lookup_join(edges, outgoing, ["src"]).select("src", "dst", share.alias("share"))
-    links = _with_loops(shares, share=0.0)
+    links = measured(_with_loops(shares, share=0.0))
 
     names = [f"x{step}" for step in range(_STEPS_PER_PASS + 1)]
     x = [F.col(name) for name in names]

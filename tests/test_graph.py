@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from collections import Counter
+from heapq import heappop, heappush
 from itertools import pairwise
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from railhouse.analytics.queries import train_legs
 from railhouse.network.queries import station_importance
-from railhouse.operators import skew
+from railhouse.operators import graph, skew
 from railhouse.operators.graph import cheapest_paths, connected_components, page_rank
 from tests.builders import tuples
 
@@ -42,22 +45,40 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark, either_join):
     ]
 
 
-def test_cheapest_paths_equal_exhaustive_relaxation(spark, either_join):
-    dice = Random(2)
-    edges = [(node, node + 1, dice.randrange(2), 1) for node in range(14)]
-    edges += [(dice.randrange(20), dice.randrange(18), dice.randrange(2, 9), 1) for _ in range(30)]
-    best = {0: (0, 0)}
-    for src, dst, cost, _ in edges * 20:
-        if src in best:
-            offer = (best[src][0] + cost, best[src][1] + 1)
-            best[dst] = min(best.get(dst, offer), offer)
-    found = cheapest_paths(
-        spark.createDataFrame(edges, "src long, dst long, cost long, hops long"),
-        spark.range(1).toDF("node"),
-    )
+def test_components_of_a_chain_that_takes_many_passes(spark):
+    chain = spark.range(20_000).selectExpr("id AS src", "id + 1 AS dst")
+    found = connected_components(chain).groupBy("component", "component_size").count()
+    assert tuples(found) == [(0, 20_001, 20_001)]
+
+
+def assert_cheapest_from_zero(spark, edges):
+    best, waiting = {}, [(0, 0, 0)]
+    while waiting:
+        cost, hops, node = heappop(waiting)
+        if node not in best:
+            best[node] = cost, hops
+            for _, dst, step in (edge for edge in edges if edge[0] == node):
+                heappush(waiting, (cost + step, hops + 1, dst))
+    table = spark.createDataFrame(edges, "src long, dst long, cost long")
+    found = cheapest_paths(table.withColumn("hops", F.lit(1)), spark.range(1).toDF("node"), 1)
     assert {node: (cost, hops) for node, cost, hops in found.collect()} == best
 
 
+def test_cheapest_paths_with_free_edges_ties_and_unreachable_nodes(spark, either_join):
+    dice = Random(2)
+    edges = [(node, node + 1, dice.randrange(2)) for node in range(24)]
+    edges += [(node, node + dice.randint(-3, 2), dice.randrange(3)) for node in range(3, 40)]
+    assert_cheapest_from_zero(spark, edges)
+
+
+def test_a_long_line_takes_far_fewer_steps_than_it_has_hops(spark):
+    dice, length = Random(4), 400
+    edges = [(a, b, dice.randint(1, 9)) for n in range(length) for a, b in ((n, n + 1), (n + 1, n))]
+    with patch.object(graph, "_relax", wraps=graph._relax) as relax:
+        assert_cheapest_from_zero(spark, edges)
+    assert relax.call_count * graph._STEPS_PER_PASS < length / 5
+
+
 def test_page_rank_with_a_dead_end_a_trap_and_a_one_way_line(spark, either_join):
     weights = dict.fromkeys(pairwise(range(12)), 1) | {(11, 10): 5, (3, 20): 2, (5, 0): 9}
     edges = [(*edge, weight) for edge, weight in weights.items()]

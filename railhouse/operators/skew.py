@@ -13,7 +13,7 @@ from railhouse.scratch import checkpoint
 # The most tasks that one scan partition is dealt out to.
 _SPREAD_FACTOR = 8
 # Less compressed JSON than this is parsed faster than a task starts.
-LEAST_TASK_BYTES = 128 * 2**10
+LEAST_TASK_BYTES = 64 * 2**10
 # What a field takes in a row at most, apart from its text.
 _FIELD_BYTES = 16
 BROADCAST_BYTES = 64 * 2**20

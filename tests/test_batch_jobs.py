@@ -1,4 +1,7 @@
-"""What the batch jobs leave in the zones, also when they fail or run twice."""
+"""What the batch jobs leave in the zones, also when they fail or run twice.
+
+The messages, broken ones included, are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Schemas learned from messages, and drift from the declared one."""
+"""Schemas learned from messages, and drift from the declared one.
+
+The messages, broken ones included, are made up for the tests.
+"""
 
 from __future__ import annotations
 

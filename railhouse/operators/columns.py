@@ -12,6 +12,15 @@ def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that none of the caller's columns has, in any case."""
+    taken = {name.lower() for name in rows.columns}
+    name = f"_{stem}"
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The schema's columns in its order. Those that ``rows`` lacks are null."""
     held = set(rows.columns)

@@ -22,13 +22,16 @@ HOT_GROUP_ROWS = 20_000
 _SALT = "_salt"
 
 
+def _file_bytes(rows: DataFrame) -> int:
+    """The size of the files under a scan, for which PySpark has no public call."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _task_count(rows: DataFrame) -> tuple[int, int]:
     """The number of tasks that a scan has, and the number that its size and the cores call for."""
     partitions = rows.rdd.getNumPartitions()
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    # PySpark has no public call for the size of the files under a scan.
-    file_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    wanted = min(cores, partitions * _SPREAD_FACTOR, file_bytes // LEAST_TASK_BYTES)
+    wanted = min(cores, partitions * _SPREAD_FACTOR, _file_bytes(rows) // LEAST_TASK_BYTES)
     return partitions, max(partitions, wanted)
 
 
@@ -43,6 +46,13 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(wanted) if 0 < 2 * partitions <= wanted else rows
 
 
+def in_large_tasks(rows: DataFrame, task_bytes: int = 128 * 2**20) -> DataFrame:
+    """Merge the splits of a scan up to ``task_bytes`` each, but keep every core busy."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(_file_bytes(rows) // task_bytes, rows.rdd.getNumPartitions())
+    return spread(rows).coalesce(max(cores, tasks))
+
+
 def spread_in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Deal out a scan so that its rows ascend within each task, and from one task to the next."""
     _, wanted = _task_count(rows)

@@ -41,14 +41,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def as_table(rows: DataFrame) -> DataFrame:
+def as_table(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Like :func:`checkpoint`, for the state of a loop that joins it with itself.
 
     A checkpoint keeps Spark's estimate of its size. Each such pass raises that to a power, until
     planning stalls on a number with millions of digits. A written table has its real size.
     """
     path = (scratch_folder(rows.sparkSession) / "rows").path
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

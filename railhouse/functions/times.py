@@ -6,7 +6,8 @@ that never raises and depends on neither the session's time zone nor its parser
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from dataclasses import dataclass
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +19,39 @@ CLOCK = r"\d\d:\d\d:\d\d"
 FRACTION = r"\.\d{1,3}"
 # +hh or +hhmm, of at most 18 hours.
 OFFSET = r"[+-](?:(?:0\d|1[0-7])(?:[0-5]\d)?|18(?:00)?)"
+# The same spellings, as options for writing JSON.
+FEED_FORMATS = {"dateFormat": "yyyy-MM-dd", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"}
+
+_EPOCH = datetime(1970, 1, 1)
+
+
+@dataclass(frozen=True)
+class Period:
+    """The UTC days from ``first`` to ``last``, both included. None leaves that side open."""
+
+    first: date | None = None
+    last: date | None = None
+
+    @classmethod
+    def before(cls, day: date) -> Period:
+        return cls(last=day - timedelta(1))
+
+    def since(self, day: date | None) -> Period:
+        """The part of the period that is not before ``day``."""
+        return Period(max(filter(None, (self.first, day)), default=None), self.last)
+
+    def holds_day(self, day: Column) -> Column:
+        from_first = day >= self.first if self.first else F.lit(True)
+        return from_first & (day <= self.last) if self.last else from_first
+
+    def holds_time(self, time: str) -> Column:
+        """A test of the time column itself, by which Parquet can skip row groups."""
+        inside = F.lit(True)
+        if self.first:
+            inside &= F.col(time) >= time_literal(datetime.combine(self.first, datetime.min.time()))
+        if self.last:
+            inside &= F.col(time) <= time_literal(datetime.combine(self.last, datetime.max.time()))
+        return inside
 
 
 def _cast_if(text: Column, pattern: str, data_type: str) -> Column:
@@ -52,6 +86,16 @@ def time_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def to_micros(time: Column) -> Column:
+    """A time as microseconds since the start of 1970."""
+    return ((time - time_literal(_EPOCH)).cast("decimal(24,6)") * 10**6).cast("bigint")
+
+
+def from_micros(micros: Column) -> Column:
+    """The inverse of :func:`to_micros`."""
+    return time_literal(_EPOCH) + micros * F.expr("INTERVAL 1 MICROSECOND")
+
+
 def minutes(amount: int) -> Column:
     """An interval to add to a time or to compare with the difference of two."""
     return F.make_dt_interval(mins=F.lit(amount))

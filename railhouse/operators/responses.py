@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from railhouse.functions.json_text import split_array
 from railhouse.functions.logic import present
+from railhouse.functions.times import FEED_FORMATS
 from railhouse.operators.columns import with_computed_once
 from railhouse.operators.messages import message_text, parse_messages, stop_count
 from railhouse.operators.skew import spread
@@ -31,8 +32,6 @@ SILENT_OUTCOMES = ("no_status", "error_status", "no_body", "not_a_json_array", "
 ORIGIN = ("fetch_id", "element_index")
 
 _FIRST_ERROR_STATUS = 400
-# How the feed writes dates and times.
-_FEED_FORMATS = {"dateFormat": "yyyy-MM-dd", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"}
 
 
 def check_responses(responses: DataFrame) -> DataFrame:
@@ -113,5 +112,5 @@ def nest_runs(standard: DataFrame) -> DataFrame:
     )
     message = F.col("train").withField(TIMETABLE_FIELD, F.col("timetable"))
     return runs.select(
-        *RUN, "message_timestamp", F.to_json(message, _FEED_FORMATS).alias("json_value")
+        *RUN, "message_timestamp", F.to_json(message, FEED_FORMATS).alias("json_value")
     )

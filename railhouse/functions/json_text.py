@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 _FLAWED_TEXT = "_flawed_text"
 _STRICT = {
@@ -15,6 +15,13 @@ _STRICT = {
     "columnNameOfCorruptRecord": _FLAWED_TEXT,
 }
 _STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
+# A number that Spark would round, as group 2, after all that leads up to it from the one before.
+_INEXACT_NUMBER = (
+    rf'\G((?:[^"\d-]++|{_STRING_LITERAL}|-?\d{{1,18}}+(?![\d.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
+)
+# The start of a string that would pass for an object without its quotes.
+_QUOTED_BRACE = r'"(?:\{|\\u007[bB])'
 
 
 def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -31,19 +38,61 @@ def is_broken_object(text: Column) -> Column:
     return F.from_json(text, _flagged(StructType()), _STRICT)[_FLAWED_TEXT].isNotNull()
 
 
+def _holds_objects(field: StructField) -> bool:
+    is_array = isinstance(field.dataType, ArrayType)
+    return is_array and isinstance(field.dataType.elementType, StructType)
+
+
+def _with_text_elements(schema: StructType) -> StructType:
+    texts = ArrayType(StringType())
+    return StructType([StructField(f.name, texts) if _holds_objects(f) else f for f in schema])
+
+
+def _parse_by_element(text: Column, json_schema: StructType, column_schema: StructType) -> Column:
+    """An object whose arrays of objects are read one element at a time, others giving null.
+
+    Read at once, such an array is lost whole to a single number or string in it.
+    """
+
+    def loosely(source: Column) -> Column:
+        parsed = F.from_json(source, _with_text_elements(json_schema), _STRICT)
+        return parsed.cast(_with_text_elements(column_schema))
+
+    def objects(readings: Column, field: StructField, column: StructField) -> Column:
+        def element(own: Column, witness: Column) -> Column:
+            parsed = _parse_by_element(own, field.dataType.elementType, column.dataType.elementType)
+            return F.when(witness.startswith("{"), parsed)
+
+        return F.zip_with(readings[0][column.name], readings[1][column.name], element)
+
+    def complete(readings: Column) -> Column:
+        parsed = readings[0]
+        for field, column in arrays:
+            parsed = parsed.withField(f"`{column.name}`", objects(readings, field, column))
+        return parsed
+
+    arrays = [pair for pair in zip(json_schema, column_schema) if _holds_objects(pair[0])]
+    if not arrays:
+        return loosely(text)
+    without_lookalikes = loosely(F.regexp_replace(text, _QUOTED_BRACE, '"_'))
+    return _with_value(F.array(loosely(text), without_lookalikes), complete)
+
+
 def parse_object(text: Column, json_schema: StructType, column_schema: StructType) -> Column:
     """A JSON object as a struct with the names of ``column_schema``, plus one private field.
 
-    A value of the wrong type costs only its own field. Broken text costs all fields, although
-    Spark would keep those read before the break. Both kinds are flagged alike, so flagged texts,
-    and only they, are read a second time to tell them apart.
+    A value of the wrong type costs only its own field or element. Broken text costs all fields,
+    although Spark would keep those read before the break. Both kinds are flagged alike, so flagged
+    texts, and only they, are read again with more care.
     """
+    schemas = _flagged(json_schema), _flagged(column_schema)
 
-    def unless_broken(parsed: Column) -> Column:
-        return F.when(~is_broken_object(parsed[_FLAWED_TEXT]), parsed)
+    def unless_flawed(parsed: Column) -> Column:
+        flawed = parsed[_FLAWED_TEXT]
+        mended = _parse_by_element(flawed, *schemas)
+        return F.when(flawed.isNull(), parsed).when(~is_broken_object(flawed), mended)
 
-    parsed = F.from_json(text, _flagged(json_schema), _STRICT)
-    return _with_value(parsed, unless_broken).cast(_flagged(column_schema))
+    return _with_value(F.from_json(text, schemas[0], _STRICT).cast(schemas[1]), unless_flawed)
 
 
 def _elements(text: Column) -> Column:
@@ -66,12 +115,11 @@ def _quoted(text: Column) -> Column:
     return F.regexp_replace(F.to_json(F.array(text)), r"\A\[|\]\z", "")
 
 
-def split_array(text: Column) -> Column:
-    """The JSON text of each element of a well-formed JSON array; null for any other text.
+def _element_texts(text: Column) -> Column:
+    """Like :func:`_elements`, but each as JSON.
 
-    Objects keep their field order and repeated names. Spark hands back elements that are strings
-    without their quotes, so the rare array that holds anything but objects is read once more,
-    with all strings blanked, to see which elements need theirs back.
+    The rare array that holds anything but objects is read once more, with all strings blanked, to
+    see which elements need their quotes back.
     """
     only_objects = F.from_json(text, "array<struct<>>", _STRICT).isNotNull()
     blanked = _elements(F.regexp_replace(text, _STRING_LITERAL, '""'))
@@ -86,3 +134,25 @@ def split_array(text: Column) -> Column:
         return F.transform(texts, lambda element: F.coalesce(element, F.lit("null")))
 
     return _with_value(_elements(text), as_json)
+
+
+def split_array(text: Column) -> Column:
+    """The JSON text of each element of a well-formed JSON array; null for any other text.
+
+    Objects keep their field order and repeated names, and numbers all their digits. For that, a
+    number that is no small integer passes through the parser as a string, marked with a hash of
+    the whole text, which no string within it can be expected to hold.
+    """
+
+    def split(mark: Column) -> Column:
+        as_string = F.concat(F.lit('$1"'), mark, F.lit('$2"'))
+        marked_string = F.concat(F.lit('"'), mark, F.lit('([^"]++)"'))
+
+        def restore(element: Column) -> Column:
+            restored = F.regexp_replace(element, marked_string, "$1")
+            return F.when(element.contains(mark), restored).otherwise(element)
+
+        elements = _with_value(F.regexp_replace(text, _INEXACT_NUMBER, as_string), _element_texts)
+        return F.transform(elements, restore)
+
+    return _with_value(F.concat(F.lit("#"), F.xxhash64(text).cast("string"), F.lit("#")), split)

@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql.types import ArrayType
 
 from railhouse.layout import MessageLayout, record, snake_case
-from railhouse.operators.messages import decode_messages, parse_messages, stop_rows
+from railhouse.operators.messages import decode_messages, parse_messages, stop_count, stop_rows
 from railhouse.operators.standardize import standard_rows
 from railhouse.quality.report import quality_counts
-from railhouse.schemas import LOG, LONG, MESSAGES, STANDARD, STOP_ID, TEXT, TRAIN_MESSAGE
+from railhouse.schemas import LOG, LONG, MESSAGES, STANDARD, STOP_ID, TEXT, TIMETABLE, TRAIN_MESSAGE
 from tests.builders import as_text, at, frame, log_record, messages, stop, train, tuples
 
 UNREADABLE = [
@@ -49,9 +49,23 @@ def test_a_value_of_the_wrong_type_costs_only_its_field(spark):
     ]
 
 
-def test_a_timetable_with_an_element_that_is_no_object_has_the_wrong_type(spark):
-    stops = stop_rows(messages(spark, train(1, timeTableRows=[stop(), 7], trainType="IC")))
-    assert tuples(stops, "train_number", "train_type", "station_short_code") == [(1, "IC", None)]
+@pytest.mark.parametrize("fields", [None, ["train_type", "station_short_code"]])
+def test_an_element_that_is_no_object_costs_only_its_own_row(spark, fields):
+    strays = [5, "text", "", True, [stop()], as_text(stop())]
+    trains = (train(1, stop("AAA"), stray, stop("BBB"), trainType="IC") for stray in strays)
+    log = messages(spark, *trains)
+    found = tuples(stop_rows(log, fields), "row_index", "station_short_code", "train_type")
+    assert found == sorted([(0, "AAA", "IC"), (1, None, "IC"), (2, "BBB", "IC")] * len(strays))
+    assert tuples(parse_messages(log, [TIMETABLE]).select(stop_count())) == [(3,)] * len(strays)
+
+
+def test_a_cause_that_is_no_object_costs_only_itself(spark):
+    delayed = stop("{A", causes=[7, {"categoryCode": "L"}], commercialTrack="4")
+    stops = stop_rows(messages(spark, train(1, delayed, stop("BBB"))))
+    assert tuples(stops, "station_short_code", "causes.category_code", "commercial_track") == [
+        ("BBB", None, None),
+        ("{A", [None, "L"], "4"),
+    ]
 
 
 def test_trains_without_stops_and_null_stops_are_kept(spark):

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from railhouse.functions.times import from_micros, to_micros
 from railhouse.schemas import LOG, MESSAGES
 from railhouse.sources.tables import AppendTable, WriteId
 
@@ -21,6 +22,8 @@ Offsets = Mapping[int, int]
 # Kafka's codes for "stamped by the sender" and "from the earliest offset".
 _SENDER_TIME = 0
 _EARLIEST = -2
+# Spark cannot set a Kafka record's timestamp, so a header carries it, in microseconds.
+_TIME_HEADER = "message_timestamp"
 # monotonically_increasing_id() numbers the rows of each task in its lowest 33 bits.
 _ROW_IN_TASK = (1 << 33) - 1
 
@@ -40,20 +43,22 @@ class OffsetRange:
         partition, offset = F.col("msg_partition"), F.col("msg_offset")
         if self.start:
             loose = (offset >= min(self.start.values())) | ~partition.isin(*self.start)
-            records = records.where(loose & F.coalesce(offset >= _own(self.start), F.lit(True)))
+            exact = offset >= _own(self.start, partition)
+            records = records.where(loose & F.coalesce(exact, F.lit(True)))
         if self.end:
             loose = (offset < max(self.end.values())) | ~partition.isin(*self.end)
-            records = records.where(loose & F.coalesce(offset < _own(self.end), F.lit(True)))
+            exact = offset < _own(self.end, partition)
+            records = records.where(loose & F.coalesce(exact, F.lit(True)))
         return records
 
 
 WHOLE_LOG = OffsetRange()
 
 
-def _own(offsets: Offsets) -> Column:
-    """The offset given for a record's partition, or null."""
+def _own(offsets: Offsets, partition: Column) -> Column:
+    """The offset given for a partition, or null."""
     lookup = F.map_from_arrays(F.lit(list(offsets)), F.lit(list(offsets.values())))
-    return F.try_element_at(lookup, F.col("msg_partition"))
+    return F.try_element_at(lookup.cast("map<int, bigint>"), partition)
 
 
 class ParquetLog:
@@ -62,7 +67,7 @@ class ParquetLog:
     def __init__(self, spark: SparkSession, path: str, schema: StructType = LOG) -> None:
         self._table = AppendTable(spark, path, schema)
         self._last_write: WriteId | None = None
-        self._first_offset = 0
+        self._next_offsets: dict[int, int] = {}
 
     def read(self, offsets: OffsetRange = WHOLE_LOG) -> DataFrame:
         return offsets.select(self._table.read())
@@ -76,15 +81,16 @@ class ParquetLog:
     def publish(self, messages: DataFrame, write: WriteId) -> None:
         """Append messages without a key, exactly once; one publisher at a time.
 
-        Each task's messages become a log partition, numbered in the order in which they come.
+        Each task's messages go to one log partition, numbered on from its last offset.
         Columns other than ``message_timestamp`` and ``json_value`` are stored with them.
         """
         if self.holds(write):
             return
-        self._first_offset = self._next_offset()
+        self._next_offsets |= self._ends_of_partitions()
+        first = _own(self._next_offsets, F.spark_partition_id())
         row_in_task = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
         records = messages.select(
-            (row_in_task + self._first_offset).alias("msg_offset"),
+            (row_in_task + F.zeroifnull(first)).alias("msg_offset"),
             F.spark_partition_id().alias("msg_partition"),
             F.lit(DEFAULT_TOPIC).alias("topic"),
             F.lit(None).cast("binary").alias("msg_key"),
@@ -96,14 +102,13 @@ class ParquetLog:
         self._table.append(records, write)
         self._last_write = write
 
-    def _next_offset(self) -> int:
-        """An offset beyond all stored. A running publisher looks only at its own last write."""
+    def _ends_of_partitions(self) -> Offsets:
+        """The offset after each one's last. A running publisher looks only at its own last write."""
         if not self._table.exists():
-            return 0
+            return {}
         last = self._last_write
         records = self._table.read_write(last) if last else self._table.read()
-        greatest = records.agg(F.max("msg_offset")).first()[0]
-        return self._first_offset if greatest is None else greatest + 1
+        return dict(records.groupBy("msg_partition").agg(F.max("msg_offset") + 1).collect())
 
 
 @dataclass(frozen=True)
@@ -135,8 +140,11 @@ class KafkaLog:
         return False
 
     def publish(self, messages: DataFrame, write: WriteId) -> None:
-        """Send messages without a key, at least once. Kafka gives them times and positions."""
-        values = messages.select(F.col("json_value").cast("binary").alias("value"))
+        """Send messages without a key, at least once. Kafka gives them their positions."""
+        micros = to_micros(F.col("message_timestamp")).cast("string").cast("binary")
+        header = F.struct(F.lit(_TIME_HEADER).alias("key"), micros.alias("value"))
+        value = F.col("json_value").cast("binary")
+        values = messages.select(value.alias("value"), F.array(header).alias("headers"))
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.topic}
         values.write.format(self.connector).options(**options).mode("append").save()
 
@@ -149,20 +157,22 @@ class KafkaLog:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.topic,
             "startingOffsets": position,
+            "includeHeaders": "true",
             # Splits a busy partition by offsets, instead of giving it to one task.
             "minPartitions": str(self.spark.sparkContext.defaultParallelism),
         }
 
 
 def _from_kafka_columns(records: DataFrame) -> DataFrame:
-    since_epoch = F.unix_micros("timestamp") * F.expr("INTERVAL 1 MICROSECOND")
+    header = F.get(F.filter("headers", lambda header: header["key"] == _TIME_HEADER), 0)
+    sent = header["value"].cast("string").try_cast("bigint")
     return records.select(
         F.col("offset").alias("msg_offset"),
         F.col("partition").alias("msg_partition"),
         "topic",
         F.col("key").alias("msg_key"),
         F.col("value").alias("msg_value"),
-        (F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch).alias("message_timestamp"),
+        from_micros(F.coalesce(sent, F.unix_micros("timestamp"))).alias("message_timestamp"),
         F.col("timestampType").alias("timestamp_type"),
     )
 

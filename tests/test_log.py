@@ -1,35 +1,48 @@
-"""Reading stretches of a log. Kafka is played by a data source with the connector's columns."""
+"""Reading and writing logs. Kafka is played by data sources with the connector's columns."""
 
 from __future__ import annotations
 
 import json
+import pickle
+import uuid
 from datetime import UTC, datetime
 
 import pytest
-from pyspark.sql.datasource import DataSource, DataSourceReader
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceStreamReader,
+    DataSourceWriter,
+    InputPartition,
+    WriterCommitMessage,
+)
 
 from railhouse.schemas import LOG, LOG_POSITION
 from railhouse.sources.log import KafkaLog, OffsetRange, ParquetLog, open_log
-from tests.builders import add_to_log, log_record, tuples
+from railhouse.sources.tables import WriteId
+from tests.builders import add_to_log, at, log_record, messages, tuples
+
+KAFKA_COLUMNS = (
+    "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, "
+    "timestampType int, headers array<struct<key: string, value: binary>>"
+)
 
 
 @pytest.fixture(scope="module")
 def echoing_connector(spark):
     """The name of a source whose one record holds the options that it was given."""
+    columns = KAFKA_COLUMNS
 
     class Reader(DataSourceReader):
         def __init__(self, options):
             self.value = json.dumps(dict(options)).encode()
 
         def read(self, partition):
-            yield None, self.value, "trains", 1, 7, datetime(2024, 3, 31, 3, 30, tzinfo=UTC), 0
+            yield None, self.value, "trains", 1, 7, datetime(2024, 3, 31, 3, 30, tzinfo=UTC), 0, []
 
     class Echo(DataSource):
         def schema(self):
-            return (
-                "key binary, value binary, topic string, partition int, offset bigint, "
-                "timestamp timestamp, timestampType int"
-            )
+            return columns
 
         def reader(self, schema):
             return Reader(self.options)
@@ -38,6 +51,48 @@ def echoing_connector(spark):
     return Echo.name()
 
 
+@pytest.fixture
+def folder_connector(spark, tmp_path):
+    """The name of a sink and streaming source that keeps each record in a file."""
+    columns = KAFKA_COLUMNS
+
+    class Topic(DataSourceWriter, DataSourceStreamReader):
+        def __init__(self, name):
+            self.name = name
+
+        def write(self, rows):
+            for row in rows:
+                (tmp_path / f"{self.name}-{uuid.uuid4()}").write_bytes(pickle.dumps(row))
+            return WriterCommitMessage()
+
+        def initialOffset(self):
+            return {"records": 0}
+
+        def latestOffset(self):
+            return {"records": len(list(tmp_path.glob(f"{self.name}-*")))}
+
+        def partitions(self, start, end):
+            return [InputPartition(0)]
+
+        def read(self, partition):
+            for offset, path in enumerate(tmp_path.glob(f"{self.name}-*")):
+                row = pickle.loads(path.read_bytes())
+                yield None, row.value, self.name, 0, offset, datetime.now(UTC), 0, row.headers
+
+    class Folder(DataSource):
+        def schema(self):
+            return columns
+
+        def writer(self, schema, overwrite):
+            return Topic(self.options["topic"])
+
+        def streamReader(self, schema):
+            return Topic(self.options["subscribe"])
+
+    spark.dataSource.register(Folder)
+    return Folder.name()
+
+
 def test_a_range_bounds_each_partition_by_itself(spark, tmp_path):
     records = (log_record(offset, None, 0, part) for part in range(3) for offset in range(3))
     log = ParquetLog(spark, add_to_log(tmp_path, *records))
@@ -60,6 +115,7 @@ def test_kafka_records_get_the_log_columns_and_utc_times(spark, echoing_connecto
         "kafka.bootstrap.servers": "a:9092",
         "subscribe": "trains",
         "startingoffsets": "earliest",
+        "includeheaders": "true",
         "minpartitions": str(spark.sparkContext.defaultParallelism),
     }
 
@@ -68,3 +124,14 @@ def test_kafka_seeks_to_stored_offsets(spark, echoing_connector):
     log = KafkaLog(spark, "a:9092", "trains", partitions=2, connector=echoing_connector)
     options = json.loads(log.read(OffsetRange(start={1: 7})).first().msg_value)
     assert json.loads(options["startingoffsets"]) == {"trains": {"0": -2, "1": 7}}
+
+
+def test_messages_stream_back_from_kafka_with_their_own_times(spark, folder_connector, tmp_path):
+    log, target = KafkaLog(spark, "a:9092", "trains", connector=folder_connector), tmp_path / "out"
+    log.publish(messages(spark, "ä", "b"), WriteId())
+    writer = log.read_stream(batch_limit=10).writeStream
+    query = writer.start(str(target), "parquet", checkpointLocation=str(tmp_path / "checkpoint"))
+    query.processAllAvailable()
+    query.stop()
+    records = tuples(spark.read.parquet(str(target)), "message_timestamp", "msg_key", "msg_value")
+    assert records == [(at(0), None, "ä".encode()), (at(1), None, b"b")]

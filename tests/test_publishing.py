@@ -8,6 +8,8 @@ from __future__ import annotations
 import json
 from collections import defaultdict
 from datetime import datetime
+from decimal import Decimal
+from functools import partial
 
 from hypothesis import given
 from hypothesis import strategies as st
@@ -18,6 +20,7 @@ from railhouse.operators.messages import stop_rows
 from railhouse.operators.standardize import conversions
 from railhouse.plans.publish import publish_responses
 from railhouse.plans.queries import republish_standard_trains
+from railhouse.quality.delivery import partition_health
 from railhouse.schemas import MESSAGE_ORDER, RESPONSES, RUN, STOP_FIELDS, TRAIN_FIELDS
 from railhouse.sources.log import ParquetLog
 from railhouse.sources.snapshot import Snapshot
@@ -44,8 +47,17 @@ def test_split_elements_are_the_same_json_values(spark, arrays):
     assert [[json.loads(element) for element in elements] for elements in split] == arrays
 
 
+def test_numbers_keep_all_their_digits(spark):
+    numbers = ["0.12345678901234567890123", "12345678901234567890.5", "1e400", "-1.50E-3", "9" * 1200]
+    bodies = [f'[{n}, {{"a": [{n} ,7], "1.5,": "x\\"2.5]"}}, "{n}", {n}]' for n in numbers]
+    exact = partial(json.loads, parse_float=Decimal)
+    split = evaluate(spark, split_array(F.col("text")), bodies)
+    assert [list(map(exact, elements)) for elements in split] == list(map(exact, bodies))
+
+
 def test_only_a_whole_array_is_split(spark):
     bodies = [None, "", " ", "{}", "1", "null", "[1", "[1,]", "[1] x", "[1],[2]", "['a']", "[NaN]"]
+    bodies += ["[01.5]", "[1.]", "[1.5.5]", "[{1.5: 2}]", "[--1.5]"]
     assert evaluate(spark, split_array(F.col("text")), bodies) == [None] * len(bodies)
 
 
@@ -76,6 +88,14 @@ def test_a_new_run_continues_the_offsets_and_a_resumed_one_adds_nothing(spark, t
     assert sorted(row.msg_offset for row in ParquetLog(spark, log).read().collect()) == [0, 1, 2, 3]
 
 
+def test_each_partition_goes_on_from_its_own_last_offset(spark, tmp_path, like_a_cluster):
+    responses = responses_at(tmp_path, *((n, 200, json.dumps([0] * n)) for n in range(1, 30)))
+    for _ in range(2):
+        publish_responses(spark, responses, str(tmp_path / "log"))
+    health = partition_health(ParquetLog(spark, str(tmp_path / "log")).read()).collect()
+    assert len(health) > 1 and {partition.missing_offsets for partition in health} == {0}
+
+
 def by_run(rows):
     runs = defaultdict(list)
     for row in rows.collect():

@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
-from railhouse.layout import MessageLayout
+from railhouse.layout import MessageLayout, record
 from railhouse.operators.json_paths import KIND_BITS, Steps, path_tallies, path_text
+from railhouse.operators.messages import stop_rows
 from railhouse.schemas import COLUMN_NAMES, DOUBLE, FLAG, LONG, TEXT, TIMETABLE_FIELD, TRAIN_JSON
 from railhouse.scratch import checkpoint
 
-# More paths than this mean that data is used as field names, which no table can have as columns.
-MOST_SCHEMA_PATHS = 10_000
+# How many paths and levels a schema spells out by default. What lies beyond is read as JSON text.
+SCHEMA_PATHS, SCHEMA_DEPTH = 1000, 16
 
+_CONTAINER_BITS = KIND_BITS["struct"] | KIND_BITS["array"]
+_TRAIN, _STOP = (), (TIMETABLE_FIELD, None)
 _SCALAR_TYPES = {"boolean": FLAG, "string": TEXT, "bigint": LONG, "double": DOUBLE}
 
 
@@ -28,11 +32,12 @@ def _merged_type(kinds: Column) -> Column:
 
 
 def _kinds_by_path(messages: DataFrame) -> DataFrame:
-    kinds = path_tallies(messages).groupBy("steps").agg(F.bit_or("kinds").alias("kinds"))
+    totals = F.bit_or("kinds").alias("kinds"), F.sum("messages").alias("messages")
+    kinds = path_tallies(messages).groupBy("steps").agg(*totals)
     paths = checkpoint(kinds.where(F.col("kinds") != 0))
     if paths.isEmpty():
         raise ValueError("Cannot infer a schema: the input holds no JSON object")
-    return paths.where(F.size("steps") > 0)
+    return paths
 
 
 def infer_field_types(messages: DataFrame) -> DataFrame:
@@ -41,52 +46,86 @@ def infer_field_types(messages: DataFrame) -> DataFrame:
     A path of mixed kinds is a string, with nothing below it. Raises ``ValueError`` if no message
     is a JSON object.
     """
-    paths = _kinds_by_path(messages).withColumn("field_path", path_text(F.col("steps")))
+    depth = F.size("steps")
+    named = _kinds_by_path(messages).where(depth > 0)
+    paths = named.withColumn("field_path", path_text(F.col("steps")))
 
     def typed(rows: DataFrame) -> DataFrame:
         return rows.groupBy("field_path").agg(_merged_type(F.bit_or("kinds")).alias("data_type"))
 
     texts = typed(paths).where(F.col("data_type") == "string")
-    ancestors = F.transform(
-        F.sequence(F.lit(1), F.size("steps") - 1),
-        lambda length: path_text(F.slice("steps", 1, length)),
-    )
+    containers = paths.where(F.col("kinds").bitwiseAND(_CONTAINER_BITS) != 0)
+    mixed = containers.join(texts, "field_path", "left_semi")
+    # Ancestors are looked for only at the depths that have a mixed path, however deep others go.
+    depths = mixed.agg(F.collect_set(depth)).first()[0]
+    if not depths:
+        return typed(paths)
     hidden = (
-        paths.where(F.size("steps") > 1)
-        .select("steps", F.explode(ancestors).alias("field_path"))
-        .join(texts, "field_path", "left_semi")
+        paths.withColumn("length", F.explode(F.lit(depths)))
+        .where(F.col("length") < depth)
+        .select("steps", F.slice("steps", 1, F.col("length")).alias("ancestor"))
+        .join(mixed.select(F.col("steps").alias("ancestor")), "ancestor", "left_semi")
     )
     return typed(paths.join(hidden.select("steps"), "steps", "left_anti"))
 
 
-def infer_json_schema(rows: DataFrame, column: str = "json_value") -> StructType:
-    """The schema of the JSON objects in a text column, ready for ``from_json``.
-
-    Only the list of paths is collected. An object or array that never has content is read as
-    text. Raises ``ValueError`` if the column holds no JSON object, or too many paths for a table.
+class _PathTree:
+    """The paths that most messages have, as far as a schema has room for them."""
+
+    def __init__(self, texts: DataFrame, most_paths: int, most_depth: int) -> None:
+        any_time = F.lit("1970-01-01").cast("timestamp_ntz")
+        paths = _kinds_by_path(texts.toDF("json_value").withColumn("message_timestamp", any_time))
+        depth = F.size("steps")
+        parents = paths.where(depth > 0).groupBy(F.slice("steps", 1, depth - 1).alias("steps"))
+        found = (
+            paths.where(depth <= most_depth)
+            .join(parents.agg(F.count("*").alias("members")), "steps", "left")
+            .withColumn("kind", _merged_type(F.col("kinds")))
+            .orderBy(F.desc("messages"), depth)
+            .take(most_paths + 1)
+        )
+        # Paths that are equally common and deep get a place all together or not at all.
+        ranks = [(-path.messages, len(path.steps)) for path in found]
+        found = found[: ranks.index(ranks[-1])] if len(found) > most_paths else found
+
+        self._members = {tuple(path.steps): path.members or 0 for path in found}
+        self._children: dict[Steps, dict[str | None, str]] = defaultdict(dict)
+        for path in found[1:]:
+            self._children[tuple(path.steps[:-1])][path.steps[-1]] = path.kind
+
+    def is_whole(self, steps: Steps) -> bool:
+        """Whether all members of the object or array at a path have a place."""
+        return self._members.get(steps) == len(self._children[steps])
+
+    def struct(self, steps: Steps) -> StructType:
+        """The members of the object at a path that have a place."""
+        names = sorted(name for name in self._children[steps] if name is not None)
+        return StructType([StructField(name, self._data_type((*steps, name))) for name in names])
+
+    def _data_type(self, steps: Steps) -> DataType:
+        kind = self._children[steps[:-1]].get(steps[-1])
+        if kind == "array" and self.is_whole(steps):
+            return ArrayType(self._data_type((*steps, None)))
+        if kind == "struct" and self.is_whole(steps) and self._children[steps]:
+            return self.struct(steps)
+        return _SCALAR_TYPES.get(kind, TEXT)
+
+
+def infer_json_schema(
+    rows: DataFrame,
+    column: str = "json_value",
+    most_paths: int = SCHEMA_PATHS,
+    most_depth: int = SCHEMA_DEPTH,
+) -> StructType | MapType:
+    """A schema under which ``from_json`` loses nothing of the JSON objects in a text column.
+
+    It spells out at most ``most_paths`` paths, the commonest, down to ``most_depth`` levels. An
+    object with other members, such as one whose names are data, is read as JSON text, or at the top
+    as a map of texts. So is one that never has content. Raises ``ValueError`` if the column holds
+    no JSON object.
     """
-    any_time = F.lit("1970-01-01").cast("timestamp_ntz").alias("message_timestamp")
-    paths = _kinds_by_path(rows.select(F.col(column).alias("json_value"), any_time))
-    found = paths.select("steps", _merged_type(F.col("kinds"))).take(MOST_SCHEMA_PATHS + 1)
-    if len(found) > MOST_SCHEMA_PATHS:
-        raise ValueError(f"Cannot infer a schema: the input has over {MOST_SCHEMA_PATHS} paths")
-    children: dict[Steps, dict[str | None, str]] = defaultdict(dict)
-    for steps, kind in found:
-        children[tuple(steps[:-1])][steps[-1]] = kind
-
-    def fields(steps: Steps) -> list[StructField]:
-        names = sorted(name for name in children[steps] if name is not None)
-        return [StructField(name, data_type((*steps, name))) for name in names]
-
-    def data_type(steps: Steps) -> DataType:
-        kind = children[steps[:-1]].get(steps[-1], "string")
-        if kind == "array":
-            return ArrayType(data_type((*steps, None)))
-        if kind == "struct":
-            return StructType(fields(steps)) if children[steps] else TEXT
-        return _SCALAR_TYPES[kind]
-
-    return StructType(fields(()))
+    tree = _PathTree(rows.select(column), most_paths, most_depth)
+    return tree.struct(()) if tree.is_whole(()) else MapType(TEXT, TEXT)
 
 
 def extend_schema(declared: DataType, inferred: DataType) -> DataType:
@@ -101,11 +140,28 @@ def extend_schema(declared: DataType, inferred: DataType) -> DataType:
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
 
 
-def infer_train_layout(messages: DataFrame) -> MessageLayout:
-    """A layout with every field found in the messages.
+def _members_except(text: Column, names: Collection[str]) -> Column:
+    members = F.from_json(text, MapType(TEXT, TEXT))
+    return F.map_filter(members, lambda name, _: ~name.isin(*names))
+
+
+def inferred_stop_rows(messages: DataFrame, most_paths: int = SCHEMA_PATHS) -> DataFrame:
+    """Stop rows with a column for every field found in the messages.
 
     Declared fields keep their names and types, so a few mistyped values cannot turn a number
-    column into text for everyone downstream.
+    column into text for everyone downstream. If trains or stops have more names than ``most_paths``
+    has room for, the rarest go into the maps ``_other_train_fields`` and ``_other_stop_fields``.
     """
-    schema = extend_schema(TRAIN_JSON, infer_json_schema(messages))
-    return MessageLayout.of(schema, TIMETABLE_FIELD, COLUMN_NAMES)
+    tree = _PathTree(messages.select("json_value"), most_paths, SCHEMA_DEPTH)
+    timetable = record(**{TIMETABLE_FIELD: ArrayType(tree.struct(_STOP))})
+    schema = extend_schema(extend_schema(TRAIN_JSON, timetable), tree.struct(_TRAIN))
+    layout, text = MessageLayout.of(schema, TIMETABLE_FIELD, COLUMN_NAMES), F.col("json_value")
+    if not tree.is_whole(_TRAIN):
+        messages = messages.withColumn("_other_train_fields", _members_except(text, schema.names))
+    if tree.is_whole(_STOP):
+        return stop_rows(messages, layout=layout)
+
+    elements = F.from_json(text, record(**{TIMETABLE_FIELD: ArrayType(TEXT)}))[TIMETABLE_FIELD]
+    stops = stop_rows(messages.withColumn("_other_stop_fields", elements), layout=layout)
+    element, names = F.get("_other_stop_fields", "row_index"), schema[TIMETABLE_FIELD].dataType
+    return stops.withColumn("_other_stop_fields", _members_except(element, names.elementType.names))

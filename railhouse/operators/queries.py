@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railhouse.operators.inference import infer_field_types, infer_train_layout
+from railhouse.operators.inference import infer_field_types, inferred_stop_rows
 from railhouse.operators.messages import (
     latest_message_per_run,
     parse_messages,
@@ -46,8 +46,7 @@ def infer_message_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_with_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop rows with a column for every field found in the log, declared or not."""
-    messages = Snapshot(spark, data_dir).messages()
-    return stop_rows(messages, layout=infer_train_layout(messages))
+    return inferred_stop_rows(Snapshot(spark, data_dir).messages())
 
 
 def stop_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,10 @@ The messages, broken ones included, are made up for the tests.
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from railhouse.operators import inference
-from railhouse.operators.inference import infer_field_types, infer_json_schema, infer_train_layout
-from railhouse.operators.messages import stop_rows
+from railhouse.operators.inference import infer_field_types, infer_json_schema, inferred_stop_rows
+from railhouse.operators.json_paths import message_shapes
 from railhouse.operators.queries import flatten_stop_rows, flatten_with_inferred_schema
 from railhouse.quality.drift import schema_drift
 from tests.builders import messages, stop, train, tuples
@@ -46,15 +46,54 @@ def test_a_column_without_objects_has_no_schema(spark):
         infer_json_schema(messages(spark, None, "[1]", "text"))
 
 
-def test_data_used_as_field_names_is_refused(spark):
-    names = map(str, range(inference.MOST_SCHEMA_PATHS + 1))
-    with pytest.raises(ValueError, match="paths"):
-        infer_json_schema(messages(spark, dict.fromkeys(names, 1)))
+def test_names_are_kept_exactly_whichever_way_a_message_is_walked(spark):
+    fields = {"a": 1.0, "A": 1, "": True, "x: STRING, `y>": "", "é\n": {"7": [{"b": 1}, {"B": ""}]}}
+    plain, mixed = (infer_field_types(messages(spark, fields | {"z": z})) for z in ([""], [1, ""]))
+    assert dict(tuples(plain)) == dict(tuples(mixed)) == {
+        "a": "double",
+        "A": "bigint",
+        "": "boolean",
+        "x: STRING, `y>": "string",
+        "é\n": "struct",
+        "é\n.7": "array",
+        "é\n.7[]": "struct",
+        "é\n.7[].b": "bigint",
+        "é\n.7[].B": "string",
+        "z": "array",
+        "z[]": "string",
+    }
+
+
+def test_only_distinct_shapes_are_walked(spark):
+    trains = (train(n, *(stop(f"S{n}", minute) for minute in range(n + 1))) for n in range(30))
+    assert tuples(message_shapes(messages(spark, *trains)), "messages") == [(30,)]
+
+
+def test_a_very_deep_message_counts_like_any_other(spark):
+    deep = '{"a":' * 1200 + "1" + "}" * 1200
+    log = messages(spark, train(1), deep, deep[:-1])
+    types = dict(tuples(infer_field_types(log)))
+    assert types[".".join("a" * 1200)] == types["trainNumber"] == "bigint"
+    assert tuples(schema_drift(log), "field_path", "message_count") == [("a", 1)]
+    schema = infer_json_schema(log, most_depth=2)
+    assert schema["a"].dataType.simpleString() == "struct<a:string>"
+
+
+def test_data_used_as_field_names_is_kept_as_a_map_or_as_text(spark):
+    wide = dict.fromkeys(map(str, range(10_001)), 1)
+    assert infer_json_schema(messages(spark, wide)).simpleString() == "map<string,string>"
+
+    usual = train(1, stop(side="left"), note={"by": "crew"})
+    log = messages(spark, usual, usual, train(2, stop(**wide), note=wide, **wide))
+    others = F.size("_other_train_fields"), F.size("_other_stop_fields")
+    in_note = F.size(F.json_object_keys("note"))
+    found = tuples(inferred_stop_rows(log).select("train_number", "side", in_note, *others))
+    assert found == [(1, "left", 1, 0, 0)] * 2 + [(2, None, 10_001, 10_001, 10_001)]
 
 
 def test_new_fields_become_columns_and_declared_ones_keep_their_type(spark):
     log = messages(spark, train(1, stop(platformSide="left"), TrainNumber=5), train("x"))
-    stops = stop_rows(log, layout=infer_train_layout(log))
+    stops = inferred_stop_rows(log)
     assert tuples(stops, "train_number", "train_number_2", "platform_side") == [
         (None, None, None),
         (1, 5, "left"),

@@ -17,6 +17,7 @@ FEED_PATTERNS = {
     "scheduled_time": TIME_PATTERN,
     "live_estimate_time": TIME_PATTERN,
     "actual_time": TIME_PATTERN,
+    "train_ready.ready_timestamp": TIME_PATTERN,
 }
 
 
@@ -26,10 +27,10 @@ def breaks_pattern(text: Column, pattern: str) -> Column:
 
 
 def pattern_errors(rows: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
-    """For each named column, its values and those that break its pattern, counted in one pass."""
+    """For each column or nested field, its values and those that break its pattern, in one pass."""
     counts = (
         F.struct(
-            F.lit(name).alias("column_name"),
+            F.lit(name.rpartition(".")[2]).alias("column_name"),
             F.lit(pattern).alias("pattern"),
             F.count(name).alias("filled_rows"),
             F.count_if(breaks_pattern(F.col(name), pattern)).alias("format_errors"),

@@ -39,7 +39,8 @@ def date_format_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def format_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each date and time field of the log, how many values break the promised pattern."""
-    stops = stop_rows(Snapshot(spark, data_dir).messages(), formats.FEED_PATTERNS)
+    fields = [path.partition(".")[0] for path in formats.FEED_PATTERNS]
+    stops = stop_rows(Snapshot(spark, data_dir).messages(), fields)
     return formats.pattern_errors(stops, formats.FEED_PATTERNS)
 
 

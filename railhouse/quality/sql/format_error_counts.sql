@@ -3,9 +3,9 @@ WITH filled AS (
     UNPIVOT (
         SELECT count(COLUMNS([
             'departure_date', 'timetable_acceptance_date', 'scheduled_time', 'live_estimate_time',
-            'actual_time'
+            'actual_time', 'ready_timestamp'
         ]))
-        FROM flatten_stop_rows
+        FROM (SELECT *, train_ready.ready_timestamp FROM flatten_stop_rows)
     ) ON COLUMNS(*) INTO NAME column_name VALUE filled_rows
 ),
 errors AS (

@@ -13,8 +13,6 @@ from railhouse.scratch import checkpoint
 
 # A step is unusual if it is this many standard deviations, and this many seconds, off its norm.
 UNUSUAL_SCORE, UNUSUAL_SECONDS = 6.0, 600
-# With fewer observations than this, a step is held to its timetable instead of to a norm.
-_LEAST_OBSERVATIONS = 8
 _LEAST_SPREAD_SECONDS = 30.0
 # The interquartile range of a normal distribution, in standard deviations.
 _QUARTILE_RANGE = 1.349
@@ -34,7 +32,7 @@ def _timed_steps(standard: DataFrame) -> DataFrame:
     return steps.select(*RUN, *ROUTE_ORDER, *SEGMENT, "actual_seconds", "delay_gained", excess)
 
 
-def _norms(steps: DataFrame) -> DataFrame:
+def _norms(steps: DataFrame, least_observations: int) -> DataFrame:
     """Per segment or station, the median and spread of the time taken beyond the timetable."""
     quartiles = F.percentile_approx("excess", [0.25, 0.5, 0.75], 1000)
     norms = steps.groupBy(*SEGMENT).agg(
@@ -42,15 +40,16 @@ def _norms(steps: DataFrame) -> DataFrame:
         quartiles[1].alias("usual_excess"),
         ((quartiles[2] - quartiles[0]) / _QUARTILE_RANGE).alias("spread"),
     )
-    return norms.where(F.col("observations") >= _LEAST_OBSERVATIONS)
+    return norms.where(F.col("observations") >= least_observations)
 
 
-def unusual_runs(standard: DataFrame) -> DataFrame:
+def unusual_runs(standard: DataFrame, least_observations: int = 8) -> DataFrame:
     """Each run with an unusual step: its ``verdict``, and the step that is furthest off.
 
     It is an ``entry_error`` if such a step goes back in time or is not borne out by the delays
     that the feed reported for it, and a ``disruption`` otherwise. Norms are medians and
-    quartiles, which the unusual steps themselves hardly move.
+    quartiles, which the unusual steps themselves hardly move. Where fewer than
+    ``least_observations`` steps were timed, each is held to its timetable instead of to a norm.
     """
     steps = checkpoint(_timed_steps(standard))
     deviation = F.col("excess") - F.zeroifnull("usual_excess")
@@ -66,7 +65,7 @@ def unusual_runs(standard: DataFrame) -> DataFrame:
         "actual_seconds",
     )
     runs = (
-        lookup_join(steps, measured(_norms(steps)), SEGMENT, "left")
+        lookup_join(steps, measured(_norms(steps, least_observations)), SEGMENT, "left")
         .where(unusual)
         .groupBy(*RUN)
         .agg(

@@ -1,8 +1,11 @@
-"""Suggest a cause for delays that were given none."""
+"""Suggest a cause for delays that were given none, by naive Bayes.
+
+The model is a table of counts that is joined with the rows to judge, so it can have any number of
+categories and stations.
+"""
 
 from __future__ import annotations
 
-import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -10,57 +13,65 @@ from pyspark.sql import functions as F
 
 from railhouse.analytics.routes import ON_TIME_MINUTES, observed_delay
 from railhouse.functions.logic import present, total
-from railhouse.models.features import fit_classifier, with_features
+from railhouse.operators.skew import lookup_join, measured
 from railhouse.schemas import STOP_ID
 from railhouse.scratch import checkpoint
 
-_PENALTY = 5.0
-# A category is rare if fewer than one in this many examples have it.
-_RAREST_ONE_IN = 200
+_CLUE = ["circumstance", "value"]
 
 
-def _circumstances() -> dict[str, Column]:
+def _circumstances() -> list[Column]:
     """Where, when and to what kind of train a delay happened. Causes are no part of it."""
-    plain = ("station_short_code", "operator_short_code", "train_type", "train_category")
-    at_origin = present("train_ready")
-    return {
-        **{name: F.col(name) for name in plain},
-        "moment": F.concat_ws(" ", "row_type", "commercial_stop", at_origin),
-        "hour": F.hour("scheduled_time"),
-        "size": F.ceil(F.log2(F.greatest("difference_in_minutes", F.lit(1)))),
-    }
+    return [
+        F.col("station_short_code"),
+        F.concat_ws(" ", "operator_short_code", "train_type", "train_category"),
+        F.concat_ws(" ", "row_type", "commercial_stop", present("train_ready")),
+        F.hour("scheduled_time").cast("string"),
+        F.ceil(F.log2(F.greatest("difference_in_minutes", F.lit(1)))).cast("string"),
+    ]
 
 
-def _common_categories(training: DataFrame) -> tuple[list[str], int]:
-    """The categories with enough examples to learn, the most frequent first, and all examples."""
-    counts = checkpoint(training.groupBy("known_category").count())
-    examples = counts.agg(total("count")).first()[0]
-    ranked = counts.orderBy(F.desc("count"), "known_category").take(_RAREST_ONE_IN)
-    common = [name for name, count in ranked if count * _RAREST_ONE_IN >= examples]
-    return common or [name for name, _ in ranked[:1]], examples
+def _evidence(counts: DataFrame, sizes: DataFrame, examples: int, smoothing: float) -> DataFrame:
+    """Per category, its log-odds if no clue is known for it, and what each known clue adds."""
+    overall = counts.groupBy(*_CLUE).agg((F.sum("count") / max(examples, 1)).alias("share"))
+    unseen = len(_circumstances()) * F.log1p(F.col("size") / smoothing)
+    return lookup_join(lookup_join(counts, overall, _CLUE), sizes, ["category"]).select(
+        *_CLUE,
+        "category",
+        (F.log("size") - unseen).alias("base"),
+        F.log1p(F.col("count") / (smoothing * F.col("share"))).alias("gain"),
+    )
 
 
-def suggest_causes(standard: DataFrame, cut_off: date) -> DataFrame:
+def suggest_causes(standard: DataFrame, cut_off: date, smoothing: float = 30.0) -> DataFrame:
     """A cause category for each row from ``cut_off`` on that has one, or was late without one.
 
     A row's known category is that of its first cause. The model learns from earlier rows only;
-    without any, the suggestion is null. Rare categories, mostly misspellings, are learned as one
-    class that is never suggested, which bounds the size of the model.
+    without any, the suggestion is null. Every category can be suggested. Each counts as having
+    ``smoothing`` more examples in average circumstances, so a misspelling seen once rarely wins.
     """
-    rows = standard.withColumn("known_category", F.get("causes", 0)["category_code"])
-    known, earlier = present("known_category"), F.col("departure_date") < F.lit(cut_off)
-    training = rows.where(earlier & known)
+    category = F.get("causes", 0)["category_code"]
+    rows = standard.withColumns({"category": category, "case": F.array(*_circumstances())})
+    known, earlier = present("category"), F.col("departure_date") < F.lit(cut_off)
     later = rows.where(~earlier & (known | (observed_delay() > ON_TIME_MINUTES)))
+    clues = F.posexplode("case").alias(*_CLUE)
+
+    training = rows.where(earlier & known).select("category", clues)
+    counts = checkpoint(training.groupBy("category", *_CLUE).count())
+    sizes = counts.where("circumstance = 0").groupBy("category").agg(F.sum("count").alias("size"))
+    commonest = F.min(F.struct(-F.col("size"), "category"))["category"]
+    examples, usual = sizes.agg(total("size"), commonest).first()
 
-    names, examples = _common_categories(training)
-    categories, choice = F.lit(names).cast("array<string>"), F.lit(0)
-    if len(names) > 1:
-        place = F.nullifzero(F.array_position(categories, F.col("known_category")))
-        label = F.coalesce(place - 1, F.lit(len(names)))
-        labelled = with_features(training, _circumstances()).withColumn("label", label)
-        model = fit_classifier(labelled, _PENALTY / examples)
-        model.setThresholds([1.0] * len(names) + [math.inf] * (model.numClasses - len(names)))
-        later = model.transform(with_features(later, _circumstances()))
-        choice = F.col("prediction").cast("int")
-    suggestion = F.get(categories, choice).alias("predicted_category")
-    return later.select(STOP_ID, "known_category", suggestion)
+    evidence = measured(_evidence(counts, sizes, examples, smoothing))
+    choices = (
+        lookup_join(later.select("case").distinct().select("case", clues), evidence, _CLUE)
+        .groupBy("case", "category")
+        .agg((F.max("base") + F.sum("gain")).cast("decimal(18,9)").alias("log_odds"))
+        .groupBy("case")
+        .agg(F.min(F.struct(-F.col("log_odds"), "category"))["category"].alias("choice"))
+    )
+    return lookup_join(later, choices, ["case"], "left").select(
+        STOP_ID,
+        F.col("category").alias("known_category"),
+        F.coalesce("choice", F.lit(usual)).alias("predicted_category"),
+    )

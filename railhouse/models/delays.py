@@ -10,22 +10,17 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railhouse.analytics.routes import ON_TIME_MINUTES, run_summaries
 from railhouse.functions.logic import present
 from railhouse.functions.times import whole_seconds
-from railhouse.models.features import ITERATIONS, fit_classifier, with_features
+from railhouse.models.features import fit_classifier, fit_robust_regression, with_features
 from railhouse.schemas import RUN
 from railhouse.scratch import checkpoint
 
 _GAIN_PENALTY, _LATENESS_PENALTY = 20.0, 10.0
-# A start outside these minutes is far more often a wrong entry than a real delay.
-_CREDIBLE_START = (-1, 180)
-# Training sees at most this many minutes gained or made up, so rare disruptions do not lead it.
-_GAIN_LIMIT = 8
 
 
 def _timetable_categories() -> dict[str, Column]:
@@ -50,24 +45,22 @@ def _split(runs: DataFrame, cut_off: date) -> tuple[DataFrame, DataFrame]:
 def forecast_final_delay(standard: DataFrame, cut_off: date) -> DataFrame:
     """Each later run's delay at its destination, predicted as it leaves its origin.
 
-    The model learns the minutes gained on the way. Without training runs it predicts 0.
+    The model learns the minutes gained on the way, under a Huber loss, so that rare disruptions
+    and wrong entries do not lead it. Without training runs it predicts 0.
     """
     runs = run_summaries(standard).where(
         (F.col("route_rows") >= 2) & present("start_delay", "final_delay")
     )
     training, later = _split(runs, cut_off)
-    reported = F.col("start_delay")
-    start = F.when(reported.between(*_CREDIBLE_START), reported).otherwise(0)
-    categories = {**_timetable_categories(), "start": F.ceil(F.log2(F.greatest(start, F.lit(1))))}
+    start = F.col("start_delay").cast("double")
+    size = F.signum(start) * F.ceil(F.log2(F.abs(start) + 1))
+    features = {**_timetable_categories(), "start": size}, _timetable_amounts()
 
     prediction = F.lit(0.0)
     if examples := training.count():
-        limit = F.lit(_GAIN_LIMIT)
-        gain = F.greatest(F.least(F.col("final_delay") - start, limit), -limit)
-        model = LinearRegression(
-            maxIter=ITERATIONS, regParam=_GAIN_PENALTY / examples, standardization=False
-        ).fit(with_features(training, categories, _timetable_amounts()).withColumn("label", gain))
-        later = model.transform(with_features(later, categories, _timetable_amounts()))
+        labelled = training.withColumn("label", F.col("final_delay") - start)
+        model = fit_robust_regression(with_features(labelled, *features), _GAIN_PENALTY / examples)
+        later = model.transform(with_features(later, *features))
         prediction = start + F.col("prediction")
     return later.select(*RUN, "start_delay", "final_delay", prediction.alias("predicted_delay"))
 

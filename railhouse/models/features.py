@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml import Estimator, Model
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,13 +32,21 @@ def with_features(
     return hasher.transform(rows.withColumns(values)).drop(*values)
 
 
-def fit_classifier(examples: DataFrame, penalty: float) -> LogisticRegressionModel:
-    """A logistic regression of ``label`` on ``features``, with a ridge penalty.
+def _fit(trainer: Estimator, examples: DataFrame, penalty: float) -> Model:
+    """A model of ``label`` on ``features``, with a ridge penalty.
 
     The model is stored and read back, which leaves its training summary behind. That refers to
     the session, which Spark 4.1 cannot send to executors once it has observed any metrics.
     """
-    trainer = LogisticRegression(maxIter=ITERATIONS, regParam=penalty, standardization=False)
-    path = (scratch_folder(examples.sparkSession) / "model").path
-    trainer.fit(examples).save(path)
-    return LogisticRegressionModel.load(path)
+    trainer.setParams(maxIter=ITERATIONS, regParam=penalty, standardization=False)
+    model, path = trainer.fit(examples), (scratch_folder(examples.sparkSession) / "model").path
+    model.save(path)
+    return type(model).load(path)
+
+
+def fit_classifier(examples: DataFrame, penalty: float) -> Model:
+    return _fit(LogisticRegression(), examples, penalty)
+
+
+def fit_robust_regression(examples: DataFrame, penalty: float) -> Model:
+    return _fit(LinearRegression(loss="huber"), examples, penalty)

@@ -112,16 +112,29 @@ def test_causes_are_suggested_without_any_later_cause(odd_rows):
     assert_same_predictions(suggest_causes, rows, changed, [STOP_ID], "predicted_category")
 
 
-def test_rare_categories_are_never_suggested_even_where_they_prevail(spark):
+def test_a_rare_category_is_suggested_where_it_is_well_supported(spark):
     def row(number, station, category, day=CUT_OFF - timedelta(1)):
         causes = [{"category_code": category}]
         return stored_row(number, station, "ARRIVAL", 0, departure_date=day, causes=causes)
 
-    rows = [row(n, "AAA", "A") for n in range(20)] + [row(n, "BBB", "B") for n in range(10)]
-    rows += [row(n, "ODD", f"typo {n}") for n in range(400)]
-    rows += [row(1, station, station, CUT_OFF) for station in ("AAA", "BBB", "ODD")]
+    rows = [row(n, "AAA", "A") for n in range(5000)] + [row(n, "BBB", "B") for n in range(20)]
+    rows += [row(n, "AAA", f"typo {n}") for n in range(400)]
+    rows += [row(1, station, station, CUT_OFF) for station in ("AAA", "BBB", "NEW")]
     found = suggest_causes(frame(spark, rows, STANDARD), CUT_OFF)
-    assert tuples(found.drop(STOP_ID)) == [("AAA", "A"), ("BBB", "B"), ("ODD", "A")]
+    assert tuples(found.drop(STOP_ID)) == [("AAA", "A"), ("BBB", "B"), ("NEW", "A")]
+
+
+def test_a_very_late_start_predicts_a_very_late_end(spark):
+    def run(number, start, end, day=CUT_OFF - timedelta(1)):
+        for station, kind, minute, delay in (("A", "DEPARTURE", 0, start), ("B", "ARRIVAL", 9, end)):
+            observed = {"actual_time": at(minute + delay), "difference_in_minutes": delay}
+            yield stored_row(number, station, kind, minute, departure_date=day, **observed)
+
+    usual = [(n, n % 4, n % 4 + n % 3) for n in range(60)] + [(99, 0, 1440)]
+    late = [(start, start, start, CUT_OFF) for start in (180, 181, 600)]
+    rows = frame(spark, [row for timing in usual + late for row in run(*timing)], STANDARD)
+    found = dict(tuples(forecast_final_delay(rows, CUT_OFF), "start_delay", "predicted_delay"))
+    assert found == pytest.approx({180: 181, 181: 182, 600: 601}, abs=1.5)
 
 
 def test_without_training_data_the_predictions_are_neutral(odd_rows):

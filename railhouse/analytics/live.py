@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railhouse.functions.keys import key_text
-from railhouse.functions.logic import present, ratio
+from railhouse.functions.logic import absent, present, ratio
 from railhouse.functions.times import exact_seconds, minutes, time_literal
 from railhouse.operators.messages import stop_rows
-from railhouse.operators.skew import with_group_max
+from railhouse.operators.skew import lookup_join
 from railhouse.operators.standardize import conversions, standard_rows
 from railhouse.schemas import DEPARTURE, LOG_ORDER, NATURAL_KEY, STOP_ID
+from railhouse.scratch import checkpoint
 
 HORIZON_MINUTES = (0, 5, 15, 60)
 
@@ -22,25 +23,34 @@ def estimate_errors(messages: DataFrame) -> DataFrame:
     """How far live estimates were from the last actual time reported, by source and horizon."""
     fields = [*NATURAL_KEY, "live_estimate_time", "estimate_source", "actual_time"]
     stops = stop_rows(messages, fields).where(present(*NATURAL_KEY))
-    reports = (
+    estimate = ("message_timestamp", "live_estimate_time", "estimate_source")
+    is_estimate = absent("actual_time")
+    observation = F.when(~is_estimate, F.struct(*LOG_ORDER, "actual_time"))
+    # All of a stop's observations become one row before the shuffle, and equal estimates too.
+    reports = checkpoint(
         stops.withColumns({"stop": key_text(), **conversions(stops)})
-        .where(present("actual_time") | present("live_estimate_time"))
-        .drop(*NATURAL_KEY)
+        .where(~is_estimate | present("live_estimate_time"))
+        .groupBy("stop", *(F.when(is_estimate, F.col(name)).alias(name) for name in estimate))
+        .agg(F.count("*").alias("copies"), F.max(observation)["actual_time"].alias("actual_time"))
     )
-    observation = F.when(present("actual_time"), F.struct(*LOG_ORDER, "actual_time"))
-    truth = "last_observation.actual_time"
+    truth = "actual_time"
+    observed = reports.where(~is_estimate).select("stop", truth)
     ahead = F.col(truth) - F.col("message_timestamp")
     horizon = F.greatest(*(F.when(ahead >= minutes(limit), limit) for limit in HORIZON_MINUTES))
-    error, count = exact_seconds(truth, "live_estimate_time"), F.count("*")
+    error, copies = exact_seconds(truth, "live_estimate_time"), F.col("copies")
+
+    def mean(value: Column) -> Column:
+        return ratio(F.sum(value * copies.cast("decimal(12,0)")), F.sum(copies))
+
     return (
-        with_group_max(reports, ["stop"], "last_observation", observation)
-        .where(F.col("actual_time").isNull() & (ahead > minutes(0)))
+        lookup_join(reports.where(is_estimate).drop(truth), observed, ["stop"])
+        .where(ahead > minutes(0))
         .groupBy("estimate_source", horizon.alias("horizon_minutes"))
         .agg(
-            count.alias("estimates"),
-            ratio(F.sum(error), count).alias("mean_error_seconds"),
-            ratio(F.sum(F.abs(error)), count).alias("mean_absolute_error_seconds"),
-            ratio(F.count_if(F.abs(error) <= 60), count).alias("within_minute_share"),
+            F.sum(copies).alias("estimates"),
+            mean(error).alias("mean_error_seconds"),
+            mean(F.abs(error)).alias("mean_absolute_error_seconds"),
+            mean((F.abs(error) <= 60).cast("int")).alias("within_minute_share"),
         )
     )
 

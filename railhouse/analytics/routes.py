@@ -3,9 +3,8 @@
 Merges never delete, so a run can hold rows of timetables that were withdrawn. Its *route rows*
 are the usable rows of its newest message.
 
-Normally one shuffle by run does all the work: Spark drops older rows in each map task already, so
-even a stuck train brings only a message's worth to its task. A count checks that first. If a run
-has too many rows under one timestamp, the routes are found by joins and slices that split it.
+No step gives a run of any size to one task. The newest message is found by an aggregate and a
+join, which Spark can split, and neighbours are found within stretches of a route.
 """
 
 from __future__ import annotations
@@ -14,9 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railhouse.functions.logic import is_true, present
+from railhouse.functions.search import count_reached
 from railhouse.functions.times import whole_seconds
-from railhouse.operators.ordered import OrderedGroups
-from railhouse.operators.skew import has_hot_group, lookup_join
+from railhouse.operators.skew import lookup_join
 from railhouse.schemas import ARRIVAL, DEPARTURE, RUN, STOP_ID
 
 # A train is on time if it is at most this many minutes late.
@@ -24,6 +23,8 @@ ON_TIME_MINUTES = 5
 # ARRIVAL sorts before DEPARTURE, as it should when both are scheduled for the same time.
 ROUTE_ORDER = ("scheduled_time", "row_type", STOP_ID)
 SEGMENT = ("from_station", "to_station")
+# One route row in so many, drawn by a hash of its id, begins a new stretch of its route.
+STRETCH_ROWS = 20_000
 
 # What a step knows of both of its rows.
 _STEP_FIELDS = (
@@ -42,41 +43,52 @@ def observed_delay() -> Column:
     return F.when(present("actual_time"), F.col("difference_in_minutes"))
 
 
-def _has_hot_route(standard: DataFrame) -> bool:
-    return has_hot_group(standard.where(present(*RUN)), [*RUN, "message_timestamp"])
-
-
-def _route_rows(standard: DataFrame, split_runs: bool) -> DataFrame:
-    usable = standard.withColumn("delay", observed_delay()).where(
+def _usable_rows(standard: DataFrame) -> DataFrame:
+    return standard.withColumn("delay", observed_delay()).where(
         present(*RUN, "station_short_code", "scheduled_time")
         & F.col("row_type").isin(ARRIVAL, DEPARTURE)
     )
-    if split_runs:
-        newest = usable.groupBy(*RUN).agg(F.max("message_timestamp").alias("message_timestamp"))
-        return lookup_join(usable, newest, newest.columns)
-    recency = F.rank().over(Window.partitionBy(*RUN).orderBy(F.desc("message_timestamp")))
-    return usable.withColumn("_recency", recency).where(F.col("_recency") == 1).drop("_recency")
+
+
+def _of_newest_message(usable: DataFrame, *per_run: Column) -> DataFrame:
+    """The rows of each run's newest message, with any further aggregates of the run."""
+    runs = usable.groupBy(*RUN).agg(F.max("message_timestamp").alias("message_timestamp"), *per_run)
+    return lookup_join(usable, runs, [*RUN, "message_timestamp"])
 
 
 def route_rows(standard: DataFrame) -> DataFrame:
     """The route rows of every run, with their ``delay``."""
-    return _route_rows(standard, _has_hot_route(standard))
+    return _of_newest_message(_usable_rows(standard))
+
+
+def route_stretches(standard: DataFrame) -> DataFrame:
+    """The route rows with the number of their ``stretch``. Nearly all routes are a single one.
+
+    The row that begins a stretch is repeated at the end of the one before, as ``is_overlap``.
+    """
+    place, cuts = F.struct("message_timestamp", *ROUTE_ORDER), F.col("cuts")
+    begins = F.pmod(F.xxhash64(STOP_ID), F.lit(STRETCH_ROWS)) == 0
+    drawn = F.sort_array(F.collect_list(F.when(begins, place))).alias("cuts")
+    overlaps = F.explode(F.when(begins, F.lit([False, True])).otherwise(F.lit([False])))
+    return (
+        _of_newest_message(_usable_rows(standard), drawn)
+        .withColumn("stretch", count_reached(cuts, place))
+        .drop("cuts")
+        .withColumn("is_overlap", overlaps)
+        .withColumn("stretch", F.col("stretch") - F.col("is_overlap").cast("int"))
+    )
 
 
 def route_steps(standard: DataFrame) -> DataFrame:
     """Each route row with the one after it, as ``next_`` columns, unless either is cancelled."""
-    split_runs = _has_hot_route(standard)
-    routes = _route_rows(standard, split_runs)
-    routes = routes.select(STOP_ID, *RUN, "commercial_track", *_STEP_FIELDS)
-    if split_runs:
-        fields = F.struct(*(F.col(name).alias(f"next_{name}") for name in _STEP_FIELDS))
-        sliced = OrderedGroups.of(routes, RUN, ROUTE_ORDER).with_next("next", fields)
-        paired = sliced.rows.select(*routes.columns, "next.*")
-    else:
-        along_route = Window.partitionBy(*RUN).orderBy(*ROUTE_ORDER)
-        paired = routes.withColumns(
-            {f"next_{name}": F.lead(name).over(along_route) for name in _STEP_FIELDS}
-        )
+    along_route = Window.partitionBy(*RUN, "stretch").orderBy(*ROUTE_ORDER)
+    following = (F.lead(name).over(along_route).alias(f"next_{name}") for name in _STEP_FIELDS)
+    paired = (
+        route_stretches(standard)
+        .select(STOP_ID, *RUN, "commercial_track", *_STEP_FIELDS, *following, "is_overlap")
+        .where(~F.col("is_overlap"))
+        .drop("is_overlap")
+    )
     return paired.where(~is_true("cancelled") & ~is_true("next_cancelled")).withColumns(
         {
             "from_station": F.col("station_short_code"),

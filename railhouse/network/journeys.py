@@ -1,7 +1,8 @@
 """Where passengers can go, and how fast.
 
 A *ride* is a departure and any later arrival of the same run at another station, both open to
-passengers. A run of n stops offers about n * n / 2 rides, so they are never listed run by run.
+passengers. A run of n calls offers about n * n / 2 rides, so they are never listed. The work for a
+run grows with its calls times its distinct stations, and is spread over tasks.
 """
 
 from __future__ import annotations
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 
 from railhouse.analytics.routes import SEGMENT, route_rows
 from railhouse.analytics.stations import STATION
-from railhouse.functions.logic import is_true, present, total
+from railhouse.functions.logic import is_true, present
 from railhouse.functions.times import minutes
 from railhouse.operators.graph import cheapest_paths
+from railhouse.operators.ordered import OrderedGroups
 from railhouse.operators.skew import broadcast_if_small, lookup_join, measured, size_bound
 from railhouse.schemas import ARRIVAL, DEPARTURE, RUN
 from railhouse.scratch import checkpoint
@@ -39,75 +41,77 @@ def busiest_station(standard: DataFrame) -> str | None:
     return top[STATION] if top else None
 
 
-def _stopping_patterns(standard: DataFrame) -> DataFrame:
-    """Runs that make the same calls at the same intervals, as one row per block of days.
-
-    ``boards`` and ``leaves`` hold each call's station if it is a departure or an arrival.
-    """
-    calls = F.col("calls")
-    runs = (
-        passenger_calls(standard)
-        .groupBy(*RUN)
-        .agg(F.sort_array(F.collect_set(F.struct(*_CALL))).alias("calls"))
+def _visits(calls: DataFrame) -> DataFrame:
+    """Per run and station, the first and last time at which the train departs and arrives."""
+    times = {
+        verb: F.when(F.col("row_type") == row_type, F.col("scheduled_time"))
+        for verb, row_type in (("departs", DEPARTURE), ("arrives", ARRIVAL))
+    }
+    return calls.groupBy(*RUN, STATION).agg(
+        *(F.min(time).alias(f"first_{verb}") for verb, time in times.items()),
+        *(F.max(time).alias(f"last_{verb}") for verb, time in times.items()),
     )
 
-    def stations(row_type: str) -> Column:
-        return F.transform(calls, lambda call: F.when(call["row_type"] == row_type, call[STATION]))
 
-    elapsed = F.transform(calls, lambda call: call["scheduled_time"] - calls[0]["scheduled_time"])
-    day = F.unix_date("departure_date")
-    day_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(day, 2**_DAY_BLOCK_BITS))
-    return runs.groupBy(
-        stations(DEPARTURE).alias("boards"),
-        stations(ARRIVAL).alias("leaves"),
-        elapsed.alias("elapsed"),
-        F.shiftright(day, _DAY_BLOCK_BITS).alias("day_block"),
-    ).agg(F.count("*").alias("runs"), F.bit_or(day_bit).alias("days"))
+def _served_pairs(visits: DataFrame) -> DataFrame:
+    """Each run and pair of stations with a ride, and its ``slowest`` and ``fastest`` one.
+
+    The fastest is null if the train leaves the first station again after reaching the second.
+    """
+    origins = visits.select(*RUN, F.col(STATION).alias(SEGMENT[0]), "first_departs", "last_departs")
+    ends = visits.select(*RUN, F.col(STATION).alias(SEGMENT[1]), "first_arrives", "last_arrives")
+    slowest = F.col("last_arrives") - F.col("first_departs")
+    gap = F.col("first_arrives") - F.col("last_departs")
+    fastest = F.when(gap > minutes(0), gap)
+    return (
+        origins.join(ends, list(RUN))
+        .where((F.col("from_station") != F.col("to_station")) & (slowest > minutes(0)))
+        .select(*RUN, *SEGMENT, slowest.alias("slowest"), fastest.alias("fastest"))
+    )
 
 
-def _pattern_rides(patterns: DataFrame) -> DataFrame:
-    """For each arrival of a pattern, one row per station from which it can be reached.
+def _fastest_of_shuttles(calls: DataFrame, visits: DataFrame) -> DataFrame:
+    """Per pair of stations, the fastest ride on runs that go back and forth between the two.
 
-    A departure serves arrivals only until the train leaves that station again, so a train that
-    shuttles back and forth adds rows in proportion to its calls. ``is_last`` marks one row for
-    each pair of stations.
+    Each arrival at the second is paired with just the latest departure from the first before it.
     """
-    at, elapsed = F.col("at"), F.col("elapsed")
-
-    def after(array: str, index: Column) -> Column:
-        return F.slice(array, index + 2, F.size(array))
+    returns = (F.col("first_departs") < F.col("last_departs")) | (
+        F.col("first_arrives") < F.col("last_arrives")
+    )
+    returning = visits.join(visits.where(returns).select(*RUN), list(RUN), "left_semi")
+    pairs = measured(_served_pairs(returning).where(F.isnull("fastest")).select(*RUN, *SEGMENT))
 
-    def arrival(station: Column, index: Column) -> Column:
-        is_last = F.array_position(after("leaves", index), station) == 0
-        return F.struct(
-            station.alias("to_station"), elapsed[index].alias("arrives"), is_last.alias("is_last")
-        )
+    def calls_at(end: str, row_type: str) -> DataFrame:
+        there = calls.where(F.col("row_type") == row_type).withColumnRenamed(STATION, end)
+        return there.join(pairs, [*RUN, end])
 
-    leaves_again = F.nullifzero(F.array_position(after("boards", at), F.col("from_station")))
-    served = F.slice("arrivals", at + 2, F.coalesce(leaves_again.cast("int"), F.size("boards")))
-    first_call = F.array_position("boards", F.col("from_station")).cast("int")
+    events = calls_at("from_station", DEPARTURE).unionByName(calls_at("to_station", ARRIVAL))
+    time, departs = F.col("scheduled_time"), F.col("row_type") == DEPARTURE
     return (
-        patterns.withColumn("arrivals", F.transform("leaves", arrival))
-        .select("*", F.posexplode("boards").alias("at", "from_station"))
-        .where(present("from_station"))
-        .withColumns({"departs": elapsed[at], "first_departs": F.element_at(elapsed, first_call)})
-        .select("*", F.inline(served))
-        .where(F.col("from_station") != F.col("to_station"))
+        OrderedGroups.of(events.distinct(), [*RUN, *SEGMENT], ["scheduled_time", "row_type"])
+        .with_max_before("left", F.when(departs, time))
+        .rows.where(~departs)
+        .groupBy(*SEGMENT)
+        .agg(F.min(time - F.col("left")).alias("fastest"))
     )
 
 
 def direct_services(standard: DataFrame) -> DataFrame:
     """For each pair of stations with a ride: its runs, days of service, and range of durations."""
-    arrives = F.col("arrives")
+    calls = checkpoint(passenger_calls(standard))
+    visits = checkpoint(_visits(calls))
+    day = F.unix_date("departure_date")
+    day_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(day, 2**_DAY_BLOCK_BITS))
     blocks = (
-        _pattern_rides(_stopping_patterns(standard))
-        .groupBy(*SEGMENT, "day_block")
+        _served_pairs(visits)
+        .groupBy(*SEGMENT, F.shiftright(day, _DAY_BLOCK_BITS).alias("day_block"))
         .agg(
-            total(F.when(F.col("is_last"), F.col("runs"))).alias("runs"),
-            F.bit_count(F.bit_or("days")).alias("days"),
-            F.min(arrives - F.col("departs")).alias("fastest"),
-            F.max(arrives - F.col("first_departs")).alias("slowest"),
+            F.count("*").alias("runs"),
+            F.bit_count(F.bit_or(day_bit)).alias("days"),
+            F.min("fastest").alias("fastest"),
+            F.max("slowest").alias("slowest"),
         )
+        .unionByName(_fastest_of_shuttles(calls, visits), allowMissingColumns=True)
     )
     return blocks.groupBy(*SEGMENT).agg(
         F.sum("runs").alias("runs"),

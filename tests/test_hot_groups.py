@@ -9,14 +9,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from railhouse.analytics import routes
 from railhouse.catalog import expected_sql, named_queries
 from railhouse.layout import record
-from railhouse.operators import skew
+from railhouse.network.journeys import direct_services
 from railhouse.operators.ordered import OrderedGroups
 from railhouse.operators.quantiles import with_quantiles
-from railhouse.operators.skew import lookup_join, with_group_max
-from railhouse.schemas import LONG, TEXT
-from tests.builders import frame, tuples
+from railhouse.operators.skew import lookup_join
+from railhouse.schemas import LONG, STANDARD, TEXT
+from tests.builders import frame, stored_row, tuples
 from tests.comparison import assert_matches_sql
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -72,13 +73,6 @@ def test_no_slice_holds_much_of_a_hot_group(skewed):
     assert max(size for _, size in sliced.groupBy("_slice").count().collect()) < ROWS / 4
 
 
-def test_salted_group_max_equals_a_window(skewed):
-    rows = skewed.where("key IS NOT NULL")
-    expected = rows.withColumn("top", F.max("value").over(Window.partitionBy("key")))
-    found = with_group_max(rows, ["key"], "top", F.col("value"))
-    assert tuples(found, *expected.columns) == tuples(expected)
-
-
 def test_a_lookup_matches_null_keys(skewed):
     joined = lookup_join(skewed, skewed.groupBy("key").count(), ["key"])
     expected = skewed.withColumn("count", F.count("*").over(Window.partitionBy("key")))
@@ -110,6 +104,39 @@ def test_quantiles_from_counts_equal_those_of_the_sorted_values(skewed):
     "name", ["train_run_summary", "train_legs", "track_occupancy_conflicts", "direct_journey_times"]
 )
 def test_routes_are_the_same_when_runs_are_split(spark, odd_data, monkeypatch, name):
-    monkeypatch.setattr(skew, "HOT_GROUP_ROWS", 1)
+    monkeypatch.setattr(routes, "STRETCH_ROWS", 2)
     query = named_queries()[name]
     assert_matches_sql(query(spark, odd_data), expected_sql(query), odd_data)
+
+
+@pytest.fixture
+def shuttle(spark):
+    """One run of 32,000 rows round four stations: five minutes between them, one at each."""
+    kinds = ("ARRIVAL", "DEPARTURE")
+    rows = (stored_row(1, "ABCD"[n // 2 % 4], kinds[n % 2], n // 2 * 6 + n % 2) for n in range(32_000))
+    return frame(spark, rows, STANDARD)
+
+
+def test_a_long_route_is_cut_into_stretches_without_losing_a_leg(shuttle, monkeypatch):
+    monkeypatch.setattr(routes, "STRETCH_ROWS", 500)
+    sizes = routes.route_stretches(shuttle).groupBy("stretch").count().collect()
+    assert max(size for _, size in sizes) < 4000
+    assert routes.legs(shuttle).where("scheduled_seconds = 300").count() == 15_999
+
+
+def test_the_rides_of_a_shuttle_are_found_in_slices_of_linear_size(shuttle, monkeypatch):
+    slice_rows, slices = OrderedGroups.of, []
+
+    def recorded(*arguments):
+        groups = slice_rows(*arguments)
+        slices.extend(size for _, size in groups.sliced.groupBy("_slice").count().collect())
+        return groups
+
+    monkeypatch.setattr(OrderedGroups, "of", recorded)
+    from_a = direct_services(shuttle).where("from_station = 'A'")
+    assert tuples(from_a, "to_station", "runs", "fastest_seconds") == [
+        ("B", 1, 5 * 60),
+        ("C", 1, 11 * 60),
+        ("D", 1, 17 * 60),
+    ]
+    assert sum(slices) == 3 * 32_000 and max(slices) < sum(slices) / 4

@@ -10,7 +10,7 @@ import math
 from itertools import combinations_with_replacement, count
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from railhouse.operators.skew import broadcast_if_small, lookup_join, measured, size_bound
@@ -30,16 +30,21 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(_edge("src", "dst"), _edge("dst", "src"))))
 
 
-def _with_least_neighbour(edges: DataFrame, lookup_bytes: int) -> DataFrame:
-    least = edges.groupBy("src").agg(F.least("src", F.min("dst")).alias("least"))
-    return lookup_join(edges, broadcast_if_small(least, lookup_bytes), ["src"])
+def _least_neighbours(edges: DataFrame, *more: Column) -> DataFrame:
+    """For each ``src``, the ``least`` of itself and its neighbours."""
+    return edges.groupBy("src").agg(F.least("src", F.min("dst")).alias("least"), *more)
 
 
-def _is_star_forest(edges: DataFrame) -> bool:
-    """Whether no node that has a smaller neighbour has any other."""
-    is_inner = (F.min("dst") < F.col("src")) & (F.count("*") > 1)
-    nodes = _both_ways(edges).groupBy("src").agg(is_inner.alias("is_inner"))
-    return nodes.where("is_inner").isEmpty()
+def _surveyed(links: DataFrame) -> tuple[DataFrame, bool]:
+    """Each node's least neighbour, stored, and whether the links are nothing but stars.
+
+    They are if no node that has a smaller neighbour has any other, which the same job finds out.
+    """
+    is_inner = ((F.min("dst") < F.col("src")) & (F.count("*") > 1)).alias("is_inner")
+    survey = Observation()
+    nodes = _least_neighbours(_both_ways(links), is_inner)
+    least = as_table(nodes.observe(survey, F.count_if("is_inner").alias("inner")).drop("is_inner"))
+    return least, not survey.get["inner"]
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -53,13 +58,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = checkpoint(downward.where(src != dst).distinct())
     # A link has two nodes, and any two nodes are no wider than two links.
     lookup_bytes = 4 * size_bound(links)
-    while not _is_star_forest(links):
-        larger_rewired = (
-            _with_least_neighbour(_both_ways(links), lookup_bytes)
-            .where(dst > src)
-            .select(dst.alias("src"), F.col("least").alias("dst"))
-        )
-        smaller_rewired = _with_least_neighbour(larger_rewired, lookup_bytes).select(
+
+    def with_least(rows: DataFrame, least: DataFrame) -> DataFrame:
+        return lookup_join(rows, broadcast_if_small(least, lookup_bytes), ["src"])
+
+    while lookup_bytes:
+        least, is_final = _surveyed(links)
+        if is_final:
+            break
+        # Links point downward, so each is rewired to the least neighbour of its lower end.
+        upward = links.select(dst.alias("src"), src.alias("dst"))
+        larger_rewired = with_least(upward, least).selectExpr("dst AS src", "least AS dst")
+        smaller_rewired = with_least(larger_rewired, _least_neighbours(larger_rewired)).select(
             F.when(dst == F.col("least"), src).otherwise(dst).alias("src"),
             F.col("least").alias("dst"),
         )

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railhouse.analytics import connections, live, punctuality, routes, stations
+from railhouse.analytics import connections, gaps, live, punctuality, routes, stations
 from railhouse.schemas import RUN, STOP_ID
 from railhouse.sources.snapshot import Snapshot
 
@@ -90,3 +90,8 @@ def departure_boards_as_of(
 ) -> DataFrame:
     """Every station's next five departures, as the feed knew them at a past moment."""
     return live.departure_boards(Snapshot(spark, data_dir).messages(), moment)
+
+
+def fill_missing_actual_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When trains passed the stations without a recorded time, going by those before and after."""
+    return gaps.interpolated_times(Snapshot(spark, data_dir).standard())

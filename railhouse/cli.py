@@ -6,16 +6,26 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from railhouse.catalog import named_queries
-from railhouse.plans import batch, incremental, maintenance, publish
+from railhouse.functions.times import Period
+from railhouse.plans import (
+    analyst,
+    batch,
+    incremental,
+    maintenance,
+    publish,
+    retention,
+    star,
+    timetable,
+)
 from railhouse.session import build_session
 from railhouse.sources.files import Location
-from railhouse.sources.keyed import superseded_folders
 from railhouse.sources.tables import MissingTableError, WriteId
-from railhouse.sources.zones import ZonePaths
+from railhouse.sources.zones import ZONE_TIMES, ZonePaths
 from railhouse.streaming import hourly, ingest, lateness, sessions, trains
 from railhouse.streaming.stream import Stream
 
@@ -27,6 +37,7 @@ STREAM_JOBS = {
     "publish": ingest.start_publishing,
     "land": ingest.start_landing,
     "flatten": ingest.start_flattening,
+    "drop-recent-copies": ingest.start_dropping_recent_copies,
     "late-messages": lateness.start_late_messages,
     "hourly-quality": hourly.start_hourly_quality,
     "station-delays": hourly.start_station_delays,
@@ -41,15 +52,17 @@ _LOCATIONS = {
     "log": "Parquet folder, or kafka://host:port/topic[?partitions=N]",
     "zones": "folder that holds the landing, quality and standard zones",
     "source": "the log; for the publish job, the responses",
-    "table": "the standard zone, or a table that a stream keeps",
+    "archives": "folder that holds an archive for each zone",
     "target": "where the result goes",
     "checkpoint": "folder in which the job keeps its progress",
     "data": "folder that holds the zones and, if the query needs them, the log and the responses",
 }
 
 
-def _zones(options: Namespace) -> ZonePaths:
-    return ZonePaths.under(options.zones, getattr(options, "delta", False))
+def _zones(spark: SparkSession, options: Namespace) -> ZonePaths:
+    if options.delta:
+        return ZonePaths.under(options.zones, delta=True)
+    return ZonePaths.found_under(spark, options.zones)
 
 
 def _stream(spark: SparkSession, source: str, options: Namespace) -> Stream:
@@ -67,7 +80,7 @@ def _run(spark: SparkSession, options: Namespace) -> None:
     batch.run_batch(
         spark,
         options.log,
-        _zones(options),
+        _zones(spark, options),
         options.run_id,
         only_if_newer=options.only_if_newer,
         stop_before_merge=options.stop_before_merge,
@@ -76,14 +89,16 @@ def _run(spark: SparkSession, options: Namespace) -> None:
 
 def _catch_up(spark: SparkSession, options: Namespace) -> None:
     """Land, report on and merge just the messages that came since the last catch-up."""
+    zones = _zones(spark, options)
     incremental.run_incremental(
-        spark, options.log, _zones(options), options.checkpoint, only_if_newer=options.only_if_newer
+        spark, options.log, zones, options.checkpoint, only_if_newer=options.only_if_newer
     )
 
 
 def _follow(spark: SparkSession, options: Namespace) -> None:
     """Land, report on and merge the log continuously."""
-    ingest.start_zones(_stream(spark, options.log, options), _zones(options)).awaitTermination()
+    stream = _stream(spark, options.log, options)
+    ingest.start_zones(stream, _zones(spark, options)).awaitTermination()
 
 
 def _stream_job(spark: SparkSession, options: Namespace) -> None:
@@ -101,35 +116,34 @@ def _drop_copies(spark: SparkSession, options: Namespace) -> None:
 def _quarantine(spark: SparkSession, options: Namespace) -> None:
     """Merge only the stop rows that pass the quality checks, and store the others apart."""
     maintenance.standardize_with_quarantine(
-        spark, options.log, _zones(options).standard, options.target, options.run_id
+        spark, options.log, _zones(spark, options), options.target, options.run_id
     )
 
 
 def _land_missing(spark: SparkSession, options: Namespace) -> None:
     """Land the log messages that the landing zone lacks."""
-    maintenance.land_missing(spark, options.log, _zones(options).landing)
+    maintenance.land_missing(spark, options.log, _zones(spark, options))
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
     """Write the landing zone to a new place, by day and without copies."""
-    maintenance.compact_landing(spark, _zones(options).landing, options.target)
+    maintenance.compact_landing(spark, _zones(spark, options), options.target)
 
 
 def _rebuild(spark: SparkSession, options: Namespace) -> None:
     """Replace the standard zone by one built from the landing zone."""
-    zones = _zones(options)
-    maintenance.rebuild_standard(spark, zones.landing, zones.standard)
+    maintenance.rebuild_standard(spark, _zones(spark, options))
 
 
 def _purge(spark: SparkSession, options: Namespace) -> None:
     """Delete the stops that newer timetables no longer have."""
-    withdrawn = maintenance.purge_withdrawn(spark, _zones(options).standard)
+    withdrawn = maintenance.purge_withdrawn(spark, _zones(spark, options))
     logger.info("Deleted %d withdrawn stop(s)", withdrawn.count())
 
 
 def _republish(spark: SparkSession, options: Namespace) -> None:
     """Refill a log from the standard zone."""
-    publish.republish_standard(spark, _zones(options).standard, options.log, options.run_id)
+    publish.republish_standard(spark, _zones(spark, options), options.log, options.run_id)
 
 
 def _history(spark: SparkSession, options: Namespace) -> None:
@@ -137,21 +151,42 @@ def _history(spark: SparkSession, options: Namespace) -> None:
     maintenance.build_stop_history(spark, options.log, options.target)
 
 
-def _superseded(spark: SparkSession, options: Namespace) -> None:
-    """Print the folders of a table that later merges have replaced."""
-    for folder in superseded_folders(spark, options.table):
-        print(folder)
+def _maintain(spark: SparkSession, options: Namespace) -> None:
+    """Recover failed merges, then move rows past their retention to archives."""
+    zones = _zones(spark, options)
+    cut_offs = {name: day for name in ZONE_TIMES if (day := getattr(options, f"keep_{name}_from"))}
+    retention.maintain(spark, zones, ZonePaths.under(options.archives, zones.delta), cut_offs)
+
+
+def _star(spark: SparkSession, options: Namespace) -> None:
+    """Publish the standard zone as a fact table with station, operator and run dimensions."""
+    star.write_star(_zones(spark, options).open(spark).standard.read(), options.target)
+
+
+def _timetable(spark: SparkSession, options: Namespace) -> None:
+    """Export the runs as trips, stop times and a calendar."""
+    timetable.write_timetable(_zones(spark, options).open(spark).standard.read(), options.target)
+
+
+def _deliver(spark: SparkSession, compute: Callable[[], DataFrame], target: str | None) -> None:
+    if target is None:
+        compute().show()
+        return
+    with Location(spark, target).staged() as draft:
+        compute().write.parquet(draft.path)
+
+
+def _sql(spark: SparkSession, options: Namespace) -> None:
+    """Run SQL over the views landing, quality and standard, and show or store the result."""
+    zones, period = _zones(spark, options), Period(options.first_day, options.last_day)
+    _deliver(spark, lambda: analyst.run_sql(spark, zones, options.statement, period), options.target)
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Show the first rows of a named query, or store all of them as Parquet."""
-    if options.target and Location(spark, options.target).exists():
-        raise FileExistsError(f"{options.target} exists; name a new location")
-    result = named_queries()[options.name](spark, options.data)
-    if options.target:
-        result.write.parquet(options.target)
-    else:
-        result.show()
+    if options.delta and not ZonePaths.found_under(spark, options.data).delta:
+        raise MissingTableError(f"No Delta zones at {options.data}")
+    _deliver(spark, lambda: named_queries()[options.name](spark, options.data), options.target)
 
 
 def _summary(function: Callable) -> str:
@@ -168,6 +203,8 @@ def build_parser() -> ArgumentParser:
         subparser.set_defaults(command=command)
         for location in locations:
             subparser.add_argument(f"--{location}", required=True, help=_LOCATIONS[location])
+        if {"zones", "data"}.intersection(locations):
+            flag(subparser, "--delta", "the zones are Delta tables; existing ones are recognised")
         return subparser
 
     def flag(subparser: ArgumentParser, name: str, meaning: str) -> None:
@@ -186,14 +223,15 @@ def build_parser() -> ArgumentParser:
     add("purge", _purge, "zones")
     republish = add("republish", _republish, "zones", "log")
     add("history", _history, "log", "target")
-    add("superseded", _superseded, "table")
+    maintain = add("maintain", _maintain, "zones", "archives")
+    add("star", _star, "zones", "target")
+    add("timetable", _timetable, "zones", "target")
+    sql = add("sql", _sql, "zones")
     query = add("query", _query, "data")
     commands.add_parser("list", help="List the named queries.").set_defaults(command=None)
 
     for subparser in (publishing, run, quarantine, republish):
         subparser.add_argument("--run-id", type=WriteId, help="give it again to resume the run")
-    for subparser in (run, catch_up, follow):
-        flag(subparser, "--delta", "keep the zones as Delta tables")
     for subparser in (run, catch_up):
         flag(subparser, "--only-if-newer", "never let an older message replace a stored row")
     for subparser in (follow, stream, drop_copies):
@@ -204,7 +242,14 @@ def build_parser() -> ArgumentParser:
     drop_copies.add_argument("--forget-after", help='bounds the state, such as "7 days"')
     stream.add_argument("job", choices=STREAM_JOBS)
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="see the list command")
-    query.add_argument("--target", help=_LOCATIONS["target"])
+    sql.add_argument("statement", help="Spark SQL")
+    for subparser in (query, sql):
+        subparser.add_argument("--target", help=_LOCATIONS["target"])
+    day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+    for end in ("first", "last"):
+        sql.add_argument(f"--{end}-day", help=f"the {end} day to read", **day)
+    for zone in ZONE_TIMES:
+        maintain.add_argument(f"--keep-{zone}-from", help="archive the days before", **day)
     return parser
 
 

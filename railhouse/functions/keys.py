@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from railhouse.functions.times import DAY
-from railhouse.schemas import NATURAL_KEY
+from railhouse.functions.times import DAY, FEED_FORMATS
+from railhouse.schemas import NATURAL_KEY, STOP_ID
 
 
 def key_text() -> Column:
@@ -23,14 +23,21 @@ def stop_id() -> Column:
     return F.sha1(key_text())
 
 
+def _first_day(text: Column) -> Column:
+    return F.regexp_extract(text, DAY, 0).try_cast("date")
+
+
 def key_day() -> Column:
     """The first day written in the key text, or null: nearly always the scheduled day.
 
     Unlike the converted time it is the same for all rows with one id, however they are misspelt.
     """
-    return F.regexp_extract(key_text(), DAY, 0).try_cast("date")
+    return _first_day(key_text())
 
 
-def key_days() -> Column:
-    """All days written in the key text. Any row with this id is scheduled on one, if on any."""
-    return F.regexp_extract_all(key_text(), F.lit(DAY), 0).try_cast("array<date>")
+def proven_key_day() -> Column:
+    """The key day of a converted row, if its key in the feed's usual spelling gives its id."""
+    time = F.to_json(F.array("scheduled_time"), FEED_FORMATS)
+    spelt = {"scheduled_time": F.nullif(F.btrim(time, F.lit('["]')), F.lit("null"))}
+    text = F.concat_ws("_", *(spelt.get(name, name) for name in NATURAL_KEY))
+    return F.when(F.sha1(text) == F.col(STOP_ID), _first_day(text))

@@ -12,6 +12,7 @@ import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from railhouse.operators.merge import is_newer, merge_actions
 from railhouse.operators.messages import decode_messages, stop_rows
@@ -20,9 +21,9 @@ from railhouse.operators.standardize import standard_rows
 from railhouse.quality.report import CRITICAL_FIELDS, as_report, quality_counts
 from railhouse.schemas import MESSAGES, STOP_ID
 from railhouse.scratch import checkpoint
-from railhouse.sources.keyed import KeyedTable
+from railhouse.sources.keyed import UNDATED, KeyedTable
 from railhouse.sources.log import WHOLE_LOG, OffsetRange, open_log
-from railhouse.sources.tables import WriteId
+from railhouse.sources.tables import DAY, WriteId
 from railhouse.sources.zones import AppendZone, KeyedZone, ZonePaths
 
 logger = logging.getLogger(__name__)
@@ -48,10 +49,15 @@ def merge_latest(
 
 def merge_with_actions(messages: DataFrame, standard: KeyedTable, write: WriteId) -> DataFrame:
     """Like :func:`merge_latest`, and say of each id whether it was inserted, updated or left."""
-    latest = checkpoint(standard_rows(stop_rows(messages)))
+    latest, before = checkpoint(standard_rows(stop_rows(messages))), standard.read_stored()
     standard.merge(latest, write)
     written = standard.read_stored(standard.changed_days()).join(latest, STOP_ID, "left_semi")
-    return merge_actions(standard.read_replaced(), written)
+    return merge_actions(within_reach(before, standard), written)
+
+
+def within_reach(before: DataFrame, standard: KeyedTable) -> DataFrame:
+    """Of the rows stored before the latest merge, those in the folders that it could change."""
+    return before.where(F.col(DAY).cast("string").isin(str(UNDATED), *standard.changed_days()))
 
 
 def run_batch(

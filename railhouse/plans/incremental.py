@@ -5,21 +5,20 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType
 
-from railhouse.functions.keys import key_text
 from railhouse.functions.times import day_of
 from railhouse.layout import record
 from railhouse.operators.columns import no_rows
-from railhouse.operators.messages import stop_rows
-from railhouse.plans.batch import run_batch
-from railhouse.schemas import DATE, LANDING, NATURAL_KEY, STOP_ID, TEXT, TIME
+from railhouse.plans.batch import run_batch, within_reach
+from railhouse.quality.report import TOTAL
+from railhouse.schemas import DATE, INTEGER, LONG, STOP_ID, TEXT, TIME
 from railhouse.sources.files import Location
-from railhouse.sources.log import OffsetRange, Offsets
+from railhouse.sources.log import OffsetRange, Offsets, open_log
 from railhouse.sources.tables import WriteId
 from railhouse.sources.zones import ZonePaths
 
@@ -32,6 +31,10 @@ class Progress:
     finished_runs: int = 0
     next_offsets: Offsets = field(default_factory=dict)
 
+    @property
+    def next_run(self) -> WriteId:
+        return WriteId(self.series, self.finished_runs + 1)
+
     @classmethod
     def load_or_begin(cls, folder: Location) -> Progress:
         name = folder.last_name("after-run-*.json")
@@ -62,7 +65,7 @@ def run_incremental(
     """
     folder = Location(spark, progress_path)
     progress = Progress.load_or_begin(folder)
-    run = WriteId(progress.series, progress.finished_runs + 1)
+    run = progress.next_run
     offsets = OffsetRange(progress.next_offsets, end or {})
     messages = run_batch(spark, log, zone_paths, run, offsets=offsets, only_if_newer=only_if_newer)
     reached = dict(messages.groupBy("msg_partition").agg(F.max("msg_offset") + 1).collect())
@@ -88,44 +91,60 @@ def arrival_days(log: DataFrame) -> dict[date, Offsets]:
 
 
 @dataclass(frozen=True)
-class FinishedRun:
-    """A run's messages, the stored rows that its merge could touch, and the zone that it left."""
+class _FinishedRun:
+    """What a run landed and reported, the days that it merged into, and the zone that it left."""
 
     messages: DataFrame
+    report: DataFrame
     before: DataFrame
     after: DataFrame
+    zone: DataFrame
 
 
-def run_statistics(spark: SparkSession, runs: Mapping[date, FinishedRun]) -> DataFrame:
-    """One row per run on what it read, and what that did to the standard zone."""
+def _statistics(spark: SparkSession, runs: Mapping[date, _FinishedRun]) -> DataFrame:
+    """One row per run, from what it stored. The rows that it merged carry its log positions."""
 
-    def of_all_runs(part: Callable[[FinishedRun], DataFrame], schema: StructType) -> DataFrame:
-        dated = (part(run).select(F.lit(day), *schema.names) for day, run in runs.items())
-        no_runs = no_rows(spark, StructType([*record(run_day=DATE), *schema]))
-        return reduce(DataFrame.union, dated, no_runs)
+    def of_all_runs(part: Callable[[_FinishedRun], DataFrame], **columns: DataType) -> DataFrame:
+        dated = (part(run).select(F.lit(day), *columns) for day, run in runs.items())
+        return reduce(DataFrame.union, dated, no_rows(spark, record(run_day=DATE, **columns)))
 
-    incoming = (
-        stop_rows(of_all_runs(lambda run: run.messages, LANDING), NATURAL_KEY)
-        .groupBy("run_day", key_text().alias("key"))
-        .agg(
-            F.count_if(F.col("row_index") == 0).alias("messages"),
-            F.count("*").alias("stop_rows"),
-            F.max("message_timestamp").alias("new_time"),
-        )
-        .withColumn(STOP_ID, F.sha1("key"))
+    position = {"msg_partition": INTEGER, "msg_offset": LONG}
+    stop = {STOP_ID: TEXT, "message_timestamp": TIME}
+    landed = of_all_runs(lambda run: run.messages, **position)
+    old = of_all_runs(lambda run: run.before, **stop).withColumnRenamed("message_timestamp", "old")
+    merged = (
+        of_all_runs(lambda run: run.after, **stop, **position)
+        .join(landed, landed.columns, "left_semi")
+        .join(old, ["run_day", STOP_ID], "left")
+    )
+    parts = (
+        landed.select("run_day", F.lit(True).alias("is_message")),
+        merged.select("run_day", "old", F.col("message_timestamp").alias("new")),
+        of_all_runs(lambda run: run.report, **{TOTAL: LONG}),
+        of_all_runs(lambda run: run.zone).withColumn("is_stored", F.lit(True)),
     )
-    held = of_all_runs(lambda run: run.before, record(train_travel_id=TEXT, message_timestamp=TIME))
-    old_time = F.col("message_timestamp")
-    changes = (
-        incoming.join(held, ["run_day", STOP_ID], "left")
-        .groupBy("run_day")
-        .agg(
-            F.sum("messages").alias("messages"),
-            F.sum("stop_rows").alias("stop_rows"),
-            F.count_if(old_time.isNull()).alias("inserted"),
-            F.count(old_time).alias("replaced"),
-            F.count_if(F.col("new_time") < old_time).alias("went_back"),
-        )
+    facts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return facts.groupBy("run_day").agg(
+        F.count("is_message").alias("messages"),
+        F.sum(TOTAL).alias("stop_rows"),
+        (F.count("new") - F.count("old")).alias("inserted"),
+        F.count("old").alias("replaced"),
+        F.count_if(F.col("new") < F.col("old")).alias("went_back"),
+        F.count("is_stored").alias("standard_rows"),
     )
-    sizes = of_all_runs(lambda run: run.after, record()).groupBy("run_day").count()
-    return changes.join(sizes.withColumnRenamed("count", "standard_rows"), "run_day")
+
+
+def run_day_by_day(
+    spark: SparkSession, log: str, zone_paths: ZonePaths, progress_path: str
+) -> DataFrame:
+    """Work a backlog into Parquet zones, one run per day of arrival, and say what each run did."""
+    zones, runs = zone_paths.open(spark), {}
+    standard = zones.standard
+    for day, end in arrival_days(open_log(spark, log).read()).items():
+        before = standard.read_stored()
+        run = Progress.load_or_begin(Location(spark, progress_path)).next_run
+        messages = run_incremental(spark, log, zone_paths, progress_path, end)
+        merged_into = within_reach(before, standard), standard.read_stored(standard.changed_days())
+        report = zones.quality.read_write(run)
+        runs[day] = _FinishedRun(messages, report, *merged_into, standard.read())
+    return _statistics(spark, runs)

@@ -20,40 +20,43 @@ from railhouse.sources.files import Location
 from railhouse.sources.keyed import KeyedTable
 from railhouse.sources.log import open_log
 from railhouse.sources.tables import AppendTable, WriteId
-from railhouse.sources.zones import landing_table, standard_table
+from railhouse.sources.zones import ZonePaths
 
 
-def land_missing(spark: SparkSession, log: str, landing_path: str) -> DataFrame:
+def land_missing(spark: SparkSession, log: str, zone_paths: ZonePaths) -> DataFrame:
     """Land the log messages that the zone does not hold yet, and return them."""
-    landing, write = landing_table(spark, landing_path), WriteId()
+    landing, write = zone_paths.open(spark).landing, WriteId()
     messages = decode_messages(open_log(spark, log).read())
     landing.append(not_yet_landed(messages, landing.read_or_empty()), write)
     return landing.read_write(write)
 
 
-def compact_landing(spark: SparkSession, landing_path: str, target_path: str) -> DataFrame:
+def compact_landing(spark: SparkSession, zone_paths: ZonePaths, target_path: str) -> DataFrame:
     """Write the landing zone without copies, one folder per day, and return the result.
 
     The target must not exist and appears only when complete; the old zone is left as it is.
     """
     target = Location(spark, target_path)
-    if target.exists():
-        raise FileExistsError(f"{target} exists; compact into a new location")
-    distinct = count_copies(landing_table(spark, landing_path).read())
+    distinct = count_copies(zone_paths.open(spark).landing.read())
     with target.staged() as draft:
         by_day = distinct.hint("rebalance", "message_day")
         by_day.write.partitionBy("message_day").parquet(draft.path)
     return spark.read.schema(distinct.schema).parquet(target.path).select(*distinct.columns)
 
 
-def rebuild_standard(spark: SparkSession, landing_path: str, standard_path: str) -> None:
-    """Replace the standard zone by one built from all landed messages.
+def landed_standard_rows(landed: DataFrame) -> DataFrame:
+    """The standard rows that landed messages give.
 
     Not every landed row has a log position, so a tie between timestamps goes to the greater text.
     """
-    stops = stop_rows(rank_distinct(landing_table(spark, landing_path).read()))
-    latest = standard_rows(stops, order=["message_rank", "row_index"])
-    standard_table(spark, standard_path).replace(conform(latest, STORED_STANDARD), WriteId())
+    latest = standard_rows(stop_rows(rank_distinct(landed)), order=["message_rank", "row_index"])
+    return conform(latest, STORED_STANDARD)
+
+
+def rebuild_standard(spark: SparkSession, zone_paths: ZonePaths) -> None:
+    """Replace the standard zone by one built from the landing zone. Older stops are not in it."""
+    zones = zone_paths.open(spark)
+    zones.standard.replace(landed_standard_rows(zones.landing.read()), WriteId())
 
 
 def withdrawn_rows(standard: DataFrame) -> DataFrame:
@@ -67,9 +70,9 @@ def withdrawn_rows(standard: DataFrame) -> DataFrame:
     return compared.where(F.col("message_timestamp") < F.col("current_message"))
 
 
-def purge_withdrawn(spark: SparkSession, standard_path: str) -> DataFrame:
+def purge_withdrawn(spark: SparkSession, zone_paths: ZonePaths) -> DataFrame:
     """Delete the stops that retimed or shortened trains no longer have, and return them."""
-    standard = standard_table(spark, standard_path)
+    standard = zone_paths.open(spark).standard
     described = (*RUN, "station_short_code", "row_type", "scheduled_time", "message_timestamp")
     found = withdrawn_rows(standard.read_stored())
     withdrawn = checkpoint(found.select(STOP_ID, *described, "current_message", KEY_DAY))
@@ -80,7 +83,7 @@ def purge_withdrawn(spark: SparkSession, standard_path: str) -> DataFrame:
 def standardize_with_quarantine(
     spark: SparkSession,
     log: str,
-    standard_path: str,
+    zone_paths: ZonePaths,
     quarantine_path: str,
     run: WriteId | None = None,
 ) -> DataFrame:
@@ -95,7 +98,7 @@ def standardize_with_quarantine(
         quarantine = AppendTable(spark, quarantine_path, checked.schema)
         quarantine.append(checked.where(F.col("reasons") != ""), run)
         accepted = standard_rows(checked.where(F.col("reasons") == ""))
-        standard_table(spark, standard_path).merge(accepted, run)
+        zone_paths.open(spark).standard.merge(accepted, run)
     return quarantine.read_write(run)
 
 

@@ -18,7 +18,7 @@ from railhouse.plans.batch import run_batch
 from railhouse.schemas import RESPONSES
 from railhouse.sources.log import MessageLog, open_log
 from railhouse.sources.tables import AppendTable, WriteId
-from railhouse.sources.zones import ZonePaths, standard_table
+from railhouse.sources.zones import ZonePaths
 
 logger = logging.getLogger(__name__)
 
@@ -62,8 +62,8 @@ def ingest_responses(
 
 
 def republish_standard(
-    spark: SparkSession, standard_path: str, log: str, run: WriteId | None = None
+    spark: SparkSession, zone_paths: ZonePaths, log: str, run: WriteId | None = None
 ) -> None:
     """Refill a log from the standard zone, with one message per run."""
-    messages = nest_runs(standard_table(spark, standard_path).read())
+    messages = nest_runs(zone_paths.open(spark).standard.read())
     open_log(spark, log).publish(messages, run or WriteId())

@@ -2,24 +2,60 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from railhouse.functions.times import Period, day_of
 from railhouse.operators.merge import is_newer
 from railhouse.operators.messages import stop_count
 from railhouse.operators.responses import check_responses, describe_published, with_train_fields
 from railhouse.operators.skew import spread
-from railhouse.plans import batch, incremental, maintenance, publish
+from railhouse.plans import (
+    analyst,
+    batch,
+    incremental,
+    maintenance,
+    publish,
+    retention,
+    star,
+    timetable,
+)
 from railhouse.quality.report import report_counts
-from railhouse.schemas import LOG, PUBLISHED_LOG, RUN, STANDARD, TIMETABLE
+from railhouse.schemas import LOG, PUBLISHED_LOG, RUN, STANDARD, STOP_ID, TIMETABLE
 from railhouse.scratch import scratch_folder
 from railhouse.sources.log import ParquetLog
 from railhouse.sources.snapshot import Snapshot
 from railhouse.sources.tables import WriteId
-from railhouse.sources.zones import Zones
+from railhouse.sources.zones import ZONE_TIMES, Zones
+
+# The first day that each zone keeps.
+RETENTION_CUT_OFFS = {
+    "landing": date(2024, 3, 31),
+    "quality": date(2024, 3, 18),
+    "standard": date(2024, 3, 18),
+}
+
+LAST_WEEK = Period(date(2024, 3, 25), date(2024, 3, 31))
+DAILY_OVERVIEW = """
+    SELECT day, count(message) AS messages, count(stop) AS stops,
+           count_if(delay > 5) AS late_stops, count(records) AS reports
+    FROM (
+        SELECT date(message_timestamp) AS day, 1 AS message, NULL AS stop, NULL AS delay,
+               NULL AS records
+        FROM landing
+        UNION ALL
+        SELECT date(scheduled_time), NULL, 1, nvl2(actual_time, difference_in_minutes, NULL), NULL
+        FROM standard
+        UNION ALL
+        SELECT date(data_quality_generation_time), NULL, NULL, NULL, total_train_travel_records
+        FROM quality
+    )
+    GROUP BY day
+"""
 
 
 def _scratch_path(spark: SparkSession, name: str) -> str:
@@ -42,7 +78,7 @@ def publish_feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def republish_standard_trains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the standard zone to a new log, one message per run, and describe each message."""
     log = _scratch_path(spark, "log")
-    publish.republish_standard(spark, Snapshot(spark, data_dir).zone_paths.standard, log)
+    publish.republish_standard(spark, Snapshot(spark, data_dir).zone_paths, log)
     records = ParquetLog(spark, log, StructType([*LOG, *(STANDARD[name] for name in RUN)])).read()
     stations = F.col(TIMETABLE)["station_short_code"]
     return with_train_fields(records, ["train_version", "station_short_code"]).select(
@@ -141,21 +177,14 @@ def incremental_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work through the log in one incremental run per day of arrival; return a row per run."""
     snapshot, progress = Snapshot(spark, data_dir), _scratch_path(spark, "progress")
     paths = snapshot.working_zones("standard")
-    standard = paths.open(spark).standard
-    runs = {}
-    for day, end in incremental.arrival_days(snapshot.log()).items():
-        messages = incremental.run_incremental(spark, snapshot.log_path, paths, progress, end)
-        runs[day] = incremental.FinishedRun(messages, standard.read_replaced(), standard.read())
-    return incremental.run_statistics(spark, runs)
+    return incremental.run_day_by_day(spark, snapshot.log_path, paths, progress)
 
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a standard zone from the stop rows that pass the checks; return the rejected ones."""
     snapshot = Snapshot(spark, data_dir)
-    standard, quarantine = snapshot.working_zones().standard, _scratch_path(spark, "quarantine")
-    rejected = maintenance.standardize_with_quarantine(
-        spark, snapshot.log_path, standard, quarantine
-    )
+    paths, quarantine = snapshot.working_zones(), _scratch_path(spark, "quarantine")
+    rejected = maintenance.standardize_with_quarantine(spark, snapshot.log_path, paths, quarantine)
     return rejected.select(
         "msg_partition", "msg_offset", "row_index", "message_timestamp", "train_number", "reasons"
     )
@@ -163,32 +192,75 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebuild_standard_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a new standard zone from the landing zone alone, and return it."""
-    snapshot = Snapshot(spark, data_dir)
-    paths = snapshot.working_zones()
-    maintenance.rebuild_standard(spark, snapshot.zone_paths.landing, paths.standard)
+    paths = Snapshot(spark, data_dir).working_zones("landing")
+    maintenance.rebuild_standard(spark, paths)
     return paths.open(spark).standard.read()
 
 
 def compact_landing_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the landing zone by day and without copies, and return it."""
-    landing = Snapshot(spark, data_dir).zone_paths.landing
-    return maintenance.compact_landing(spark, landing, _scratch_path(spark, "landing"))
+    paths = Snapshot(spark, data_dir).zone_paths
+    return maintenance.compact_landing(spark, paths, _scratch_path(spark, "landing"))
 
 
 def land_new_messages_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the log messages that the landing zone lacks, and return them."""
     snapshot = Snapshot(spark, data_dir)
-    landing = snapshot.working_zones("landing").landing
-    return maintenance.land_missing(spark, snapshot.log_path, landing)
+    return maintenance.land_missing(spark, snapshot.log_path, snapshot.working_zones("landing"))
 
 
 def purge_withdrawn_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete from the standard zone the stops that newer timetables dropped, and return them."""
-    standard = Snapshot(spark, data_dir).working_zones("standard").standard
-    return maintenance.purge_withdrawn(spark, standard)
+    return maintenance.purge_withdrawn(spark, Snapshot(spark, data_dir).working_zones("standard"))
 
 
 def stop_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every state of every stop with its period of validity, and return that table."""
     log = Snapshot(spark, data_dir).log_path
     return maintenance.build_stop_history(spark, log, _scratch_path(spark, "history"))
+
+
+def maintain_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover failed merges and archive old rows; say per zone and day where the rows went."""
+    snapshot = Snapshot(spark, data_dir)
+    paths, archives = snapshot.working_zones(*ZONE_TIMES), snapshot.working_zones()
+    zones = paths.open(spark)
+    given = {name: getattr(zones, name).read() for name in ZONE_TIMES}
+    retention.maintain(spark, paths, archives, RETENTION_CUT_OFFS)
+
+    parts = []
+    for name, time in ZONE_TIMES.items():
+        kept = getattr(zones, name).read()
+        archived = retention.archive_table(spark, archives, name).read_or_empty()
+        states = {"before": given[name], "kept": kept, "archived": archived}
+        if name == "standard":
+            stored = kept.select(STOP_ID, time).union(archived.select(STOP_ID, time))
+            states["recovered"] = stored.join(given[name], [STOP_ID, time], "left_anti")
+        parts += [rows.select(F.lit(name), day_of(time), F.lit(s)) for s, rows in states.items()]
+    counts = (
+        F.count_if(F.col("state") == state).alias(f"rows_{state}")
+        for state in ("before", "kept", "archived", "recovered")
+    )
+    rows = reduce(DataFrame.union, parts).toDF("zone_name", "zone_day", "state")
+    return rows.groupBy("zone_name", "zone_day").agg(*counts)
+
+
+def query_stored_zones(
+    spark: SparkSession, data_dir: str, statement: str = DAILY_OVERVIEW, period: Period = LAST_WEEK
+) -> DataFrame:
+    """Run SQL over some days of the three zones; by default, an overview of their last week."""
+    return analyst.run_sql(spark, Snapshot(spark, data_dir).zone_paths, statement, period)
+
+
+def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the standard zone as facts and dimensions; return each fact with its members."""
+    path = _scratch_path(spark, "star")
+    star.write_star(Snapshot(spark, data_dir).standard(), path)
+    return star.read_star(spark, path)
+
+
+def export_passenger_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Condense the runs into trips, stop times and a calendar; return each trip's calls."""
+    path = _scratch_path(spark, "timetable")
+    timetable.write_timetable(Snapshot(spark, data_dir).standard(), path)
+    return timetable.read_timetable(spark, path)

@@ -1,25 +1,29 @@
 """The zones as Delta tables, for clusters that have Delta Lake.
 
-Choose this on object stores, where renaming a folder is not a single step.
+Choose this on object stores, where renaming a folder is not a single step. The classes offer the
+jobs the same methods as their Parquet counterparts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from railhouse.operators.columns import conform
-from railhouse.operators.merge import SOURCE, TARGET, same_key
-from railhouse.sources.tables import MissingTableError, WriteId
+from railhouse.functions.times import Period
+from railhouse.operators.columns import conform, no_rows
+from railhouse.operators.merge import SOURCE, TARGET, same_key, stored
+from railhouse.scratch import cached
+from railhouse.sources.daily import ADOPTED
+from railhouse.sources.keyed import UNDATED, listed_days
+from railhouse.sources.tables import DAY, WRITE, MissingTableError, WriteId
 
 FORMAT = "delta"
 
-_WRITE_COLUMN = "write_id"
-
 
 def _delta_api() -> Any:
     try:
@@ -30,6 +34,8 @@ def _delta_api() -> Any:
 
 
 class _DeltaZone:
+    _hidden: Sequence[str] = ()
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
         self.spark = spark
         self.path = path
@@ -39,34 +45,64 @@ class _DeltaZone:
     def exists(self) -> bool:
         return self._api.isDeltaTable(self.spark, self.path)
 
+    def is_plain_parquet(self) -> bool:
+        return False
+
     def read(self) -> DataFrame:
-        return self._load().select(*self.schema.names)
+        if not self.exists():
+            raise MissingTableError(f"No table at {self.path}")
+        return self.read_or_empty()
+
+    def read_or_empty(self) -> DataFrame:
+        return conform(self._load(), self.schema).drop(*self._hidden)
 
     def _load(self) -> DataFrame:
         if not self.exists():
-            raise MissingTableError(f"No table at {self.path}")
+            return no_rows(self.spark, self.schema)
         return self.spark.read.format(FORMAT).load(self.path)
 
+    def _table(self) -> Any:
+        return self._api.forPath(self.spark, self.path)
+
 
-class DeltaAppendTable(_DeltaZone):
-    """A table that only grows. Rows are tagged with the write that added them."""
+class DeltaDailyTable(_DeltaZone):
+    """Rows tagged with the write that added them. Delta skips files by their range of ``time``."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, time: str) -> None:
+        super().__init__(spark, path, schema)
+        self.time = time
 
     def holds(self, write: WriteId) -> bool:
-        return self.exists() and not self.read_write(write).isEmpty()
+        return not self.read_write(write).isEmpty()
 
     def append(self, rows: DataFrame, write: WriteId) -> None:
-        tagged = rows.withColumn(_WRITE_COLUMN, F.lit(str(write)))
+        tagged = rows.withColumn(WRITE, F.lit(str(write)))
         once = {"txnAppId": write.writer, "txnVersion": write.sequence}
         tagged.write.save(self.path, FORMAT, "append", mergeSchema=True, **once)
 
     def read_write(self, write: WriteId, schema: StructType | None = None) -> DataFrame:
-        tagged = StructType([*(schema or self.schema)]).add(_WRITE_COLUMN, "string")
-        rows = conform(self._load(), tagged)
-        return rows.where(F.col(_WRITE_COLUMN) == str(write)).drop(_WRITE_COLUMN)
+        return self._tagged(schema).where(F.col(WRITE) == str(write)).drop(WRITE)
+
+    def read_days(self, period: Period, schema: StructType | None = None) -> DataFrame:
+        return self._tagged(schema).where(period.holds_time(self.time)).fillna({WRITE: ADOPTED})
+
+    def expire(self, before: date, writes: Collection[str]) -> None:
+        expired = Period.before(before).holds_time(self.time)
+        if WRITE in self._load().columns:
+            expired &= F.coalesce(WRITE, F.lit(ADOPTED)).isin(*writes)
+        self._table().delete(expired)
+
+    def _tagged(self, schema: StructType | None) -> DataFrame:
+        return conform(self._load(), StructType([*(schema or self.schema)]).add(WRITE, "string"))
 
 
 class DeltaKeyedTable(_DeltaZone):
-    """A table with one row per key, kept up to date by Delta's MERGE."""
+    """A table with one row per key, kept up to date by Delta's MERGE.
+
+    It is partitioned by ``day``, and a merge names the days that it can touch. A table that was
+    created elsewhere without that column is merged as a whole. Repeating a write changes nothing,
+    so write ids need not be recorded.
+    """
 
     def __init__(
         self,
@@ -74,21 +110,38 @@ class DeltaKeyedTable(_DeltaZone):
         path: str,
         schema: StructType,
         key: Sequence[str],
+        day: Column,
         hidden: Sequence[str] = (),
     ) -> None:
         super().__init__(spark, path, schema)
         self.key = list(key)
         self._hidden = hidden
+        self._day = F.coalesce(day, F.lit(UNDATED)).alias(DAY)
 
-    def read(self) -> DataFrame:
-        return self._load().select(*(n for n in self.schema.names if n not in self._hidden))
+    def read_stored(self) -> DataFrame:
+        rows = self._load()
+        if DAY in rows.columns:
+            return conform(rows, StructType([*self.schema]).add(DAY, "date"))
+        return conform(rows, self.schema).select("*", self._day)
+
+    def replace(self, rows: DataFrame, write: WriteId) -> None:
+        dated = rows.select(*self.schema.names, self._day).hint("rebalance", DAY)
+        dated.write.save(self.path, FORMAT, "overwrite", partitionBy=DAY, overwriteSchema=True)
 
     def merge(self, source: DataFrame, write: WriteId, replace_if: Column | None = None) -> None:
-        """Upsert rows. Repeating a merge changes nothing, so ``write`` need not be recorded."""
-        source = source.select(*self.schema.names)
         if not self.exists():
-            source.write.save(self.path, FORMAT)
+            self.replace(source, write)
             return
-        target = self._api.forPath(self.spark, self.path).alias(TARGET)
-        plan = target.merge(source.alias(SOURCE), same_key(self.key)).withSchemaEvolution()
-        plan.whenMatchedUpdateAll(replace_if).whenNotMatchedInsertAll().execute()
+        with cached(source.select(*self.schema.names)) as rows:
+            plan = self._matching(rows).withSchemaEvolution()
+            plan.whenMatchedUpdateAll(replace_if).whenNotMatchedInsertAll().execute()
+
+    def delete(self, rows: DataFrame, write: WriteId) -> None:
+        self._matching(rows).whenMatchedDelete().execute()
+
+    def _matching(self, rows: DataFrame) -> Any:
+        matches = same_key(self.key)
+        if DAY in self._load().columns:
+            rows = rows.withColumn(DAY, self._day)
+            matches &= stored(DAY).isin(UNDATED, *map(date.fromisoformat, listed_days(rows)))
+        return self._table().alias(TARGET).merge(rows.alias(SOURCE), matches)

@@ -39,6 +39,9 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._files.isFile(self._path)
+
     def absolute(self) -> str:
         """The path in a form that means the same from any working directory."""
         return self._files.makeQualified(self._path).toString()
@@ -55,12 +58,12 @@ class Location:
 
     def holds_data(self) -> bool:
         """Whether this is a file, or a folder with anything in it that Spark would read."""
-        return self._files.isFile(self._path) or self.last_name("[^_.]*") is not None
+        return self.is_file() or self.last_name("[^_.]*") is not None
 
     def data_paths(self) -> list[str]:
         """This file, or each entry of this folder that Spark would read, as absolute paths."""
         absolute = self.absolute()
-        if self._files.isFile(self._path):
+        if self.is_file():
             return [absolute]
         return [f"{absolute}/{name}" for name in self.names()]
 
@@ -86,7 +89,9 @@ class Location:
 
     @contextmanager
     def staged(self) -> Iterator[Location]:
-        """A hidden place to write to, which becomes this location if the block succeeds."""
+        """A hidden place to write to, which becomes this new location if the block succeeds."""
+        if self.exists():
+            raise FileExistsError(f"{self} exists; name a new location")
         parent = Location(self.spark, self._files.makeQualified(self._path).getParent().toString())
         draft = parent / f"_draft-{uuid.uuid4().hex}"
         yield draft
@@ -101,8 +106,11 @@ class Location:
             stream.close()
 
     def read_note(self) -> Any:
+        return json.loads(self.read_bytes())
+
+    def read_bytes(self) -> bytes:
         stream = self._files.open(self._path)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()

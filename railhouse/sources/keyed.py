@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,24 +17,17 @@ from pyspark.sql.types import StructType
 from railhouse.operators.merge import upsert
 from railhouse.operators.skew import measured
 from railhouse.scratch import cached
-from railhouse.sources.files import Location
-from railhouse.sources.tables import ParquetTable, WriteId
+from railhouse.sources.tables import DAY, ParquetTable, WriteId
 
-# Rows without a day in this period share one, so garbled dates cannot make folders without end.
-DATED_PERIOD = (date(2000, 1, 1), date(2099, 12, 31))
+# Where rows without a day are stored.
 UNDATED = date(1970, 1, 1)
 
-_VERSION_PREFIX = "version-"
-_VERSION_NOTE = "_version.json"
-_DAY = "day"
+_VERSION, _VERSION_NOTE = "version", "_version.json"
 
 
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
-    # The Parquet data that the table began with, and those of its days that are not yet replaced.
-    base: list[str] = field(default_factory=list)
-    base_days: list[str] = field(default_factory=list)
     # For each day written, the number of the version whose folder holds it.
     days: dict[str, int] = field(default_factory=dict)
     # For each writer, the sequence number of its last write.
@@ -45,13 +37,21 @@ class _Version:
         return self.writers.get(write.writer, -1) >= write.sequence
 
 
+def _folder_name(number: int) -> str:
+    return f"{_VERSION}={number:010d}"
+
+
+def listed_days(days: DataFrame) -> list[str]:
+    """The distinct values of a ``day`` column, as ``yyyy-MM-dd``."""
+    return [day for (day,) in days.select(F.col(DAY).cast("string")).distinct().collect()]
+
+
 class KeyedTable(ParquetTable):
     """A table with one row per key, stored in one folder per ``day``.
 
-    All rows that are merged under one key must give the same day. A merge then rewrites only the
-    days of its own rows and reads no other day's folder, so its cost does not grow with history.
-    Plain Parquet data at the location is adopted where it lies. It need not keep that rule, so
-    each merge looks through its keys.
+    All rows under one key must give the same day, or none. A merge then reads and rewrites only the
+    days of its own rows, and the rows without a day. Plain Parquet data that the table began with
+    is copied into day folders by the first write, and never read again.
 
     The ``hidden`` columns of ``schema`` serve the writers and are left out by :meth:`read`.
     """
@@ -68,50 +68,29 @@ class KeyedTable(ParquetTable):
         super().__init__(spark, path, schema)
         self.key = list(key)
         self._hidden = hidden
-        self._day = F.lit(UNDATED)
-        if day is not None:
-            self._day = F.when(day.between(*DATED_PERIOD), day).otherwise(UNDATED)
+        self._day = (F.lit(UNDATED) if day is None else F.coalesce(day, F.lit(UNDATED))).alias(DAY)
 
     def holds(self, write: WriteId) -> bool:
         return self._version().holds(write)
 
-    def written_days(self) -> list[str]:
-        """The days that any write has replaced, as ``yyyy-MM-dd``."""
-        return sorted(self._version().days)
-
     def changed_days(self) -> list[str]:
-        """The days that the latest write replaced or emptied."""
+        """The days that the latest write stored."""
         version = self._version()
         return sorted(day for day, number in version.days.items() if number == version.number)
 
-    def days_of(self, *frames: DataFrame) -> list[str]:
-        """The days that the rows of these frames belong to."""
-        days = reduce(DataFrame.union, (rows.select(self._day) for rows in frames))
-        return [day.isoformat() for (day,) in days.distinct().collect()]
-
     def read_or_empty(self) -> DataFrame:
-        return self.read_stored().drop(*self._hidden)
+        return self.read_stored().drop(DAY, *self._hidden)
 
     def read_stored(self, days: Collection[str] | None = None) -> DataFrame:
-        """The rows of some days, or of all, with their hidden columns."""
+        """The rows of some days, or of all, with their hidden columns and their ``day``."""
         return self._rows(self._version(), days)
 
-    def read_replaced(self) -> DataFrame:
-        """What the days that the latest write changed held before it."""
-        version = self._version()
-        before = _Version(base=version.base)
-        if version.number > 1:
-            before = _read_version(self._folder(version.number - 1))
-        return self._rows(before, self.changed_days())
-
     def replace(self, rows: DataFrame, write: WriteId, days: Collection[str] | None = None) -> None:
         """Make ``rows`` the content of the given days, or of the whole table."""
         version = self._version()
-        if version.holds(write):
-            return
-        if days is None:
-            version = _Version(version.number, writers=version.writers)
-        self._store(version, rows, write, days or [])
+        if not version.holds(write):
+            whole = _Version(version.number, writers=version.writers)
+            self._store(whole if days is None else version, rows, write, days or [])
 
     def merge(
         self,
@@ -125,100 +104,61 @@ class KeyedTable(ParquetTable):
         ``replace_if`` is explained at :func:`railhouse.operators.merge.upsert`. Merged rows that
         fail ``keep_if`` leave the table.
         """
-        version = self._version()
+        version, source = self._version(), source.select(*self.schema.names)
         if version.holds(write):
             return
 
-        def store(changes: DataFrame, days: Collection[str]) -> None:
-            rows = upsert(self._rows(version, days), changes, self.key, replace_if)
-            self._store(version, rows if keep_if is None else rows.where(keep_if), write, days)
+        def store(days: Collection[str] | None) -> None:
+            rows = upsert(self._rows(version, days).drop(DAY), source, self.key, replace_if)
+            self._store(version, rows if keep_if is None else rows.where(keep_if), write, days or [])
 
-        source = source.select(*self.schema.names)
-        if not version.base and not version.days:
-            store(source, [])
+        if not self.exists():
+            store(None)
             return
         with cached(source):
-            matched = self._adopted(version).join(source, self.key, "left_semi")
-            store(source, self.days_of(source, matched))
+            store(self._days_to_rewrite(version, source))
 
     def delete(self, rows: DataFrame, write: WriteId) -> None:
         """Take stored rows out of the table. They need their key and what their day is made of."""
         version = self._version()
         if not version.holds(write):
-            days = self.days_of(rows)
-            keys = measured(rows.select(*self.key))
+            days, keys = self._days_to_rewrite(version, rows), measured(rows.select(*self.key))
             remaining = self._rows(version, days).join(keys, self.key, "left_anti")
-            self._store(version, remaining, write, days)
-
-    def _folder(self, number: int) -> Location:
-        return self.root / f"{_VERSION_PREFIX}{number:010d}"
+            self._store(version, remaining, write, days or [])
 
     def _version(self) -> _Version:
-        if name := self.root.last_name(f"{_VERSION_PREFIX}*"):
-            return _read_version(self.root / name)
-        return _Version(base=[*self._base_paths(), *self.root.data_paths()])
+        name = self.root.last_name(f"{_VERSION}=*")
+        return _Version(**(self.root / name / _VERSION_NOTE).read_note()) if name else _Version()
+
+    def _days_to_rewrite(self, version: _Version, rows: DataFrame) -> list[str] | None:
+        """The days under which these rows' keys belong or are stored; all, for the first write."""
+        if version.number == 0:
+            return None
+        undated = self._rows(version, [UNDATED.isoformat()]).join(rows, self.key, "left_semi")
+        return listed_days(rows.select(self._day).union(undated.select(DAY)))
 
     def _rows(self, version: _Version, days: Collection[str] | None) -> DataFrame:
         if version.number == 0:
-            return self._adopted(version, days)
-        folders = [
-            _day_folder(self._folder(number), day).path
-            for day, number in version.days.items()
-            if days is None or day in days
-        ]
-        rows = self._load(folders, self.schema)
-        base_days = [day for day in version.base_days if days is None or day in days]
-        return rows.union(self._adopted(version, base_days)) if base_days else rows
-
-    def _adopted(self, version: _Version, days: Collection[str] | None = None) -> DataFrame:
-        rows = self._load(version.base, self.schema)
-        return rows if days is None else rows.where(self._day.isin(*map(date.fromisoformat, days)))
+            plain = self._load([*self._base_paths(), *self.root.data_paths()], self.schema)
+            rows = plain.select("*", self._day)
+            return rows if days is None else rows.where(F.col(DAY).cast("string").isin(*days))
+        chosen = [day for day in version.days if days is None or day in days]
+        folders = [f"{_folder_name(version.days[day])}/{DAY}={day}" for day in chosen]
+        schema = StructType([*self.schema]).add(DAY, "date")
+        return self._load_partitions(folders, schema).drop(_VERSION)
 
     def _store(
         self, previous: _Version, rows: DataFrame, write: WriteId, days: Collection[str]
     ) -> None:
-        number, base_days = previous.number + 1, previous.base_days
-        if previous.number == 0 and previous.base:
-            base_days = self.days_of(self._adopted(previous))
-        with self._folder(number).staged() as draft:
-            dated = rows.select(*self.schema.names, self._day.alias(_DAY))
+        number = previous.number + 1
+        with (self.root / _folder_name(number)).staged() as draft:
+            dated = rows.select(*self.schema.names, self._day)
             # Rebalancing splits a large day over many tasks and gives a small day a single file.
-            dated.hint("rebalance", _DAY).write.partitionBy(_DAY).parquet(draft.path)
-            written = set(_days_in(draft))
-            if strays := sorted(written.difference(days) & {*previous.days, *base_days}):
+            dated.hint("rebalance", DAY).write.partitionBy(DAY).parquet(draft.path)
+            written = {name.removeprefix(f"{DAY}=") for name in draft.names(f"{DAY}=*")}
+            if strays := sorted(written.difference(days) & previous.days.keys()):
                 raise ValueError(f"Rows fall on days that are not being replaced: {strays}")
-            for emptied in set(days) - written:
-                _day_folder(draft, emptied).create_folder()
-            version = _Version(
-                number,
-                previous.base,
-                base_days=sorted(set(base_days).difference(days)),
-                days={**previous.days, **dict.fromkeys(written.union(days), number)},
-                writers={**previous.writers, write.writer: write.sequence},
-            )
+            kept = {day: older for day, older in previous.days.items() if day not in days}
+            writers = {**previous.writers, write.writer: write.sequence}
+            version = _Version(number, kept | dict.fromkeys(written, number), writers)
             (draft / _VERSION_NOTE).write_note(asdict(version))
-
-
-def superseded_folders(spark: SparkSession, path: str) -> list[str]:
-    """The folders of a keyed table that later writes replaced, for a retention job to expire."""
-    root = Location(spark, path)
-    folders = [root / name for name in root.names(f"{_VERSION_PREFIX}*")]
-    current = _read_version(folders.pop()) if folders else _Version()
-    superseded = []
-    for folder in folders:
-        number, days = _read_version(folder).number, _days_in(folder)
-        replaced = [day for day in days if current.days.get(day) != number]
-        superseded += [folder] if replaced == days else [_day_folder(folder, d) for d in replaced]
-    return [folder.path for folder in superseded]
-
-
-def _read_version(version_folder: Location) -> _Version:
-    return _Version(**(version_folder / _VERSION_NOTE).read_note())
-
-
-def _day_folder(version_folder: Location, day: str) -> Location:
-    return version_folder / f"{_DAY}={day}"
-
-
-def _days_in(version_folder: Location) -> list[str]:
-    return [name.removeprefix(f"{_DAY}=") for name in version_folder.names(f"{_DAY}=*")]

@@ -1,8 +1,9 @@
-"""A folder that holds the feed's five tables as Parquet: what the named queries run on."""
+"""A folder that holds the feed's five tables: what the named queries run on."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,9 +30,9 @@ class Snapshot:
     def log_path(self) -> str:
         return f"{self.folder}/train_messages.parquet"
 
-    @property
+    @cached_property
     def zone_paths(self) -> ZonePaths:
-        return ZonePaths.under(self.folder)
+        return ZonePaths.found_under(self.spark, self.folder)
 
     def responses(self) -> DataFrame:
         return AppendTable(self.spark, self.responses_path, RESPONSES).read()
@@ -44,18 +45,22 @@ class Snapshot:
         return decode_messages(self.log())
 
     def landing(self) -> DataFrame:
-        return landing_table(self.spark, self.zone_paths.landing).read()
+        return landing_table(self.spark, self.zone_paths.landing, self.zone_paths.delta).read()
 
     def quality(self) -> DataFrame:
-        return quality_table(self.spark, self.zone_paths.quality).read()
+        return quality_table(self.spark, self.zone_paths.quality, self.zone_paths.delta).read()
 
     def standard(self) -> DataFrame:
-        return standard_table(self.spark, self.zone_paths.standard).read()
+        return standard_table(self.spark, self.zone_paths.standard, self.zone_paths.delta).read()
 
     def working_zones(self, *filled: str) -> ZonePaths:
         """New zones in a scratch folder. Those named start with this snapshot's rows."""
         paths = ZonePaths.under(scratch_folder(self.spark).path)
-        zones = paths.open(self.spark)
+        zones, given = paths.open(self.spark), self.zone_paths.open(self.spark)
         for name in filled:
-            getattr(zones, name).start_from(getattr(self.zone_paths, name))
+            zone, path = getattr(given, name), getattr(self.zone_paths, name)
+            if not zone.is_plain_parquet():
+                path = (scratch_folder(self.spark) / name).path
+                zone.read().write.parquet(path)
+            getattr(zones, name).start_from(path)
         return paths

@@ -1,8 +1,8 @@
 """Parquet folders that a job can append to, and be restarted on.
 
 Spark writes to a hidden folder, which is renamed once it is complete, so readers see all of a
-write or none of it. Every write carries an id and is skipped if the table has it already. Nothing
-stored is ever overwritten or removed.
+write or none of it. Every write carries an id and is skipped if the table has it already. No
+stored file is ever overwritten or removed.
 """
 
 from __future__ import annotations
@@ -18,6 +18,9 @@ from pyspark.sql.types import StructType
 from railhouse.operators.columns import no_rows
 from railhouse.sources.files import Location
 
+# The columns by which tables are cut into folders.
+DAY, WRITE = "day", "write_id"
+
 _BASE_NOTE = "_base.json"
 
 
@@ -52,7 +55,7 @@ class ParquetTable:
         return self.root.holds_data() or (self.root / _BASE_NOTE).exists()
 
     def start_from(self, parquet_path: str) -> None:
-        """Begin a new table with the rows of existing Parquet data, which is only ever read."""
+        """Begin a new table with the rows of plain Parquet data, which is only ever read."""
         base = Location(self.spark, parquet_path)
         if not base.holds_data():
             raise MissingTableError(f"No table at {base}")
@@ -61,6 +64,10 @@ class ParquetTable:
         with (self.root / _BASE_NOTE).staged() as draft:
             draft.write_note(base.absolute())
 
+    def is_plain_parquet(self) -> bool:
+        """Whether the table is just its files, which no job of this library has added to."""
+        return self.root.last_name("{*=*,_*.json}") is None
+
     def read(self) -> DataFrame:
         """The rows stored now. Later writes do not change what the result holds."""
         if not self.exists():
@@ -81,22 +88,29 @@ class ParquetTable:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
+    def _load_partitions(self, names: Sequence[str], schema: StructType) -> DataFrame:
+        """Folders under the root, with their ``column=value`` steps as columns to prune by."""
+        if not names:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.root.path)
+        return reader.parquet(*((self.root / name).path for name in names))
+
 
 class AppendTable(ParquetTable):
     """A table that only grows, by one folder per write."""
 
     def holds(self, write: WriteId) -> bool:
-        return (self.root / str(write)).exists()
+        return self._folder(write).exists()
 
     def append(self, rows: DataFrame, write: WriteId) -> None:
         """Add rows. Columns beyond the table's schema are stored for :meth:`read_write`."""
         if not self.holds(write):
-            with (self.root / str(write)).staged() as draft:
-                rows.write.parquet(draft.path)
+            with self._folder(write).staged() as draft:
+                self._write(rows, draft.path)
 
     def read_write(self, write: WriteId, schema: StructType | None = None) -> DataFrame:
         """The rows that one write added."""
-        return self._load([(self.root / str(write)).path], schema or self.schema)
+        return self._load([self._folder(write).path], schema or self.schema)
 
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The rows of the table's own folder as a stream: those there now, then each new write."""
@@ -104,3 +118,9 @@ class AppendTable(ParquetTable):
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(self.root.path, recursiveFileLookup=True)
+
+    def _folder(self, write: WriteId) -> Location:
+        return self.root / str(write)
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows.write.parquet(path)

@@ -9,34 +9,53 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from railhouse.functions.times import day_of
+from railhouse.functions.keys import proven_key_day
+from railhouse.functions.times import Period
 from railhouse.schemas import KEY_DAY, LANDING, MERGE_COLUMNS, QUALITY, STOP_ID, STORED_STANDARD
-from railhouse.sources.delta import DeltaAppendTable, DeltaKeyedTable
-from railhouse.sources.keyed import KeyedTable
-from railhouse.sources.tables import AppendTable
+from railhouse.sources.daily import DailyTable
+from railhouse.sources.delta import DeltaDailyTable, DeltaKeyedTable
+from railhouse.sources.files import Location
+from railhouse.sources.keyed import UNDATED, KeyedTable
+from railhouse.sources.tables import DAY, WRITE
 
-AppendZone = AppendTable | DeltaAppendTable
+AppendZone = DailyTable | DeltaDailyTable
 KeyedZone = KeyedTable | DeltaKeyedTable
 
+# For each zone, the column that says how old a row is.
+ZONE_TIMES = {
+    "landing": "message_timestamp",
+    "quality": "data_quality_generation_time",
+    "standard": "message_timestamp",
+}
 
-def landing_table(spark: SparkSession, path: str) -> AppendTable:
-    return AppendTable(spark, path, LANDING)
 
+def daily_table(
+    spark: SparkSession, path: str, schema: StructType, time: str, delta: bool = False
+) -> AppendZone:
+    return (DeltaDailyTable if delta else DailyTable)(spark, path, schema, time)
 
-def quality_table(spark: SparkSession, path: str) -> AppendTable:
-    return AppendTable(spark, path, QUALITY)
 
+def landing_table(spark: SparkSession, path: str, delta: bool = False) -> AppendZone:
+    return daily_table(spark, path, LANDING, ZONE_TIMES["landing"], delta)
 
-def standard_table(spark: SparkSession, path: str) -> KeyedTable:
+
+def quality_table(spark: SparkSession, path: str, delta: bool = False) -> AppendZone:
+    return daily_table(spark, path, QUALITY, ZONE_TIMES["quality"], delta)
+
+
+def standard_table(spark: SparkSession, path: str, delta: bool = False) -> KeyedZone:
     """Stored by key day: the feed reports current trains, so merges leave past days alone.
 
-    Adopted rows have no key day and go by their scheduled time.
+    Two kinds of row have no day: those with none in their key, which therefore recurs instead of
+    piling up, and those from elsewhere whose key can no longer be told.
     """
-    day = F.coalesce(KEY_DAY, day_of("scheduled_time"))
-    return KeyedTable(spark, path, STORED_STANDARD, [STOP_ID], day, MERGE_COLUMNS.names)
+    day = F.coalesce(KEY_DAY, proven_key_day())
+    table = DeltaKeyedTable if delta else KeyedTable
+    return table(spark, path, STORED_STANDARD, [STOP_ID], day, MERGE_COLUMNS.names)
 
 
 @dataclass(frozen=True)
@@ -45,6 +64,21 @@ class Zones:
     quality: AppendZone
     standard: KeyedZone
 
+    def read_days(self, period: Period) -> dict[str, DataFrame]:
+        """Each zone's rows of a period, read from the folders of its days.
+
+        Messages and reports go by their timestamps, and stops by the day they are scheduled for.
+        """
+        day = F.col(DAY)
+        in_folder = period.holds_day(day) | (day == UNDATED)
+        on_day = (day != UNDATED) | period.holds_time("scheduled_time")
+        stops = self.standard.read_stored().where(in_folder & on_day)
+        return {
+            "landing": self.landing.read_days(period).drop(WRITE),
+            "quality": self.quality.read_days(period).drop(WRITE),
+            "standard": stops.drop(DAY, *MERGE_COLUMNS.names),
+        }
+
 
 @dataclass(frozen=True)
 class ZonePaths:
@@ -57,21 +91,18 @@ class ZonePaths:
 
     @classmethod
     def under(cls, root: str, delta: bool = False) -> ZonePaths:
-        """Zones side by side. As Parquet, they are named as the named queries expect."""
-        zones, suffix = ("landing", "quality", "standard"), "delta" if delta else "parquet"
-        return cls(*(f"{root}/{zone}_zone.{suffix}" for zone in zones), delta)
+        """Zones side by side, named as the named queries expect."""
+        suffix = "delta" if delta else "parquet"
+        return cls(*(f"{root}/{zone}_zone.{suffix}" for zone in ZONE_TIMES), delta)
+
+    @classmethod
+    def found_under(cls, spark: SparkSession, root: str) -> ZonePaths:
+        """The zones in a folder, in the format that they were written in; Parquet if it has none."""
+        return cls.under(root, Location(spark, root).last_name("*_zone.delta") is not None)
 
     def open(self, spark: SparkSession) -> Zones:
-        if self.delta:
-            return Zones(
-                DeltaAppendTable(spark, self.landing, LANDING),
-                DeltaAppendTable(spark, self.quality, QUALITY),
-                DeltaKeyedTable(
-                    spark, self.standard, STORED_STANDARD, [STOP_ID], MERGE_COLUMNS.names
-                ),
-            )
         return Zones(
-            landing_table(spark, self.landing),
-            quality_table(spark, self.quality),
-            standard_table(spark, self.standard),
+            landing_table(spark, self.landing, self.delta),
+            quality_table(spark, self.quality, self.delta),
+            standard_table(spark, self.standard, self.delta),
         )

@@ -11,22 +11,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from railhouse.analytics.routes import ON_TIME_MINUTES, observed_delay
-from railhouse.functions.keys import key_days
+from railhouse.functions.keys import key_text
 from railhouse.functions.logic import present
 from railhouse.functions.times import day_of, period_start
 from railhouse.layout import record
-from railhouse.operators.columns import conform
-from railhouse.operators.merge import is_later_in_log, upsert
+from railhouse.operators.merge import upsert
 from railhouse.operators.messages import stop_rows
-from railhouse.operators.standardize import standard_rows
+from railhouse.operators.skew import broadcast_if_small, lookup_join, size_bound
+from railhouse.operators.standardize import conversions
 from railhouse.quality.report import COUNT_COLUMNS, CRITICAL_FIELDS, DUPLICATES, TOTAL, row_faults
-from railhouse.schemas import DOUBLE, KEY_DAY, LONG, MESSAGE_ORDER, NATURAL_KEY, STOP_ID, TEXT, TIME
-from railhouse.scratch import cached
-from railhouse.sources.keyed import KeyedTable
-from railhouse.sources.tables import WriteId
+from railhouse.schemas import DOUBLE, LOG_ORDER, LONG, NATURAL_KEY, TEXT, TIME
+from railhouse.scratch import cached, checkpoint
+from railhouse.sources.keyed import KeyedTable, listed_days
+from railhouse.sources.tables import DAY, WriteId
 from railhouse.streaming.stream import Stream
 
 HOUR = "window_start"
+STATION_HOUR = ["station_short_code", HOUR]
 
 HOURLY_QUALITY = record(window_start=TIME, **dict.fromkeys(COUNT_COLUMNS, LONG))
 STATION_DELAYS = record(
@@ -45,7 +46,7 @@ def hourly_quality_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def station_delays_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, STATION_DELAYS, ["station_short_code", HOUR], day_of(HOUR))
+    return KeyedTable(spark, path, STATION_DELAYS, STATION_HOUR, day_of(HOUR))
 
 
 def _quality_updates(messages: DataFrame) -> DataFrame:
@@ -84,46 +85,58 @@ def start_hourly_quality(stream: Stream, table_path: str) -> StreamingQuery:
     return stream.update(reports, _quality_updates(stream.messages()), apply)
 
 
-def _stop_delays(messages: DataFrame) -> DataFrame:
+def _latest_delays(messages: DataFrame) -> DataFrame:
+    """A stream of each reported stop's latest ``delay``, which Spark keeps as state.
+
+    Misspelt reports of one id can name different stations or hours. So a stop comes once for each
+    that it has ever named, and ``counts`` only in that of its latest report.
+    """
     stops = stop_rows(messages, [*NATURAL_KEY, "actual_time", "difference_in_minutes"])
-    delay = observed_delay().alias("delay")
-    return standard_rows(stops.withColumn("key_days", key_days())).select(
-        STOP_ID, *MESSAGE_ORDER, "station_short_code", "scheduled_time", delay, KEY_DAY, "key_days"
+    hour = F.struct("station_short_code", period_start("scheduled_time", 60).alias(HOUR))
+    named = F.when(present("station_short_code", "scheduled_time"), hour)
+    report = F.struct(*LOG_ORDER, named.alias("named"), observed_delay().alias("delay"))
+    counts = F.col("named").eqNullSafe(F.col("latest.named")).alias("counts")
+    return (
+        stops.withColumns({"stop": key_text(), **conversions(stops)})
+        .groupBy("stop")
+        .agg(F.max(report).alias("latest"), F.collect_set(named).alias("ever_named"))
+        .withColumn("named", F.explode("ever_named"))
+        .select("named.*", "stop", "latest.delay", counts)
     )
 
 
 def _delay_figures(stops: DataFrame) -> DataFrame:
-    return (
-        stops.where(present("station_short_code", "scheduled_time"))
-        .groupBy("station_short_code", period_start("scheduled_time", 60).alias(HOUR))
-        .agg(
-            F.count("*").alias("stops"),
-            F.count("delay").alias("measured"),
-            F.count_if(F.col("delay") > ON_TIME_MINUTES).alias("late_stops"),
-            F.avg("delay").alias("mean_delay"),
-            F.max("delay").alias("max_delay"),
-        )
+    delay = F.when(F.col("counts"), F.col("delay"))
+    return stops.groupBy(*STATION_HOUR).agg(
+        F.count_if("counts").alias("stops"),
+        F.count(delay).alias("measured"),
+        F.count_if(delay > ON_TIME_MINUTES).alias("late_stops"),
+        F.avg(delay).alias("mean_delay"),
+        F.max(delay).alias("max_delay"),
     )
 
 
 def start_station_delays(stream: Stream, table_path: str) -> StreamingQuery:
     """Keep delay figures per station and scheduled hour, each stop counted by its latest report.
 
-    A newer report can lower a maximum, so the days that a batch touches are summed up anew from a
-    table of the latest reports.
+    A newer report can lower a maximum, so the hours in which a stop's delay has changed are summed
+    up anew, from a table of their stops. Reports that change no delay cause no write.
     """
-    messages, figures = stream.messages(), station_delays_table(stream.spark, table_path)
-    schema = _stop_delays(messages).drop("key_days").schema
-    day = F.coalesce(day_of("scheduled_time"), KEY_DAY)
-    stops = KeyedTable(stream.spark, stream.state_path("stops"), schema, [STOP_ID], day)
-
-    def update(batch: DataFrame, write: WriteId) -> None:
-        with cached(_stop_delays(batch)) as new:
-            # A misspelt report of the same id may be stored under any day that its key names.
-            named = new.select(F.explode_outer("key_days").alias(KEY_DAY))
-            days = stops.days_of(conform(named, schema))
-            merged = upsert(stops.read_stored(days), new, [STOP_ID], is_later_in_log())
-            stops.replace(merged, write, days)
-        figures.replace(_delay_figures(stops.read_stored(days)), write, days)
-
-    return stream.for_each_batch(messages, update)
+    delays = _latest_delays(stream.messages())
+    figures = station_delays_table(stream.spark, table_path)
+    key, path = [*STATION_HOUR, "stop"], stream.state_path("stops")
+    stops = KeyedTable(stream.spark, path, delays.schema, key, day_of(HOUR))
+
+    def apply(updates: DataFrame, write: WriteId) -> None:
+        with cached(updates):
+            days = listed_days(updates.select(day_of(HOUR).alias(DAY)))
+            stored = stops.read_stored(days).drop(DAY)
+            changes = checkpoint(lookup_join(updates, stored, updates.columns, "left_anti"))
+        if size := size_bound(changes):
+            touched = stored.join(broadcast_if_small(changes, size), STATION_HOUR, "left_semi")
+            summed = _delay_figures(upsert(touched, changes, key))
+            # The stops go last, so that a replayed batch finds the same changes.
+            figures.merge(summed, write, keep_if=F.col("stops") > 0)
+            stops.merge(changes, write)
+
+    return stream.update(stops, delays, apply)

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from railhouse.functions.times import to_micros
 from railhouse.operators.merge import is_later_in_log
 from railhouse.operators.messages import stop_rows
 from railhouse.plans.batch import landed_by, merge_latest, report_quality
 from railhouse.plans.publish import publish_elements
 from railhouse.schemas import LOG, LOG_POSITION, STOP_ROWS
 from railhouse.sources.log import open_log
-from railhouse.sources.tables import WriteId
+from railhouse.sources.tables import AppendTable, WriteId
 from railhouse.sources.zones import ZonePaths, landing_table
 from railhouse.streaming.stream import Stream
 
@@ -57,6 +58,15 @@ def start_zones(stream: Stream, zone_paths: ZonePaths) -> StreamingQuery:
     return stream.for_each_batch(stream.messages(), process)
 
 
+def _digested(records: DataFrame) -> DataFrame:
+    return records.where(F.col("msg_value").isNotNull()).withColumns(
+        {
+            "digest": F.unhex(F.sha2("msg_value", 256)),
+            "salt": F.pmod(F.xxhash64(*LOG_POSITION), _COPY_SALTS),
+        }
+    )
+
+
 def first_copies(records: DataFrame, forget_after: str | None = None) -> DataFrame:
     """One log record per distinct non-null value. State holds only digests.
 
@@ -64,12 +74,7 @@ def first_copies(records: DataFrame, forget_after: str | None = None) -> DataFra
     arrived, and a later copy passes again. As arrival counts, no message is lost for being late.
     Copies are first thinned out under a salt, as one stuck sender can fill much of a batch.
     """
-    rows = records.where(F.col("msg_value").isNotNull()).withColumns(
-        {
-            "digest": F.unhex(F.sha2("msg_value", 256)),
-            "salt": F.pmod(F.xxhash64(*LOG_POSITION), _COPY_SALTS),
-        }
-    )
+    rows = _digested(records)
     if forget_after:
         stamped = rows.withColumn("arrived", F.current_timestamp())
         rows = stamped.withWatermark("arrived", forget_after)
@@ -83,3 +88,30 @@ def start_dropping_copies(
 ) -> StreamingQuery:
     """Pass each distinct message on to a Parquet log once; see :func:`first_copies`."""
     return stream.append_to(first_copies(stream.records(), forget_after), output_log_path)
+
+
+def start_dropping_recent_copies(
+    stream: Stream, output_log_path: str, horizon: str = "1 hour"
+) -> StreamingQuery:
+    """Pass on each message unless a copy passed within ``horizon``, by the messages' timestamps.
+
+    Unlike the clock on the wall, these bound the state while a backlog is worked off, too. A message
+    that is a horizon behind the newest of earlier batches cannot be checked any more. Spark would
+    drop it, so it is taken from an unchecked branch of the stream and passed on.
+    """
+    output = AppendTable(stream.spark, output_log_path, LOG)
+    sent = F.timestamp_micros(to_micros(F.col("message_timestamp")))
+    rows = _digested(stream.records())
+    firsts = (
+        rows.withColumn("sent", sent)
+        .withWatermark("sent", horizon)
+        .dropDuplicatesWithinWatermark(["digest", "salt"])
+        .dropDuplicatesWithinWatermark(["digest"])
+    )
+    checked = firsts.select(*LOG.names, F.lit(True).alias("is_checked"))
+
+    def pass_on(batch: DataFrame, write: WriteId) -> None:
+        can_be_checked = sent > stream.watermark(write)
+        output.append(batch.where(F.col("is_checked") == can_be_checked).drop("is_checked"), write)
+
+    return stream.update(output, checked.union(rows.select(*LOG.names, F.lit(False))), pass_on)

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from railhouse.functions.times import to_micros
+from railhouse.operators.ordered import OrderedGroups
 from railhouse.operators.responses import describe_published, with_train_fields
 from railhouse.schemas import LOG, LOG_POSITION, PUBLISHED_LOG, STOP_ROWS
 from railhouse.scratch import scratch_folder
@@ -80,6 +82,18 @@ def stream_drop_resent_messages(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def stream_dedupe_with_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop the copies that follow within an hour, and count how often each value was passed on."""
+    time = F.col("message_timestamp")
+    partitions = OrderedGroups.of(Snapshot(spark, data_dir).log(), ["msg_partition"], ["msg_offset"])
+    records = partitions.with_max_before("arrival", time).rows
+    arriving = records.withColumn("arrival", to_micros(F.greatest("arrival", time)))
+    path = _replay_into_scratch(arriving, "arrival", ingest.start_dropping_recent_copies)
+    value = F.sha1("msg_value").alias("content_sha1"), F.length("msg_value").alias("byte_length")
+    passed = AppendTable(spark, path, LOG).read_or_empty()
+    return passed.groupBy(*value).agg(F.count("*").alias("times_passed"))
+
+
 def stream_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that came more than an hour behind their partition."""
     path = _replay_log(spark, data_dir, lateness.start_late_messages)

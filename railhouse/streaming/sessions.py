@@ -16,8 +16,8 @@ from railhouse.layout import record
 from railhouse.operators.messages import parse_messages
 from railhouse.schemas import LONG, TIME
 from railhouse.scratch import cached
-from railhouse.sources.keyed import KeyedTable
-from railhouse.sources.tables import WriteId
+from railhouse.sources.keyed import KeyedTable, listed_days
+from railhouse.sources.tables import DAY, WriteId
 from railhouse.streaming.stream import Stream
 
 # A longer silence than this ends a session.
@@ -82,8 +82,8 @@ def start_sessions(stream: Stream, table_path: str) -> StreamingQuery:
         with cached(reporting_spans(batch)) as spans:
             reach = (F.min("session_start") - minutes(GAP_MINUTES)).cast("date").cast("string")
             if first_day := spans.agg(reach).first()[0]:
-                days = [day for day in sessions.written_days() if day >= first_day]
-                joined = join_spans(sessions.read_stored(days).unionByName(spans))
-                sessions.replace(joined, write, days)
+                stored = sessions.read_stored().where(F.col(DAY) >= F.lit(first_day).cast("date"))
+                joined = join_spans(stored.drop(DAY).unionByName(spans))
+                sessions.replace(joined, write, listed_days(stored))
 
     return stream.for_each_batch(stream.messages(), update)

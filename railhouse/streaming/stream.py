@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from railhouse.operators.messages import decode_messages
@@ -51,6 +53,12 @@ class Stream:
         """A place for a table that belongs to the job's progress, and goes with its checkpoint."""
         return f"{self.checkpoint_path}/{name}"
 
+    def watermark(self, write: WriteId) -> Column:
+        """The watermark of a batch, as Spark has recorded it in the checkpoint before it runs."""
+        entry = Location(self.spark, f"{self.checkpoint_path}/offsets/{write.sequence}")
+        settings = json.loads(entry.read_bytes().splitlines()[1])
+        return F.timestamp_millis(F.lit(settings["batchWatermarkMs"]))
+
     def append_to(self, rows: DataFrame, path: str) -> StreamingQuery:
         """Append rows to a Parquet folder through Spark's own exactly-once file sink."""
         return self._writer(rows).start(path, "parquet")
@@ -70,7 +78,9 @@ class Stream:
 
         return self._writer(rows).outputMode(output_mode).foreachBatch(with_write_id).start()
 
-    def update(self, table: KeyedTable, updates: DataFrame, apply: BatchHandler) -> StreamingQuery:
+    def update(
+        self, table: KeyedTable | AppendTable, updates: DataFrame, apply: BatchHandler
+    ) -> StreamingQuery:
         """Have ``apply`` write each batch of a stateful stream's updates to the table, once."""
 
         def apply_once(batch: DataFrame, write: WriteId) -> None:

@@ -5,6 +5,9 @@ The messages, broken ones included, are made up for the tests.
 
 from __future__ import annotations
 
+from hashlib import sha1
+from pathlib import Path
+
 import pytest
 
 from railhouse.plans import batch, maintenance
@@ -15,7 +18,17 @@ from railhouse.schemas import QUALITY, STANDARD
 from railhouse.sources.files import Location
 from railhouse.sources.tables import MissingTableError, WriteId
 from railhouse.sources.zones import ZonePaths, landing_table
-from tests.builders import add_to_log, at, log_record, messages, stop, train, tuples
+from tests.builders import (
+    add_to_log,
+    at,
+    log_record,
+    messages,
+    stop,
+    stored_row,
+    train,
+    tuples,
+    write_table,
+)
 from tests.failures import MadeUpFailure, failing_commit
 
 
@@ -115,6 +128,20 @@ def test_a_merge_says_what_it_did_to_each_id(spark, zones):
     assert changed == ["inserted", "unchanged", "updated"]
 
 
+def test_a_later_merge_finds_adopted_rows_whose_fields_belie_their_id(spark, log, paths, zones):
+    def adopted(station, **fields):
+        key = f"7_{station}_2024-04-02T05:00:00.000Z_DEPARTURE".encode()
+        return stored_row(7, station, "DEPARTURE", 300, train_travel_id=sha1(key).hexdigest()) | fields
+
+    rows = adopted("A"), adopted("B", scheduled_time=None), adopted("C", scheduled_time=at(9000))
+    write_table(Path(paths.standard, "old.parquet"), rows, STANDARD)
+    batch.run_batch(spark, log, paths)
+    report = messages(spark, train(7, stop("A"), stop("B"), stop("C")))
+    batch.merge_latest(report, zones.standard, WriteId())
+    stored = zones.standard.read().where("train_number = 7")
+    assert tuples(stored, "station_short_code", "train_version") == [("A", 1), ("B", 1), ("C", 1)]
+
+
 def test_incremental_runs_take_each_message_once(spark, log, paths, zones, tmp_path):
     progress = str(tmp_path / "progress")
     with failing_commit(paths.standard), pytest.raises(MadeUpFailure):
@@ -130,40 +157,40 @@ def test_incremental_runs_take_each_message_once(spark, log, paths, zones, tmp_p
 
 
 def test_only_the_copies_that_are_missing_get_landed(spark, log, paths, zones, tmp_path):
-    assert maintenance.land_missing(spark, log, paths.landing).count() == 3
+    assert maintenance.land_missing(spark, log, paths).count() == 3
     add_to_log(tmp_path / "log", log_record(3, "broken", minute=30), log_record(4, None))
-    landed = maintenance.land_missing(spark, log, paths.landing)
+    landed = maintenance.land_missing(spark, log, paths)
     assert tuples(landed) == [(at(0), None), (at(30), "broken")]
-    assert maintenance.land_missing(spark, log, paths.landing).isEmpty()
+    assert maintenance.land_missing(spark, log, paths).isEmpty()
 
 
 def test_a_compacted_zone_is_a_landing_zone_by_day(spark, log, paths, zones, tmp_path):
     for _ in range(2):
         batch.run_batch(spark, log, paths, stop_before_merge=True)
     target = tmp_path / "compact"
-    compacted = maintenance.compact_landing(spark, paths.landing, str(target))
+    compacted = maintenance.compact_landing(spark, paths, str(target))
     assert tuples(compacted, "copies") == [(2,)] * 3
     assert (target / "message_day=2024-04-02").is_dir()
     assert tuples(landing_table(spark, str(target)).read()) == tuples(zones.landing.read())[::2]
     with pytest.raises(FileExistsError):
-        maintenance.compact_landing(spark, paths.landing, str(target))
+        maintenance.compact_landing(spark, paths, str(target))
 
 
 def test_a_purge_deletes_withdrawn_stops_and_a_rebuild_restores_them(spark, log, paths, zones):
     batch.run_batch(spark, log, paths)
     merged = zones.standard.read()
-    withdrawn = maintenance.purge_withdrawn(spark, paths.standard)
+    withdrawn = maintenance.purge_withdrawn(spark, paths)
     assert tuples(withdrawn, "station_short_code", "current_message") == [("BBB", at(20))]
     assert tuples(zones.standard.read()) == tuples(merged.where("!(station_short_code <=> 'BBB')"))
-    assert maintenance.purge_withdrawn(spark, paths.standard).isEmpty()
-    maintenance.rebuild_standard(spark, paths.landing, paths.standard)
+    assert maintenance.purge_withdrawn(spark, paths).isEmpty()
+    maintenance.rebuild_standard(spark, paths)
     assert tuples(zones.standard.read()) == tuples(merged)
 
 
 def test_the_good_rows_of_a_message_pass_the_quarantine(spark, paths, zones, tmp_path):
     message = train(1, stop("AAA"), stop("BBB", kind=None, scheduledTime="soon"))
     log, quarantine = add_to_log(tmp_path / "log", log_record(0, message)), str(tmp_path / "bad")
-    rejected = maintenance.standardize_with_quarantine(spark, log, paths.standard, quarantine)
+    rejected = maintenance.standardize_with_quarantine(spark, log, paths, quarantine)
     assert tuples(rejected, "scheduled_time", "reasons") == [
         ("soon", "missing_row_type,bad_scheduled_time")
     ]

@@ -54,14 +54,18 @@ def test_maintenance_and_derived_tables(spark, railhouse, tmp_path, capsys):
         "quarantine --log @log --zones @zones --target @rejected",
         "rebuild --zones @zones",
         "purge --zones @zones",
-        "superseded --table @zones/standard_zone.parquet",
+        "maintain --zones @zones --archives @archives --keep-landing-from 2024-04-03",
+        "star --zones @zones --target @star",
+        "timetable --zones @zones --target @timetable",
         "republish --zones @zones --log @refilled",
         "history --log @refilled --target @history",
         "drop-copies --log @refilled --target @distinct --checkpoint @seen --until-caught-up",
         "stream positions --source @distinct --target @live --checkpoint @state --until-caught-up",
     ):
         assert railhouse(line) == 0
-    assert capsys.readouterr().out.endswith("version-0000000001\n")
+    counts = "SELECT (SELECT count(*) FROM landing) AS l, count(*) AS s FROM standard"
+    assert main(["sql", counts, f"--zones={tmp_path}/zones", "--last-day=2024-04-02"], spark) == 0
+    assert "|  0|  2|" in capsys.readouterr().out
     assert ParquetLog(spark, str(tmp_path / "refilled")).read().count() == 1
     positions = positions_table(spark, str(tmp_path / "live")).read()
     assert tuples(positions, "next_station") == [("BBB",)]

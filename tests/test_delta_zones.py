@@ -8,12 +8,13 @@ from unittest.mock import Mock
 
 import pytest
 
+from railhouse.cli import main
 from railhouse.plans.batch import run_batch
 from railhouse.schemas import LANDING, STANDARD
 from railhouse.sources import delta
 from railhouse.sources.tables import WriteId
 from railhouse.sources.zones import ZonePaths
-from tests.builders import add_to_log, log_record, train, tuples
+from tests.builders import add_to_log, log_record, stop, train, tuples
 
 
 @pytest.fixture
@@ -45,10 +46,35 @@ def test_a_later_run_merges_just_its_own_rows(spark, api, paths, tmp_path):
         run_batch(spark, add_to_log(tmp_path / str(number), log_record(0, train(number))), paths)
     merge = api.forPath().alias().merge
     assert tuples(merge.call_args.args[0], "train_number") == [(2,)]
+    assert "stored.day" in str(merge.call_args.args[1])
+    assert Path(paths.standard, "day=2024-04-02").is_dir()
     upsert = merge().withSchemaEvolution().whenMatchedUpdateAll().whenNotMatchedInsertAll()
     upsert.execute.assert_called_once()
 
 
+def test_every_command_finds_the_zones_that_a_run_wrote(spark, api, paths, tmp_path):
+    journey = train(1, stop("AAA", 300), stop("BBB", 310, "ARRIVAL"))
+    add_to_log(tmp_path / "log", log_record(0, journey))
+    for line in (
+        "run --delta --log @log --zones @",
+        "query train_legs --delta --data @ --target @legs",
+        "query purge_withdrawn_stops --data @",
+        "republish --zones @ --log @refilled",
+        "land-missing --delta --zones @ --log @log",
+        "compact --zones @ --target @compact",
+        "rebuild --zones @",
+        "maintain --zones @ --archives @old --keep-landing-from 2025-01-01",
+        "maintain --zones @ --archives @old --keep-standard-from 2025-01-01",
+    ):
+        assert main([word.replace("@", f"{tmp_path}/") for word in line.split()], spark) == 0
+    written = ("legs", "compact", "old/landing_zone.delta", "old/standard_zone.delta")
+    assert [spark.read.parquet(f"{tmp_path}/{name}").count() for name in written] == [1, 1, 1, 2]
+    expired = spark.read.parquet(paths.landing).where(api.forPath().delete.call_args.args[0])
+    assert expired.count() == 1
+    api.forPath().alias().merge().whenMatchedDelete().execute.assert_called_once()
+    assert not list(tmp_path.glob("*_zone.parquet"))
+
+
 def test_without_delta_lake_the_error_says_what_is_needed(spark, paths, monkeypatch):
     monkeypatch.setitem(sys.modules, "delta.tables", None)
     with pytest.raises(RuntimeError, match="delta-spark"):

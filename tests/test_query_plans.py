@@ -8,11 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from railhouse.catalog import named_queries
+from railhouse.functions.times import Period
 from railhouse.operators.messages import stop_rows
 from railhouse.operators.skew import measured
 from railhouse.operators.standardize import standard_rows
+from railhouse.plans.analyst import run_sql
+from railhouse.plans.batch import run_batch
 from railhouse.sources.log import OffsetRange, ParquetLog
 from railhouse.sources.snapshot import Snapshot
+from railhouse.sources.zones import ZonePaths
+from tests.builders import DAY, add_to_log, at, log_record, stop, train, tuples
 
 QUERIES = named_queries()
 
@@ -61,10 +66,23 @@ def test_repeats_are_dropped_before_the_shuffle(spark, usual_data, plan):
 
 
 @pytest.mark.parametrize("name", ["train_run_summary", "train_legs"])
-def test_routes_take_one_shuffle_with_old_rows_dropped_before_it(spark, usual_data, plan, name):
-    text = plan(QUERIES[name](spark, usual_data))
-    assert text.count("Exchange") == 1
-    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", text)
+def test_routes_start_no_job_to_choose_their_plan(spark, usual_data, name):
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", name)
+    QUERIES[name](spark, usual_data)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    spark.range(1).collect()
+    assert tracker.getJobIdsForGroup(name) == []
+
+
+def test_only_the_folders_of_the_days_asked_for_are_read(spark, tmp_path, plan):
+    records = (log_record(n, train(n, stop(minute=1440 * n)), 1440 * n) for n in range(3))
+    paths = ZonePaths.under(str(tmp_path))
+    run_batch(spark, add_to_log(tmp_path / "log", *records), paths)
+    for zone in ("landing", "standard"):
+        rows = run_sql(spark, paths, f"SELECT message_timestamp FROM {zone}", Period(DAY, DAY))
+        assert re.search(rf"PartitionFilters: \[[^\]]*day#\d+ <= {DAY}", plan(rows))
+        assert tuples(rows) == [(at(0),)]
 
 
 def test_filters_and_columns_reach_the_standard_zone(spark, usual_data, plan):

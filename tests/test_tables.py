@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from pathlib import Path
 
 import pytest
 from hypothesis import given
@@ -14,7 +13,7 @@ from railhouse.layout import record
 from railhouse.operators.merge import incoming, stored, upsert
 from railhouse.schemas import DATE, LONG
 from railhouse.sources.files import Location
-from railhouse.sources.keyed import UNDATED, KeyedTable, superseded_folders
+from railhouse.sources.keyed import UNDATED, KeyedTable
 from railhouse.sources.tables import AppendTable, MissingTableError, WriteId
 from tests.builders import frame, tuples, write_table
 
@@ -102,18 +101,6 @@ def test_a_merge_rewrites_only_its_own_days(spark, keyed):
     assert tuples(keyed.read()) == [(1, MONDAY, 1), (2, TUESDAY, None), (3, None, 3)]
     assert keyed.changed_days() == [UNDATED.isoformat(), "2024-04-02"]
     assert keyed.read_stored(["2024-04-01"]).inputFiles() == monday_files
-    assert tuples(keyed.read_replaced()) == [(2, TUESDAY, 2)]
-
-
-def test_superseded_folders_are_those_that_no_new_reader_needs(spark, keyed):
-    def superseded():
-        return [Path(folder).name for folder in superseded_folders(spark, keyed.root.path)]
-
-    assert superseded() == []
-    keyed.merge(rows(spark, (2, TUESDAY, 0)), WriteId())
-    assert superseded() == ["day=2024-04-02"]
-    keyed.merge(rows(spark, (1, MONDAY, 0)), WriteId())
-    assert superseded() == ["version-0000000001"]
 
 
 def test_a_replayed_merge_does_not_undo_a_later_one(spark, keyed):
@@ -140,9 +127,9 @@ def test_replacing_some_days_cannot_wipe_out_another(spark, keyed):
         keyed.replace(rows(spark, (5, TUESDAY, 5)), WriteId(), ["2024-04-01"])
 
 
-def test_garbled_dates_share_one_folder(spark, keyed):
+def test_distant_dates_keep_their_own_days(spark, keyed):
     keyed.merge(rows(spark, (7, date(1924, 4, 1), 7), (8, date(9024, 4, 1), 8)), WriteId())
-    assert keyed.changed_days() == [UNDATED.isoformat()]
+    assert keyed.changed_days() == ["1924-04-01", "9024-04-01"]
     assert keyed.read().count() == 4
 
 
@@ -152,15 +139,17 @@ def test_a_single_parquet_file_is_a_table(spark, tmp_path):
 
 
 @pytest.mark.parametrize("in_place", [True, False])
-def test_adopted_rows_are_found_under_any_day_and_never_changed(spark, tmp_path, in_place):
+def test_adopted_rows_are_copied_once_and_never_read_again(spark, tmp_path, in_place):
     adopted = tmp_path / ("table" if in_place else "elsewhere") / "old.parquet"
     write_table(adopted, as_fields([(1, MONDAY, 1), (2, MONDAY, 2), (3, None, 3)]), SCHEMA)
     original, table = adopted.read_bytes(), keyed_table(spark, tmp_path / "table")
     if not in_place:
         table.start_from(str(adopted))
     table.merge(rows(spark, (1, TUESDAY, 10)), WriteId())
-    table.merge(rows(spark, (2, TUESDAY, 20)), WriteId())
-    assert tuples(table.read()) == [(1, TUESDAY, 10), (2, TUESDAY, 20), (3, None, 3)]
+    assert adopted.read_bytes() == original
+    # Deliberately corrupted for the test: any later read of the file would fail.
+    adopted.write_bytes(b"no Parquet")
+    table.merge(rows(spark, (2, MONDAY, 20), (3, TUESDAY, 30)), WriteId())
+    assert tuples(table.read()) == [(1, TUESDAY, 10), (2, MONDAY, 20), (3, TUESDAY, 30)]
     table.replace(rows(spark, (4, MONDAY, 4)), WriteId())
     assert tuples(table.read()) == [(4, MONDAY, 4)]
-    assert adopted.read_bytes() == original

@@ -9,6 +9,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from railhouse.functions.search import count_reached
 from railhouse.operators.columns import unused_name
 
 _SAMPLES_PER_RANGE = 50
@@ -27,17 +28,6 @@ def _range_starts(rows: DataFrame, key: Column) -> list[int]:
     return sorted(row.key for row in sample)[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]
 
 
-def _range_of(key: Column, starts: Sequence[int]) -> Column:
-    """How many of the sorted ``starts`` the key has reached, by binary search; 0 for null."""
-    steps = _constant([2**power for power in reversed(range(len(starts).bit_length()))])
-
-    def advance(reached: Column, step: Column) -> Column:
-        further = (reached + step).cast("int")
-        return F.when(F.get(_constant(starts), further - 1) <= key, further).otherwise(reached)
-
-    return F.aggregate(steps, F.lit(0), advance)
-
-
 def with_total_before(
     rows: DataFrame, name: str, amount: Column, id_column: str, tie_break: Column
 ) -> DataFrame:
@@ -49,7 +39,7 @@ def with_total_before(
     """
     key, part = F.col(id_column), unused_name(rows, "range")
     starts = _range_starts(rows, key)
-    ranged = rows.withColumn(part, _range_of(key, starts))
+    ranged = rows.withColumn(part, count_reached(_constant(starts), key))
     totals = dict(ranged.groupBy(part).agg(F.sum(amount)).collect())
     carried = list(accumulate((totals.get(index) or 0 for index in range(len(starts))), initial=0))
 

@@ -107,8 +107,8 @@ class _Scanner:
         spans: list[list[Span]] = [[] for _ in range(len(texts))]
         for kind, (pattern, group, length) in _FORMS.items():
             for row, matches in _matches(texts, pattern):
-                secrets = (found.span(group) for found in matches)
-                spans[row] += [(kind, start, end) for start, end in secrets if end - start >= length]
+                long_enough = (found for found in matches if len(found[group]) >= length)
+                spans[row] += [(kind, *found.span(group)) for found in long_enough]
         for row, candidates in _matches(texts, self._candidate):
             spans[row] += self._random_spans(candidates, spans[row])
         for found in spans:

@@ -204,9 +204,8 @@ def top_inner_products(
 
     stripes = candidate_blocks // _BLOCKS_PER_STRIPE + 1
     striped = offered.withColumn("stripe", F.pmod(F.xxhash64("ids"), F.lit(stripes)))
-    for_each_block = striped.select(
-        "ids", "vectors", "stripe", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
-    )
+    block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
+    for_each_block = striped.select("ids", "vectors", "stripe", block)
 
     def tiles(floors: DataFrame) -> DataFrame:
         for_each_stripe = asking.join(floors, "block").select(

@@ -27,7 +27,7 @@ def read_back(spark, rows: list[tuple], **options) -> list[tuple]:
 
 
 def test_each_reply_gets_all_earlier_turns_and_is_alone_trainable(spark):
-    said = [("user", "😀?"), ("assistant", "é<c>"), ("user", "and"), ("assistant", "no"), ("user", "")]
+    said = zip(["user", "assistant"] * 3, ["😀?", "é<c>", "and", "no", ""])
     turns = table(spark, [(1, n, *turn) for n, turn in enumerate(said)][::-1], TURNS)
     first = "<a>user<b>😀?<c><a>assistant<b>é<\\c><c>"
     second = first + "<a>user<b>and<c><a>assistant<b>no<c>"

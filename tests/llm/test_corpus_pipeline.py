@@ -20,14 +20,16 @@ from tests.llm.corpus import (
 ITEM = prose(5000, 30)
 CLEAN = [(n, prose(n, 100), ("big", "big", "big", "a", None)[n % 5]) for n in range(150)]
 JUNK = [(n, junk(n, 100), "big") for n in range(200, 260)]
-ODD = [(300, None, "a"), (301, "", None), (None, prose(302, 100), "a"), (303, prose(303, 99_000), "z")]
+LONG = (303, prose(303, 99_000), "z")
+ODD = [(300, None, "a"), (301, "", None), (None, prose(302, 100), "a"), LONG]
 COPIES = [CLEAN[0], (400, CLEAN[1][1], "a"), (401, CLEAN[2][1] + " Bade figo.", "a")]
 LEAK = (500, f"{prose(500, 40)} {ITEM} {prose(501, 30)}", "big")
 
 
 def write_folder(spark, folder, docs: list[tuple], labels: list[tuple], items: list[tuple]) -> str:
+    documents = with_clashing_columns(table(spark, docs, SOURCED))
     tables = {
-        "documents": with_clashing_columns(table(spark, docs, SOURCED)).withColumn("slot", F.lit("")),
+        "documents": documents.withColumn("slot", F.lit("")),
         "labels": table(spark, labels, "doc_id bigint, quality int"),
         "benchmark": table(spark, items, "item_id bigint, text string"),
     }

@@ -71,7 +71,8 @@ def test_clean_and_odd_rows_stay_unchanged(spark):
     halves = [(6, "Name the longest"), (7, "river in Peru.")]
     clean = [(2, None), (3, ""), (4, prose(4)), (4, prose(4)), *halves]
     docs = with_clashing_columns(table(spark, [(1, SHORT), (1, SHORT), (None, SHORT), *clean]))
-    kept = drop_contaminated(docs.coalesce(1), with_clashing_columns(table(spark, BENCHMARK, ITEMS)))
+    benchmark = with_clashing_columns(table(spark, BENCHMARK, ITEMS))
+    kept = drop_contaminated(docs.coalesce(1), benchmark)
     rows = kept.collect()
     assert in_order(row[:2] for row in rows) == clean
     assert kept.columns == docs.columns and keeps_clashing_columns(rows)

@@ -111,7 +111,8 @@ def test_the_threshold_and_the_definition_of_words(spark):
 
 
 def test_one_row_of_each_group_stays_among_null_and_repeated_ids(spark):
-    rows = [(1, "a b"), (1, "a b"), (2, "A B"), (2, "c"), (3, "c"), (None, "a b"), (4, None), (5, "")]
+    rows = [(1, "a b"), (1, "a b"), (2, "A B"), (2, "c"), (3, "c")]
+    rows += [(None, "a b"), (4, None), (5, "")]
     docs = with_clashing_columns(table(spark, rows))
     kept = drop_near_duplicates(docs)
     found = kept.collect()

@@ -23,7 +23,8 @@ TRUTH = [(n, int(n % 4 > 0)) for n in range(240)]
 @pytest.fixture(scope="module")
 def model(spark):
     docs = table(spark, [*TRAINING, TRAINING[0], (None, "no id"), (500, None)])
-    labels = table(spark, [*TRUTH, (0, 1), (None, 1), (1, None), (2, 7), (999, 0), (500, 0)], LABELS)
+    odd_labels = [(0, 1), (None, 1), (1, None), (2, 7), (999, 0), (500, 0)]
+    labels = table(spark, TRUTH + odd_labels, LABELS)
     return fit_quality_model(with_clashing_columns(docs), with_clashing_columns(labels))
 
 

@@ -21,7 +21,8 @@ def plain_rule(url: str | None) -> tuple[str, str, str | None]:
     fitting = [
         rule
         for rule in queries.URL_RULES
-        if f".{host}".endswith("." + rule.split("/")[0]) and path.startswith(rule[rule.index("/") :])
+        if f".{host}".endswith("." + rule.split("/")[0])
+        and path.startswith(rule[rule.index("/") :])
     ]
     return host, path, max(fitting, key=len, default=None)
 

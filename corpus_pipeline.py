@@ -7,6 +7,8 @@ only the last one adds any. Whole texts count, however long, and no documents gi
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from railhouse.llm.decontamination import drop_contaminated
@@ -14,9 +16,10 @@ from railhouse.llm.mixing import apply_mix, cyclic_weights, plan_mix
 from railhouse.llm.near_duplicates import drop_near_duplicates
 from railhouse.llm.quality import drop_low_quality
 from railhouse.llm.queries import SHARDS, SOURCE_WEIGHTS, quality_model, read_table
-from railhouse.llm.sharding import assign_shards
+from railhouse.llm.sharding import assign_shards, write_shards
 from railhouse.operators.skew import spread
 from railhouse.scratch import as_table
+from railhouse.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +56,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, null or repeated too, its own ``shard`` and ``slot``, replacing any it has."""
+    """Give every row, null or repeated too, its own ``shard`` and ``slot`` in place of any."""
     return assign_shards(docs, SHARDS)
 
 
@@ -72,3 +75,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = as_table(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder that holds documents, labels and benchmark")
+    parser.add_argument("target", help="new folder for the shards")
+    options = parser.parse_args()
+    write_shards(run(build_session("corpus-pipeline"), options.tables), options.target)
+
+
+if __name__ == "__main__":
+    main()

@@ -19,8 +19,8 @@ fractions AS (
     SELECT
         *,
         greatest(later.planned - earlier.planned, 1) AS span,
-        earlier.actual * span
-            + (later.actual - earlier.actual) * (epoch_us(scheduled_time) - earlier.planned) AS scaled
+        epoch_us(scheduled_time) - earlier.planned AS passed,
+        earlier.actual * span + (later.actual - earlier.actual) * passed AS scaled
     FROM neighbours
     WHERE actual_time IS NULL AND earlier IS NOT NULL AND later IS NOT NULL
 )

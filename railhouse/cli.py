@@ -7,6 +7,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -179,14 +180,15 @@ def _deliver(spark: SparkSession, compute: Callable[[], DataFrame], target: str
 def _sql(spark: SparkSession, options: Namespace) -> None:
     """Run SQL over the views landing, quality and standard, and show or store the result."""
     zones, period = _zones(spark, options), Period(options.first_day, options.last_day)
-    _deliver(spark, lambda: analyst.run_sql(spark, zones, options.statement, period), options.target)
+    compute = partial(analyst.run_sql, spark, zones, options.statement, period)
+    _deliver(spark, compute, options.target)
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Show the first rows of a named query, or store all of them as Parquet."""
     if options.delta and not ZonePaths.found_under(spark, options.data).delta:
         raise MissingTableError(f"No Delta zones at {options.data}")
-    _deliver(spark, lambda: named_queries()[options.name](spark, options.data), options.target)
+    _deliver(spark, partial(named_queries()[options.name], spark, options.data), options.target)
 
 
 def _summary(function: Callable) -> str:

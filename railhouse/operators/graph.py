@@ -35,16 +35,16 @@ def _least_neighbours(edges: DataFrame, *more: Column) -> DataFrame:
     return edges.groupBy("src").agg(F.least("src", F.min("dst")).alias("least"), *more)
 
 
-def _surveyed(links: DataFrame) -> tuple[DataFrame, bool]:
+def _inspect(links: DataFrame) -> tuple[DataFrame, bool]:
     """Each node's least neighbour, stored, and whether the links are nothing but stars.
 
     They are if no node that has a smaller neighbour has any other, which the same job finds out.
     """
     is_inner = ((F.min("dst") < F.col("src")) & (F.count("*") > 1)).alias("is_inner")
-    survey = Observation()
+    counts = Observation()
     nodes = _least_neighbours(_both_ways(links), is_inner)
-    least = as_table(nodes.observe(survey, F.count_if("is_inner").alias("inner")).drop("is_inner"))
-    return least, not survey.get["inner"]
+    least = as_table(nodes.observe(counts, F.count_if("is_inner").alias("inner")).drop("is_inner"))
+    return least, not counts.get["inner"]
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return lookup_join(rows, broadcast_if_small(least, lookup_bytes), ["src"])
 
     while lookup_bytes:
-        least, is_final = _surveyed(links)
+        least, is_final = _inspect(links)
         if is_final:
             break
         # Links point downward, so each is rewired to the least neighbour of its lower end.

@@ -28,4 +28,5 @@ FROM standard_zone AS stop
 LEFT JOIN station_codes ON station_codes.station_short_code = stop.station_short_code
 LEFT JOIN countries ON countries.station_short_code = stop.station_short_code
 LEFT JOIN operators ON operators.operator_short_code = stop.operator_short_code
-LEFT JOIN runs ON runs.train_number = stop.train_number AND runs.departure_date = stop.departure_date
+LEFT JOIN runs
+    ON runs.train_number = stop.train_number AND runs.departure_date = stop.departure_date

@@ -1,4 +1,4 @@
-"""The standard zone as a star schema for reporting: stops, and their stations, operators and runs."""
+"""A star schema for reporting: stops with their stations, operators and runs."""
 
 from __future__ import annotations
 

@@ -89,8 +89,7 @@ class KeyedTable(ParquetTable):
         """Make ``rows`` the content of the given days, or of the whole table."""
         version = self._version()
         if not version.holds(write):
-            whole = _Version(version.number, writers=version.writers)
-            self._store(whole if days is None else version, rows, write, days or [])
+            self._store(version, rows, write, days)
 
     def merge(
         self,
@@ -110,7 +109,7 @@ class KeyedTable(ParquetTable):
 
         def store(days: Collection[str] | None) -> None:
             rows = upsert(self._rows(version, days).drop(DAY), source, self.key, replace_if)
-            self._store(version, rows if keep_if is None else rows.where(keep_if), write, days or [])
+            self._store(version, rows if keep_if is None else rows.where(keep_if), write, days)
 
         if not self.exists():
             store(None)
@@ -124,7 +123,7 @@ class KeyedTable(ParquetTable):
         if not version.holds(write):
             days, keys = self._days_to_rewrite(version, rows), measured(rows.select(*self.key))
             remaining = self._rows(version, days).join(keys, self.key, "left_anti")
-            self._store(version, remaining, write, days or [])
+            self._store(version, remaining, write, days)
 
     def _version(self) -> _Version:
         name = self.root.last_name(f"{_VERSION}=*")
@@ -148,9 +147,9 @@ class KeyedTable(ParquetTable):
         return self._load_partitions(folders, schema).drop(_VERSION)
 
     def _store(
-        self, previous: _Version, rows: DataFrame, write: WriteId, days: Collection[str]
+        self, previous: _Version, rows: DataFrame, write: WriteId, days: Collection[str] | None
     ) -> None:
-        number = previous.number + 1
+        number, days = previous.number + 1, previous.days if days is None else days
         with (self.root / _folder_name(number)).staged() as draft:
             dated = rows.select(*self.schema.names, self._day)
             # Rebalancing splits a large day over many tasks and gives a small day a single file.

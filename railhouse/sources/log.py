@@ -103,7 +103,7 @@ class ParquetLog:
         self._last_write = write
 
     def _ends_of_partitions(self) -> Offsets:
-        """The offset after each one's last. A running publisher looks only at its own last write."""
+        """The offset after each one's last. A running publisher reads only its last write."""
         if not self._table.exists():
             return {}
         last = self._last_write

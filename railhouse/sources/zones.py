@@ -97,7 +97,7 @@ class ZonePaths:
 
     @classmethod
     def found_under(cls, spark: SparkSession, root: str) -> ZonePaths:
-        """The zones in a folder, in the format that they were written in; Parquet if it has none."""
+        """The zones in a folder, in the format that they were written in; else as Parquet."""
         return cls.under(root, Location(spark, root).last_name("*_zone.delta") is not None)
 
     def open(self, spark: SparkSession) -> Zones:

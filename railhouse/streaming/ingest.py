@@ -95,9 +95,9 @@ def start_dropping_recent_copies(
 ) -> StreamingQuery:
     """Pass on each message unless a copy passed within ``horizon``, by the messages' timestamps.
 
-    Unlike the clock on the wall, these bound the state while a backlog is worked off, too. A message
-    that is a horizon behind the newest of earlier batches cannot be checked any more. Spark would
-    drop it, so it is taken from an unchecked branch of the stream and passed on.
+    Unlike the clock on the wall, these bound the state while a backlog is worked off, too. A
+    message that is a horizon behind the newest of earlier batches cannot be checked any more. Spark
+    would drop it, so it is taken from an unchecked branch of the stream and passed on.
     """
     output = AppendTable(stream.spark, output_log_path, LOG)
     sent = F.timestamp_micros(to_micros(F.col("message_timestamp")))

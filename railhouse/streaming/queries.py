@@ -84,8 +84,8 @@ def stream_drop_resent_messages(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_dedupe_with_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the copies that follow within an hour, and count how often each value was passed on."""
-    time = F.col("message_timestamp")
-    partitions = OrderedGroups.of(Snapshot(spark, data_dir).log(), ["msg_partition"], ["msg_offset"])
+    log, time = Snapshot(spark, data_dir).log(), F.col("message_timestamp")
+    partitions = OrderedGroups.of(log, ["msg_partition"], ["msg_offset"])
     records = partitions.with_max_before("arrival", time).rows
     arriving = records.withColumn("arrival", to_micros(F.greatest("arrival", time)))
     path = _replay_into_scratch(arriving, "arrival", ingest.start_dropping_recent_copies)

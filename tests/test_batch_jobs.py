@@ -131,7 +131,8 @@ def test_a_merge_says_what_it_did_to_each_id(spark, zones):
 def test_a_later_merge_finds_adopted_rows_whose_fields_belie_their_id(spark, log, paths, zones):
     def adopted(station, **fields):
         key = f"7_{station}_2024-04-02T05:00:00.000Z_DEPARTURE".encode()
-        return stored_row(7, station, "DEPARTURE", 300, train_travel_id=sha1(key).hexdigest()) | fields
+        fields["train_travel_id"] = sha1(key).hexdigest()
+        return stored_row(7, station, "DEPARTURE", 300, **fields)
 
     rows = adopted("A"), adopted("B", scheduled_time=None), adopted("C", scheduled_time=at(9000))
     write_table(Path(paths.standard, "old.parquet"), rows, STANDARD)

@@ -21,7 +21,8 @@ def test_every_fact_finds_exactly_one_member_with_the_agreed_values(spark, any_d
 
     facts = spark.read.parquet(f"{path}/{FACTS}")
     for dimension in DIMENSIONS:
-        members = {row[0]: row[1:] for row in tuples(spark.read.parquet(f"{path}/dim_{dimension.name}"))}
+        stored = tuples(spark.read.parquet(f"{path}/dim_{dimension.name}"))
+        members = {row[0]: row[1:] for row in stored}
         assert len(set(members.values())) == len(members) and set(members[UNKNOWN]) == {None}
         assert {key for (key,) in tuples(facts, dimension.key)} | {UNKNOWN} == members.keys()
         assert not {*dimension.identity, *dimension.values} & set(facts.columns)

@@ -113,8 +113,8 @@ def test_routes_are_the_same_when_runs_are_split(spark, odd_data, monkeypatch, n
 def shuttle(spark):
     """One run of 32,000 rows round four stations: five minutes between them, one at each."""
     kinds = ("ARRIVAL", "DEPARTURE")
-    rows = (stored_row(1, "ABCD"[n // 2 % 4], kinds[n % 2], n // 2 * 6 + n % 2) for n in range(32_000))
-    return frame(spark, rows, STANDARD)
+    calls = (("ABCD"[n // 2 % 4], kinds[n % 2], n // 2 * 6 + n % 2) for n in range(32_000))
+    return frame(spark, (stored_row(1, *call) for call in calls), STANDARD)
 
 
 def test_a_long_route_is_cut_into_stretches_without_losing_a_leg(shuttle, monkeypatch):

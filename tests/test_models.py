@@ -126,7 +126,8 @@ def test_a_rare_category_is_suggested_where_it_is_well_supported(spark):
 
 def test_a_very_late_start_predicts_a_very_late_end(spark):
     def run(number, start, end, day=CUT_OFF - timedelta(1)):
-        for station, kind, minute, delay in (("A", "DEPARTURE", 0, start), ("B", "ARRIVAL", 9, end)):
+        ends = ("A", "DEPARTURE", 0, start), ("B", "ARRIVAL", 9, end)
+        for station, kind, minute, delay in ends:
             observed = {"actual_time": at(minute + delay), "difference_in_minutes": delay}
             yield stored_row(number, station, kind, minute, departure_date=day, **observed)
 

@@ -48,7 +48,8 @@ def test_split_elements_are_the_same_json_values(spark, arrays):
 
 
 def test_numbers_keep_all_their_digits(spark):
-    numbers = ["0.12345678901234567890123", "12345678901234567890.5", "1e400", "-1.50E-3", "9" * 1200]
+    numbers = ["0.12345678901234567890123", "12345678901234567890.5", "1e400"]
+    numbers += ["-1.50E-3", "9" * 1200]
     bodies = [f'[{n}, {{"a": [{n} ,7], "1.5,": "x\\"2.5]"}}, "{n}", {n}]' for n in numbers]
     exact = partial(json.loads, parse_float=Decimal)
     split = evaluate(spark, split_array(F.col("text")), bodies)

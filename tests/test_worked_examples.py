@@ -35,8 +35,9 @@ def result(spark, tmp_path):
 
 
 def _row(kind, number, station, minute, late, more):
-    seen = {} if late is None else {"actual_time": at(minute + late), "difference_in_minutes": int(late)}
-    return stored_row(number, station, kind, minute, **(seen | more))
+    if late is not None:
+        more |= {"actual_time": at(minute + late), "difference_in_minutes": int(late)}
+    return stored_row(number, station, kind, minute, **more)
 
 
 def arrives(number, station, minute, late=None, **more):
@@ -152,7 +153,8 @@ def test_journeys_start_at_four_and_change_in_five_minutes(result):
     rows = [departs(n, *ride[:2]) for n, ride in enumerate(rides)]
     rows += [arrives(n, *ride[2:]) for n, ride in enumerate(rides)]
     reached = {"A": 250, "B": 270, "C": MIDNIGHT + 1, "D": 410}
-    assert result("earliest_arrivals_from_hub", rows) == [(DAY, s, at(m)) for s, m in reached.items()]
+    expected = [(DAY, station, at(minute)) for station, minute in reached.items()]
+    assert result("earliest_arrivals_from_hub", rows) == expected
     assert result("fastest_times_from_hub", rows)[:2] == [("A", 600, 1), ("B", 661, 2)]
 
 

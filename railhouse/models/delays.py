@@ -21,6 +21,7 @@ from railhouse.schemas import RUN
 from railhouse.scratch import checkpoint
 
 _GAIN_PENALTY, _LATENESS_PENALTY = 20.0, 10.0
+_USUAL_ERROR_MINUTES = 2.0
 
 
 def _timetable_categories() -> dict[str, Column]:
@@ -58,8 +59,8 @@ def forecast_final_delay(standard: DataFrame, cut_off: date) -> DataFrame:
 
     prediction = F.lit(0.0)
     if examples := training.count():
-        labelled = training.withColumn("label", F.col("final_delay") - start)
-        model = fit_robust_regression(with_features(labelled, *features), _GAIN_PENALTY / examples)
+        gains = with_features(training, *features).withColumn("label", F.col("final_delay") - start)
+        model = fit_robust_regression(gains, _GAIN_PENALTY / examples, _USUAL_ERROR_MINUTES)
         later = model.transform(with_features(later, *features))
         prediction = start + F.col("prediction")
     return later.select(*RUN, "start_delay", "final_delay", prediction.alias("predicted_delay"))

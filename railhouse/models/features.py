@@ -15,6 +15,7 @@ from railhouse.scratch import scratch_folder
 
 FEATURE_SLOTS = 2**14
 ITERATIONS = 20
+_REWEIGHTINGS = 2
 
 
 def with_features(
@@ -48,5 +49,18 @@ def fit_classifier(examples: DataFrame, penalty: float) -> Model:
     return _fit(LogisticRegression(), examples, penalty)
 
 
-def fit_robust_regression(examples: DataFrame, penalty: float) -> Model:
-    return _fit(LinearRegression(loss="huber"), examples, penalty)
+def fit_robust_regression(examples: DataFrame, penalty: float, usual_error: float) -> Model:
+    """A regression under a Huber loss: beyond ``usual_error``, an error's pull no longer grows.
+
+    It is found by least squares, reweighted by the errors of the fit before and at first by those
+    of the median. Spark's own Huber solver needs far more passes on such sparse features.
+    """
+    error = F.abs(F.col("label") - F.col("prediction"))
+    weight = usual_error / F.greatest(error, F.lit(usual_error))
+    (median,) = examples.approxQuantile("label", [0.5], 0.001)
+    fitted = examples.withColumn("prediction", F.lit(median))
+    for _ in range(_REWEIGHTINGS):
+        weighted = fitted.withColumn("weight", weight).drop("prediction")
+        model = _fit(LinearRegression(weightCol="weight"), weighted, penalty)
+        fitted = model.transform(examples)
+    return model

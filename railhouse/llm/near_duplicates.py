@@ -30,9 +30,9 @@ from railhouse.operators.columns import unused_name
 from railhouse.operators.skew import lookup_join, measured
 from railhouse.scratch import as_table
 
-# Pivots per bucket in the first passes, and in all later ones. Spark picks up to 1,000 top rows
-# of a group before the shuffle.
-_FIRST_PIVOTS, _MOST_PIVOTS = (1, 32), 1000
+# Pivots from outside a bucket's largest group, in the first passes and in all later ones. Spark
+# picks up to 1,000 top rows of a group before the shuffle.
+_FIRST_PIVOTS, _MOST_PIVOTS = (10, 100), 1000
 
 
 @dataclass(frozen=True)
@@ -130,32 +130,44 @@ def _by_rare_shingles(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _still_open(entries: DataFrame, groups: DataFrame, similarity: Similarity) -> DataFrame:
-    """The entries that could link within a bucket that spans several groups."""
+    """The entries that could link within a bucket that spans several groups.
+
+    The smaller node of a link has room for a partner of its own size, and the larger has room for
+    the smallest such node.
+    """
+    room, size = F.col("room"), F.col("size")
     grouped = _with_component(entries, groups)
     parts = grouped.groupBy("bucket", "component").agg(
-        F.count("*").alias("members"), F.min("size").alias("least_size")
+        F.count("*").alias("members"),
+        F.min(F.when(similarity.is_reached(room, size, size), size)).alias("least_size"),
     )
     buckets = parts.groupBy("bucket").agg(
         F.count("*").alias("groups"),
         F.min("least_size").alias("least_size"),
         F.max(F.struct("members", "component")).component.alias("largest"),
     )
-    could_link = similarity.is_reached(F.col("room"), F.col("size"), F.col("least_size"))
     is_outsider = (F.col("component") != F.col("largest")).alias("is_outsider")
-    mixed = lookup_join(grouped, buckets.where(F.col("groups") > 1), ["bucket"])
-    return mixed.where(could_link).select("bucket", "node", "size", "room", "component", is_outsider)
+    return (
+        lookup_join(grouped, buckets.where(F.col("groups") > 1), ["bucket"])
+        .where(similarity.is_reached(room, size, F.col("least_size")))
+        .select("bucket", "node", "size", "room", "component", is_outsider)
+    )
 
 
-def _pivots(entries: DataFrame, count: int) -> DataFrame:
-    """The most typical nodes inside and outside each bucket's largest group.
+def _pivots(entries: DataFrame, outsiders: int) -> DataFrame:
+    """The most typical node of each bucket's largest group, and some nodes outside that group.
 
-    The first are likeliest to draw others in. Using up the second closes the bucket.
+    The first is likeliest to draw others in. Using up the second closes the bucket.
     """
-    typical_first = Window.partitionBy("bucket", "is_outsider").orderBy(
-        F.col("size") - F.col("room"), "node", "size"
-    )
-    ranked = entries.withColumn("rank", F.row_number().over(typical_first))
-    return ranked.where(F.col("rank") <= count).drop("rank")
+    rarity = F.col("size") - F.col("room")
+    rank = F.row_number().over(Window.partitionBy("bucket").orderBy(rarity, "node", "size"))
+
+    def most_typical(among: Column, count: int) -> DataFrame:
+        ranked = entries.where(among).withColumn("rank", rank)
+        return ranked.where(F.col("rank") <= count).drop("rank")
+
+    is_outsider = F.col("is_outsider")
+    return most_typical(~is_outsider, 1).union(most_typical(is_outsider, outsiders))
 
 
 def _pairs(entries: DataFrame, pivots: DataFrame, similarity: Similarity) -> DataFrame:
@@ -237,5 +249,6 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         return single
     repeated = docs.join(measured(repeated_ids), same_id, "left_semi")
     hashed = repeated.withColumn(rank, F.xxhash64(F.struct("*").cast("string")))
-    ranked = hashed.withColumn(rank, F.row_number().over(Window.partitionBy("doc_id").orderBy(rank)))
+    by_hash = Window.partitionBy("doc_id").orderBy(rank)
+    ranked = hashed.withColumn(rank, F.row_number().over(by_hash))
     return single.union(ranked.where(F.col(rank) == 1).drop(rank))

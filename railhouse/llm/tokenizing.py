@@ -3,24 +3,35 @@
 from __future__ import annotations
 
 import os
-import struct
-from itertools import batched
+import re
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from railhouse.llm.arrays import from_binary, map_pieces, to_binary
+from railhouse.llm.arrays import map_pieces, mix, offsets_of, to_binary
 from railhouse.llm.huffman import ID_TYPE
-from railhouse.llm.texts import readable
+from railhouse.llm.texts import Spans, as_bytes, lower_ascii, readable, words_of
 from railhouse.operators.skew import in_large_tasks
 
-# A task remembers the ids of so many words of up to so many characters. Others are encoded again.
-_REMEMBERED_WORDS, _REMEMBERED_LENGTH = 1_000_000, 32
-_TEXTS_PER_CALL = 128
+# A task remembers words of up to 24 bytes in 2 to this power slots, and up to so many of their ids.
+_SLOT_BITS, _REMEMBERED_IDS = 21, 2**23
+_KEY_BYTES = 24
+# By a word's length, the bits of its key that count: none for the last, which is too long.
+_KEY_MASKS = np.array(
+    [list((b"\xff" * length).ljust(_KEY_BYTES, b"\0")) for length in [*range(_KEY_BYTES + 1), 0]],
+    np.uint8,
+).view("<u8")
+# Latin, Greek and Cyrillic end here. No normal form merges two of their letters into one.
+_ALPHABETS_END = 0x530
+# Punctuation that belongs neither to contractions nor to special tokens.
+_IS_SIGN = bytes(byte in b'!"#$%&)*,.:;?' for byte in range(256))
+_TEXTS_PER_CALL = 256
+
+# All ids of several texts, and the offsets that part them.
+IdRows = tuple[np.ndarray, np.ndarray]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -28,47 +39,124 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _flat(rows: list[list[int]]) -> IdRows:
+    return np.fromiter(chain.from_iterable(rows), ID_TYPE), offsets_of(list(map(len, rows)))
+
+
+def _gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> IdRows:
+    """Stretches of an array, one after the other, and their offsets."""
+    offsets = offsets_of(lengths)
+    return values.take(np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])), offsets
+
+
+def _words_and_signs(data: np.ndarray, offsets: np.ndarray) -> Spans:
+    """The words, cut again wherever a sign follows a letter from a to z."""
+    starts, ends, _ = words_of(data, offsets)
+    signs = np.flatnonzero(np.frombuffer(data.tobytes().translate(_IS_SIGN), bool))
+    before = lower_ascii(data[signs - 1])
+    cuts = signs[(before >= ord("a")) & (before <= ord("z"))]
+    following = np.searchsorted(starts, cuts)
+    starts, ends = np.insert(starts, following, cuts), np.insert(ends, following - 1, cuts)
+    return Spans(starts, ends, np.searchsorted(starts, offsets))
+
+
 class _Encoder:
     """One task's tokenizer."""
 
-    def __init__(self, path: str, end_id: int, by_word: bool) -> None:
+    def __init__(self, path: str, end_id: int) -> None:
         # Spark runs a task on every core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._end_id, self._by_word = end_id, by_word
-        self._known: dict[str, bytes] = {}
+        self._end_id = end_id
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        ids, offsets = self._word_by_word(texts) if self._by_word else self._whole(texts)
+        ids, offsets = self._ids_of(texts)
         closed = np.insert(ids, offsets[1:], self._end_id)
         return to_binary(closed, offsets + np.arange(len(offsets)))
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [
-            struct.pack(f"<{len(encoding)}I", *encoding.ids)
+    def _ids_of(self, texts: pa.Array) -> IdRows:
+        return self._encode(texts.to_pylist())
+
+    def _encode(self, texts: list[str]) -> IdRows:
+        rows = [
+            encoding.ids
             for batch in batched(texts, _TEXTS_PER_CALL)
             for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
         ]
-
-    def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return from_binary(pa.array(self._encode(texts.to_pylist()), pa.large_binary()), ID_TYPE)
-
-    def _word_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self._known.get, distinct))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        has_room = len(self._known) < _REMEMBERED_WORDS
-        for place, ids in zip(new, self._encode([distinct[place] for place in new])):
-            encoded[place] = ids
-            if has_room and len(distinct[place]) <= _REMEMBERED_LENGTH:
-                self._known[distinct[place]] = ids
-        in_order = pa.array(encoded, pa.large_binary()).take(words.indices)
-        ids, word_offsets = from_binary(in_order, ID_TYPE)
-        return ids, word_offsets[split.offsets.to_numpy()]
+        return _flat(rows)
+
+
+class _WordEncoder(_Encoder):
+    """Gives the tokenizer only the words that are not in a hash table of their exact bytes."""
+
+    def __init__(self, path: str, end_id: int) -> None:
+        super().__init__(path, end_id)
+        self._keys = np.zeros((2**_SLOT_BITS, _KEY_BYTES // 8), np.uint64)
+        # Per slot, where its word's ids start and how many they are.
+        self._places = np.zeros((2**_SLOT_BITS, 2), np.int32)
+        self._ids, self._used = np.zeros(_REMEMBERED_IDS, ID_TYPE), 0
+        self._spellings = self._letter_spellings()
+        self._plain_word = re.compile(f"[{''.join(map(chr, self._spellings))}]+")
+
+    def _letter_spellings(self) -> dict[int, str]:
+        """What the tokenizer hands its model for each letter, where that leaves a word whole."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+
+        def prepared(text: str) -> list[str]:
+            normal = normalizer.normalize_str(text) if normalizer is not None else text
+            return [piece for piece, _ in splitter.pre_tokenize_str(normal)]
+
+        letters = filter(str.isalpha, map(chr, range(_ALPHABETS_END)))
+        alone = {letter: "".join(prepared(letter)) for letter in letters}
+        return {
+            ord(letter): spelling
+            for letter, spelling in alone.items()
+            if prepared(f"a{letter}a") == [alone["a"] + spelling + alone["a"]]
+        }
+
+    def _ids_of(self, texts: pa.Array) -> IdRows:
+        if self._used > _REMEMBERED_IDS:
+            self._keys[:], self._used = 0, 0
+        data, offsets = as_bytes(texts)
+        starts, ends, word_offsets = _words_and_signs(data, offsets)
+        lengths = ends - starts
+
+        # No word holds a space, so with spaces turned into zeros, padding tells the length too.
+        padded = np.concatenate([data ^ 0x20, np.zeros(_KEY_BYTES, np.uint8)])
+        keys = np.ndarray(len(data), f"V{_KEY_BYTES}", padded, strides=(1,))[starts].view("<u8")
+        keys = keys.reshape(-1, _KEY_BYTES // 8) & _KEY_MASKS.take(lengths, axis=0, mode="clip")
+        hashes = mix(keys[:, 0] + 3 * keys[:, 1] + 5 * keys[:, 2])
+        slots = (hashes >> (64 - _SLOT_BITS)).view(np.int64)
+        first, second, third = (self._keys.take(slots, axis=0) != keys).T
+        new = np.flatnonzero(first | second | third | (lengths > _KEY_BYTES))
+
+        places = self._places.take(slots, axis=0)
+        words = to_binary(*_gather(data, starts[new], lengths[new])).dictionary_encode()
+        distinct = words.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False)
+        places[new] = self._learn(distinct)[words.indices.to_numpy()]
+        self._keys[slots[new]], self._places[slots[new]] = keys[new], places[new]
+        ids, id_offsets = _gather(self._ids, *places.T)
+        return ids, id_offsets[word_offsets]
+
+    def _learn(self, words: np.ndarray) -> np.ndarray:
+        """Encode words, keep their ids, and return the places of those."""
+        places = np.empty((len(words), 2), np.int32)
+        is_plain = np.fromiter(map(bool, map(self._plain_word.fullmatch, words)), bool)
+        for chosen, encode in ((is_plain, self._encode_plain), (~is_plain, self._encode)):
+            ids, offsets = encode(words[chosen].tolist())
+            if self._used + len(ids) > len(self._ids):
+                self._ids = np.resize(self._ids, self._used + len(ids))
+            self._ids[self._used : self._used + len(ids)] = ids
+            places[chosen] = np.column_stack([self._used + offsets[:-1], np.diff(offsets)])
+            self._used += len(ids)
+        return places
+
+    def _encode_plain(self, words: list[str]) -> IdRows:
+        """Words of letters go straight to the model, as preparing them would take twice as long."""
+        split, spellings = self._tokenizer.model.tokenize, self._spellings
+        return _flat([[token.id for token in split(word.translate(spellings))] for word in words])
 
 
 def tokenize(docs: DataFrame, path: str, end_id: int, *, by_word: bool = False) -> DataFrame:
@@ -77,8 +165,9 @@ def tokenize(docs: DataFrame, path: str, end_id: int, *, by_word: bool = False)
     Every executor must be able to open ``path``. A null text counts as empty, no text is cut
     short, and no special tokens are added.
 
-    ``by_word`` is for tokenizers that split at white space and drop it. It gives the same ids
-    several times faster, as each task encodes a word only the first time that it meets it.
+    ``by_word`` is for tokenizers that drop white space and part punctuation from letters. It gives
+    the same ids several times faster, as a task remembers the words that it has encoded.
     """
-    ids = map_pieces(readable("text"), lambda: _Encoder(path, end_id, by_word), "binary")
-    return in_large_tasks(docs.select("doc_id", "text")).select(F.col("doc_id"), ids.alias("ids"))
+    encoder = _WordEncoder if by_word else _Encoder
+    ids = map_pieces(readable("text"), lambda: encoder(path, end_id), "binary")
+    return in_large_tasks(docs.select("doc_id", "text")).select("doc_id", ids.alias("ids"))

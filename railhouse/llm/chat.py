@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,11 +52,17 @@ class ChatTemplate:
             choices.append(rf"{re.escape(head)}(?=\\*+(?:{tails}))")
         return f"({'|'.join(choices)})"
 
+    def _replace(self, text: Column, pattern: str, replacement: str) -> Column:
+        """Most texts hold no first character of a control string, and are spared the pattern."""
+        heads = sorted({control[0] for control in self._controls})
+        may_match = reduce(or_, map(text.contains, heads))
+        return F.when(may_match, F.regexp_replace(text, pattern, replacement)).otherwise(text)
+
     def escape(self, text: Column) -> Column:
-        return F.regexp_replace(text, self._control_head, r"$1\\")
+        return self._replace(text, self._control_head, r"$1\\")
 
     def unescape(self, text: Column) -> Column:
-        return F.regexp_replace(text, rf"{self._control_head}\\", "$1")
+        return self._replace(text, rf"{self._control_head}\\", "$1")
 
     def render(self, turns: Column) -> Column:
         """An array of escaped ``role`` and ``text`` as one text."""
@@ -113,10 +121,11 @@ def expand_replies(
 ) -> DataFrame:
     """An example for each assistant turn among rows of ``conv_id``, ``turn``, ``role``, ``text``.
 
-    An example has ``conv_id``, ``n_turns``, and the ``text`` of all turns up to and including its
-    reply. Only the reply is trainable: the code points from ``loss_start`` to before ``loss_end``,
-    which take in its end marker if ``train_end_marker`` is set. With ``keep_unanswered``, a
-    conversation that does not end in a reply also gives its whole text, with an empty loss span.
+    An example has ``conv_id``, ``n_turns``, the ``text`` of all turns up to and including its
+    reply, and ``is_whole`` if no turn follows. Only the reply is trainable: the code points
+    from ``loss_start`` to before ``loss_end``, which take in its end marker if ``train_end_marker``
+    is set. With ``keep_unanswered``, a conversation that does not end in a reply also gives its
+    whole text, with an empty loss span.
 
     Null texts and roles count as empty, and null is a ``conv_id`` like any other. Turns are ordered
     by number, null last, then by role and text; repeated rows are each a turn. Nothing is cut
@@ -129,6 +138,7 @@ def expand_replies(
         F.col("n_turns").cast("bigint"),
         template.render(F.slice("turns", 1, F.col("n_turns"))).alias("text"),
         F.col("turns")[F.col("n_turns") - 1].alias("last"),
+        (F.col("n_turns") == F.size("turns")).alias("is_whole"),
     )
     is_reply = F.col("last.role") == ASSISTANT
     text_end = F.length("text").cast("bigint") - len(template.end)

@@ -150,23 +150,27 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     examples = expand_replies(turns, template, keep_unanswered=True)
     newline, parsed = F.lit("\n"), F.col("parsed")
     lines = F.transform(parsed, lambda turn: F.concat(turn.role, newline, turn.text, newline))
-    read_back = examples.withColumn("parsed", template.parse(F.col("text"))).select(
+    whole = template.parse(F.when(F.col("is_whole"), F.col("text")))
+    read_back = examples.withColumn("parsed", whole).select(
         "conv_id",
-        F.size(parsed).cast("bigint").alias("n_turns"),
+        "n_turns",
+        F.array_size(parsed).cast("bigint").alias("parsed_turns"),
         F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
         loss_text(template).alias("loss"),
         F.length("text").alias("chars"),
     )
     losses = F.sort_array(F.collect_list(F.struct("n_turns", "loss")))
     conversations = read_back.groupBy("conv_id").agg(
-        F.max(F.struct("n_turns", "turns_sha256")).alias("longest"),
+        F.max("parsed_turns").alias("n_turns"),
+        F.max("turns_sha256").alias("turns_sha256"),
         F.array_join(losses.loss, "").alias("loss"),
         F.sum("chars").alias("formatted_chars"),
         F.count("*").alias("n_examples"),
     )
     return conversations.select(
         "conv_id",
-        "longest.*",
+        "n_turns",
+        "turns_sha256",
         F.length("loss").cast("bigint").alias("loss_chars"),
         F.sha2("loss", 256).alias("loss_sha256"),
         "formatted_chars",

@@ -31,9 +31,10 @@ def test_each_reply_gets_all_earlier_turns_and_is_alone_trainable(spark):
     turns = table(spark, [(1, n, *turn) for n, turn in enumerate(said)][::-1], TURNS)
     first = "<a>user<b>😀?<c><a>assistant<b>é<\\c><c>"
     second = first + "<a>user<b>and<c><a>assistant<b>no<c>"
-    assert tuples(expand_replies(turns, SHORT)) == [(1, 2, first, 30, 35), (1, 4, second, 69, 71)]
+    expected = [(1, 2, first, False, 30, 35), (1, 4, second, False, 69, 71)]
+    assert tuples(expand_replies(turns, SHORT)) == expected
     closed = tuples(expand_replies(turns, SHORT, train_end_marker=True, keep_unanswered=True))
-    assert [text[start:end] for *_, text, start, end in closed] == ["é<\\c><c>", "no<c>", ""]
+    assert [text[start:end] for *_, text, _, start, end in closed] == ["é<\\c><c>", "no<c>", ""]
 
 
 def test_no_text_can_forge_a_turn_and_every_text_comes_back(spark):

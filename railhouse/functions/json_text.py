@@ -20,6 +20,8 @@ _INEXACT_NUMBER = (
     rf'\G((?:[^"\d-]++|{_STRING_LITERAL}|-?\d{{1,18}}+(?![\d.eE]))*+)'
     r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
 )
+# Found in any text with an array element that is neither an object nor null, and in few others.
+_STRAY_ELEMENT = rf'\[\s*+[^{{\]n]|[}}l]\s*+,\s*+(?:[^{{"n]|{_STRING_LITERAL}\s*+[,\]])'
 # The start of a string that would pass for an object without its quotes.
 _QUOTED_BRACE = r'"(?:\{|\\u007[bB])'
 
@@ -85,14 +87,17 @@ def parse_object(text: Column, json_schema: StructType, column_schema: StructTyp
     although Spark would keep those read before the break. Both kinds are flagged alike, so flagged
     texts, and only they, are read again with more care.
     """
-    schemas = _flagged(json_schema), _flagged(column_schema)
+    as_json, as_columns = _flagged(json_schema), _flagged(column_schema)
 
     def unless_flawed(parsed: Column) -> Column:
         flawed = parsed[_FLAWED_TEXT]
-        mended = _parse_by_element(flawed, *schemas)
-        return F.when(flawed.isNull(), parsed).when(~is_broken_object(flawed), mended)
+        result = F.when(flawed.isNull(), parsed).when(is_broken_object(flawed), None)
+        if any(map(_holds_objects, json_schema)):
+            mended = _parse_by_element(flawed, as_json, as_columns).cast(as_json)
+            result = result.when(flawed.rlike(_STRAY_ELEMENT), mended)
+        return result.otherwise(parsed)
 
-    return _with_value(F.from_json(text, schemas[0], _STRICT).cast(schemas[1]), unless_flawed)
+    return _with_value(F.from_json(text, as_json, _STRICT), unless_flawed).cast(as_columns)
 
 
 def _elements(text: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
@@ -53,9 +53,10 @@ def infer_field_types(messages: DataFrame) -> DataFrame:
     def typed(rows: DataFrame) -> DataFrame:
         return rows.groupBy("field_path").agg(_merged_type(F.bit_or("kinds")).alias("data_type"))
 
-    texts = typed(paths).where(F.col("data_type") == "string")
-    containers = paths.where(F.col("kinds").bitwiseAND(_CONTAINER_BITS) != 0)
-    mixed = containers.join(texts, "field_path", "left_semi")
+    kinds = F.col("kinds")
+    is_mixed = (kinds.bitwiseAND(_CONTAINER_BITS) != 0) & (F.bit_count(kinds) > 1)
+    merged = paths.withColumn("kinds", F.bit_or(kinds).over(Window.partitionBy("field_path")))
+    mixed = merged.where(is_mixed)
     # Ancestors are looked for only at the depths that have a mixed path, however deep others go.
     depths = mixed.agg(F.collect_set(depth)).first()[0]
     if not depths:

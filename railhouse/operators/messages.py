@@ -6,6 +6,7 @@ A *stop row* is one element of a train's timetable together with the train's own
 from __future__ import annotations
 
 from collections.abc import Collection
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,12 @@ def decode_messages(records: DataFrame) -> DataFrame:
     )
 
 
+@lru_cache(maxsize=64)
+def _parser(layout: MessageLayout) -> Column:
+    """Kept, as building it takes longer than parsing a small batch."""
+    return parse_object(F.col("json_value"), layout.json_schema, layout.column_schema)
+
+
 def parse_messages(
     messages: DataFrame,
     fields: Collection[str] | None = None,
@@ -41,9 +48,8 @@ def parse_messages(
     if fields is not None:
         layout = layout.only(fields)
     carried = [name for name in messages.columns if name != "json_value"]
-    parsed = parse_object(F.col("json_value"), layout.json_schema, layout.column_schema)
     # Behind a generator, the parser is not copied into each filter that uses one of its fields.
-    expanded = messages.select(*carried, F.inline(F.array(parsed)))
+    expanded = messages.select(*carried, F.inline(F.array(_parser(layout))))
     return expanded.select(*carried, *layout.column_schema.names)
 
 

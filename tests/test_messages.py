@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from hashlib import sha1
+from itertools import product
 
 import pytest
 from pyspark.sql.types import ArrayType
@@ -59,6 +61,18 @@ def test_an_element_that_is_no_object_costs_only_its_own_row(spark, fields):
     assert tuples(parse_messages(log, [TIMETABLE]).select(stop_count())) == [(3,)] * len(strays)
 
 
+def test_stops_survive_any_neighbours_in_any_spacing(spark):
+    timetables = list(product([stop("AAA"), None, -1.5, 'a", "b": ', False, []], repeat=3))
+    trains = [train(1, *elements, trainType="IC") for elements in timetables]
+    log = messages(spark, *(json.dumps(t, indent=[None, 1][n % 2]) for n, t in enumerate(trains)))
+    found = tuples(stop_rows(log), "msg_offset", "row_index", "station_short_code", "train_type")
+    assert found == [
+        (offset, index, "AAA" if isinstance(element, dict) else None, "IC")
+        for offset, elements in enumerate(timetables)
+        for index, element in enumerate(elements)
+    ]
+
+
 def test_a_cause_that_is_no_object_costs_only_itself(spark):
     delayed = stop("{A", causes=[7, {"categoryCode": "L"}], commercialTrack="4")
     stops = stop_rows(messages(spark, train(1, delayed, stop("BBB"))))

@@ -21,7 +21,7 @@ from railhouse.operators.standardize import standard_rows
 from railhouse.quality.report import CRITICAL_FIELDS, as_report, quality_counts
 from railhouse.schemas import MESSAGES, STOP_ID
 from railhouse.scratch import checkpoint
-from railhouse.sources.keyed import UNDATED, KeyedTable
+from railhouse.sources.keyed import KeyedTable
 from railhouse.sources.log import WHOLE_LOG, OffsetRange, open_log
 from railhouse.sources.tables import DAY, WriteId
 from railhouse.sources.zones import AppendZone, KeyedZone, ZonePaths
@@ -51,13 +51,14 @@ def merge_with_actions(messages: DataFrame, standard: KeyedTable, write: WriteId
     """Like :func:`merge_latest`, and say of each id whether it was inserted, updated or left."""
     latest, before = checkpoint(standard_rows(stop_rows(messages))), standard.read_stored()
     standard.merge(latest, write)
-    written = standard.read_stored(standard.changed_days()).join(latest, STOP_ID, "left_semi")
-    return merge_actions(within_reach(before, standard), written)
+    reach = within_last_merge(standard)
+    written = standard.read_stored().where(reach).join(latest, STOP_ID, "left_semi")
+    return merge_actions(before.where(reach), written)
 
 
-def within_reach(before: DataFrame, standard: KeyedTable) -> DataFrame:
-    """Of the rows stored before the latest merge, those in the folders that it could change."""
-    return before.where(F.col(DAY).cast("string").isin(str(UNDATED), *standard.changed_days()))
+def within_last_merge(standard: KeyedTable) -> Column:
+    """Whether a stored row's day is one that the latest merge rewrote."""
+    return ~F.col(DAY).cast("string").isin(standard.untouched_days())
 
 
 def run_batch(

@@ -14,7 +14,7 @@ from pyspark.sql.types import DataType
 from railhouse.functions.times import day_of
 from railhouse.layout import record
 from railhouse.operators.columns import no_rows
-from railhouse.plans.batch import run_batch, within_reach
+from railhouse.plans.batch import run_batch, within_last_merge
 from railhouse.quality.report import TOTAL
 from railhouse.schemas import DATE, INTEGER, LONG, STOP_ID, TEXT, TIME
 from railhouse.sources.files import Location
@@ -139,12 +139,11 @@ def run_day_by_day(
 ) -> DataFrame:
     """Work a backlog into Parquet zones, one run per day of arrival, and say what each run did."""
     zones, runs = zone_paths.open(spark), {}
-    standard = zones.standard
+    after = zones.standard.read_stored()
     for day, end in arrival_days(open_log(spark, log).read()).items():
-        before = standard.read_stored()
         run = Progress.load_or_begin(Location(spark, progress_path)).next_run
         messages = run_incremental(spark, log, zone_paths, progress_path, end)
-        merged_into = within_reach(before, standard), standard.read_stored(standard.changed_days())
-        report = zones.quality.read_write(run)
-        runs[day] = _FinishedRun(messages, report, *merged_into, standard.read())
+        before, after = after, zones.standard.read_stored()
+        report, reach = zones.quality.read_write(run), within_last_merge(zones.standard)
+        runs[day] = _FinishedRun(messages, report, before.where(reach), after.where(reach), after)
     return _statistics(spark, runs)

@@ -31,6 +31,8 @@ DEFAULTS = {
     # One row can hold megabytes of JSON, and a batch of rows must fit into memory.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.sql.parquet.compression.codec": "zstd",
+    # A year of day folders is listed faster than a job that lists them starts.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
     # Stream state is never expired, so it is kept on disk and only its changes are checkpointed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

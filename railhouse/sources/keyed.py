@@ -73,10 +73,10 @@ class KeyedTable(ParquetTable):
     def holds(self, write: WriteId) -> bool:
         return self._version().holds(write)
 
-    def changed_days(self) -> list[str]:
-        """The days that the latest write stored."""
+    def untouched_days(self) -> list[str]:
+        """The days that the latest write left as they were."""
         version = self._version()
-        return sorted(day for day, number in version.days.items() if number == version.number)
+        return sorted(day for day, number in version.days.items() if number < version.number)
 
     def read_or_empty(self) -> DataFrame:
         return self.read_stored().drop(DAY, *self._hidden)

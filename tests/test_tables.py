@@ -99,7 +99,8 @@ def test_a_merge_rewrites_only_its_own_days(spark, keyed):
     monday_files = keyed.read_stored(["2024-04-01"]).inputFiles()
     keyed.merge(rows(spark, (2, TUESDAY, None), (3, None, 3)), WriteId())
     assert tuples(keyed.read()) == [(1, MONDAY, 1), (2, TUESDAY, None), (3, None, 3)]
-    assert keyed.changed_days() == [UNDATED.isoformat(), "2024-04-02"]
+    assert keyed.untouched_days() == ["2024-04-01"]
+    assert tuples(keyed.read_stored(), "day") == [(UNDATED,), (MONDAY,), (TUESDAY,)]
     assert keyed.read_stored(["2024-04-01"]).inputFiles() == monday_files
 
 
@@ -129,7 +130,7 @@ def test_replacing_some_days_cannot_wipe_out_another(spark, keyed):
 
 def test_distant_dates_keep_their_own_days(spark, keyed):
     keyed.merge(rows(spark, (7, date(1924, 4, 1), 7), (8, date(9024, 4, 1), 8)), WriteId())
-    assert keyed.changed_days() == ["1924-04-01", "9024-04-01"]
+    assert all(own == stored for own, stored in tuples(keyed.read_stored(), "date", "day"))
     assert keyed.read().count() == 4
 
 

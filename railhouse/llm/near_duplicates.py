@@ -186,7 +186,7 @@ def _settle(sets: DataFrame, groups: DataFrame, similarity: Similarity) -> DataF
         entries = as_table(_still_open(entries, groups, similarity))
         if entries.isEmpty():
             break
-        pivots = _pivots(entries, count)
+        pivots = measured(_pivots(entries, count))
         links = _confirmed(_pairs(entries, pivots, similarity), sets, similarity)
         groups = group_linked(links.union(groups))
         entries = entries.join(pivots, ["bucket", "node", "size", "room"], "left_anti")

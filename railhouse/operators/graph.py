@@ -20,6 +20,8 @@ from railhouse.scratch import as_table, checkpoint
 _STEPS_PER_PASS = 6
 # A node with more edges is not bypassed, which bounds the shortcuts that any node gives rise to.
 _MOST_BYPASSED_EDGES = 48
+# State is stored in one file per core or per so many bytes, not in one per shuffle partition.
+_TASK_BYTES = 64 * 2**20
 
 
 def _edge(src: Column | str, dst: Column | str) -> Column:
@@ -35,14 +37,14 @@ def _least_neighbours(edges: DataFrame, *more: Column) -> DataFrame:
     return edges.groupBy("src").agg(F.least("src", F.min("dst")).alias("least"), *more)
 
 
-def _inspect(links: DataFrame) -> tuple[DataFrame, bool]:
+def _inspect(links: DataFrame, tasks: int) -> tuple[DataFrame, bool]:
     """Each node's least neighbour, stored, and whether the links are nothing but stars.
 
     They are if no node that has a smaller neighbour has any other, which the same job finds out.
     """
     is_inner = ((F.min("dst") < F.col("src")) & (F.count("*") > 1)).alias("is_inner")
     counts = Observation()
-    nodes = _least_neighbours(_both_ways(links), is_inner)
+    nodes = _least_neighbours(_both_ways(links), is_inner).coalesce(tasks)
     least = as_table(nodes.observe(counts, F.count_if("is_inner").alias("inner")).drop("is_inner"))
     return least, not counts.get["inner"]
 
@@ -58,12 +60,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = checkpoint(downward.where(src != dst).distinct())
     # A link has two nodes, and any two nodes are no wider than two links.
     lookup_bytes = 4 * size_bound(links)
+    tasks = max(edges.sparkSession.sparkContext.defaultParallelism, lookup_bytes // _TASK_BYTES)
 
     def with_least(rows: DataFrame, least: DataFrame) -> DataFrame:
         return lookup_join(rows, broadcast_if_small(least, lookup_bytes), ["src"])
 
     while lookup_bytes:
-        least, is_final = _inspect(links)
+        least, is_final = _inspect(links, tasks)
         if is_final:
             break
         # Links point downward, so each is rewired to the least neighbour of its lower end.
@@ -73,7 +76,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.when(dst == F.col("least"), src).otherwise(dst).alias("src"),
             F.col("least").alias("dst"),
         )
-        links = as_table(smaller_rewired.distinct())
+        links = as_table(smaller_rewired.distinct().coalesce(tasks))
 
     leaves = links.select(src.alias("node"), dst.alias("component"))
     sizes = leaves.groupBy("component").agg((F.count("*") + 1).alias("component_size"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -13,19 +14,34 @@ from railhouse.functions.search import count_reached
 from railhouse.operators.columns import unused_name
 
 _SAMPLES_PER_RANGE = 50
+# So many leading bits of a tie-break choose among the ranges of one id.
+_LOT_BITS = 32
 
 
-def _constant(values: Sequence[int]) -> Column:
+def _constant(values: Sequence[int | None]) -> Column:
     """An array constant, sent in one call where ``lit`` would make one per element."""
     return F.from_json(F.lit(json.dumps(values)), "array<bigint>")
 
 
-def _range_starts(rows: DataFrame, key: Column) -> list[int]:
+def _range_starts(rows: DataFrame, key: Column) -> list[int | None]:
     """Keys that cut the rows into about one range per shuffle partition, all of similar size."""
     wanted = _SAMPLES_PER_RANGE * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = rows.select(key.alias("key")).dropna()
+    keys = rows.select(key.alias("key"))
     sample = keys.sample(min(1.0, wanted / max(keys.count(), 1)), seed=0).collect()
-    return sorted(row.key for row in sample)[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]
+    ascending = sorted((row.key for row in sample), key=lambda key: (key is not None, key or 0))
+    return ascending[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]
+
+
+def _range_of(starts: list[int | None], key: Column, lot: Column) -> Column:
+    """A row's range. A key at which several ranges start is dealt over them, by ascending lot."""
+    nulls, repeats = starts.count(None), Counter(starts)
+    last = count_reached(_constant(starts[nulls:]), key) + nulls
+    if len(repeats) == len(starts):
+        return last
+    is_start = key.eqNullSafe(F.get(_constant(starts), last - 1))
+    shared = F.get(_constant([1, *(repeats[start] for start in starts)]), last)
+    steps_back = F.shiftright((2**_LOT_BITS - 1 - lot) * shared, _LOT_BITS).cast("int")
+    return last - F.when(is_start, steps_back).otherwise(0)
 
 
 def with_total_before(
@@ -33,13 +49,17 @@ def with_total_before(
 ) -> DataFrame:
     """Add the sum of ``amount`` over all earlier rows, by integer id (null first), then tie-break.
 
-    The result is sorted that way within and across its partitions. Two passes that read only ids
-    and amounts cut the ids into ranges and total them, so ``rows`` must be the same each time it
-    is read. Where the cuts fall has no effect on the sums. Rows of one id stay in one task.
+    ``tie_break`` is a 64-bit hash. The result is sorted that way within and across its partitions.
+    Two passes that read only ids and amounts cut the ids into ranges and total them, so ``rows``
+    must be the same each time it is read. Where the cuts fall has no effect on the sums.
+
+    An id that fills several ranges, as null may, is split by its tie-breaks, which the second pass
+    then reads too. Only rows that agree in both always stay in one task.
     """
     key, part = F.col(id_column), unused_name(rows, "range")
     starts = _range_starts(rows, key)
-    ranged = rows.withColumn(part, count_reached(_constant(starts), key))
+    lot = F.shiftright(tie_break, 64 - _LOT_BITS) + 2 ** (_LOT_BITS - 1)
+    ranged = rows.withColumn(part, _range_of(starts, key, lot))
     totals = dict(ranged.groupBy(part).agg(F.sum(amount)).collect())
     carried = list(accumulate((totals.get(index) or 0 for index in range(len(starts))), initial=0))
 

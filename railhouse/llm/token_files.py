@@ -57,22 +57,23 @@ def write_token_files(
     is written last, so a folder that has it is complete.
 
     Null ``ids`` count as none. Null document ids come first, and rows with equal ones are all
-    stored, in the order of their bits. No rows give a folder that reads back as no rows. Other
+    stored, ordered by a hash of their ids. No rows give a folder that reads back as no rows. Other
     columns are ignored.
     """
     ids = F.coalesce("ids", F.lit(b"")).alias("ids")
     rows = tokens.select(F.col("doc_id").cast("bigint"), ids)
     n_tokens = (F.octet_length("ids") / np.dtype(ID_TYPE).itemsize).cast("bigint")
-    stored = as_table(rows.withColumn("n_tokens", n_tokens), compression="zstd")
+    sized = rows.withColumns({"n_tokens": n_tokens, "lot": F.xxhash64("ids")})
+    stored = as_table(sized, compression="zstd")
     code = HuffmanCode(code_lengths(_global_counts(stored), longest_code), block_size)
 
     coded_type = "struct<checkpoints: array<bigint>, bits: binary>"
     coded = stored.withColumn("coded", map_pieces(F.col("ids"), lambda: code.encode, coded_type))
-    documents = coded.select("doc_id", "n_tokens", "coded.*")
-    placed = with_total_before(documents, "start", F.col("n_tokens"), "doc_id", F.col("bits"))
+    documents = coded.select("doc_id", "n_tokens", "lot", "coded.*")
+    placed = with_total_before(documents, "start", F.col("n_tokens"), "doc_id", F.col("lot"))
 
     folder = Location(tokens.sparkSession, path)
-    placed.write.parquet((folder / _DOCUMENTS).path)
+    placed.drop("lot").write.parquet((folder / _DOCUMENTS).path)
     (folder / _CODE_FILE).write_note({"block_size": block_size, "lengths": code.lengths.tolist()})
 
 

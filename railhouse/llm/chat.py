@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from itertools import groupby
@@ -12,8 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ASSISTANT = "assistant"
-# A conversation with more replies is dealt out to tasks in parts of so many.
-REPLIES_PER_PART = 16
 
 
 @dataclass(frozen=True)
@@ -81,35 +80,57 @@ class ChatTemplate:
         return F.transform(F.array_remove(F.split(text, re.escape(self.end)), ""), turn)
 
 
-def _conversations(turns: DataFrame, template: ChatTemplate, keep_unanswered: bool) -> DataFrame:
-    """Each conversation's escaped ``turns`` in order, and the ``lengths`` of its examples."""
+def _gathered(turns: DataFrame) -> DataFrame:
+    """Each conversation's ``turns``, and about how many ``example_bytes`` they expand to."""
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", role, text)))
+    size = F.sum(F.octet_length(role) + F.octet_length(text))
+    replies = F.count_if(F.col("role") == ASSISTANT)
+    return turns.groupBy("conv_id").agg(
+        F.collect_list(F.struct(F.isnull("turn"), "turn", role, text)).alias("turns"),
+        (size * (replies + 1) / 2).alias("example_bytes"),
+    )
+
+
+def _prepared(conversations: DataFrame, template: ChatTemplate, keep_unanswered: bool) -> DataFrame:
+    """Order and escape the ``turns``, and add the ``lengths`` of the examples."""
     escaped = F.transform(
-        in_order, lambda t: F.struct(*(template.escape(t[n]).alias(n) for n in ("role", "text")))
+        F.sort_array("turns"),
+        lambda t: F.struct(*(template.escape(t[n]).alias(n) for n in ("role", "text"))),
     )
 
     def ends_example(length: Column) -> Column:
         is_reply = F.col("turns")[length - 1].role == ASSISTANT
         return is_reply | (F.lit(keep_unanswered) & (length == F.size("turns")))
 
-    gathered = turns.groupBy("conv_id").agg(escaped.alias("turns"))
     lengths = F.filter(F.sequence(F.lit(1), F.size("turns")), ends_example)
-    return gathered.select("*", F.explode(F.array(lengths)).alias("lengths"))
-
-
-def _in_parts(conversations: DataFrame) -> DataFrame:
-    """Deal long conversations out, as their examples grow with the square of their length."""
-    is_long = F.size("lengths") > REPLIES_PER_PART
-    firsts = F.sequence(F.lit(1), F.size("lengths"), F.lit(REPLIES_PER_PART))
-    parts = F.transform(firsts, lambda first: F.slice("lengths", first, REPLIES_PER_PART))
-    dealt = (
-        conversations.where(is_long)
-        .withColumn("lengths", F.explode(parts))
-        .withColumn("turns", F.slice("turns", 1, F.array_max("lengths")))
-        .repartition("conv_id", "lengths")
+    ordered = conversations.withColumn("turns", escaped)
+    return ordered.select("*", F.explode(F.array(lengths)).alias("lengths"))
+
+
+def _dealt_out(conversations: DataFrame, part_bytes: int) -> DataFrame:
+    """Deal each conversation's examples in turn to parts, which are then about equally large."""
+    wanted = F.ceil(F.col("example_bytes") / part_bytes)
+    count = F.greatest(F.least(wanted, F.size("lengths")), F.lit(1))
+    own = F.filter("lengths", lambda _, place: place % count == F.col("part"))
+    parts = conversations.withColumn("part", F.explode(F.sequence(F.lit(0), count - 1)))
+    # A part is far smaller than its examples, so Spark must not merge tasks by their input.
+    tasks = int(conversations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return parts.withColumn("lengths", own).repartition(tasks, "conv_id", "part")
+
+
+def _examples(prepared: DataFrame, template: ChatTemplate, train_end_marker: bool) -> DataFrame:
+    examples = prepared.withColumn("n_turns", F.explode("lengths")).select(
+        "conv_id",
+        F.col("n_turns").cast("bigint"),
+        template.render(F.slice("turns", 1, F.col("n_turns"))).alias("text"),
+        F.col("turns")[F.col("n_turns") - 1].alias("last"),
+        (F.col("n_turns") == F.size("turns")).alias("is_whole"),
     )
-    return conversations.where(~is_long).unionByName(dealt)
+    is_reply = F.col("last.role") == ASSISTANT
+    text_end = F.length("text").cast("bigint") - len(template.end)
+    loss_start = text_end - F.when(is_reply, F.length("last.text")).otherwise(0)
+    loss_end = text_end + F.when(is_reply & train_end_marker, len(template.end)).otherwise(0)
+    return examples.withColumns({"loss_start": loss_start, "loss_end": loss_end}).drop("last")
 
 
 def expand_replies(
@@ -118,6 +139,8 @@ def expand_replies(
     *,
     train_end_marker: bool = False,
     keep_unanswered: bool = False,
+    part_bytes: int = 32 * 2**20,
+    per_conversation: Callable[[DataFrame], DataFrame] = lambda examples: examples,
 ) -> DataFrame:
     """An example for each assistant turn among rows of ``conv_id``, ``turn``, ``role``, ``text``.
 
@@ -127,24 +150,21 @@ def expand_replies(
     is set. With ``keep_unanswered``, a conversation that does not end in a reply also gives its
     whole text, with an empty loss span.
 
+    Examples grow with the square of a conversation's length. Where they exceed ``part_bytes``,
+    several tasks make them. All others stay partitioned by ``conv_id``, so a step that treats each
+    conversation by itself is spared their shuffle if it is passed as ``per_conversation``.
+
     Null texts and roles count as empty, and null is a ``conv_id`` like any other. Turns are ordered
     by number, null last, then by role and text; repeated rows are each a turn. Nothing is cut
     short, so a conversation has to fit into one row, as its last example does. No rows give no
     rows, and other columns are ignored.
     """
-    conversations = _in_parts(_conversations(turns, template, keep_unanswered))
-    examples = conversations.withColumn("n_turns", F.explode("lengths")).select(
-        "conv_id",
-        F.col("n_turns").cast("bigint"),
-        template.render(F.slice("turns", 1, F.col("n_turns"))).alias("text"),
-        F.col("turns")[F.col("n_turns") - 1].alias("last"),
-        (F.col("n_turns") == F.size("turns")).alias("is_whole"),
-    )
-    is_reply = F.col("last.role") == ASSISTANT
-    text_end = F.length("text").cast("bigint") - len(template.end)
-    loss_start = text_end - F.when(is_reply, F.length("last.text")).otherwise(0)
-    loss_end = text_end + F.when(is_reply & train_end_marker, len(template.end)).otherwise(0)
-    return examples.withColumns({"loss_start": loss_start, "loss_end": loss_end}).drop("last")
+    gathered, is_large = _gathered(turns), F.col("example_bytes") > part_bytes
+    small = _prepared(gathered.where(~is_large), template, keep_unanswered)
+    large = _prepared(gathered.where(is_large), template, keep_unanswered)
+    in_place = _examples(small, template, train_end_marker)
+    dealt = _examples(_dealt_out(large, part_bytes), template, train_end_marker)
+    return per_conversation(in_place).unionByName(per_conversation(dealt))
 
 
 def loss_text(template: ChatTemplate = ChatTemplate()) -> Column:

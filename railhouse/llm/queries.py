@@ -144,10 +144,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def chat_digests(turns: DataFrame) -> DataFrame:
-    """Expand conversations, and digest the turns and the trainable text that the examples hold."""
+def _example_digests(examples: DataFrame) -> DataFrame:
     template = ChatTemplate()
-    examples = expand_replies(turns, template, keep_unanswered=True)
     newline, parsed = F.lit("\n"), F.col("parsed")
     lines = F.transform(parsed, lambda turn: F.concat(turn.role, newline, turn.text, newline))
     whole = template.parse(F.when(F.col("is_whole"), F.col("text")))
@@ -176,3 +174,8 @@ def chat_digests(turns: DataFrame) -> DataFrame:
         "formatted_chars",
         "n_examples",
     )
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Expand conversations, and digest the turns and the trainable text that the examples hold."""
+    return expand_replies(turns, keep_unanswered=True, per_conversation=_example_digests)

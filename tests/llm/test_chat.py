@@ -60,7 +60,8 @@ def test_markers_that_cannot_be_escaped_are_refused(end):
         ChatTemplate(end=end)
 
 
-def test_null_tied_and_repeated_turns(spark):
+@pytest.mark.parametrize("options", [{}, {"part_bytes": 1}])
+def test_null_tied_and_repeated_turns(spark, options):
     long = "x" * 2_000_000
     rows = [
         (1, None, "assistant", long),
@@ -75,17 +76,34 @@ def test_null_tied_and_repeated_turns(spark):
         (None, [("assistant", "")], ""),
         (1, [("", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("assistant", long)], long),
     ]
-    assert read_back(spark, rows) == answered
-    assert read_back(spark, rows, keep_unanswered=True) == [*answered, (2, [rows[-1][2:]], "")]
-    assert read_back(spark, []) == []
+    unanswered = (2, [rows[-1][2:]], "")
+    assert read_back(spark, rows, **options) == answered
+    assert read_back(spark, rows, keep_unanswered=True, **options) == [*answered, unanswered]
+    assert read_back(spark, [], **options) == []
 
 
-def test_a_long_conversation_is_expanded_by_several_tasks(spark, like_a_cluster):
+def test_dealing_a_conversation_out_changes_no_example(spark, like_a_cluster):
     said = [(("user", "assistant")[n % 2], f"turn {n}") for n in range(300)]
     rows = [(1, n, *turn) for n, turn in enumerate(said)]
-    assert read_back(spark, rows) == [(1, said[: n + 1], said[n][1]) for n in range(1, 300, 2)]
-    tasks = expand_replies(table(spark, rows, TURNS)).select("text", F.spark_partition_id())
-    assert len({task for _, task in tasks.collect()}) > 3
+    expected = [(1, said[: n + 1], said[n][1]) for n in range(1, 300, 2)]
+    assert read_back(spark, rows) == expected
+    assert read_back(spark, rows, part_bytes=30_000) == expected
+
+
+def test_a_long_conversation_is_expanded_by_several_tasks(spark):
+    rows = [(1, n, ("user", "assistant")[n % 2], f"{n:4}" * 250) for n in range(1200)]
+    turns = table(spark, rows, TURNS)
+    tasks = expand_replies(turns).select(F.octet_length("text"), F.spark_partition_id()).collect()
+    assert len(tasks) == 600 and len({task for _, task in tasks}) > 3
+    (digest,) = chat_digests(turns).collect()
+    replies = "".join(text for *_, text in rows[1::2])
+    assert (digest.n_turns, digest.loss_sha256) == (1200, sha256(replies.encode()).hexdigest())
+
+
+def test_ordinary_conversations_are_digested_without_a_second_shuffle(spark, usual_data):
+    digests = chat_digests(read_table(spark, usual_data, "conversations"))
+    union = digests._jdf.queryExecution().executedPlan().initialPlan()
+    assert union.children().head().toString().count("Exchange") == 1
 
 
 def test_digests_are_those_of_the_given_conversations(spark, usual_data):

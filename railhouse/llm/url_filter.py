@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from railhouse.llm.urls import page_links, url_address, url_host, url_path
 from railhouse.operators.columns import unused_name
 from railhouse.operators.graph import connected_components
-from railhouse.operators.skew import lookup_join, measured
-from railhouse.scratch import as_table
+from railhouse.operators.skew import broadcast_if_small, lookup_join, size_bound
+from railhouse.scratch import as_table, checkpoint
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -24,7 +24,11 @@ def rule_table(spark: SparkSession, actions: Mapping[str, str]) -> DataFrame:
 
 
 def _decisions(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """The longest fitting ``rule`` of each distinct ``url`` that has one, and if it ``allows``."""
+    """The longest fitting ``rule`` of each distinct ``url`` that has one, and if it ``allows``.
+
+    A path is cut at each length that its domain's rules have, and the cuts are looked up. So a URL
+    meets only the rules that fit it, however many its host has.
+    """
     written = F.concat(F.lit("://"), "rule")
     parsed = rules.where(F.col("action").isin(ALLOW, BLOCK) & (url_host(written) != "")).select(
         "rule",
@@ -32,7 +36,9 @@ def _decisions(urls: DataFrame, rules: DataFrame) -> DataFrame:
         url_path(written).alias("prefix"),
         (F.col("action") == ALLOW).alias("allows"),
     )
-    stored = measured(parsed)
+    stored = checkpoint(parsed.distinct())
+    rule_bytes = size_bound(stored)
+    lengths = stored.select("domain", F.length("prefix").alias("length")).distinct()
     most_labels = stored.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
 
     depths = F.sequence(F.lit(1), F.least(F.size(F.split("host", r"\.")), F.lit(most_labels)))
@@ -42,8 +48,10 @@ def _decisions(urls: DataFrame, rules: DataFrame) -> DataFrame:
     return (
         urls.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
         .select("url", "path", F.explode(domains).alias("domain"))
-        .join(stored, "domain")
-        .where(F.col("path").startswith(F.col("prefix")))
+        .join(broadcast_if_small(lengths, rule_bytes), "domain")
+        .where(F.col("length") <= F.length("path"))
+        .withColumn("prefix", F.left("path", "length"))
+        .join(broadcast_if_small(stored, rule_bytes), ["domain", "prefix"])
         .groupBy("url")
         .agg(F.max(F.struct(F.length("rule"), "allows", "rule")).alias("best"))
         .select("url", "best.rule", "best.allows")

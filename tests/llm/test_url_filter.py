@@ -53,6 +53,18 @@ def test_the_longest_fitting_rule_decides(spark):
     assert keeps_clashing_columns(rows)
 
 
+def test_a_host_with_many_rules_and_many_pages_is_not_paired_out(spark):
+    # Trying every rule on every page would take five billion comparisons.
+    rules = spark.range(0, 100_000, 2).select(
+        F.format_string("big.test/user/%d/", "id").alias("rule"), F.lit("block").alias("action")
+    )
+    url = F.format_string("https://big.test/user/%d/é", "id").alias("url")
+    pages = spark.range(100_000).select("id", url, F.lit("").alias("html"))
+    own_rule = F.when(F.col("id") % 2 == 0, F.format_string("big.test/user/%d/", "id"))
+    judged = judge_urls(pages, rules).groupBy("verdict", own_rule.eqNullSafe(F.col("rule")))
+    assert tuples(judged.count()) == [("allow", True, 50_000), ("block", True, 50_000)]
+
+
 def test_links_are_read_from_html_and_resolved(spark):
     cases = {
         '<link rel="canonical" href="https://b.test/x?a=1&amp;b=2">': "b.test/x?a=1&b=2",

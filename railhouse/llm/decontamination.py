@@ -40,8 +40,9 @@ class LeakRule:
     """What counts as an item's occurrence in a document.
 
     Matching windows of ``window`` tokens must cover ``enough_tokens`` of the item, or
-    ``enough_share`` of a short one. An item below a window is matched whole, and one below
-    ``shortest_item`` tokens, which clean text would match by chance, not at all.
+    ``enough_share`` of a short one, and stretch over as many in the document. An item below a
+    window is matched whole, and one below ``shortest_item`` tokens, which clean text would match
+    by chance, not at all.
 
     Slots must be filled consistently: where the item repeats a value the document must too, and
     where it does not, neither may the document. ``consistency`` is the number of different values
@@ -120,7 +121,7 @@ def _bloom_filter(windows: DataFrame, count: int) -> Chooser:
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
-    """Equal windows: how far they are displaced, the item's tokens covered, and slots paired."""
+    """Equal windows: where they lie and how displaced, the item's tokens covered, slots paired."""
     canonicaliser = Canonicaliser()
     items = as_table(_item_windows(benchmark, canonicaliser, rule))
     count, widths = items.agg(F.count("*"), F.collect_set(F.size("slots"))).first()
@@ -138,6 +139,8 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame
         "item_key",
         "is_literal",
         F.col("item.tokens").alias("item_tokens"),
+        F.col("doc.place").alias("start"),
+        (F.col("doc.place") + F.size("doc.slots")).alias("end"),
         (F.col("doc.place") - first).alias("shift"),
         F.sequence(first, first + F.size("item.slots") - 1).alias("covered"),
         F.filter(pairings, lambda pairing: pairing.a != 0).alias("pairings"),
@@ -162,13 +165,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     )
     values = F.least(*(F.size(F.array_distinct(F.col("pairings")[side])) for side in "ab"))
     consistency = F.coalesce(F.try_divide(values, F.size("pairings")), F.lit(1.0))
+    # One window of a document can equal many of an item that repeats itself.
+    matched = F.least(F.size(covered), F.max("end") - F.min("start"))
     coverage = F.col("matched") / F.col("item_tokens")
     return (
         _matches(docs, benchmark, rule)
         .withColumn("is_apart", is_apart)
         .withColumn("occurrence", F.count_if("is_apart").over(by_shift))
         .groupBy(*pair, "occurrence")
-        .agg(F.size(covered).alias("matched"), pairings.alias("pairings"))
+        .agg(matched.alias("matched"), pairings.alias("pairings"))
         .withColumns({"coverage": coverage, "consistency": consistency})
         .where((F.col("matched") >= rule.enough_tokens) | (coverage >= rule.enough_share))
         .where(F.col("consistency") >= rule.least_consistency)

@@ -92,3 +92,10 @@ def test_the_query_flags_just_the_documents_that_hold_an_item(spark, large_data)
     rows = queries.benchmark_leaks(spark, large_data).collect()
     assert {row.doc_id: row.n_items for row in rows} == expected
     assert sum(row.contaminated for row in rows) == sum(map(bool, expected.values())) > 0
+
+
+def test_a_short_repetition_does_not_stand_for_an_items_long_one(spark):
+    item = "find the rank of the matrix " + "0 " * 30
+    benchmark = table(spark, [(1, item)], ITEMS)
+    docs = table(spark, [(1, f"{prose(1)} {'0 ' * 8} {prose(2)}"), (2, f"{prose(3)} {item}")])
+    assert find_leaks(docs, benchmark).collect() == [(2, 1, 1.0, 1.0, True)]

@@ -2,7 +2,8 @@
 
 Items and documents are cut into overlapping windows of tokens, once literally and once as
 templates, and joined on the windows' hashes. A Bloom filter of the items' windows keeps all but a
-trace of the clean text out of that join.
+trace of the clean text out of that join. An item enters it once per distinct window, with a count,
+so texts that repeat themselves give no more matches than others.
 """
 
 from __future__ import annotations
@@ -26,10 +27,12 @@ from railhouse.scratch import as_table
 _FILTER_WORDS = (2**16, 2**22)
 # The shifts that bring out the bits of a hash that choose its three bits in a word.
 _PROBES = (40, 46, 52)
-# Matches belong to one occurrence if they are displaced by no more tokens than this.
+# Passages belong to one occurrence if they are displaced by no more tokens than this.
 _DRIFT = 4
 
 _WINDOW_COLUMNS = "key bigint, place bigint, slots array<bigint>, tokens bigint, is_literal boolean"
+# One text of a document against one text of an item, in one reading.
+_PAIR = ("doc_id", "text_key", "item_id", "item_key", "item_tokens", "is_literal")
 
 # Given all hashes of one width, the places of those that are wanted.
 Chooser = Callable[[np.ndarray], np.ndarray]
@@ -92,11 +95,20 @@ def _windows(
 
 
 def _item_windows(benchmark: DataFrame, canonicaliser: Canonicaliser, rule: LeakRule) -> DataFrame:
+    """Each item's distinct windows as they first occur in it, and their number of ``repeats``."""
     items = benchmark.select("item_id", readable("text").alias("text")).distinct()
     widths = range(min(rule.shortest_item, rule.window), rule.window + 1)
     keyed = items.withColumn("item_key", F.xxhash64("text"))
     windows = _windows(keyed, canonicaliser, widths, lambda keys: np.arange(len(keys)))
-    return windows.where(F.size("slots") == F.least("tokens", F.lit(rule.window)))
+    return (
+        windows.where(F.size("slots") == F.least("tokens", F.lit(rule.window)))
+        .groupBy("item_id", "item_key", "tokens", "is_literal", "key")
+        .agg(
+            F.min("place").alias("place"),
+            F.min_by("slots", "place").alias("slots"),
+            F.count("*").alias("repeats"),
+        )
+    )
 
 
 def _bloom_filter(windows: DataFrame, count: int) -> Chooser:
@@ -121,59 +133,84 @@ def _bloom_filter(windows: DataFrame, count: int) -> Chooser:
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
-    """Equal windows: where they lie and how displaced, the item's tokens covered, slots paired."""
+    """The documents' windows that an item has too: where, how displaced, and the slots paired."""
     canonicaliser = Canonicaliser()
     items = as_table(_item_windows(benchmark, canonicaliser, rule))
     count, widths = items.agg(F.count("*"), F.collect_set(F.size("slots"))).first()
     texts = docs.select("doc_id", readable("text").alias("text"))
-    found = _windows(texts, canonicaliser, widths, _bloom_filter(items, count))
+    keyed = texts.withColumn("text_key", F.xxhash64("text"))
+    found = _windows(keyed, canonicaliser, widths, _bloom_filter(items, count))
 
-    lookup = broadcast_if_small(items, count * (96 + 8 * rule.window))
-    first = F.col("item.place")
+    lookup = broadcast_if_small(items, count * (104 + 8 * rule.window))
     pairings = F.zip_with(
         "item.slots", "doc.slots", lambda given, used: F.struct(given.name("a"), used.name("b"))
     )
-    return (found.alias("doc").join(lookup.alias("item"), ["key", "is_literal"])).select(
-        "doc_id",
-        "item_id",
-        "item_key",
-        "is_literal",
-        F.col("item.tokens").alias("item_tokens"),
+    joined = found.alias("doc").join(lookup.alias("item"), ["key", "is_literal"])
+    return joined.withColumn("item_tokens", F.col("item.tokens")).select(
+        *_PAIR,
+        "key",
+        "repeats",
         F.col("doc.place").alias("start"),
-        (F.col("doc.place") + F.size("doc.slots")).alias("end"),
-        (F.col("doc.place") - first).alias("shift"),
-        F.sequence(first, first + F.size("item.slots") - 1).alias("covered"),
+        F.size("doc.slots").alias("width"),
+        (F.col("doc.place") - F.col("item.place")).alias("shift"),
         F.filter(pairings, lambda pairing: pairing.a != 0).alias("pairings"),
     )
 
 
+def _union(arrays: Column | str) -> Column:
+    return F.array_distinct(F.flatten(F.collect_set(arrays)))
+
+
+def _passages(matches: DataFrame) -> DataFrame:
+    """Unbroken runs of matches, with their ``start``, ``length``, ``shift`` and ``pairings``.
+
+    A window counts as often as both the passage and the item have it. Only if they have it equally
+    often is it plain which repeat is which, so those windows align the passage and pair its slots.
+    """
+    rank = F.row_number().over(Window.partitionBy(*_PAIR).orderBy("start"))
+    first = F.min(F.struct("start", "width", "shift", "repeats", "pairings"))
+    is_aligned = F.col("uses") == F.col("repeats")
+    return (
+        matches.distinct()
+        .withColumn("passage", F.col("start") - rank)
+        .groupBy(*_PAIR, "passage", "key")
+        .agg(first.alias("first"), F.count("*").alias("uses"))
+        .select(*_PAIR, "passage", "uses", "first.*")
+        .groupBy(*_PAIR, "passage")
+        .agg(
+            F.min("start").alias("start"),
+            (F.sum(F.least("uses", "repeats")) + F.max("width") - 1).alias("length"),
+            F.min_by("shift", F.struct(~is_aligned, "start")).alias("shift"),
+            _union(F.when(is_aligned, F.col("pairings"))).alias("pairings"),
+        )
+    )
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """Each ``doc_id`` and ``item_id`` whose text occurs in it, with the best such occurrence.
 
     That has a ``coverage``, the share of the item's tokens matched, and a ``consistency``. It is
     ``verbatim`` if only case, punctuation and spacing differ in the matched part.
 
-    Whole texts are searched, however long. Null and empty texts match nothing, on either side.
-    Rows that share an id, null included, are reported once, and an empty table gives no rows. Other
-    columns are ignored.
+    Whole texts are searched, however long or repetitive. Null and empty texts match nothing, on
+    either side. Rows that share an id, null included, are searched one by one and reported once. An
+    empty table gives no rows, and other columns are ignored.
     """
-    pair = ["doc_id", "item_id", "item_key", "is_literal", "item_tokens"]
-    by_shift = Window.partitionBy(*pair).orderBy("shift")
-    is_apart = F.col("shift") - F.lag("shift").over(by_shift) > _DRIFT
-    covered, pairings = (
-        F.array_distinct(F.flatten(F.collect_set(name))) for name in ("covered", "pairings")
-    )
+    start, length, shift = F.col("start"), F.col("length"), F.col("shift")
+    by_shift = Window.partitionBy(*_PAIR).orderBy(shift)
+    is_apart = shift - F.lag(shift).over(by_shift) > _DRIFT
+    place = F.greatest(F.least(start - shift, F.col("item_tokens") - length), F.lit(0))
+    covered = _union(F.sequence(place, place + length - 1))
+    matched = F.least(F.size(covered), F.max(start + length) - F.min(start))
+    coverage = F.col("matched") / F.col("item_tokens")
     values = F.least(*(F.size(F.array_distinct(F.col("pairings")[side])) for side in "ab"))
     consistency = F.coalesce(F.try_divide(values, F.size("pairings")), F.lit(1.0))
-    # One window of a document can equal many of an item that repeats itself.
-    matched = F.least(F.size(covered), F.max("end") - F.min("start"))
-    coverage = F.col("matched") / F.col("item_tokens")
     return (
-        _matches(docs, benchmark, rule)
+        _passages(_matches(docs, benchmark, rule))
         .withColumn("is_apart", is_apart)
         .withColumn("occurrence", F.count_if("is_apart").over(by_shift))
-        .groupBy(*pair, "occurrence")
-        .agg(matched.alias("matched"), pairings.alias("pairings"))
+        .groupBy(*_PAIR, "occurrence")
+        .agg(matched.alias("matched"), _union("pairings").alias("pairings"))
         .withColumns({"coverage": coverage, "consistency": consistency})
         .where((F.col("matched") >= rule.enough_tokens) | (coverage >= rule.enough_share))
         .where(F.col("consistency") >= rule.least_consistency)

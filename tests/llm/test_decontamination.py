@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -99,3 +101,39 @@ def test_a_short_repetition_does_not_stand_for_an_items_long_one(spark):
     benchmark = table(spark, [(1, item)], ITEMS)
     docs = table(spark, [(1, f"{prose(1)} {'0 ' * 8} {prose(2)}"), (2, f"{prose(3)} {item}")])
     assert find_leaks(docs, benchmark).collect() == [(2, 1, 1.0, 1.0, True)]
+
+
+def test_a_long_repetition_does_not_stand_for_an_items_short_ones(spark):
+    item = f"{'la ' * 9} {prose(1).lower()} {'la ' * 8}"
+    docs = table(spark, [(1, "la " * 100)])
+    assert find_leaks(docs, table(spark, [(1, item)], ITEMS)).collect() == []
+
+
+def test_repetitions_on_both_sides_are_not_multiplied(spark):
+    # Pairing every repeat with every other would take ten billion rows.
+    benchmark = table(spark, [(1, "tick tock " * 25_000)], ITEMS)
+    docs = table(spark, [(1, "tock tick " * 100_000)])
+    assert find_leaks(docs, benchmark).collect() == [(1, 1, 1.0, 1.0, True)]
+
+
+def test_texts_of_two_words_against_brute_force(spark):
+    draw = random.Random(0)
+    items, docs = ([draw.choices(["on", "off"], k=k) for _ in range(30)] for k in (80, 20))
+
+    def sharing(width: int) -> set[tuple[int, int]]:
+        def runs(words: list[str]) -> set[tuple[str, ...]]:
+            return set(zip(*(words[skipped:] for skipped in range(width))))
+
+        pairs = ((d, i) for d in range(len(docs)) for i in range(len(items)))
+        return {(d, i) for d, i in pairs if runs(docs[d]) & runs(items[i])}
+
+    benchmark = table(spark, enumerate(map(" ".join, items)), ITEMS)
+    leaks = find_leaks(table(spark, enumerate(map(" ".join, docs))), benchmark).collect()
+    assert set() < sharing(13) <= {(row.doc_id, row.item_id) for row in leaks} < sharing(8)
+
+
+def test_texts_that_share_an_id_do_not_add_up_to_a_leak(spark):
+    words = ORIGINAL.split()
+    halves = [words[:10], ["so"] * 10 + words[10:20]]
+    docs = table(spark, [(1, " ".join(half)) for half in halves])
+    assert find_leaks(docs, table(spark, BENCHMARK, ITEMS)).collect() == []

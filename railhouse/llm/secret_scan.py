@@ -42,8 +42,11 @@ _DIGEST = re.compile(
     r"|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}",
     re.IGNORECASE,
 )
-# One part of an identifier or path: a word in one case or in camel case, a number, or both.
-_NAME_PART = re.compile(r"(?:[A-Z]+|[a-z]*+(?:[A-Z][a-z]{2,}+)*+)[0-9]*")
+# One part of an identifier or path: a word in one case or in camel case, a number, or both; or the
+# alphabet. Any other 20 letters in one case are a word only if they tokenize like one.
+_NAME_PART = re.compile(
+    r"(?:[A-Z]{1,19}|[a-z]{0,19}+(?:[A-Z][a-z]{2,18}+)*+|(?i:abcdefghijklmnopqrstuvwxyz)+)[0-9]*"
+)
 
 # How the vocabularies in tiktoken's format split text before they merge bytes.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

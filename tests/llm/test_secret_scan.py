@@ -8,6 +8,7 @@ import re
 import string
 
 import pyarrow.parquet as pq
+import pytest
 
 from railhouse.llm import queries
 from railhouse.llm.secret_scan import find_secrets
@@ -102,3 +103,20 @@ def test_the_query_counts_and_digests_the_known_forms(spark, usual_data):
         counts = tuple(listed.count(kind) for kind in ("assign", "access", "hex"))
         assert row[1:] == (*counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
     assert any(row.spans for row in rows.values())
+
+
+@pytest.mark.parametrize("alphabet", [string.ascii_lowercase, string.ascii_uppercase])
+def test_random_letters_of_one_case_are_told_from_long_words(spark, alphabet):
+    draw = random.Random(2)
+    keys = ["".join(draw.choices(alphabet, k=length)) for length in [20, 32, 64] * 50]
+    words = [
+        "donaudampfschifffahrtsgesellschaft",
+        "lentokonesuihkuturbiinimoottori",
+        "ANTIDISESTABLISHMENTARIANISM",
+        alphabet,
+        string.ascii_letters + string.digits + "+/",
+    ]
+    spans = scan(spark, words + keys)
+    assert not any(spans[: len(words)])
+    found = [own == [("random", key)] for key, own in zip(keys, spans[len(words) :])]
+    assert sum(found) >= 0.9 * len(keys)

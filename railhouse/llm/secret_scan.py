@@ -111,7 +111,7 @@ class _Scanner:
         for kind, (pattern, group, length) in _FORMS.items():
             for row, matches in _matches(texts, pattern):
                 long_enough = (found for found in matches if len(found[group]) >= length)
-                spans[row] += [(kind, *found.span(group)) for found in long_enough]
+                spans[row] += [(kind, *found.span()) for found in long_enough]
         for row, candidates in _matches(texts, self._candidate):
             spans[row] += self._random_spans(candidates, spans[row])
         for found in spans:
@@ -126,7 +126,8 @@ def find_secrets(
 
     A span has a ``kind`` and a ``start`` and exclusive ``end`` in code points. The kinds are:
 
-    - ``assign``: a value of 6 or more characters given to a password, secret, token or API key
+    - ``assign``: a password, secret, token or API key that is given a value of 6 or more
+      characters, from the start of that word to the end of the value
     - ``access``: a cloud access key id
     - ``hex``: 24 or more lower-case hexadecimal digits
     - ``random``: any other run of at least ``least_length`` base64 characters that is no digest or

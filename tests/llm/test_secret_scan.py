@@ -36,7 +36,7 @@ def known_spans(text: str) -> list[tuple[int, int, str, int]]:
         ("hex", re.compile("[0-9a-f]+"), 0, 24),
     ]
     return sorted(
-        (found.start(group), order, kind, found.end(group))
+        (found.start(), order, kind, found.end())
         for order, (kind, pattern, group, length) in enumerate(forms)
         for found in pattern.finditer(text)
         if len(found[group]) >= length
@@ -48,13 +48,13 @@ def test_known_forms_at_their_limits(spark):
         None: [],
         "": [],
         "password=12345": [],
-        "😀é PassWord' :  \"123456\"": [("assign", "123456")],
+        "😀é PassWord' :  \"123456\"": [("assign", "PassWord' :  \"123456")],
         "\u017fecret=123456 to\u212aen=123456": [],
         "token=token = abcdefg": [],
-        f"apikey: {HEX}": [("assign", HEX), ("hex", HEX)],
+        f"apikey: {HEX}": [("assign", f"apikey: {HEX}"), ("hex", HEX)],
         f"{HEX[1:]}.": [],
         f"{ACCESS} {ACCESS[:-1]}": [("access", ACCESS)],
-        f"secret={KEY} and {KEY}": [("assign", KEY), ("random", KEY)],
+        f"secret={KEY} and {KEY}": [("assign", f"secret={KEY}"), ("random", KEY)],
         f"{prose(1, 300_000)} {KEY}": [("random", KEY)],
     }
     assert scan(spark, [*cases, *cases]) == [*cases.values(), *cases.values()]
@@ -105,6 +105,13 @@ def test_the_query_counts_and_digests_the_known_forms(spark, usual_data):
     assert any(row.spans for row in rows.values())
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
+    table(spark, [(1, f'😀 token = "{HEX}"')]).write.parquet(f"{tmp_path}/documents.parquet")
+    listed = "assign:2:35,hex:11:35"
+    digest = hashlib.sha256(listed.encode()).hexdigest()
+    assert queries.secret_spans(spark, str(tmp_path)).collect() == [(1, 1, 0, 1, digest, listed)]
+
+
 @pytest.mark.parametrize("alphabet", [string.ascii_lowercase, string.ascii_uppercase])
 def test_random_letters_of_one_case_are_told_from_long_words(spark, alphabet):
     draw = random.Random(2)

@@ -20,7 +20,7 @@ from railhouse.operators.skew import spread
 from railhouse.operators.standardize import standard_rows
 from railhouse.quality.report import CRITICAL_FIELDS, as_report, quality_counts
 from railhouse.schemas import MESSAGES, STOP_ID
-from railhouse.scratch import checkpoint
+from railhouse.scratch import as_table
 from railhouse.sources.keyed import KeyedTable
 from railhouse.sources.log import WHOLE_LOG, OffsetRange, open_log
 from railhouse.sources.tables import DAY, WriteId
@@ -49,10 +49,11 @@ def merge_latest(
 
 def merge_with_actions(messages: DataFrame, standard: KeyedTable, write: WriteId) -> DataFrame:
     """Like :func:`merge_latest`, and say of each id whether it was inserted, updated or left."""
-    latest, before = checkpoint(standard_rows(stop_rows(messages))), standard.read_stored()
+    standard.adopt()
+    latest, before = as_table(standard_rows(stop_rows(messages))), standard.read_stored()
     standard.merge(latest, write)
-    reach = within_last_merge(standard)
-    written = standard.read_stored().where(reach).join(latest, STOP_ID, "left_semi")
+    reach, ids = within_last_merge(standard), latest.select(STOP_ID).hint("merge")
+    written = standard.read_stored().where(reach).join(ids, STOP_ID, "left_semi")
     return merge_actions(before.where(reach), written)
 
 

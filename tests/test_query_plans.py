@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 
 from railhouse.catalog import named_queries
 from railhouse.functions.times import Period
+from railhouse.operators import skew
 from railhouse.operators.messages import stop_rows
 from railhouse.operators.skew import measured
 from railhouse.operators.standardize import standard_rows
 from railhouse.plans.analyst import run_sql
-from railhouse.plans.batch import run_batch
+from railhouse.plans.batch import merge_with_actions, run_batch
+from railhouse.sources.keyed import KeyedTable
 from railhouse.sources.log import OffsetRange, ParquetLog
 from railhouse.sources.snapshot import Snapshot
+from railhouse.sources.tables import WriteId
 from railhouse.sources.zones import ZonePaths
-from tests.builders import DAY, add_to_log, at, log_record, stop, train, tuples
+from tests.builders import DAY, add_to_log, at, log_record, messages, stop, train, tuples
 
 QUERIES = named_queries()
 
@@ -106,3 +109,20 @@ def test_a_side_is_broadcast_only_if_its_rows_are_few_and_narrow(spark, plan, li
     assert "Broadcast" in join_with(100, 10)
     assert "Broadcast" not in join_with(2_000_000, 10)
     assert "Broadcast" not in join_with(100, 2**20)
+
+
+def test_a_merge_of_many_ids_broadcasts_none_of_them(spark, tmp_path, plan, monkeypatch):
+    standard = ZonePaths.under(str(tmp_path)).open(spark).standard
+    merge_with_actions(messages(spark, train(1)), standard, WriteId())
+    store, plans = KeyedTable._store, []
+
+    def store_and_explain(table, version, rows, *rest):
+        plans.append(plan(rows))
+        return store(table, version, rows, *rest)
+
+    monkeypatch.setattr(KeyedTable, "_store", store_and_explain)
+    monkeypatch.setattr(skew, "KEY_BROADCAST_BYTES", 1, raising=False)
+    actions = merge_with_actions(messages(spark, train(1), train(2)), standard, WriteId())
+    for text in (*plans, plan(actions)):
+        assert "SortMergeJoin" in text and "Broadcast" not in text
+    assert tuples(actions, "merge_action") == [("inserted",), ("unchanged",)]

@@ -154,3 +154,12 @@ def test_adopted_rows_are_copied_once_and_never_read_again(spark, tmp_path, in_p
     assert tuples(table.read()) == [(1, TUESDAY, 10), (2, MONDAY, 20), (3, TUESDAY, 30)]
     table.replace(rows(spark, (4, MONDAY, 4)), WriteId())
     assert tuples(table.read()) == [(4, MONDAY, 4)]
+
+
+def test_the_first_merge_joins_only_the_adopted_days_that_it_changes(spark, tmp_path):
+    adopted = as_fields([(1, MONDAY, 1), (2, TUESDAY, 2), (3, None, 3)])
+    write_table(tmp_path / "table" / "old.parquet", adopted, SCHEMA)
+    table = keyed_table(spark, tmp_path / "table")
+    table.merge(rows(spark, (2, TUESDAY, 20), (3, TUESDAY, 30)), WriteId())
+    assert tuples(table.read()) == [(1, MONDAY, 1), (2, TUESDAY, 20), (3, TUESDAY, 30)]
+    assert table.untouched_days() == ["2024-04-01"]

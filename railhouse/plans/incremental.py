@@ -16,7 +16,7 @@ from railhouse.layout import record
 from railhouse.operators.columns import no_rows
 from railhouse.plans.batch import run_batch, within_last_merge
 from railhouse.quality.report import TOTAL
-from railhouse.schemas import DATE, INTEGER, LONG, STOP_ID, TEXT, TIME
+from railhouse.schemas import DATE, LOG_POSITION, LONG, STOP_ID, TEXT, TIME
 from railhouse.sources.files import Location
 from railhouse.sources.log import OffsetRange, Offsets, open_log
 from railhouse.sources.tables import WriteId
@@ -100,37 +100,37 @@ class _FinishedRun:
     after: DataFrame
     zone: DataFrame
 
+    def merged(self) -> DataFrame:
+        """The stored rows that the run wrote, which carry its log positions."""
+        positions = self.messages.select(*LOG_POSITION)
+        return self.after.join(positions, list(LOG_POSITION), "left_semi")
+
 
 def _statistics(spark: SparkSession, runs: Mapping[date, _FinishedRun]) -> DataFrame:
-    """One row per run, from what it stored. The rows that it merged carry its log positions."""
+    """One row per run, from what it stored."""
 
     def of_all_runs(part: Callable[[_FinishedRun], DataFrame], **columns: DataType) -> DataFrame:
         dated = (part(run).select(F.lit(day), *columns) for day, run in runs.items())
         return reduce(DataFrame.union, dated, no_rows(spark, record(run_day=DATE, **columns)))
 
-    position = {"msg_partition": INTEGER, "msg_offset": LONG}
     stop = {STOP_ID: TEXT, "message_timestamp": TIME}
-    landed = of_all_runs(lambda run: run.messages, **position)
     old = of_all_runs(lambda run: run.before, **stop).withColumnRenamed("message_timestamp", "old")
-    merged = (
-        of_all_runs(lambda run: run.after, **stop, **position)
-        .join(landed, landed.columns, "left_semi")
-        .join(old, ["run_day", STOP_ID], "left")
-    )
+    new = of_all_runs(_FinishedRun.merged, **stop)
+    merged = new.join(old.hint("merge"), ["run_day", STOP_ID], "left")
     parts = (
-        landed.select("run_day", F.lit(True).alias("is_message")),
+        of_all_runs(lambda run: run.messages.agg(F.count("*").alias("landed")), landed=LONG),
         merged.select("run_day", "old", F.col("message_timestamp").alias("new")),
         of_all_runs(lambda run: run.report, **{TOTAL: LONG}),
-        of_all_runs(lambda run: run.zone).withColumn("is_stored", F.lit(True)),
+        of_all_runs(lambda run: run.zone.agg(F.count("*").alias("stored")), stored=LONG),
     )
     facts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
     return facts.groupBy("run_day").agg(
-        F.count("is_message").alias("messages"),
+        F.sum("landed").alias("messages"),
         F.sum(TOTAL).alias("stop_rows"),
         (F.count("new") - F.count("old")).alias("inserted"),
         F.count("old").alias("replaced"),
         F.count_if(F.col("new") < F.col("old")).alias("went_back"),
-        F.count("is_stored").alias("standard_rows"),
+        F.sum("stored").alias("standard_rows"),
     )
 
 
@@ -139,6 +139,7 @@ def run_day_by_day(
 ) -> DataFrame:
     """Work a backlog into Parquet zones, one run per day of arrival, and say what each run did."""
     zones, runs = zone_paths.open(spark), {}
+    zones.standard.adopt()
     after = zones.standard.read_stored()
     for day, end in arrival_days(open_log(spark, log).read()).items():
         run = Progress.load_or_begin(Location(spark, progress_path)).next_run

@@ -14,7 +14,8 @@ from railhouse.operators.messages import stop_rows
 from railhouse.operators.skew import measured
 from railhouse.operators.standardize import standard_rows
 from railhouse.plans.analyst import run_sql
-from railhouse.plans.batch import merge_with_actions, run_batch
+from railhouse.plans.batch import landed_by, merge_with_actions, run_batch
+from railhouse.plans.incremental import run_day_by_day
 from railhouse.sources.keyed import KeyedTable
 from railhouse.sources.log import OffsetRange, ParquetLog
 from railhouse.sources.snapshot import Snapshot
@@ -126,3 +127,27 @@ def test_a_merge_of_many_ids_broadcasts_none_of_them(spark, tmp_path, plan, monk
     for text in (*plans, plan(actions)):
         assert "SortMergeJoin" in text and "Broadcast" not in text
     assert tuples(actions, "merge_action") == [("inserted",), ("unchanged",)]
+
+
+def test_messages_that_one_task_landed_are_shared_among_many(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "2m")
+    # Made-up texts of 6 kB that compress badly.
+    text = F.concat(*(F.sha2(F.concat(F.lit(f"{n}-"), "id"), 512) for n in range(48)))
+    rows = spark.range(8000, numPartitions=1).select(
+        F.lit("2024-04-02").cast("timestamp_ntz").alias("message_timestamp"),
+        text.alias("json_value"),
+    )
+    landing, write = ZonePaths.under(str(tmp_path)).open(spark).landing, WriteId()
+    landing.append(rows, write)
+    tasks = landed_by(landing, write).groupBy(F.spark_partition_id()).count()
+    shares = [count for (count,) in tuples(tasks, "count")]
+    assert sum(shares) == 8000 and max(shares) <= 2000
+
+
+def test_the_figures_of_a_run_read_only_its_own_messages(spark, tmp_path, plan):
+    records = (log_record(n, train(1), 1440 * n) for n in range(3))
+    log, paths = add_to_log(tmp_path / "log", *records), ZonePaths.under(str(tmp_path))
+    figures = run_day_by_day(spark, log, paths, str(tmp_path / "progress"))
+    assert sum("landing_zone" in line for line in plan(figures).splitlines()) == 2 * 3
+    counts = tuples(figures, "messages", "inserted", "replaced", "standard_rows")
+    assert counts == [(1, 0, 1, 1), (1, 0, 1, 1), (1, 1, 0, 1)]

@@ -235,7 +235,8 @@ def maintain_zones(spark: SparkSession, data_dir: str) -> DataFrame:
         states = {"before": given[name], "kept": kept, "archived": archived}
         if name == "standard":
             stored = kept.select(STOP_ID, time).union(archived.select(STOP_ID, time))
-            states["recovered"] = stored.join(given[name], [STOP_ID, time], "left_anti")
+            known = given[name].hint("merge")
+            states["recovered"] = stored.join(known, [STOP_ID, time], "left_anti")
         parts += [rows.select(F.lit(name), day_of(time), F.lit(s)) for s, rows in states.items()]
     counts = (
         F.count_if(F.col("state") == state).alias(f"rows_{state}")

@@ -18,7 +18,6 @@ from railhouse.operators.merge import is_newer
 from railhouse.operators.skew import lookup_join, measured
 from railhouse.plans.maintenance import landed_standard_rows
 from railhouse.schemas import MESSAGES, QUALITY, STOP_ID, STORED_STANDARD
-from railhouse.scratch import checkpoint
 from railhouse.sources.tables import DAY, WRITE, WriteId
 from railhouse.sources.zones import ZONE_TIMES, AppendZone, KeyedZone, ZonePaths, daily_table
 
@@ -55,10 +54,10 @@ def _move_appended(zone: AppendZone, archive: AppendZone, schema: StructType, be
 
 
 def _move_stops(zone: KeyedZone, archive: AppendZone, before: date) -> None:
-    old = checkpoint(zone.read_stored().where(Period.before(before).holds_time(archive.time)))
-    if first_day := old.agg(F.min(day_of(archive.time))).first()[0]:
-        _archive(old, archive, Period.before(before).since(first_day), [STOP_ID, archive.time])
-        zone.delete(old, WriteId())
+    expired = Period.before(before)
+    with zone.taking_out(expired.holds_time(archive.time), WriteId()) as old:
+        if first_day := old.agg(F.min(day_of(archive.time))).first()[0]:
+            _archive(old, archive, expired.since(first_day), [STOP_ID, archive.time])
 
 
 def maintain(

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from unittest.mock import patch
+
 import pytest
 
 from railhouse.plans.batch import run_batch
 from railhouse.plans.retention import archive_table, maintain
+from railhouse.sources.keyed import KeyedTable
 from railhouse.sources.zones import ZonePaths
 from tests.builders import DAY, add_to_log, at, log_record, train, tuples
 from tests.failures import MadeUpFailure, failing_commit
@@ -53,3 +56,18 @@ def test_an_old_message_that_lands_afterwards_stays_until_it_is_archived(
     maintain(spark, paths, archives, {"landing": DAY})
     assert kept_and_archived(spark, paths, archives, "landing") == [[at(0)], [at(-1)] * 3]
     assert tuples(paths.open(spark).standard.read(), "train_number") == [(1,), (2,), (3,)]
+
+
+def test_archived_stops_leave_their_zone_without_a_join(spark, paths, archives, capsys):
+    with patch.object(KeyedTable, "_store", autospec=True, side_effect=KeyedTable._store) as store:
+        maintain(spark, paths, archives, {"standard": DAY})
+    staying = store.call_args.args[2]
+    staying.explain()
+    assert "Join" not in capsys.readouterr().out
+    assert kept_and_archived(spark, paths, archives, "standard") == [[at(0)], [at(-1)]]
+
+
+def test_stops_stay_in_their_zone_if_they_cannot_be_archived(spark, paths, archives):
+    with failing_commit(archives.standard), pytest.raises(MadeUpFailure):
+        maintain(spark, paths, archives, {"standard": DAY})
+    assert tuples(paths.open(spark).standard.read(), "train_number") == [(1,), (2,)]

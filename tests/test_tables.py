@@ -163,3 +163,13 @@ def test_the_first_merge_joins_only_the_adopted_days_that_it_changes(spark, tmp_
     table.merge(rows(spark, (2, TUESDAY, 20), (3, TUESDAY, 30)), WriteId())
     assert tuples(table.read()) == [(1, MONDAY, 1), (2, TUESDAY, 20), (3, TUESDAY, 30)]
     assert table.untouched_days() == ["2024-04-01"]
+
+
+@pytest.mark.parametrize("late", [[], [(4, MONDAY, 1)]])
+def test_only_the_rows_that_were_handed_over_are_taken_out(spark, keyed, late):
+    keyed.merge(rows(spark, (3, MONDAY, None)), WriteId())
+    with keyed.taking_out(F.col("value") == 1, WriteId()) as leaving:
+        if late:
+            keyed.merge(rows(spark, *late), WriteId())
+        assert tuples(leaving, "id") == [(1,)]
+    assert tuples(keyed.read()) == [(2, TUESDAY, 2), (3, MONDAY, None), *late]
